@@ -1,39 +1,37 @@
 """The probability that an order is refunded within a week, by logistic regression.
 
 The model sees an order's channel, city, hour, size and products, and how often its customer's
-earlier orders were refunded. It never sees an outcome that was unknown at the time.
+earlier orders were refunded. It never sees an outcome that was unknown at the time. Every feature
+is a token, with numbers cut into bands, so missing and unseen values need no special care.
 """
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import orders as rules
-from tillbook.functions.money import or_zero
 from tillbook.operators.joins import balanced_join
-from tillbook.operators.shaping import dated
-from tillbook.storage.scratch import stage
+from tillbook.operators.refunds import with_refund_days
+from tillbook.storage.scratch import new_scratch_folder, stage
 
 OUTCOME_DAYS = 7
 
 _HASHED_FEATURES = 2**14
-# The strength of the prior on each weight, and on a customer's refund rate, in orders.
+_MAX_ITERATIONS = 30
+# How strongly each weight is drawn to zero, and a customer's refund rate to the overall one.
 _WEIGHT_PRIOR = 30.0
 _CUSTOMER_PRIOR = 15.0
 
 
 def label_refunded(orders: DataFrame, refunds: DataFrame) -> DataFrame:
     """Add ``refunded``: whether a dated order has a refund within a week after its ``date``."""
-    # One element per calendar day at most, so the set stays small for any order.
-    refund_dates = dated(refunds).groupBy("order_id").agg(F.collect_set("date").alias("dates"))
-    soon = F.exists("dates", lambda day: F.datediff(day, "date").between(0, OUTCOME_DAYS))
-    labelled = orders.join(refund_dates, "order_id", "left")
-    return labelled.withColumn("refunded", F.coalesce(soon, F.lit(False))).drop("dates")
+    soon = F.exists("refund_days.date", lambda day: F.datediff(day, "date").between(0, OUTCOME_DAYS))
+    labelled = with_refund_days(orders, refunds).withColumn("refunded", soon.eqNullSafe(True))
+    return labelled.drop("refund_days")
 
 
 def predict_refund_risk(baskets: DataFrame, refunds: DataFrame, first_day: dt.date) -> DataFrame:
@@ -42,40 +40,47 @@ def predict_refund_risk(baskets: DataFrame, refunds: DataFrame, first_day: dt.da
     The model learns from the orders whose week of refunds had ended before that day.
     """
     is_training = F.col("date") < first_day - dt.timedelta(days=OUTCOME_DAYS)
-    orders = stage(label_refunded(_order_features(baskets), refunds))
+    orders = stage(label_refunded(_order_tokens(baskets), refunds))
     size, refunded = orders.where(is_training).agg(F.count("*"), F.count_if("refunded")).first()
     base_rate = (refunded + 1) / (size + 2)
 
-    examples = _with_customer_record(orders, orders.where(is_training), base_rate)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES)
+    examples = hashing.transform(
+        stage(_with_customer_record(orders, orders.where(is_training), base_rate))
+    )
     upcoming = examples.where(F.col("date") >= first_day)
     if 0 < refunded < size:
-        training = examples.where(is_training).withColumn("label", F.col("refunded").cast("double"))
-        scored = _learner(size).fit(training).transform(upcoming)
+        scored = _fit(examples.where(is_training), size).transform(upcoming)
         probability = vector_to_array(F.col("probability"))[1]
     else:
         scored, probability = upcoming, F.lit(base_rate)
     return scored.select("order_id", "date", "refunded", probability.alias("probability"))
 
 
-def _order_features(baskets: DataFrame) -> DataFrame:
-    categories = {"channel": F.col("channel"), "city": F.col("city"), "hour": F.hour("created_at")}
-    tokens = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in categories.items()))
+def _token(name: str, value: Column) -> Column:
+    return F.concat_ws("=", F.lit(name), value)
+
+
+def _order_tokens(baskets: DataFrame) -> DataFrame:
+    worth = F.greatest(rules.basket_worth("items"), F.lit(0))
+    traits = F.array(
+        _token("channel", F.col("channel")),
+        _token("city", F.col("city")),
+        _token("hour", F.hour("created_at")),
+        _token("part_of_day", F.floor(F.hour("created_at") / 6)),
+        _token("lines", F.floor(2 * F.log2(F.size("items")))),
+        _token("worth", F.floor(F.log2(1 + worth))),
+    )
+    tokens = F.array_union(traits, F.array_compact("items.sku"))
     return (
         baskets.dropna(subset=["order_id", "date"])
         .withColumn("items", rules.valid_items())
-        .select(
-            "order_id",
-            "customer_id",
-            "date",
-            F.array_union(tokens, F.array_compact("items.sku")).alias("tokens"),
-            F.log(F.size("items")).alias("log_lines"),
-            F.log1p(F.greatest(rules.basket_worth("items"), F.lit(0))).alias("log_worth"),
-        )
+        .select("order_id", "customer_id", "date", tokens.alias("tokens"))
     )
 
 
 def _with_customer_record(orders: DataFrame, settled: DataFrame, base_rate: float) -> DataFrame:
-    """Add ``record``: the log odds of a refund among the customer's outcomes known by then."""
+    """Add a token for the refund rate among the customer's outcomes that were known by then."""
     known_from = F.date_add("date", OUTCOME_DAYS + 1).alias("date")
     outcomes = settled.select("customer_id", known_from, "refunded")
     days = (
@@ -84,21 +89,23 @@ def _with_customer_record(orders: DataFrame, settled: DataFrame, base_rate: floa
         .agg(F.count("refunded").alias("known"), F.count_if("refunded").alias("bad"))
     )
     so_far = Window.partitionBy("customer_id").orderBy("date")
-    known, bad = (or_zero(F.sum(name).over(so_far)) for name in ("known", "bad"))
+    known, bad = (F.sum(name).over(so_far) for name in ("known", "bad"))
     rate = (bad + base_rate * _CUSTOMER_PRIOR) / (known + _CUSTOMER_PRIOR)
-    records = days.select("customer_id", "date", F.log(rate / (1 - rate)).alias("record"))
-    return balanced_join(orders, records, ["customer_id", "date"])
-
-
-def _learner(training_size: int) -> Pipeline:
-    return Pipeline(
-        stages=[
-            HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=_HASHED_FEATURES),
-            VectorAssembler(
-                inputCols=["hashed", "log_lines", "log_worth", "record"], outputCol="features"
-            ),
-            LogisticRegression(
-                regParam=_WEIGHT_PRIOR / training_size, standardization=False, tol=1e-5
-            ),
-        ]
+    record = _token("record", F.round(6 * F.log(rate / base_rate)).cast("int")).alias("record")
+    keys = ["customer_id", "date"]
+    return (
+        balanced_join(orders, days.select(*keys, record), keys)
+        .withColumn("tokens", F.array_append("tokens", F.col("record")))
+        .drop("record")
+    )
+
+
+def _fit(examples: DataFrame, size: int) -> LogisticRegressionModel:
+    learner = LogisticRegression(
+        regParam=_WEIGHT_PRIOR / size, standardization=False, maxIter=_MAX_ITERATIONS
     )
+    model = learner.fit(examples.withColumn("label", F.col("refunded").cast("double")))
+    # A fresh model refers to the session, which cannot always be sent to executors with it.
+    location = new_scratch_folder(examples.sparkSession, "model")
+    model.save(location)
+    return LogisticRegressionModel.load(location)

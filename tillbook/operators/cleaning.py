@@ -148,10 +148,14 @@ def rejected_items(raw_orders: DataFrame) -> DataFrame:
     return rejected_lines(raw_orders).withColumn("message", message).select(*REJECTED_ITEMS.names)
 
 
+def first_valid_baskets(raw_orders: DataFrame) -> DataFrame:
+    """The first qualifying copy of each order, with its ``date`` and its whole array of items."""
+    return with_date(first_copies(parse_created_at(qualifying_copies(raw_orders))))
+
+
 def clean_baskets(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Clean orders with their ``date`` and their whole array of items in place of totals."""
-    firsts = first_copies(parse_created_at(qualifying_copies(raw_orders)))
-    return with_date(join_active_customers(firsts, customers))
+    return join_active_customers(first_valid_baskets(raw_orders), customers)
 
 
 def clean_order_lines(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def join_active_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def mark_active_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``city`` and ``is_active``, keeping every order."""
     lookup = active_customers(customers).withColumn("is_active", F.lit(True))
-    return balanced_join(orders, lookup, ["customer_id"], "left").fillna({"is_active": False})
+    marked = balanced_join(orders, lookup, ["customer_id"], "left")
+    return marked.withColumn("is_active", F.isnotnull("is_active"))
 
 
 def lookup_city(orders: DataFrame, customers: DataFrame) -> DataFrame:

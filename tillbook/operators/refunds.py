@@ -22,6 +22,16 @@ def refunds_by_order_and_date(refunds: DataFrame) -> DataFrame:
     return _total(with_date(refunds), "order_id", "date")
 
 
+def with_refund_days(orders: DataFrame, refunds: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``refund_days``: an order's (date, refund_rows, refunded) structs, or null without any.
+
+    The list has one element per calendar day at most, so it stays short for any order.
+    """
+    days = F.collect_list(F.struct("date", "refund_rows", "refunded")).alias("refund_days")
+    per_order = refunds_by_order_and_date(refunds).groupBy("order_id").agg(days)
+    return orders.join(per_order, "order_id", how)
+
+
 def with_refund_totals(orders: DataFrame, refunds: DataFrame) -> DataFrame:
     """Add each order's ``refund_rows`` and ``refunded`` amount over all time; 0 without any."""
     joined = orders.join(_total(refunds, "order_id"), "order_id", "left")

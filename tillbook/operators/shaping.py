@@ -21,7 +21,9 @@ def parse_created_at(rows: DataFrame) -> DataFrame:
 
 
 def with_date(rows: DataFrame) -> DataFrame:
-    """Add ``date``, the calendar day of ``created_at``; null where that cannot be read."""
+    """Add ``date``, the calendar day of ``created_at`` or null, unless the rows have it."""
+    if "date" in rows.columns:
+        return rows
     return parse_created_at(rows).withColumn("date", F.to_date("created_at"))
 
 

@@ -11,65 +11,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, revenue_columns
+from tillbook.operators import ledger
 from tillbook.operators.joins import balanced_join
 from tillbook.operators.refunds import refunds_by_order_and_date
-from tillbook.operators.shaping import dated, with_date
+from tillbook.operators.shaping import dated
 from tillbook.schemas import COUNT_MEASURES, SUMMARY_KEY
 
 CUSTOMER_ESTIMATE_ERROR = 0.05
 
 
-def ledger_entries(orders: DataFrame, refunds: DataFrame, *, orphans: bool = False) -> DataFrame:
-    """Book clean orders and their refunds as entries under (date, city, channel).
+def daily_city_sales(orders: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The daily report over stored clean orders: one row per (date, city, channel) with a sale.
 
-    An order gives one entry with ``is_sale`` set and one for each date on which it was refunded.
-    Refund entries hold ``refund_rows`` and ``refunded``, and none of the order's own values, so
-    any aggregate can run over both kinds. Orders are read once. With ``orphans``, refunds without
-    a clean order are booked too, under a null city and channel.
+    Each half reads only the columns it needs, and a filter on ``date`` reaches both. To go from
+    raw orders to the report in one pass, use :func:`summarize`.
     """
-    # One element per calendar day at most, so the list stays short for any order.
-    refund_days = (
-        refunds_by_order_and_date(refunds)
-        .groupBy("order_id")
-        .agg(F.collect_list(F.struct("date", "refund_rows", "refunded")).alias("days"))
-    )
-    joined = (
-        with_date(orders)
-        .withColumn("has_order", F.lit(True))
-        .join(refund_days, "order_id", "full" if orphans else "left")
-    )
-    # The leading null stands for the sale itself.
-    bookings = F.concat(F.array(F.lit(None)), F.coalesce("days", F.array()))
-    is_sale = F.isnull("refund")
-    sale_values = ("order_id", "customer_id", "items_sold", "total_amount")
-    return (
-        joined.withColumn("refund", F.explode(bookings))
-        .where(F.col("has_order") | ~is_sale)
-        .select(
-            F.when(is_sale, F.col("date")).otherwise(F.col("refund.date")).alias("date"),
-            "city",
-            "channel",
-            is_sale.alias("is_sale"),
-            *(F.when(is_sale, F.col(name)).alias(name) for name in sale_values),
-            "refund.refund_rows",
-            "refund.refunded",
-        )
-    )
+    return join_sales_refunds(daily_sales(orders), daily_refunds(refunds, orders))
 
 
-def reportable_entries(orders: DataFrame, refunds: DataFrame) -> DataFrame:
-    """The dated sales, and the refund entries that have a date, a city and a channel."""
-    fully_keyed = F.isnotnull("city") & F.isnotnull("channel")
-    entries = ledger_entries(orders, refunds)
-    return entries.where(F.isnotnull("date") & (F.col("is_sale") | fully_keyed))
-
-
-def daily_city_sales(
-    orders: DataFrame, refunds: DataFrame, *, half_even: bool = False
-) -> DataFrame:
-    """The daily report over clean orders: one row per (date, city, channel) with a sale."""
+def summarize(entries: DataFrame, *, half_even: bool = False) -> DataFrame:
+    """The daily report over ledger entries. Halves round away from zero, or to the even cent."""
     totals = (
-        reportable_entries(orders, refunds)
+        ledger.reportable(entries)
         .groupBy(*SUMMARY_KEY)
         .agg(
             *_sales_measures(),
@@ -129,11 +92,6 @@ def on_days(rows: DataFrame, days: Collection[dt.date]) -> DataFrame:
     return rows.where(f"date IN ({literals})" if days else "false")
 
 
-def summary_of_days(orders: DataFrame, refunds: DataFrame, days: Collection[dt.date]) -> DataFrame:
-    """The report for ``days`` only. ``orders`` is all history, since old orders get refunds."""
-    return on_days(daily_city_sales(orders, on_days(with_date(refunds), days)), days)
-
-
 def distinct_dates(rows: DataFrame) -> DataFrame:
     """The values of ``date`` that occur, without null."""
     return rows.select("date").dropna().distinct()

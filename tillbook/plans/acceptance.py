@@ -22,10 +22,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Verdict:
-    """The number of rows or days that failed a check, and the table that shows them."""
+    """The table that a check produced, its ``failing`` rows, and their number."""
 
-    failures: int
     details: DataFrame
+    failing: DataFrame
+    failures: int
 
     @property
     def passed(self) -> bool:
@@ -33,9 +34,21 @@ class Verdict:
         return self.failures == 0
 
 
+def judge(unit: str, details: DataFrame, fails: Column) -> Verdict:
+    """Compute a table of ``unit``, such as days, and log whether any of its rows ``fails``."""
+    details = stage(details)
+    failing = details.where(fails)
+    verdict = Verdict(details, failing, failing.count())
+    if verdict.passed:
+        log.info("All %s passed the check", unit)
+    else:
+        log.warning("%d %s failed the check", verdict.failures, unit)
+    return verdict
+
+
 def accept_rows(legacy: DataFrame, migrated: DataFrame) -> Verdict:
     """Pass if all rows that two summaries share agree within the relative tolerance."""
-    return _judge("rows", reconcile.reconcile_rows(legacy, migrated), F.lit(True))
+    return judge("rows", reconcile.reconcile_rows(legacy, migrated), F.lit(True))
 
 
 def accept_exports(legacy: DataFrame, migrated: DataFrame) -> Verdict:
@@ -43,7 +56,7 @@ def accept_exports(legacy: DataFrame, migrated: DataFrame) -> Verdict:
     days = reconcile.compare_exports(legacy, migrated).select(
         "file_day", "legacy_files", "migrated_files", "unpaired_keys", "differing_keys", "status"
     )
-    return _judge("days", days, F.col("status") != "match")
+    return judge("days", days, F.col("status") != "match")
 
 
 def check_migration(delivery: Delivery, work_dir: str) -> Verdict:
@@ -68,14 +81,4 @@ def check_migration(delivery: Delivery, work_dir: str) -> Verdict:
         round_money("net_difference_eur").alias("net_difference_eur"),
         (F.col("status") == "match").alias("passed"),
     )
-    return _judge("days", report, ~F.col("passed"))
-
-
-def _judge(unit: str, details: DataFrame, fails: Column) -> Verdict:
-    details = stage(details)
-    verdict = Verdict(details.where(fails).count(), details)
-    if verdict.passed:
-        log.info("Passed: all %s match", unit)
-    else:
-        log.warning("Failed: %d %s differ", verdict.failures, unit)
-    return verdict
+    return judge("days", report, ~F.col("passed"))

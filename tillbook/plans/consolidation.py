@@ -96,17 +96,17 @@ def load(delivery: Delivery, warehouse: Warehouse) -> OrderLoad:
     return outcome
 
 
-def stored_orders_and_refunds(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """The loaded tables. Raises if a load never ran, or stopped while writing one of them."""
+def summarize_stored(warehouse: Warehouse) -> DataFrame:
+    """The report over the loaded tables. Raises if a load never ran, or stopped within a write."""
     orders, refunds = warehouse.table(ORDERS_CLEAN), warehouse.table(REFUNDS)
     if not refunds.is_complete() or not (orders.is_complete() or orders.read().isEmpty()):
         raise MissingInputError(f"{warehouse.location} holds no finished load")
-    return orders.read(), refunds.read()
+    return daily_city_sales(orders.read(), refunds.read())
 
 
 def aggregate(publisher: Publisher) -> list[dt.date]:
     """Publish the report over the tables in the publisher's warehouse; return its dates."""
-    return publisher.replace_all(daily_city_sales(*stored_orders_and_refunds(publisher.warehouse)))
+    return publisher.replace_all(summarize_stored(publisher.warehouse))
 
 
 def consolidate(delivery: Delivery, publisher: Publisher) -> list[dt.date]:

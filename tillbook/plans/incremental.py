@@ -13,12 +13,9 @@ from tillbook import schemas
 from tillbook.operators import summary
 from tillbook.operators.changes import apply_changes, diff
 from tillbook.operators.cleaning import first_copies, first_valid_copies
-from tillbook.operators.customers import (
-    active_customers,
-    join_active_customers,
-    mark_active_customers,
-)
+from tillbook.operators.customers import active_customers, mark_active_customers
 from tillbook.operators.joins import balanced_join
+from tillbook.operators.ledger import book_chosen
 from tillbook.operators.shaping import with_date
 from tillbook.plans.publishing import Publisher
 from tillbook.schemas import ARRIVAL, COUNT, DATE, FLAG, TEXT, struct
@@ -107,12 +104,7 @@ def apply_arrivals(
     orders, stored_refunds = register.clean_orders("date"), refund_register.read()
     days = _affected_days(register.read(), stored_refunds, load)
     log.info("Load %s affects %d dates", load, len(days))
-    # Taken by halves, the orders of other days are read for their id, city and channel only.
-    restated = summary.join_sales_refunds(
-        summary.daily_sales(summary.on_days(orders, days)),
-        summary.daily_refunds(summary.on_days(stored_refunds, days), orders),
-    )
-    return publisher.merge(restated, days)
+    return publisher.merge(summary.daily_city_sales(orders, stored_refunds), days)
 
 
 def merge_customer_file(customers: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -134,8 +126,8 @@ def restate_for_customers(
     ``first_valid`` holds the first qualifying copy of every order, whatever its customer, such as
     the order register does. Customers who move take their past orders and refunds along.
     """
-    orders = join_active_customers(first_valid.drop("city"), customers)
-    changes = publisher.merge(summary.daily_city_sales(orders, refunds))
+    entries = book_chosen(first_valid.drop("city", "is_active"), customers, refunds)
+    changes = publisher.merge(summary.summarize(entries))
     old, new = (F.coalesce(f"{side}_net_revenue_eur", F.lit(0)) for side in ("old", "new"))
     return changes.select(
         *schemas.SUMMARY_KEY,

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tillbook.operators.changes import apply_changes, diff
-from tillbook.operators.summary import list_dates, on_days, summary_of_days
+from tillbook.operators.summary import list_dates, on_days
 from tillbook.schemas import SUMMARY_KEY
 from tillbook.sinks.daily_csv import NAMED_FILES, Layout, export_days, withdraw_days
 from tillbook.sinks.warehouse import DAILY_CITY_SALES, Warehouse
@@ -57,7 +57,9 @@ class Publisher:
 
         Dates on which no figure changes are not rewritten.
         """
-        stored = self.published() if days is None else on_days(self.published(), days)
+        stored = self.published()
+        if days is not None:
+            stored, summary = on_days(stored, days), on_days(summary, days)
         changes = stage(diff(stored, summary, SUMMARY_KEY))
         self.replace_days(apply_changes(stored, changes, SUMMARY_KEY), list_dates(changes))
         return changes
@@ -82,14 +84,12 @@ class Publisher:
             self._table.empty_partitions(days)
 
 
-def publish_previous_day(
-    orders: DataFrame, refunds: DataFrame, publisher: Publisher, run_date: dt.date
-) -> DataFrame:
+def publish_previous_day(summary: DataFrame, publisher: Publisher, run_date: dt.date) -> DataFrame:
     """The daily run: publish the day before ``run_date``, and return its published rows.
 
-    ``orders`` are the clean orders of all history, because an order of any date can be refunded
-    on that day.
+    ``summary`` is the report over all history, because an order of any date can be refunded on
+    that day. Only the one day is aggregated.
     """
     days = [run_date - dt.timedelta(days=1)]
-    publisher.replace_days(summary_of_days(orders, refunds, days), days)
+    publisher.replace_days(summary, days)
     return on_days(publisher.published(), days)

@@ -7,13 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillbook.operators.cleaning import DedupPolicy, clean_orders, first_copies, merge_equal_copies
-from tillbook.operators.customers import active_customers, join_active_customers
-from tillbook.operators.summary import daily_city_sales
-from tillbook.plans.consolidation import (
-    load_refunds,
-    report_unreadable_files,
-    stored_orders_and_refunds,
-)
+from tillbook.operators.customers import active_customers
+from tillbook.operators.ledger import book_chosen
+from tillbook.operators.summary import daily_city_sales, summarize
+from tillbook.plans.consolidation import load_refunds, report_unreadable_files, summarize_stored
 from tillbook.sinks.daily_csv import DAY_FOLDERS, export_days
 from tillbook.sinks.warehouse import ORDERS_CLEAN, Warehouse
 from tillbook.sources.deliveries import Delivery
@@ -69,8 +66,7 @@ def load_staged(
 
 def export_staged(staging: Warehouse, output_dir: str) -> list[dt.date]:
     """Second half of the staged job: write one CSV folder per date from the staged folders."""
-    summary = daily_city_sales(*stored_orders_and_refunds(staging))
-    return export_days(summary, output_dir, DAY_FOLDERS)
+    return export_days(summarize_stored(staging), output_dir, DAY_FOLDERS)
 
 
 def summarize_one_delivery(delivery: Delivery, day: dt.date) -> DataFrame:
@@ -81,4 +77,4 @@ def summarize_one_delivery(delivery: Delivery, day: dt.date) -> DataFrame:
     """
     delivery = delivery.only_orders_of(day)
     firsts = first_copies(merge_equal_copies(delivery.orders))
-    return daily_city_sales(join_active_customers(firsts, delivery.customers), delivery.refunds)
+    return summarize(book_chosen(firsts, delivery.customers, delivery.refunds))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.cleaning import clean_orders
+from tillbook.operators.cleaning import clean_orders, first_valid_copies
 from tillbook.queries import sql_parts as sql
 from tillbook.reports import customers
 from tillbook.sources.tables import RawTables
@@ -11,8 +11,7 @@ from tillbook.sources.tables import RawTables
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active customer's order history, net revenue and rank."""
     raw = RawTables(spark, data_dir)
-    orders = clean_orders(raw.orders, raw.customers)
-    return customers.customer_value(orders, raw.customers, raw.refunds)
+    return customers.customer_value(first_valid_copies(raw.orders), raw.customers, raw.refunds)
 
 
 CUSTOMER_VALUE_SQL = f"""

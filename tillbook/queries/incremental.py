@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.times import wall_clock
 from tillbook.operators.cleaning import first_valid_copies
-from tillbook.operators.customers import active_customers, join_active_customers
+from tillbook.operators.customers import active_customers
 from tillbook.operators.joins import balanced_join
-from tillbook.operators.summary import daily_city_sales
+from tillbook.operators.ledger import book_chosen
+from tillbook.operators.summary import summarize
 from tillbook.plans import incremental
 from tillbook.plans.publishing import Publisher
 from tillbook.queries import sql_parts as sql
@@ -106,8 +107,7 @@ def restate_after_customer_changes(
     """Store the report under the prior customer file, restate it, and list what changes."""
     raw, publisher = RawTables(spark, data_dir), Publisher(Workspace(spark, work_dir).warehouse)
     firsts = stage(first_valid_copies(raw.orders))
-    before = daily_city_sales(join_active_customers(firsts, raw.prior_customers), raw.refunds)
-    publisher.replace_all(before)
+    publisher.replace_all(summarize(book_chosen(firsts, raw.prior_customers, raw.refunds)))
     return incremental.restate_for_customers(firsts, raw.refunds, raw.customers, publisher)
 
 

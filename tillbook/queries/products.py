@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.cleaning import clean_baskets, clean_order_lines
+from tillbook.operators.cleaning import clean_baskets, clean_order_lines, first_valid_baskets
+from tillbook.operators.customers import join_active_customers
+from tillbook.operators.refunds import with_refund_totals
 from tillbook.queries import sql_parts as sql
 from tillbook.reports import baskets, products
 from tillbook.sources.tables import RawTables
@@ -35,7 +37,8 @@ QUALIFY position <= 10"""
 def sku_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's revenue after its share of its orders' refunds."""
     raw = RawTables(spark, data_dir)
-    return products.sku_net_revenue(clean_baskets(raw.orders, raw.customers), raw.refunds)
+    refunded = with_refund_totals(first_valid_baskets(raw.orders), raw.refunds)
+    return products.sku_net_revenue(join_active_customers(refunded, raw.customers))
 
 
 SKU_NET_REVENUE_SQL = f"""

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.cleaning import clean_orders
+from tillbook.operators.cleaning import clean_orders, first_valid_copies
+from tillbook.operators.customers import join_active_customers
+from tillbook.operators.ledger import book
+from tillbook.operators.refunds import with_refund_totals
 from tillbook.queries import sql_parts as sql
 from tillbook.queries.summaries import ATTRIBUTE_REFUNDS_SQL
 from tillbook.reports import refunds, sales
@@ -12,7 +15,7 @@ from tillbook.sources.tables import RawTables
 def complete_daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily report that also shows orphan refunds, undated rows and days without sales."""
     raw = RawTables(spark, data_dir)
-    return sales.complete_daily_ledger(clean_orders(raw.orders, raw.customers), raw.refunds)
+    return sales.complete_daily_ledger(book(raw.orders, raw.customers, raw.refunds, orphans=True))
 
 
 COMPLETE_DAILY_LEDGER_SQL = f"""
@@ -25,7 +28,8 @@ GROUP BY ALL"""
 def net_revenue_by_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's revenue with refunds charged back to the day of the sale."""
     raw = RawTables(spark, data_dir)
-    return sales.net_revenue_by_order_date(clean_orders(raw.orders, raw.customers), raw.refunds)
+    refunded = with_refund_totals(first_valid_copies(raw.orders), raw.refunds)
+    return sales.net_revenue_by_order_date(join_active_customers(refunded, raw.customers))
 
 
 NET_REVENUE_BY_ORDER_DATE_SQL = f"""
@@ -38,7 +42,7 @@ WHERE date IS NOT NULL GROUP BY ALL"""
 def monthly_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month-end report, with subtotals over month, city and channel."""
     raw = RawTables(spark, data_dir)
-    return sales.monthly_sales_cube(clean_orders(raw.orders, raw.customers), raw.refunds)
+    return sales.monthly_sales_cube(book(raw.orders, raw.customers, raw.refunds))
 
 
 MONTHLY_SALES_CUBE_SQL = f"""
@@ -121,7 +125,8 @@ QUALIFY count(*) OVER w > 1"""
 def over_refunded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean orders that were refunded for more than they were worth."""
     raw = RawTables(spark, data_dir)
-    return refunds.over_refunded_orders(clean_orders(raw.orders, raw.customers), raw.refunds)
+    overdrawn = refunds.over_refunded_orders(first_valid_copies(raw.orders), raw.refunds)
+    return join_active_customers(overdrawn, raw.customers).drop("city")
 
 
 OVER_REFUNDED_ORDERS_SQL = f"""

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import refunds, summary
+from tillbook.operators import ledger, refunds, summary
 from tillbook.operators.cleaning import clean_orders
 from tillbook.plans import publishing
 from tillbook.plans.backfill import backfill
@@ -21,15 +21,16 @@ BACKFILL_FIRST, BACKFILL_LAST = dt.date(2025, 3, 1), dt.date(2025, 3, 31)
 _FILE_NAME = "'daily_summary_' || strftime(date, '%Y%m%d') || '.csv'"
 
 
-def _orders_and_refunds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _report(spark: SparkSession, data_dir: str, *, half_even: bool = False) -> DataFrame:
     raw = RawTables(spark, data_dir)
-    return clean_orders(raw.orders, raw.customers), raw.refunds
+    entries = ledger.book(raw.orders, raw.customers, raw.refunds)
+    return summary.summarize(entries, half_even=half_even)
 
 
 def daily_city_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish orders, customers, items and revenue per day, city and channel; return the table."""
     publisher = Workspace(spark, work_dir).publisher
-    publisher.replace_all(summary.daily_city_sales(*_orders_and_refunds(spark, data_dir)))
+    publisher.replace_all(_report(spark, data_dir))
     return publisher.published()
 
 
@@ -39,7 +40,7 @@ DAILY_CITY_SALES_SQL = sql.summary(sql.ORDERS)
 def export_daily_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the report as one named CSV file per day, and return the records that they hold."""
     output_dir = Workspace(spark, work_dir).output_dir
-    export_days(summary.daily_city_sales(*_orders_and_refunds(spark, data_dir)), output_dir)
+    export_days(_report(spark, data_dir), output_dir)
     return read_export_lines(spark, output_dir)
 
 
@@ -70,8 +71,7 @@ def publish_previous_day(
 ) -> DataFrame:
     """Publish the day before ``run_date``, leaving all other days as they are."""
     publisher = Workspace(spark, work_dir).publisher
-    orders, refund_rows = _orders_and_refunds(spark, data_dir)
-    return publishing.publish_previous_day(orders, refund_rows, publisher, run_date)
+    return publishing.publish_previous_day(_report(spark, data_dir), publisher, run_date)
 
 
 PUBLISH_PREVIOUS_DAY_SQL = f"""
@@ -87,8 +87,7 @@ def backfill_summary_range(
 ) -> DataFrame:
     """Republish a range of days, or resume doing so, and return what was published for each."""
     publisher = Workspace(spark, work_dir).publisher
-    orders, refund_rows = _orders_and_refunds(spark, data_dir)
-    return backfill(orders, refund_rows, publisher, first, last, name=f"{first}_to_{last}")
+    return backfill(_report(spark, data_dir), publisher, first, last, name=f"{first}_to_{last}")
 
 
 BACKFILL_SUMMARY_RANGE_SQL = f"""
@@ -106,7 +105,7 @@ GROUP BY date"""
 
 def summary_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 rows of the sorted report."""
-    return summary.first_rows(summary.daily_city_sales(*_orders_and_refunds(spark, data_dir)), 50)
+    return summary.first_rows(_report(spark, data_dir), 50)
 
 
 SUMMARY_PREVIEW_SQL = f"""
@@ -118,8 +117,7 @@ QUALIFY position <= 50"""
 
 def summary_without_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report without groups that lack a city or channel, with halves rounded to even."""
-    report = summary.daily_city_sales(*_orders_and_refunds(spark, data_dir), half_even=True)
-    return summary.drop_null_keys(report)
+    return summary.drop_null_keys(_report(spark, data_dir, half_even=True))
 
 
 def _half_even(amount: str) -> str:
@@ -136,8 +134,8 @@ WHERE city IS NOT NULL AND channel IS NOT NULL"""
 
 def attribute_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refund with its order's city and channel, and whether the report counts it."""
-    orders, refund_rows = _orders_and_refunds(spark, data_dir)
-    return refunds.attribute_refunds(refund_rows, orders)
+    raw = RawTables(spark, data_dir)
+    return refunds.attribute_refunds(raw.refunds, clean_orders(raw.orders, raw.customers))
 
 
 ATTRIBUTE_REFUNDS_SQL = f"""

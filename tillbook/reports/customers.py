@@ -18,7 +18,10 @@ PLACEHOLDER_ABOVE = 20
 
 
 def customer_value(orders: DataFrame, customers: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Each active customer's order history and net revenue, and their rank by it; ties share."""
+    """Each active customer's order history and net revenue, and their rank by it; ties share.
+
+    ``orders`` may include those of other customers: they are dropped after being summed.
+    """
     history = (
         with_refund_totals(with_date(orders), refunds)
         .groupBy("customer_id")

@@ -10,7 +10,6 @@ from tillbook.functions.money import exact_sum, line_amount, or_zero
 from tillbook.functions.times import month_start
 from tillbook.operators.cleaning import paid_copies, rejected_lines, valid_lines
 from tillbook.operators.joins import balanced_join
-from tillbook.operators.refunds import with_refund_totals
 from tillbook.operators.sequences import as_of_join, exact_quantiles
 from tillbook.operators.shaping import parse_created_at
 from tillbook.schemas import ARRIVAL, EXACT_MONEY, ITEM, ROUNDED_MONEY
@@ -36,10 +35,13 @@ def top_skus_by_city(lines: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def sku_net_revenue(baskets: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Revenue per product, after spreading each order's refunds over its lines by their worth."""
+def sku_net_revenue(baskets: DataFrame) -> DataFrame:
+    """Revenue per product, after spreading each order's refunds over its lines by their worth.
+
+    ``baskets`` are clean baskets that have their refund totals.
+    """
     is_refunded = F.col("refunded") != 0
-    orders = with_refund_totals(baskets, refunds).withColumn(
+    orders = baskets.withColumn(
         "total_amount", F.when(is_refunded, rules.basket_worth(rules.valid_items()))
     )
     total = F.col("total_amount")

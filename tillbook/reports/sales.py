@@ -1,4 +1,4 @@
-"""Revenue reports that go beyond the daily one. All of them take clean orders."""
+"""Revenue reports that go beyond the daily one. They take clean orders or ledger entries."""
 
 from decimal import Decimal
 
@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import exact_sum, or_zero, revenue_columns, round_money
 from tillbook.functions.times import month_start
-from tillbook.operators.joins import balanced_join
-from tillbook.operators.refunds import with_refund_totals
+from tillbook.operators.ledger import reportable
 from tillbook.operators.shaping import dated
-from tillbook.operators.summary import ledger_entries, reportable_entries
 from tillbook.schemas import SUMMARY_KEY
 from tillbook.storage.scratch import stage
 
@@ -19,23 +17,19 @@ _WEEK = 7
 _BASELINE_WEEKS = 4
 
 
-def complete_daily_ledger(orders: DataFrame, refunds: DataFrame) -> DataFrame:
-    """A daily report that loses nothing: every order and every refund is booked under some key."""
-    return (
-        ledger_entries(orders, refunds, orphans=True)
-        .groupBy(*SUMMARY_KEY)
-        .agg(
-            F.count_if("is_sale").alias("orders"),
-            or_zero(F.sum("refund_rows")).alias("refund_rows"),
-            *revenue_columns(exact_sum("total_amount"), F.sum("refunded")),
-        )
+def complete_daily_ledger(entries: DataFrame) -> DataFrame:
+    """A daily report that loses nothing: every entry counts, whatever its key lacks."""
+    return entries.groupBy(*SUMMARY_KEY).agg(
+        F.count_if("is_sale").alias("orders"),
+        or_zero(F.sum("refund_rows")).alias("refund_rows"),
+        *revenue_columns(exact_sum("total_amount"), F.sum("refunded")),
     )
 
 
-def net_revenue_by_order_date(orders: DataFrame, refunds: DataFrame) -> DataFrame:
-    """What each day's orders finally earned, with refunds charged back to the day of the sale."""
+def net_revenue_by_order_date(orders: DataFrame) -> DataFrame:
+    """What each day's orders finally earned, from clean orders that have their refund totals."""
     return (
-        with_refund_totals(dated(orders), refunds)
+        dated(orders)
         .groupBy(*SUMMARY_KEY)
         .agg(
             F.count("*").alias("orders"),
@@ -45,27 +39,39 @@ def net_revenue_by_order_date(orders: DataFrame, refunds: DataFrame) -> DataFram
     )
 
 
-def monthly_sales_cube(orders: DataFrame, refunds: DataFrame) -> DataFrame:
+def monthly_sales_cube(entries: DataFrame) -> DataFrame:
     """Subtotals over month, city and channel, with exact distinct customers at every level.
 
     ``level`` adds 4, 2 and 1 where month, city and channel are totalled over. Refunds are those
     that the daily report counts.
     """
-    entries = reportable_entries(orders, refunds)
     by_customer = stage(
-        entries.groupBy(*SUMMARY_KEY, "is_sale", "customer_id").agg(
+        reportable(entries)
+        .groupBy(*SUMMARY_KEY, "is_sale", "customer_id")
+        .agg(
             F.count("order_id").alias("orders"),
             *(F.sum(name).alias(name) for name in ("items_sold", "total_amount", "refunded")),
         )
     )
-    sales = by_customer.where("is_sale")
-    counted_refunds = balanced_join(
-        by_customer.where("NOT is_sale"), sales.select(*SUMMARY_KEY).distinct(), SUMMARY_KEY, "semi"
-    )
-    return (
-        sales.unionByName(counted_refunds)
+    days = (
+        by_customer.groupBy(*SUMMARY_KEY)
+        .agg(
+            F.bool_or("is_sale").alias("has_sales"),
+            *(F.sum(name).alias(name) for name in ("orders", "items_sold", "total_amount", "refunded")),
+        )
+        .where("has_sales")
         .withColumn("month", month_start("date"))
-        .cube("month", "city", "channel")
+    )
+    # Only days and monthly buyers are multiplied by the cube's eight levels, not orders.
+    dimensions = ("month", "city", "channel")
+    buyers = (
+        by_customer.where("is_sale")
+        .select(month_start("date").alias("month"), "city", "channel", "customer_id")
+        .distinct()
+    )
+    cube = (
+        days.unionByName(buyers, allowMissingColumns=True)
+        .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("level"),
             F.sum("orders").alias("orders_count"),
@@ -73,8 +79,8 @@ def monthly_sales_cube(orders: DataFrame, refunds: DataFrame) -> DataFrame:
             F.sum("items_sold").alias("items_sold"),
             *revenue_columns(F.sum("total_amount"), F.sum("refunded")),
         )
-        .transform(lambda cube: cube.select("level", *cube.drop("level").columns))
     )
+    return cube.select("level", *cube.drop("level").columns)
 
 
 def rolling_week_by_city(orders: DataFrame) -> DataFrame:

@@ -9,6 +9,10 @@ SETTINGS = {
     # Joins rely on adaptive execution to split the partitions of very frequent keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A hash join spares both sides a sort. It is chosen only after partitions are measured.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A job runs many small queries, whose generated code is worth keeping compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

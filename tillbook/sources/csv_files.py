@@ -2,20 +2,19 @@
 
 Spark's CSV reader binds one schema to all files by position, and so silently mixes columns up
 when senders order them differently. Many small files are therefore split into fields as text, in
-bulk; large files go to Spark's reader, grouped by their header.
+bulk; large files are split by Spark's reader and bound to their own header afterwards.
 
 Both ways agree: quoted fields may hold separators, line breaks and doubled quotes; a byte order
 mark, blank lines and surplus fields are ignored; empty, missing and unreadable values are null.
 """
 
 import csv
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillbook.functions.text import parse_as
 from tillbook.schemas import TEXT, struct
@@ -29,7 +28,7 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 def split_records(content: Column | str, separator: str = ",") -> Column:
     """A file's records as an array, as written but without line endings or blank lines."""
     field = _field_pattern(separator)
-    record = rf"(?:\A﻿)?+({field}(?:{separator}{field})*+)(?:\r?\n|\z)"
+    record = rf"(?:\A\ufeff)?+({field}(?:{separator}{field})*+)(?:\r?\n|\z)"
     return F.array_remove(F.regexp_extract_all(content, F.lit(record), 1), "")
 
 
@@ -51,19 +50,16 @@ def with_header(files: DataFrame) -> DataFrame:
 
 def parse_csv_files(files: DataFrame, schema: StructType) -> DataFrame:
     """The records of (path, content) files: ``src_file`` and the columns of ``schema``."""
-    places = F.struct(
-        *((F.array_position("header", name) - 1).cast("int").alias(name) for name in schema.names)
-    )
+    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
     records = (
         with_header(files)
-        .select(F.col("path").alias("src_file"), places.alias("place"), "records")
+        .select(F.col("path").alias("src_file"), places.alias("places"), "records")
         # An inner explode would make Spark split each file twice, to skip empty ones early.
-        .select("src_file", "place", F.explode_outer("records").alias("record"))
+        .select("src_file", "places", F.explode_outer("records").alias("record"))
         .dropna(subset="record")
         .withColumn("fields", split_fields(F.col("record")))
     )
-    texts = {name: F.get("fields", F.col("place")[name]) for name in schema.names}
-    return records.select("src_file", *_typed(texts, schema))
+    return _bind(records, schema)
 
 
 def scan_csv_files(
@@ -74,22 +70,26 @@ def scan_csv_files(
     Each file is split over many tasks, unless one of its fields holds a line break.
     """
     folder = Folder(spark, location)
+    headers = {path: next(csv.reader([folder.first_line(path)])) or [""] for path in paths}
+    places = spark.createDataFrame(
+        [
+            (path, [header.index(name) if name in header else -1 for name in schema.names])
+            for path, header in headers.items()
+        ],
+        "src_file string, places array<int>",
+    )
+    as_text = struct(**{f"_c{place}": TEXT for place in range(max(map(len, headers.values())))})
     unsplittable = _files_with_quoted_line_breaks(spark, folder, paths)
-    groups = defaultdict(list)
-    for path in paths:
-        groups[folder.first_line(path), path in unsplittable].append(folder.locate(path))
 
-    def scan(header_line: str, multiline: bool, uris: list[str]) -> DataFrame:
-        header = next(csv.reader([header_line])) or [""]
-        as_text = struct(**{f"_c{place}": TEXT for place in range(len(header))})
+    def scan(group: Iterable[str], multiline: bool) -> DataFrame:
+        uris = sorted(map(folder.locate, group))
         records = spark.read.csv(uris, as_text, header=True, escape='"', multiLine=multiline)
-        texts = {
-            name: F.col(f"_c{header.index(name)}") if name in header else F.lit(None).cast(TEXT)
-            for name in schema.names
-        }
-        return records.select(relative_path(folder).alias("src_file"), *_typed(texts, schema))
+        return records.select(relative_path(folder).alias("src_file"), F.array("*").alias("fields"))
 
-    return reduce(DataFrame.unionByName, (scan(*layout, uris) for layout, uris in groups.items()))
+    groups = {True: unsplittable, False: set(paths) - unsplittable}
+    scans = (scan(group, multiline) for multiline, group in groups.items() if group)
+    # There is one row of places per path, so it is no larger than the scan's own file listing.
+    return _bind(reduce(DataFrame.union, scans).join(F.broadcast(places), "src_file"), schema)
 
 
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -108,11 +108,14 @@ def _unquote(field: Column) -> Column:
     return F.when(field.rlike(quoted), unquoted).otherwise(field)
 
 
-def _typed(texts: dict[str, Column], schema: StructType) -> list[Column]:
-    return [
-        parse_as(F.nullif(texts[field.name], F.lit("")), field.dataType).alias(field.name)
-        for field in schema
-    ]
+def _bind(records: DataFrame, schema: StructType) -> DataFrame:
+    """Take each column of ``schema`` from its place among a record's ``fields``, and type it."""
+
+    def column(number: int, field: StructField) -> Column:
+        text = F.nullif(F.get("fields", F.col("places")[number]), F.lit(""))
+        return parse_as(text, field.dataType).alias(field.name)
+
+    return records.select("src_file", *(column(*numbered) for numbered in enumerate(schema)))
 
 
 def _files_with_quoted_line_breaks(

@@ -46,12 +46,7 @@ class Delivery:
 
     def require(self, *kinds: FileKind) -> Self:
         """Raise unless there is a file of each of the given kinds; by default, of every kind."""
-        missing = [
-            kind.value
-            for kind in kinds or FileKind
-            if not self._large(kind) and self.files.where(kind.matches()).isEmpty()
-        ]
-        if missing:
+        if missing := [kind for kind in kinds or FileKind if kind not in self._kinds]:
             raise MissingInputError(f"The input holds no {' and no '.join(missing)}")
         return self
 
@@ -80,6 +75,12 @@ class Delivery:
         """The records of all refund files, with their ``src_file``."""
         return self._records(FileKind.REFUNDS, REFUND_FILE)
 
+    @cached_property
+    def _kinds(self) -> set[FileKind]:
+        found = self.files.agg(*(F.bool_or(kind.matches()).alias(kind.name) for kind in FileKind))
+        present = found.first()
+        return {kind for kind in FileKind if present[kind.name] or self._large(kind)}
+
     @cached_property
     def _parsed_orders(self) -> DataFrame:
         # Parsing JSON is the dearest step of a load, and its result is needed several times.

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.errors import SchemaMismatchError
 from tillbook.operators.shaping import conform
-from tillbook.schemas import EXPORT_PREFIX, EXPORT_SEPARATOR, EXPORTED_SUMMARY, SUMMARY
+from tillbook.schemas import EXPORT_PREFIX, EXPORT_SEPARATOR, EXPORTED_SUMMARY, SUMMARY, TEXT, struct
 from tillbook.sources.csv_files import split_records
 from tillbook.sources.files import relative_path
 from tillbook.storage.filesystem import Folder
+from tillbook.storage.scratch import stage
 
 _CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
@@ -15,23 +17,28 @@ _CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 def read_export(spark: SparkSession, location: str) -> DataFrame:
     """The rows of all daily files in ``location``, each with the ``path`` of its file.
 
-    Reading fails on a file whose header or value types are not those of the daily report.
+    Raises if a file lacks the report's header, or holds a record that does not fit its types.
     """
     folder = Folder(spark, location)
-    rows = spark.read.csv(
+    scan = spark.read.csv(
         folder.uri,
-        EXPORTED_SUMMARY,
+        struct(EXPORTED_SUMMARY, unparsed=TEXT),
         sep=EXPORT_SEPARATOR,
         escape='"',
-        header=True,
         multiLine=True,
-        enforceSchema=False,
-        mode="FAILFAST",
+        columnNameOfCorruptRecord="unparsed",
         # With any other marker for null, an empty field is null and a quoted one is empty text.
-        nullValue="￾",
+        nullValue="\ufffe",
         **_CSV_FILES,
     )
-    return _daily_files_only(rows.select(relative_path(folder).alias("path"), "*"))
+    records = stage(_daily_files_only(scan.select(relative_path(folder).alias("path"), "*")))
+
+    # In a sound file the header is the only record that cannot be parsed.
+    is_header = F.col("unparsed") == EXPORT_SEPARATOR.join(SUMMARY.names)
+    is_sound = (F.count("unparsed") == 1) & (F.count_if(is_header) == 1)
+    if faulty := records.groupBy("path").agg(is_sound.alias("sound")).where("NOT sound").first():
+        raise SchemaMismatchError(f"{faulty.path} in {location} has other columns or types")
+    return records.where(F.isnull("unparsed")).drop("unparsed")
 
 
 def read_exported_summary(spark: SparkSession, location: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -54,7 +55,11 @@ class Folder:
     def move(self, source: str, target: str) -> None:
         """Rename a file, taking the place of any file of that name. Atomic where renames are."""
         old, new = self._child(source), self._child(target)
-        if self._fs.exists(new):
+        if self.uri.startswith("file:"):
+            # Hadoop's local renames are neither atomic nor free of checksum side files.
+            os.makedirs(new.getParent().toUri().getPath(), exist_ok=True)
+            os.replace(old.toUri().getPath(), new.toUri().getPath())
+        elif self._fs.exists(new):
             options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
             options[0] = self._hadoop.Options.Rename.OVERWRITE
             context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)

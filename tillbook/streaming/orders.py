@@ -11,9 +11,10 @@ from tillbook.operators.changes import upsert
 from tillbook.operators.cleaning import rejected_items
 from tillbook.plans.incremental import OrderRegister, apply_arrivals
 from tillbook.plans.publishing import Publisher
-from tillbook.schemas import COUNT, FLAG, TEXT, WALL_CLOCK, struct
+from tillbook.schemas import ARRIVAL, COUNT, FLAG, TEXT, WALL_CLOCK, struct
 from tillbook.sinks.warehouse import TableSpec, Warehouse
 from tillbook.sources import order_files
+from tillbook.sources.tables import spread
 from tillbook.storage.scratch import stage
 from tillbook.streaming.runner import Schedule, start, start_pair
 
@@ -48,7 +49,7 @@ def ingest_order_files(
     landing, quarantine, ledger = map(warehouse.table, specs)
 
     def store(batch: DataFrame, load: str) -> None:
-        parsed = stage(order_files.parse_order_files(batch))
+        parsed = stage(order_files.parse_order_files(spread(batch, "path")))
         unreadable = batch.join(order_files.unreadable_files(parsed), "path", "semi")
         landing.replace_load(order_files.documents(parsed), load)
         quarantine.replace_load(unreadable, load)
@@ -69,7 +70,7 @@ def maintain_clean_orders(
 
     def store(batch: DataFrame, load: str) -> None:
         reject_log.replace_load(rejected_items(batch), load)
-        register.merge(batch, customers, load)
+        register.merge(spread(batch, *ARRIVAL), customers, load)
 
     return start(raw_orders, store, schedule)
 
@@ -84,7 +85,7 @@ def maintain_daily_report(
     """Keep the daily report current, restating just the dates that each batch affects."""
 
     def store(order_batch: DataFrame, refund_batch: DataFrame, load: str) -> None:
-        apply_arrivals(order_batch, refund_batch, customers, publisher, load)
+        apply_arrivals(spread(order_batch, *ARRIVAL), refund_batch, customers, publisher, load)
 
     return start_pair(raw_orders, refunds, store, schedule)
 
