@@ -5,6 +5,7 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,8 +52,8 @@ def publish_day(
 ) -> None:
     """Publish the day before the run date, which is today unless given."""
     publisher = Publisher(Warehouse(spark, warehouse), output_dir)
-    summary = consolidation.summarize_stored(publisher.warehouse)
-    publishing.publish_previous_day(summary, publisher, run_date or dt.date.today())
+    report_of = partial(consolidation.summarize_stored, publisher.warehouse)
+    publishing.publish_previous_day(report_of, publisher, run_date or dt.date.today())
 
 
 def backfill(
@@ -60,8 +61,8 @@ def backfill(
 ) -> None:
     """Republish a range of days. The same name resumes a backfill that was stopped."""
     publisher = Publisher(Warehouse(spark, warehouse), output_dir)
-    summary = consolidation.summarize_stored(publisher.warehouse)
-    _show(backfill_range(summary, publisher, first, last, name=name).orderBy("date"))
+    report_of = partial(consolidation.summarize_stored, publisher.warehouse)
+    _show(backfill_range(report_of, publisher, first, last, name=name).orderBy("date"))
 
 
 def apply(spark: SparkSession, input_dir: str, warehouse: str, output_dir: str, name: str) -> None:

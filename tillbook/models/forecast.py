@@ -91,7 +91,8 @@ def _company_curve(history: DataFrame, horizon: int) -> list[float]:
         .dropna()
     )
     same_weekday = Window.partitionBy("weekday").orderBy(day)
-    rise, run = (value - F.lag(value, _GROWTH_LAG_WEEKS).over(same_weekday) for value in (level, day))
+    rise = level - F.lag(level, _GROWTH_LAG_WEEKS).over(same_weekday)
+    run = day - F.lag(day, _GROWTH_LAG_WEEKS).over(same_weekday)
     growth = totals.select((rise / run).alias("slope")).agg(F.median("slope")).first()[0] or 0.0
     starts = dict(totals.groupBy("weekday").agg(F.median(level - day * growth)).collect())
     return [

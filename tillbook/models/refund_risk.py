@@ -29,7 +29,8 @@ _CUSTOMER_PRIOR = 15.0
 
 def label_refunded(orders: DataFrame, refunds: DataFrame) -> DataFrame:
     """Add ``refunded``: whether a dated order has a refund within a week after its ``date``."""
-    soon = F.exists("refund_days.date", lambda day: F.datediff(day, "date").between(0, OUTCOME_DAYS))
+    days = F.col("refund_days.date")
+    soon = F.exists(days, lambda day: F.datediff(day, "date").between(0, OUTCOME_DAYS))
     labelled = with_refund_days(orders, refunds).withColumn("refunded", soon.eqNullSafe(True))
     return labelled.drop("refund_days")
 

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import exact_sum
@@ -12,6 +12,9 @@ from tillbook.storage.scratch import stage
 SEGMENTS = 5
 
 _TRAITS = ("recency_days", "orders", "gross_eur")
+# Customers within a tenth of a standard deviation are merged, unless too few points remain.
+_CELL_WIDTH = 0.1
+_MIN_CELLS = 100
 
 
 def customer_traits(orders: DataFrame) -> DataFrame:
@@ -48,8 +51,21 @@ def segment_customers(orders: DataFrame, segments: int = SEGMENTS, starts: int =
         (log - mean) / spread if spread else F.lit(0.0)
         for log, (mean, spread) in zip(logs, moments, strict=True)
     ]
-    points = stage(traits.withColumn("features", array_to_vector(F.array(*scores))))
-    learner = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.01)
+    points = _weighted_points(traits, scores, [F.floor(score / _CELL_WIDTH) for score in scores])
+    if points.count() < _MIN_CELLS:
+        points = _weighted_points(traits, scores, scores)
+    learner = KMeans(k=segments, weightCol="weight", predictionCol="segment", maxIter=100, tol=0.01)
     models = (learner.fit(points, {learner.seed: seed}) for seed in range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    return best.transform(traits.withColumn("features", _vector(scores))).drop("features")
+
+
+def _weighted_points(traits: DataFrame, scores: list[Column], cell: list[Column]) -> DataFrame:
+    """The mean point of each cell, so that iterations run over cells and not over customers."""
+    mean = _vector([F.avg(score) for score in scores])
+    cells = traits.groupBy(F.array(*cell).alias("cell"))
+    return stage(cells.agg(mean.alias("features"), F.count("*").alias("weight")).drop("cell"))
+
+
+def _vector(values: list[Column]) -> Column:
+    return array_to_vector(F.array(*values))

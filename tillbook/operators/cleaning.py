@@ -72,21 +72,20 @@ def first_copies(copies: DataFrame) -> DataFrame:
     )
 
 
+def assess_copies(raw_orders: DataFrame) -> DataFrame:
+    """Every copy with its totals in place of its items, and whether it ``qualifies``."""
+    return with_totals(raw_orders.withColumn("qualifies", rules.qualifies()))
+
+
 def first_valid_copies(raw_orders: DataFrame) -> DataFrame:
     """The first qualifying copy of each order, with its totals and its time read."""
     return first_copies(parse_created_at(with_totals(qualifying_copies(raw_orders))))
 
 
-def first_raw_copies(raw_orders: DataFrame) -> DataFrame:
-    """The first copy of each order if it qualifies, with its totals and its time read."""
-    judged = with_totals(raw_orders.withColumn("qualifies", rules.qualifies()))
-    return first_copies(parse_created_at(judged)).where("qualifies").drop("qualifies")
-
-
-def merge_equal_copies(raw_orders: DataFrame) -> DataFrame:
+def merge_equal_copies(assessed: DataFrame) -> DataFrame:
     """Add up qualifying copies with equal headers. A group arrives with its earliest copy."""
     merged = (
-        with_totals(qualifying_copies(raw_orders))
+        assessed.where("qualifies")
         .groupBy(*ORDER_HEADER.names)
         .agg(
             F.min(F.struct(*ARRIVAL)).alias("arrival"),
@@ -98,16 +97,17 @@ def merge_equal_copies(raw_orders: DataFrame) -> DataFrame:
 
 
 def kept_copies(
-    raw_orders: DataFrame, customers: DataFrame, policy: DedupPolicy = DedupPolicy.FIRST_VALID
+    assessed: DataFrame, customers: DataFrame, policy: DedupPolicy = DedupPolicy.FIRST_VALID
 ) -> DataFrame:
-    """Clean orders together with the file and position at which they arrived."""
+    """The clean orders among assessed copies, with the file and position at which they arrived."""
+    timed = parse_created_at(assessed)
     match DedupPolicy(policy):
         case DedupPolicy.FIRST_VALID:
-            return join_active_customers(first_valid_copies(raw_orders), customers)
+            return join_active_customers(first_copies(timed.where("qualifies")), customers)
         case DedupPolicy.FIRST_RAW:
-            return join_active_customers(first_raw_copies(raw_orders), customers)
+            return join_active_customers(first_copies(timed).where("qualifies"), customers)
         case DedupPolicy.MERGE_ITEMS:
-            groups = join_active_customers(merge_equal_copies(raw_orders), customers)
+            groups = join_active_customers(merge_equal_copies(assessed), customers)
             narrowed = {
                 "items_sold": F.col("items_sold").try_cast(INT),
                 "total_amount": round_money("total_amount"),
@@ -119,7 +119,13 @@ def clean_orders(
     raw_orders: DataFrame, customers: DataFrame, policy: DedupPolicy = DedupPolicy.FIRST_VALID
 ) -> DataFrame:
     """One row per paid, validly priced order of an active customer, with its city and totals."""
-    return kept_copies(raw_orders, customers, policy).select(*ORDERS_CLEAN.names)
+    return kept_copies(assess_copies(raw_orders), customers, policy).select(*ORDERS_CLEAN.names)
+
+
+def clean_headers(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Clean orders without their totals, for uses that need not pay for summing the items."""
+    headers = parse_created_at(qualifying_copies(raw_orders).drop("items"))
+    return join_active_customers(first_copies(headers), customers)
 
 
 def explode_items(copies: DataFrame) -> DataFrame:

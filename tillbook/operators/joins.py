@@ -22,6 +22,8 @@ def balanced_join(
     aggregate by the same keys. Joining on the keys' hash as well gives the join a partitioning of
     its own, so the split always applies.
     """
+    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+        raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
     twins = _twin_names(keys)
     matches = [F.hash(*keys) == F.hash(*twins.values())] + [
         F.col(key).eqNullSafe(F.col(twin)) if nulls_match else F.col(key) == F.col(twin)

@@ -38,9 +38,13 @@ def with_refund_totals(orders: DataFrame, refunds: DataFrame) -> DataFrame:
     return joined.withColumns({name: or_zero(name) for name in ("refund_rows", "refunded")})
 
 
-def order_dimensions(orders: DataFrame) -> DataFrame:
-    """The distinct (order_id, city, channel) of ``orders``, and how many ``copies`` have each."""
-    return orders.groupBy("order_id", "city", "channel").agg(F.count("*").alias("copies"))
+def order_dimensions(copies: DataFrame, *dimensions: str) -> DataFrame:
+    """The distinct ``dimensions`` under which each order occurs, and in how many ``copies``.
+
+    Joining refunds to these rows, and not to the copies, keeps a much-resent order from
+    multiplying them.
+    """
+    return copies.groupBy("order_id", *dimensions).agg(F.count("*").alias("copies"))
 
 
 def attribute_refunds(refunds: DataFrame, orders: DataFrame) -> DataFrame:

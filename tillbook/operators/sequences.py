@@ -9,7 +9,7 @@ blocks that follow. Results are exact.
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import hour_start
@@ -48,7 +48,8 @@ def running_total(
             F.sum("_sum").over(group).alias("group_total"),
         )
     )
-    within = blocked.withColumn("_within", F.sum(value).over(_up_to_row(block_keys, order)))
+    in_block = Window.partitionBy(*block_keys).orderBy(order)
+    within = blocked.withColumn("_within", F.sum(value).over(_so_far(in_block)))
     return (
         balanced_join(within, offsets, block_keys, nulls_match=True)
         .withColumn("running_total", F.col("_offset") + F.col("_within"))
@@ -63,7 +64,7 @@ def exact_quantiles(
 
     Null values are skipped, and a group that has no others gives no row.
     """
-    counts = rows.dropna(subset=value).groupBy(*keys, value).count()
+    counts = stage(rows.dropna(subset=value).groupBy(*keys, value).count())
     ranked = running_total(counts, keys, F.col(value), magnitude_block(F.col(value)), "count")
 
     def quantile(share: Decimal) -> Column:
@@ -96,14 +97,13 @@ def as_of_join(probes: DataFrame, history: DataFrame, keys: Sequence[str], time:
     asked = probes.select(*moment).dropna().distinct().withColumn("_asked", F.lit(True))
 
     in_block = Window.partitionBy(*block_keys).orderBy(time, "_asked")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     timeline = stage(
         known.unionByName(asked, allowMissingColumns=True)
         .dropna(subset=moment)
         .withColumn("_block", hour_start(time))
         .withColumns(
             {
-                "latest": F.last("latest", ignorenulls=True).over(so_far),
+                "latest": F.last("latest", ignorenulls=True).over(_so_far(in_block)),
                 "_ends_block": F.lead(time).over(in_block).isNull(),
             }
         )
@@ -145,6 +145,5 @@ def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _up_to_row(keys: Sequence[str], order: Column) -> Window:
-    ordered = Window.partitionBy(*keys).orderBy(order)
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

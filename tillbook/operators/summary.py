@@ -5,28 +5,31 @@ has no clean order, if its date, city or channel is missing, or if that key has
 """
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, revenue_columns
 from tillbook.operators import ledger
-from tillbook.operators.joins import balanced_join
 from tillbook.operators.refunds import refunds_by_order_and_date
-from tillbook.operators.shaping import dated
+from tillbook.operators.shaping import dated, with_date
 from tillbook.schemas import COUNT_MEASURES, SUMMARY_KEY
 
+Days = Collection[dt.date]
+
 CUSTOMER_ESTIMATE_ERROR = 0.05
 
 
-def daily_city_sales(orders: DataFrame, refunds: DataFrame) -> DataFrame:
+def daily_city_sales(orders: DataFrame, refunds: DataFrame, days: Days | None = None) -> DataFrame:
     """The daily report over stored clean orders: one row per (date, city, channel) with a sale.
 
-    Each half reads only the columns it needs, and a filter on ``date`` reaches both. To go from
-    raw orders to the report in one pass, use :func:`summarize`.
+    Each half reads only the columns and the ``days`` that it needs. ``orders`` must still be all
+    history, because an order of any date can be refunded. To go from raw orders to the report in
+    one pass, use :func:`summarize`.
     """
-    return join_sales_refunds(daily_sales(orders), daily_refunds(refunds, orders))
+    sales = daily_sales(on_days(with_date(orders), days))
+    return join_sales_refunds(sales, daily_refunds(on_days(with_date(refunds), days), orders))
 
 
 def summarize(entries: DataFrame, *, half_even: bool = False) -> DataFrame:
@@ -53,11 +56,11 @@ def daily_order_counts(orders: DataFrame, *, approximate: bool = False) -> DataF
     return dated(orders).groupBy(*SUMMARY_KEY).agg(*_order_measures(approximate=approximate))
 
 
-def daily_item_sales(lines: DataFrame) -> DataFrame:
-    """Items and unrounded gross revenue per key, straight from order lines with a ``date``."""
+def daily_item_sales(lines: DataFrame, keys: Sequence[str] = SUMMARY_KEY) -> DataFrame:
+    """Items and unrounded gross revenue per key, from order lines; null where none has a value."""
     return (
         lines.dropna(subset="date")
-        .groupBy(*SUMMARY_KEY)
+        .groupBy(*keys)
         .agg(
             F.sum("qty").alias("items_sold"),
             F.sum(F.col("qty") * F.col("unit_price")).alias("gross_revenue_eur"),
@@ -65,14 +68,13 @@ def daily_item_sales(lines: DataFrame) -> DataFrame:
     )
 
 
-def daily_refunds(refunds: DataFrame, orders: DataFrame, weight: str | None = None) -> DataFrame:
-    """The refund half of the report. ``weight`` names how many times a row of ``orders`` counts."""
-    amounts = refunds_by_order_and_date(refunds).dropna(subset="date")
-    refunded = F.col("refunded") * F.col(weight) if weight else F.col("refunded")
+def daily_refunds(refunds: DataFrame, orders: DataFrame) -> DataFrame:
+    """The refund half of the report, from ``orders`` with unique ids."""
     return (
-        balanced_join(orders.drop("date"), amounts, ["order_id"])
+        refunds_by_order_and_date(dated(refunds))
+        .join(orders.select("order_id", "city", "channel"), "order_id")
         .groupBy(*SUMMARY_KEY)
-        .agg(or_zero(F.sum(refunded)).alias("refunds_eur"))
+        .agg(or_zero(F.sum("refunded")).alias("refunds_eur"))
     )
 
 
@@ -86,8 +88,10 @@ def join_sales_refunds(sales: DataFrame, refund_totals: DataFrame) -> DataFrame:
     return _published(sales.join(refund_totals, list(SUMMARY_KEY), "left"))
 
 
-def on_days(rows: DataFrame, days: Collection[dt.date]) -> DataFrame:
-    """The rows whose ``date`` is one of ``days``."""
+def on_days(rows: DataFrame, days: Days | None) -> DataFrame:
+    """The rows whose ``date`` is one of ``days``. None stands for all rows."""
+    if days is None:
+        return rows
     literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
     return rows.where(f"date IN ({literals})" if days else "false")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import or_zero
 from tillbook.functions.times import date_label
 from tillbook.operators.summary import list_dates, on_days
-from tillbook.plans.publishing import Publisher
+from tillbook.plans.publishing import Publisher, ReportOfDays
 from tillbook.schemas import (
     COUNT,
     DATE,
@@ -39,7 +39,7 @@ JOURNAL = TableSpec(
 
 
 def backfill(
-    summary: DataFrame,
+    report_of: ReportOfDays,
     publisher: Publisher,
     first: dt.date,
     last: dt.date,
@@ -49,8 +49,8 @@ def backfill(
 ) -> DataFrame:
     """Republish ``first`` to ``last`` and return a manifest with one row per calendar date.
 
-    ``summary`` is the report over all history. Finished dates are recorded in a journal under
-    ``name``: the same name resumes the backfill, and a new one republishes the whole range.
+    Finished dates are recorded in a journal under ``name``. Calling again with the same name
+    resumes the backfill; a new name republishes the whole range.
     """
     if last < first or days_per_step < 1 or not name:
         raise ValueError("A backfill needs a name, first <= last and at least one day per step")
@@ -67,7 +67,7 @@ def backfill(
     pending = sorted(set(days).difference(list_dates(manifest())))
     log.info("Backfill %s: %d of %d dates are still to do", name, len(pending), len(days))
     with scratch_scope(spark):
-        summary = stage(on_days(summary, pending))
+        summary = stage(report_of(pending))
         for start in range(0, len(pending), days_per_step):
             step = pending[start : start + days_per_step]
             publisher.replace_days(summary, step)

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.errors import MissingInputError
+from tillbook.functions.money import or_zero
+from tillbook.functions.orders import qualifies
 from tillbook.operators import cleaning
 from tillbook.operators.customers import active_customers, mark_active_customers
-from tillbook.operators.summary import daily_city_sales
+from tillbook.operators.summary import Days, daily_city_sales
 from tillbook.plans.publishing import Publisher
+from tillbook.schemas import ARRIVAL
 from tillbook.sinks.warehouse import (
     DAILY_CITY_SALES,
     ORDERS_CLEAN,
@@ -26,6 +29,7 @@ from tillbook.sinks.warehouse import (
 )
 from tillbook.sources.deliveries import Delivery
 from tillbook.sources.files import FileKind
+from tillbook.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
@@ -60,23 +64,23 @@ def report_unreadable_files(delivery: Delivery, warehouse: Warehouse) -> int:
 def load_orders(raw_orders: DataFrame, customers: DataFrame, warehouse: Warehouse) -> OrderLoad:
     """Replace ``orders_clean`` and the reject log. If no copy qualifies, stored orders are kept."""
     table = warehouse.table(ORDERS_CLEAN)
-    figures = {
-        "active_customers": active_customers(customers).count(),
-        "rejected_items": store_rejected_items(raw_orders, warehouse),
-    }
-    if cleaning.qualifying_copies(raw_orders).isEmpty():
+    active = active_customers(customers).count()
+    copies = Observation()
+    watched = raw_orders.observe(copies, F.count_if(qualifies()).alias("valid"))
+    rejected = store_rejected_items(watched, warehouse)
+    if not copies.get["valid"] and table.is_complete():
         log.warning("No order document qualifies; %s is left as it is", table.name)
-        return OrderLoad(**figures)
+        return OrderLoad(active, rejected)
 
-    observed = Observation()
-    orders = mark_active_customers(cleaning.first_valid_copies(raw_orders), customers).observe(
-        observed,
-        F.sum("copies").alias("valid_copies"),
-        F.sum(F.col("copies") - 1).alias("duplicates_removed"),
+    firsts = cleaning.first_valid_copies(spread(raw_orders, *ARRIVAL))
+    orders = Observation()
+    marked = mark_active_customers(firsts, customers).observe(
+        orders,
+        or_zero(F.sum(F.col("copies") - 1)).alias("duplicates_removed"),
         F.count_if("is_active").alias("orders_stored"),
     )
-    table.replace(orders.where("is_active"))
-    outcome = OrderLoad(**figures, **observed.get)
+    table.replace(marked.where("is_active"))
+    outcome = OrderLoad(active, rejected, copies.get["valid"], **orders.get)
     log.info("Loaded %s: %s", table.name, outcome)
     return outcome
 
@@ -96,12 +100,12 @@ def load(delivery: Delivery, warehouse: Warehouse) -> OrderLoad:
     return outcome
 
 
-def summarize_stored(warehouse: Warehouse) -> DataFrame:
+def summarize_stored(warehouse: Warehouse, days: Days | None = None) -> DataFrame:
     """The report over the loaded tables. Raises if a load never ran, or stopped within a write."""
     orders, refunds = warehouse.table(ORDERS_CLEAN), warehouse.table(REFUNDS)
-    if not refunds.is_complete() or not (orders.is_complete() or orders.read().isEmpty()):
+    if not (orders.is_complete() and refunds.is_complete()):
         raise MissingInputError(f"{warehouse.location} holds no finished load")
-    return daily_city_sales(orders.read(), refunds.read())
+    return daily_city_sales(orders.read(), refunds.read(), days)
 
 
 def aggregate(publisher: Publisher) -> list[dt.date]:

@@ -14,8 +14,8 @@ from tillbook.operators import summary
 from tillbook.operators.changes import apply_changes, diff
 from tillbook.operators.cleaning import first_copies, first_valid_copies
 from tillbook.operators.customers import active_customers, mark_active_customers
-from tillbook.operators.joins import balanced_join
 from tillbook.operators.ledger import book_chosen
+from tillbook.operators.refunds import refunds_by_order_and_date
 from tillbook.operators.shaping import with_date
 from tillbook.plans.publishing import Publisher
 from tillbook.schemas import ARRIVAL, COUNT, DATE, FLAG, TEXT, struct
@@ -35,8 +35,13 @@ ORDER_REGISTER = TableSpec(
         replaces_load=TEXT,
         replaces_date=DATE,
     ),
+    bucket_by="order_id",
+).per_load()
+REFUND_REGISTER = TableSpec(
+    "refund_register",
+    struct(order_id=TEXT, date=DATE, amount=schemas.ROUNDED_MONEY),
+    bucket_by="order_id",
 ).per_load()
-REFUND_REGISTER = TableSpec("refund_register", struct(schemas.REFUND_FILE, date=DATE)).per_load()
 
 
 class OrderRegister:
@@ -44,8 +49,8 @@ class OrderRegister:
 
     It holds the first qualifying copy of every order seen so far. Copies that were dropped for
     their customer stay, marked inactive, because they must keep later copies out. A merge reads
-    the stored ids and positions, and writes only its own load, unless it brings a copy that
-    arrived before a stored one.
+    the stored ids and positions without shuffling them, and writes only its own load, unless it
+    brings a copy that arrived before a stored one.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -63,20 +68,27 @@ class OrderRegister:
         """Enter the orders of a delivery that are new, or that precede their stored copy."""
         if load in self._table.partition_values():
             self._drop_copies_replaced_by(load)
-        held = self.read().select(
-            "order_id",
-            F.struct(*ARRIVAL).alias("held_arrival"),
-            F.col("loaded_by").alias("replaces_load"),
-            F.col("date").alias("replaces_date"),
-        )
-        candidates = first_valid_copies(raw_orders)
-        winners = balanced_join(candidates, held, ["order_id"], "left", nulls_match=True).where(
-            F.isnull("held_arrival") | (F.struct(*ARRIVAL) < F.col("held_arrival"))
+        candidates = with_date(mark_active_customers(first_valid_copies(raw_orders), customers))
+        winners = self._with_held_copy(candidates).where(
+            F.isnull("held") | (F.struct(*ARRIVAL) < F.col("held.arrival"))
         )
-        entries = with_date(mark_active_customers(winners, customers))
-        self._table.append(entries.withColumn("loaded_by", F.lit(load)))
+        origin = {
+            "loaded_by": F.lit(load),
+            "replaces_load": F.col("held.loaded_by"),
+            "replaces_date": F.col("held.date"),
+        }
+        self._table.append(winners.withColumns(origin))
         self._drop_copies_replaced_by(load)
 
+    def _with_held_copy(self, candidates: DataFrame) -> DataFrame:
+        place = F.struct(F.struct(*ARRIVAL).alias("arrival"), "loaded_by", "date")
+        held = self.read().select("order_id", place.alias("held"))
+        # A null-safe join could not use the buckets, so the one null id is looked up apart.
+        no_id = F.isnull("order_id")
+        held_without_id = held.where(no_id).agg(F.min("held")).scalar()
+        joined = candidates.join(held, "order_id", "left")
+        return joined.withColumn("held", F.when(no_id, held_without_id).otherwise(F.col("held")))
+
     def _drop_copies_replaced_by(self, load: str) -> None:
         # This works from stored entries alone, so it can also finish a merge that was stopped.
         entries, loaded_by = self.read(), F.col("loaded_by")
@@ -99,12 +111,13 @@ def apply_arrivals(
     refund_register = publisher.warehouse.table(REFUND_REGISTER)
     register.merge(raw_orders, customers, load)
     # Repeated refund rows all count, so only their load can tell a rerun from a repeat.
-    refund_register.replace_load(with_date(refunds), load)
+    amounts = refunds_by_order_and_date(refunds).withColumnRenamed("refunded", "amount")
+    refund_register.replace_load(amounts, load)
 
     orders, stored_refunds = register.clean_orders("date"), refund_register.read()
     days = _affected_days(register.read(), stored_refunds, load)
     log.info("Load %s affects %d dates", load, len(days))
-    return publisher.merge(summary.daily_city_sales(orders, stored_refunds), days)
+    return publisher.merge(summary.daily_city_sales(orders, stored_refunds, days), days)
 
 
 def merge_customer_file(customers: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -144,8 +157,7 @@ def _affected_days(entries: DataFrame, refunds: DataFrame, load: str) -> list[dt
     """The dates of a load's orders and refunds, of replaced copies, and of its orders' refunds."""
     in_load = F.col("loaded_by") == load
     new_orders = entries.where(in_load)
-    older_refunds = refunds.where(~in_load).select("order_id", "date")
-    reattributed = balanced_join(older_refunds, new_orders.select("order_id"), ["order_id"], "semi")
+    reattributed = refunds.where(~in_load).join(new_orders, "order_id", "semi")
     return summary.list_dates(
         new_orders.select(F.explode(F.array("date", "replaces_date")).alias("date"))
         .union(refunds.where(in_load).select("date"))

@@ -2,19 +2,23 @@
 
 import datetime as dt
 import logging
-from collections.abc import Collection
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from tillbook.operators.changes import apply_changes, diff
-from tillbook.operators.summary import list_dates, on_days
+from tillbook.operators.summary import Days, list_dates, on_days
 from tillbook.schemas import SUMMARY_KEY
+from tillbook.session import parallelism
 from tillbook.sinks.daily_csv import NAMED_FILES, Layout, export_days, withdraw_days
 from tillbook.sinks.warehouse import DAILY_CITY_SALES, Warehouse
 from tillbook.storage.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
+# Computes the daily report for the given days, with the same figures as a run over all days.
+ReportOfDays = Callable[[Days], DataFrame]
+
 
 class Publisher:
     """Keeps the ``daily_city_sales`` table and, if given, the files in ``output_dir`` in step.
@@ -46,21 +50,19 @@ class Publisher:
         self._withdraw(set(known).difference(written))
         return written
 
-    def replace_days(self, summary: DataFrame, days: Collection[dt.date]) -> list[dt.date]:
+    def replace_days(self, summary: DataFrame, days: Days) -> list[dt.date]:
         """Replace ``days`` with their rows in ``summary``; return those that have any."""
         written = self._write(on_days(summary, days)) if days else []
         self._withdraw(set(days).difference(written))
         return written
 
-    def merge(self, summary: DataFrame, days: Collection[dt.date] | None = None) -> DataFrame:
+    def merge(self, summary: DataFrame, days: Days | None = None) -> DataFrame:
         """Bring ``days``, or all dates, in line with ``summary``, and return the change set.
 
         Dates on which no figure changes are not rewritten.
         """
-        stored = self.published()
-        if days is not None:
-            stored, summary = on_days(stored, days), on_days(summary, days)
-        changes = stage(diff(stored, summary, SUMMARY_KEY))
+        stored = on_days(self.published(), days)
+        changes = stage(diff(stored, on_days(summary, days), SUMMARY_KEY))
         self.replace_days(apply_changes(stored, changes, SUMMARY_KEY), list_dates(changes))
         return changes
 
@@ -73,23 +75,21 @@ class Publisher:
             else:
                 days = list_dates(rows)
             if days:
-                self._table.replace(rows.repartition(spark.sparkContext.defaultParallelism, "date"))
+                self._table.replace(rows.repartition(parallelism(spark), "date"))
         log.info("Published %d dates to %s", len(days), self._table.name)
         return days
 
-    def _withdraw(self, days: Collection[dt.date]) -> None:
+    def _withdraw(self, days: Days) -> None:
         if days and self.output_dir:
             withdraw_days(self.warehouse.spark, days, self.output_dir, self.layout)
         if days:
             self._table.empty_partitions(days)
 
 
-def publish_previous_day(summary: DataFrame, publisher: Publisher, run_date: dt.date) -> DataFrame:
-    """The daily run: publish the day before ``run_date``, and return its published rows.
-
-    ``summary`` is the report over all history, because an order of any date can be refunded on
-    that day. Only the one day is aggregated.
-    """
+def publish_previous_day(
+    report_of: ReportOfDays, publisher: Publisher, run_date: dt.date
+) -> DataFrame:
+    """The daily run: publish the day before ``run_date``, and return its published rows."""
     days = [run_date - dt.timedelta(days=1)]
-    publisher.replace_days(summary, days)
+    publisher.replace_days(report_of(days), days)
     return on_days(publisher.published(), days)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillbook.operators.cleaning import DedupPolicy, clean_orders, first_copies, merge_equal_copies
+from tillbook.operators import cleaning
+from tillbook.operators.cleaning import DedupPolicy, clean_orders
 from tillbook.operators.customers import active_customers
 from tillbook.operators.ledger import book_chosen
 from tillbook.operators.summary import daily_city_sales, summarize
@@ -76,5 +77,6 @@ def summarize_one_delivery(delivery: Delivery, day: dt.date) -> DataFrame:
     other files count nowhere.
     """
     delivery = delivery.only_orders_of(day)
-    firsts = first_copies(merge_equal_copies(delivery.orders))
+    merged = cleaning.merge_equal_copies(cleaning.assess_copies(delivery.orders))
+    firsts = cleaning.first_copies(merged)
     return summarize(book_chosen(firsts, delivery.customers, delivery.refunds))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.cleaning import kept_copies
+from tillbook.operators.cleaning import assess_copies, kept_copies
 from tillbook.queries import sql_parts as sql
 from tillbook.queries.cleaning import FIRST_RAW_ORDERS, MERGED_ORDERS, REJECTED_ITEMS_SQL
 from tillbook.queries.summaries import ATTRIBUTE_REFUNDS_SQL
@@ -132,7 +132,7 @@ SELECT line, {sql.exact("sum(worth)")} AS amount_eur FROM bookings GROUP BY line
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each day's orders were after each day of delay."""
     raw = RawTables(spark, data_dir)
-    return audits.late_arrival_profile(kept_copies(raw.orders, raw.customers))
+    return audits.late_arrival_profile(kept_copies(assess_copies(raw.orders), raw.customers))
 
 
 LATE_ARRIVAL_PROFILE_SQL = rf"""

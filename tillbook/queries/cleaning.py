@@ -17,7 +17,7 @@ _ORDER_COLUMNS = """order_id, customer_id, city, channel, items_sold, created AS
 def clean_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store and return the first paid, validly priced copy of each active customer's orders."""
     raw, warehouse = RawTables(spark, data_dir), Workspace(spark, work_dir).warehouse
-    consolidation.load_orders(raw.orders, raw.customers, warehouse)
+    consolidation.load_orders(raw.read("raw_orders"), raw.customers, warehouse)
     return warehouse.table(ORDERS_CLEAN).read()
 
 

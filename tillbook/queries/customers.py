@@ -1,5 +1,7 @@
 """Customers: their value, their return, and which accounts are one person."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.cleaning import clean_orders, first_valid_copies
@@ -54,12 +56,11 @@ def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.link_customer_accounts(RawTables(spark, data_dir).customers)
 
 
-LINK_CUSTOMER_ACCOUNTS_SQL = """
+LINK_CUSTOMER_ACCOUNTS_SQL = f"""
 WITH RECURSIVE details AS (
     SELECT * FROM (
         SELECT customer_id,
-            [translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')]
-                AS detail
+            [translate(trim(email, ' '), '{ascii_uppercase}', '{ascii_lowercase}')] AS detail
         FROM raw_customers WHERE trim(email, ' ') <> ''
         UNION
         SELECT customer_id, [first_name, last_name, city] FROM raw_customers

@@ -5,7 +5,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.models import forecast, recommend, refund_risk, segments
-from tillbook.operators.cleaning import clean_baskets, clean_order_lines, clean_orders
+from tillbook.operators.cleaning import (
+    clean_baskets,
+    clean_headers,
+    clean_order_lines,
+    clean_orders,
+)
 from tillbook.operators.summary import daily_order_counts
 from tillbook.queries.workspace import Workspace
 from tillbook.reports import estimates
@@ -21,7 +26,7 @@ PREDICT_FROM = dt.date(2025, 4, 1)
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, and distinct customers to within about 5%, per day, city and channel."""
     raw = RawTables(spark, data_dir)
-    return daily_order_counts(clean_orders(raw.orders, raw.customers), approximate=True)
+    return daily_order_counts(clean_headers(raw.orders, raw.customers), approximate=True)
 
 
 def approx_customer_reach(
@@ -30,7 +35,7 @@ def approx_customer_reach(
     """Store a sketch of customers per day and city, and merge them into weeks, months and all."""
     raw = RawTables(spark, data_dir)
     table = Workspace(spark, work_dir).warehouse.table(CUSTOMER_SKETCHES)
-    table.replace(estimates.daily_customer_sketches(clean_orders(raw.orders, raw.customers)))
+    table.replace(estimates.daily_customer_sketches(clean_headers(raw.orders, raw.customers)))
     return estimates.customer_reach(table.read())
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.cleaning import clean_orders
+from tillbook.operators.cleaning import clean_headers, clean_orders
 from tillbook.operators.shaping import parse_created_at
 from tillbook.operators.summary import daily_city_sales
 from tillbook.queries import sql_parts as sql
@@ -10,6 +10,7 @@ from tillbook.queries.cleaning import CLEAN_ORDERS_SQL
 from tillbook.reports import quality
 from tillbook.schemas import MEASURES
 from tillbook.sources.tables import RawTables
+from tillbook.storage.scratch import stage
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ GROUP BY ALL HAVING count(*) > 1"""
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of missing values in every column that must be filled."""
     raw = RawTables(spark, data_dir)
-    orders = clean_orders(raw.orders, raw.customers)
+    orders = stage(clean_orders(raw.orders, raw.customers))
     return quality.required_column_counts(
         {
             "customers": raw.customers,
@@ -72,7 +73,7 @@ FROM raw_orders WHERE payment_status <> 'paid'"""
 def check_refund_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refunds whose order is unknown, or was dropped by cleaning."""
     raw = RawTables(spark, data_dir)
-    orders = clean_orders(raw.orders, raw.customers)
+    orders = clean_headers(raw.orders, raw.customers)
     return quality.orphan_refunds(raw.refunds, orders, raw.read("raw_orders"))
 
 
@@ -88,12 +89,13 @@ def check_export_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.export_violations(*RawTables(spark, data_dir).exports)
 
 
+_A_VALUE_IS_MISSING = " OR ".join(f"{name} IS NULL" for name in ("date", "channel", *MEASURES))
 CHECK_EXPORT_INVARIANTS_SQL = f"""
 SELECT * FROM (
     SELECT side, path, date, city, channel, unnest([
         if(abs(net_revenue_eur - gross_revenue_eur - refunds_eur) > 0.01, 'net_mismatch', NULL),
         if(unique_customers > orders_count, 'too_many_customers', NULL),
-        if(date IS NULL OR channel IS NULL OR {" + ".join(MEASURES)} IS NULL, 'missing_value', NULL),
+        if({_A_VALUE_IS_MISSING}, 'missing_value', NULL),
         if(NOT contains(path, 'daily_summary_' || strftime(date, '%Y%m%d')), 'wrong_file', NULL)
     ]) AS rule
     FROM (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.cleaning import clean_orders, first_valid_copies
+from tillbook.operators.cleaning import clean_headers, clean_orders, first_valid_copies
 from tillbook.operators.customers import join_active_customers
 from tillbook.operators.ledger import book
 from tillbook.operators.refunds import with_refund_totals
@@ -144,7 +144,7 @@ GROUP BY order_id, customer_id, total_amount HAVING balance < 0"""
 def refund_reasons_and_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds by reason and channel, with their cost and how long after the order they come."""
     raw = RawTables(spark, data_dir)
-    return refunds.refund_reasons_and_delays(clean_orders(raw.orders, raw.customers), raw.refunds)
+    return refunds.refund_reasons_and_delays(clean_headers(raw.orders, raw.customers), raw.refunds)
 
 
 REFUND_REASONS_AND_DELAYS_SQL = f"""

@@ -141,7 +141,7 @@ FROM raw_orders LEFT JOIN ({DEDUP_CUSTOMERS_SQL}) USING (customer_id)"""
 
 def distinct_order_dims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities and channels under which each order was delivered, and how often."""
-    return refunds.order_dimensions(lookup_city(spark, data_dir))
+    return refunds.order_dimensions(lookup_city(spark, data_dir), "city", "channel")
 
 
 DISTINCT_ORDER_DIMS_SQL = f"""
@@ -207,7 +207,8 @@ def distinct_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISTINCT_DATES_SQL = f"""
-SELECT DISTINCT date, strftime(date, '%Y%m%d') AS label FROM ({sql.ORDERS}) WHERE date IS NOT NULL"""
+SELECT DISTINCT date, strftime(date, '%Y%m%d') AS label
+FROM ({sql.ORDERS}) WHERE date IS NOT NULL"""
 
 
 def outer_join_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,5 +225,8 @@ SELECT date, city, channel, nullif(count(*) FILTER (is_migrated), 0) AS migrated
         WHEN migrated_count IS NULL THEN 'right_only'
         ELSE 'both'
     END AS presence
-FROM (SELECT *, true AS is_migrated FROM migrated_export UNION ALL SELECT *, false FROM legacy_export)
+FROM (
+    SELECT *, true AS is_migrated FROM migrated_export
+    UNION ALL SELECT *, false FROM legacy_export
+)
 GROUP BY date, city, channel"""

@@ -1,11 +1,13 @@
 """The daily report: in full, in its other forms, for one day, and for a range of days."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import ledger, refunds, summary
-from tillbook.operators.cleaning import clean_orders
+from tillbook.operators.cleaning import clean_headers
+from tillbook.operators.shaping import with_date
 from tillbook.plans import publishing
 from tillbook.plans.backfill import backfill
 from tillbook.queries import sql_parts as sql
@@ -21,10 +23,12 @@ BACKFILL_FIRST, BACKFILL_LAST = dt.date(2025, 3, 1), dt.date(2025, 3, 31)
 _FILE_NAME = "'daily_summary_' || strftime(date, '%Y%m%d') || '.csv'"
 
 
-def _report(spark: SparkSession, data_dir: str, *, half_even: bool = False) -> DataFrame:
+def _report(
+    spark: SparkSession, data_dir: str, days: summary.Days | None = None, *, half_even: bool = False
+) -> DataFrame:
     raw = RawTables(spark, data_dir)
-    entries = ledger.book(raw.orders, raw.customers, raw.refunds)
-    return summary.summarize(entries, half_even=half_even)
+    entries = ledger.book(raw.orders, raw.customers, summary.on_days(with_date(raw.refunds), days))
+    return summary.summarize(summary.on_days(entries, days), half_even=half_even)
 
 
 def daily_city_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -71,7 +75,8 @@ def publish_previous_day(
 ) -> DataFrame:
     """Publish the day before ``run_date``, leaving all other days as they are."""
     publisher = Workspace(spark, work_dir).publisher
-    return publishing.publish_previous_day(_report(spark, data_dir), publisher, run_date)
+    report_of = partial(_report, spark, data_dir)
+    return publishing.publish_previous_day(report_of, publisher, run_date)
 
 
 PUBLISH_PREVIOUS_DAY_SQL = f"""
@@ -87,7 +92,8 @@ def backfill_summary_range(
 ) -> DataFrame:
     """Republish a range of days, or resume doing so, and return what was published for each."""
     publisher = Workspace(spark, work_dir).publisher
-    return backfill(_report(spark, data_dir), publisher, first, last, name=f"{first}_to_{last}")
+    report_of = partial(_report, spark, data_dir)
+    return backfill(report_of, publisher, first, last, name=f"{first}_to_{last}")
 
 
 BACKFILL_SUMMARY_RANGE_SQL = f"""
@@ -135,7 +141,7 @@ WHERE city IS NOT NULL AND channel IS NOT NULL"""
 def attribute_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refund with its order's city and channel, and whether the report counts it."""
     raw = RawTables(spark, data_dir)
-    return refunds.attribute_refunds(raw.refunds, clean_orders(raw.orders, raw.customers))
+    return refunds.attribute_refunds(raw.refunds, clean_headers(raw.orders, raw.customers))
 
 
 ATTRIBUTE_REFUNDS_SQL = f"""

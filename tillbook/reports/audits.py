@@ -118,10 +118,11 @@ def duplicate_order_report(raw_orders: DataFrame) -> DataFrame:
 
 def dedup_policy_impact(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, items and revenue per date under each policy, against the default policy."""
+    assessed = stage(cleaning.assess_copies(raw_orders))
 
     def under(policy: DedupPolicy) -> DataFrame:
         return (
-            with_date(cleaning.clean_orders(raw_orders, customers, policy))
+            with_date(cleaning.kept_copies(assessed, customers, policy))
             .groupBy("date", F.lit(policy.value).alias("source"))
             .agg(
                 F.count("*").alias("orders"),
@@ -211,7 +212,7 @@ def suspected_double_orders(
     previous = F.col("previous")
     return (
         with_previous(orders.select(*order, "total_amount"), order)
-        .where((previous.basket == F.col("basket")) & (previous.customer_id == F.col("customer_id")))
+        .where("previous.basket = basket AND previous.customer_id = customer_id")
         .where(F.col("created_at") - previous.created_at <= within)
         .select(
             "order_id",

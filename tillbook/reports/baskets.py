@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.orders import valid_items
 from tillbook.operators.joins import balanced_join
+from tillbook.session import parallelism
 from tillbook.storage.scratch import stage
 
 MIN_BASKETS = 5
@@ -48,7 +49,8 @@ def sku_pair_affinity(
         .where(F.col("baskets") >= min_baskets)
     )
     for side in "ab":
-        pairs = balanced_join(pairs, frequent.toDF(f"sku_{side}", f"baskets_{side}"), [f"sku_{side}"])
+        singles = frequent.toDF(f"sku_{side}", f"baskets_{side}")
+        pairs = balanced_join(pairs, singles, [f"sku_{side}"])
     confidence = F.col("baskets") / F.col("baskets_a")
     lift = confidence * sets.count() / F.col("baskets_b")
     return pairs.withColumns({"confidence": confidence, "lift": lift})
@@ -125,5 +127,5 @@ def _tiles(sets: DataFrame, tile_size: int) -> DataFrame:
         sets.withColumn("row", F.explode(F.sequence(F.lit(1), size, step)))
         .withColumn("column", F.explode(F.sequence("row", size, step)))
         .select(F.slice("skus", "row", step).alias("a"), F.slice("skus", "column", step).alias("b"))
-        .repartition(sets.sparkSession.sparkContext.defaultParallelism)
+        .repartition(parallelism(sets.sparkSession))
     )

@@ -5,12 +5,20 @@ A key with a null city or channel finds no item figures, and shows null for them
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.operators import summary
 from tillbook.operators.cleaning import explode_items, first_copies, paid_copies, valid_lines
 from tillbook.operators.customers import join_active_customers, lookup_city
-from tillbook.operators.refunds import order_dimensions
+from tillbook.operators.joins import balanced_join
+from tillbook.operators.refunds import order_dimensions, refunds_by_order_and_date
 from tillbook.operators.shaping import with_date
+from tillbook.schemas import ARRIVAL, SUMMARY_KEY
+from tillbook.storage.scratch import stage
+
+# Items are summed under this key before the customer join, so that no basket is shuffled.
+_CUSTOMER_KEY = ("date", "customer_id", "channel")
+_ITEM_FIGURES = ("items_sold", "gross_revenue_eur")
 
 
 def uncleaned_summary(
@@ -21,20 +29,29 @@ def uncleaned_summary(
     A refund counts once for each copy of its order. Customers are estimated unless
     ``approximate`` is off.
     """
-    copies = lookup_city(with_date(raw_orders), customers)
-    sales = summary.join_grains(
-        summary.daily_order_counts(copies, approximate=approximate),
-        summary.daily_item_sales(explode_items(copies)),
+    copies = with_date(raw_orders)
+    counts = summary.daily_order_counts(lookup_city(copies, customers), approximate=approximate)
+    items = summary.daily_item_sales(explode_items(copies), _CUSTOMER_KEY)
+    sales = summary.join_grains(counts, _per_key(lookup_city(items, customers), *_ITEM_FIGURES))
+
+    origins = order_dimensions(copies, "customer_id", "channel")
+    refunded = balanced_join(origins, refunds_by_order_and_date(refunds), ["order_id"]).withColumn(
+        "refunds_eur", F.col("refunded") * F.col("copies")
     )
-    refund_totals = summary.daily_refunds(refunds, order_dimensions(copies), weight="copies")
+    refund_totals = _per_key(lookup_city(refunded, customers), "refunds_eur")
     return summary.join_sales_refunds(sales, refund_totals)
 
 
 def two_grain_summary(raw_orders: DataFrame, customers: DataFrame, refunds: DataFrame) -> DataFrame:
     """The report over paid copies of active customers: orders count once, items once per copy."""
-    copies = join_active_customers(with_date(paid_copies(raw_orders)), customers)
-    orders = first_copies(copies.drop("items"))
-    sales = summary.join_grains(
-        summary.daily_order_counts(orders), summary.daily_item_sales(valid_lines(copies))
-    )
+    copies = with_date(paid_copies(raw_orders))
+    headers = copies.select(*ARRIVAL, "order_id", *_CUSTOMER_KEY)
+    orders = stage(first_copies(join_active_customers(headers, customers)).drop(*ARRIVAL))
+    items = summary.daily_item_sales(valid_lines(copies), _CUSTOMER_KEY)
+    item_sales = _per_key(join_active_customers(items, customers), *_ITEM_FIGURES)
+    sales = summary.join_grains(summary.daily_order_counts(orders), item_sales)
     return summary.join_sales_refunds(sales, summary.daily_refunds(refunds, orders))
+
+
+def _per_key(rows: DataFrame, *figures: str) -> DataFrame:
+    return rows.groupBy(*SUMMARY_KEY).agg(*(F.sum(name).alias(name) for name in figures))

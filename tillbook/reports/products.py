@@ -30,8 +30,9 @@ def top_skus_by_city(lines: DataFrame, count: int = 10) -> DataFrame:
             # Wrapped in a struct, a null order id is counted too.
             F.count_distinct(F.struct("order_id")).alias("orders"),
         )
-        .select("month", "city", position.alias("position"), "sku", "revenue_eur", "units", "orders")
+        .withColumn("position", position)
         .where(F.col("position") <= count)
+        .select("month", "city", "position", "sku", "revenue_eur", "units", "orders")
     )
 
 
@@ -79,7 +80,8 @@ def reprice_rejected_items(raw_orders: DataFrame) -> DataFrame:
     copies = parse_created_at(paid_copies(raw_orders))
     item = (*ARRIVAL, "item_pos", "order_id", "sku", "qty")
     rejected = stage(rejected_lines(copies).select(*item, "created_at"))
-    prices = valid_lines(copies).groupBy("sku", "created_at").agg(F.min("unit_price").alias("price"))
+    lowest = F.min("unit_price").alias("price")
+    prices = valid_lines(copies).groupBy("sku", "created_at").agg(lowest)
     return as_of_join(rejected, prices, ["sku"], "created_at").select(
         *item,
         F.col("latest.price").alias("last_price"),

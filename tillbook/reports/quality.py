@@ -44,11 +44,11 @@ def primary_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     def violations(name: str, rows: DataFrame) -> DataFrame:
         keys = PRIMARY_KEYS[name]
         shown = {key if key in _KEY_COLUMNS else "id": F.col(key) for key in keys}
-        return constraints.check_unique(rows, keys).select(
-            F.lit(name).alias("table_name"),
-            *(shown.get(key, F.lit(None)).cast(kind).alias(key) for key, kind in _KEY_COLUMNS.items()),
-            "row_count",
+        columns = (
+            shown.get(key, F.lit(None)).cast(kind).alias(key) for key, kind in _KEY_COLUMNS.items()
         )
+        repeated = constraints.check_unique(rows, keys)
+        return repeated.select(F.lit(name).alias("table_name"), *columns, "row_count")
 
     return reduce(DataFrame.union, (violations(*table) for table in tables.items()))
 

@@ -30,7 +30,7 @@ def over_refunded_orders(orders: DataFrame, refunds: DataFrame) -> DataFrame:
     )
 
     keys = ["order_id", "total_amount"]
-    moments = (
+    moments = stage(
         balanced_join(dated(refunds), overdrawn.select(*keys), ["order_id"])
         .groupBy(*keys, "created_at")
         .agg(F.sum("amount").alias("amount"))

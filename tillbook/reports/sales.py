@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import exact_sum, or_zero, revenue_columns, round_money
@@ -45,20 +45,15 @@ def monthly_sales_cube(entries: DataFrame) -> DataFrame:
     ``level`` adds 4, 2 and 1 where month, city and channel are totalled over. Refunds are those
     that the daily report counts.
     """
+    sums = [F.sum(name).alias(name) for name in ("items_sold", "total_amount", "refunded")]
     by_customer = stage(
         reportable(entries)
         .groupBy(*SUMMARY_KEY, "is_sale", "customer_id")
-        .agg(
-            F.count("order_id").alias("orders"),
-            *(F.sum(name).alias(name) for name in ("items_sold", "total_amount", "refunded")),
-        )
+        .agg(F.count("order_id").alias("orders"), *sums)
     )
     days = (
         by_customer.groupBy(*SUMMARY_KEY)
-        .agg(
-            F.bool_or("is_sale").alias("has_sales"),
-            *(F.sum(name).alias(name) for name in ("orders", "items_sold", "total_amount", "refunded")),
-        )
+        .agg(F.bool_or("is_sale").alias("has_sales"), F.sum("orders").alias("orders"), *sums)
         .where("has_sales")
         .withColumn("month", month_start("date"))
     )
@@ -115,7 +110,7 @@ def rolling_week_by_city(orders: DataFrame) -> DataFrame:
         F.struct("entering", "orders", "gross").alias("figures"),
     )
 
-    def total(name: str, window: Window):
+    def total(name: str, window: WindowSpec) -> Column:
         return or_zero(F.sum(F.when(F.col("offset") == 0, F.col("figures")[name])).over(window))
 
     week = in_order.rowsBetween(1 - _WEEK, Window.currentRow)

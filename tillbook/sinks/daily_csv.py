@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.times import date_label
 from tillbook.schemas import EXPORT_PREFIX, EXPORT_SEPARATOR, SUMMARY
+from tillbook.session import parallelism
 from tillbook.storage.filesystem import Folder
 
 log = logging.getLogger(__name__)
@@ -42,7 +43,7 @@ def export_days(summary: DataFrame, location: str, layout: Layout = NAMED_FILES)
     output = Folder(spark, location)
     by_day = (
         summary.select(*SUMMARY.names, date_label("date").cast("int").alias("day"))
-        .repartition(spark.sparkContext.defaultParallelism, "day")
+        .repartition(parallelism(spark), "day")
         .sortWithinPartitions("day", "city", "channel")
     )
     days = []

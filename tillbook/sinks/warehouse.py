@@ -2,7 +2,8 @@
 
 import hashlib
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,21 +11,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
+from tillbook.session import parallelism
 from tillbook.storage.filesystem import Folder
 
+_BUCKET_MARKER = "_buckets-"
+
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The name, columns and partition columns of a table."""
+    """The name and columns of a table, and how its files are laid out.
+
+    A table with ``bucket_by`` is joined and grouped on that column without being shuffled.
+    """
 
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
-    def per_load(self) -> "TableSpec":
+    def per_load(self) -> Self:
         """The same table with one more partition column, ``loaded_by``, that names a load."""
         schema = schemas.struct(self.schema, loaded_by=schemas.TEXT)
-        return TableSpec(self.name, schema, (*self.partition_by, "loaded_by"))
+        return replace(self, schema=schema, partition_by=(*self.partition_by, "loaded_by"))
 
 
 ORDERS_CLEAN = TableSpec("orders_clean", schemas.ORDERS_CLEAN)
@@ -38,17 +46,24 @@ ACTIVE_CUSTOMERS = TableSpec("active_customers", schemas.CUSTOMER_LOOKUP)
 class Table:
     """One warehouse table. Get it from :meth:`Warehouse.table`."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str, spec: TableSpec) -> None:
-        self.name = name
+    def __init__(self, warehouse: "Warehouse", spec: TableSpec) -> None:
+        self.name = f"`{warehouse.database}`.{spec.name}"
         self.spec = spec
-        self._spark = spark
-        self._folder = Folder(spark, location)
+        self._spark = warehouse.spark
+        self._folder = Folder(self._spark, f"{warehouse.location}/{spec.name}")
         self._values = [name for name in spec.schema.names if name not in spec.partition_by]
+        self._buckets = warehouse.buckets
 
     def create(self) -> None:
         """Create the table if it is absent, and take over the files that earlier runs left."""
-        has_files = self._folder.exists()
-        partitions = ", ".join(self.spec.partition_by)
+        existed = self._folder.exists()
+        self._folder.create()
+        layout = []
+        if self.spec.partition_by:
+            layout.append(f"PARTITIONED BY ({', '.join(self.spec.partition_by)})")
+        if self.spec.bucket_by:
+            self._pin_bucket_count()
+            layout.append(f"CLUSTERED BY ({self.spec.bucket_by}) INTO {self._buckets} BUCKETS")
         self._spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.schema.toDDL()})
@@ -57,14 +72,12 @@ class Table:
                 'partitionOverwriteMode' 'dynamic',
                 'mapreduce.fileoutputcommitter.marksuccessfuljobs' 'true'
             )
-            {f"PARTITIONED BY ({partitions})" if partitions else ""}
+            {" ".join(layout)}
             LOCATION :location
             """,
             args={"location": self._folder.uri},
         )
-        if not has_files:
-            self._folder.create()
-        elif partitions:
+        if existed and self.spec.partition_by:
             self._spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
@@ -103,21 +116,40 @@ class Table:
                 args={"value": value},
             )
 
+    def _pin_bucket_count(self) -> None:
+        # The count can never change, so it is kept with the files and not only in the catalog.
+        if markers := self._folder.glob(f"{_BUCKET_MARKER}*"):
+            self._buckets = int(markers[0].removeprefix(_BUCKET_MARKER))
+        else:
+            self._folder.create(f"{_BUCKET_MARKER}{self._buckets}")
+
     def _insert(self, rows: DataFrame, *, overwrite: bool) -> None:
-        rows.select(*self._values, *self.spec.partition_by).write.insertInto(self.name, overwrite)
+        rows = rows.select(*self._values, *self.spec.partition_by)
+        if self.spec.bucket_by:
+            # One file per bucket. Spark skips this shuffle for rows that are arranged so already.
+            rows = rows.repartition(self._buckets, self.spec.bucket_by)
+        rows.write.insertInto(self.name, overwrite)
 
 
 class Warehouse:
     """The tables in ``location``, which SQL users find as ``<database>.<table>``.
 
-    The folder is all that jobs share: a new session registers whatever it finds there.
+    The folder is all that jobs share: a new session registers whatever it finds there. One job
+    at a time may write to a table. ``buckets`` applies to bucketed tables that do not exist yet.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        database: str | None = None,
+        buckets: int | None = None,
+    ) -> None:
         self.spark = spark
         self.location = Folder(spark, location).uri
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"tillbook_{digest[:16]}"
+        self.buckets = buckets or parallelism(spark)
         self._tables: dict[str, Table] = {}
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :location",
@@ -127,8 +159,7 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         """The table described by ``spec``, created empty if it is absent."""
         if spec.name not in self._tables:
-            name, location = f"`{self.database}`.{spec.name}", f"{self.location}/{spec.name}"
-            table = Table(self.spark, name, location, spec)
+            table = Table(self, spec)
             table.create()
             self._tables[spec.name] = table
         return self._tables[spec.name]

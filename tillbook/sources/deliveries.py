@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tillbook.errors import MissingInputError
 from tillbook.schemas import CUSTOMER_FILE, REFUND_FILE
 from tillbook.sources import csv_files, order_files
-from tillbook.sources.files import FileKind, file_name, read_folder
+from tillbook.sources.files import FileKind, file_name, is_csv_file, read_folder
 from tillbook.storage.filesystem import Folder
 from tillbook.storage.scratch import stage
 
@@ -39,8 +39,7 @@ class Delivery:
         if not Folder(spark, location).exists():
             raise MissingInputError(f"The input folder {location} does not exist")
         files = read_folder(spark, location)
-        is_csv = FileKind.CUSTOMERS.matches() | FileKind.REFUNDS.matches()
-        is_large = is_csv & (F.col("size") > large_csv_bytes)
+        is_large = is_csv_file() & (F.col("size") > large_csv_bytes)
         large = tuple(row.path for row in files.where(is_large).select("path").collect())
         return cls(files.where(~is_large).drop("size"), location, large)
 
@@ -86,8 +85,13 @@ class Delivery:
         # Parsing JSON is the dearest step of a load, and its result is needed several times.
         return stage(order_files.parse_order_files(self.files))
 
+    @cached_property
+    def _csv_texts(self) -> DataFrame:
+        # These are a small part of the input. Set apart, they can be reread without the rest.
+        return stage(self.files.where(is_csv_file()))
+
     def _records(self, kind: FileKind, schema: StructType) -> DataFrame:
-        records = csv_files.parse_csv_files(self.files.where(kind.matches()), schema)
+        records = csv_files.parse_csv_files(self._csv_texts.where(kind.matches()), schema)
         if large := self._large(kind):
             spark = self.files.sparkSession
             return records.union(csv_files.scan_csv_files(spark, self.location, large, schema))

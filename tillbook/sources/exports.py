@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import SchemaMismatchError
 from tillbook.operators.shaping import conform
-from tillbook.schemas import EXPORT_PREFIX, EXPORT_SEPARATOR, EXPORTED_SUMMARY, SUMMARY, TEXT, struct
+from tillbook.schemas import (
+    EXPORT_PREFIX,
+    EXPORT_SEPARATOR,
+    EXPORTED_SUMMARY,
+    SUMMARY,
+    TEXT,
+    struct,
+)
 from tillbook.sources.csv_files import split_records
 from tillbook.sources.files import relative_path
 from tillbook.storage.filesystem import Folder

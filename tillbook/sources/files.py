@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook.storage.filesystem import Folder
 
+# By default a stream skips a new file whose time stamp is a week older than the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -24,6 +27,11 @@ class FileKind(StrEnum):
         return name.startswith(start) & name.endswith(end) if wildcard else name == self.value
 
 
+def is_csv_file() -> Column:
+    """Whether the file at ``path`` is a customer or a refund file."""
+    return FileKind.CUSTOMERS.matches() | FileKind.REFUNDS.matches()
+
+
 def file_name() -> Column:
     """The part of ``path`` after its last '/'."""
     return F.substring_index("path", "/", -1)
@@ -59,7 +67,10 @@ def read_folder(spark: SparkSession, location: str, pattern: str = "*") -> DataF
 
 
 def watch_folder(spark: SparkSession, location: str, batch_files: int = 100_000) -> DataFrame:
-    """The non-empty files that land below ``location``, as a stream of (path, content, size)."""
+    """The non-empty files that land below ``location``, as a stream of (path, content, size).
+
+    A file is read once, so senders must give it its final name only when it is complete.
+    """
     folder = Folder(spark, location)
     scan = spark.readStream.load(
         folder.uri,
@@ -67,6 +78,7 @@ def watch_folder(spark: SparkSession, location: str, batch_files: int = 100_000)
         _BINARY_FILE_SCHEMA,
         recursiveFileLookup=True,
         maxFilesPerTrigger=batch_files,
+        **ANY_FILE_AGE,
     )
     return _as_texts(scan, folder)
 

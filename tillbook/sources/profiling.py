@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.times import wall_clock
 from tillbook.schemas import ITEM, ORDER_HEADER
 from tillbook.sources.csv_files import split_fields, with_header
-from tillbook.sources.files import FileKind, file_name, folder_name
+from tillbook.sources.files import FileKind, file_name, folder_name, is_csv_file
 from tillbook.sources.order_files import array_elements
 
 _OBJECT = "map<string,variant>"
@@ -22,12 +22,12 @@ _JSON_TYPE_BY_FIRST_CHARACTER = {
 
 def infer_csv_schemas(files: DataFrame) -> DataFrame:
     """Per customer or refund file and column, the narrowest type that fits all its values."""
-    csv_files = files.where(FileKind.CUSTOMERS.matches() | FileKind.REFUNDS.matches())
     values = (
-        with_header(csv_files)
+        with_header(files.where(is_csv_file()))
         .select("path", "header", F.explode_outer("records").alias("record"))
         .withColumn("fields", split_fields(F.col("record")))
-        .select("path", "fields", F.posexplode("header").alias("index", "column_name"))
+        .select("path", "fields", F.posexplode_outer("header").alias("index", "column_name"))
+        .dropna(subset="index")
         .withColumn("value", F.nullif(F.get("fields", "index"), F.lit("")))
     )
     value = F.col("value")
@@ -68,12 +68,11 @@ def audit_input_folders(files: DataFrame) -> DataFrame:
     """Per folder, which files it holds or lacks, and whether it is ``ready`` to be loaded."""
     is_order_file = FileKind.ORDERS.matches()
     all_order_names = files.where(is_order_file).agg(F.count_distinct(file_name())).scalar()
-    is_known = is_order_file | FileKind.CUSTOMERS.matches() | FileKind.REFUNDS.matches()
     listing = files.groupBy(folder_name().alias("folder")).agg(
         F.bool_or(FileKind.CUSTOMERS.matches()).alias("has_customers"),
         F.bool_or(FileKind.REFUNDS.matches()).alias("has_refunds"),
         F.count_if(is_order_file).alias("order_files"),
-        F.count_if(~is_known).alias("other_files"),
+        F.count_if(~is_order_file & ~is_csv_file()).alias("other_files"),
         F.count_distinct(F.when(is_order_file, file_name())).alias("order_names"),
     )
 

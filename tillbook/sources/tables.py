@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
+from tillbook.sources.files import ANY_FILE_AGE
 
 TABLE_SCHEMAS = {
     "raw_orders": schemas.RAW_ORDERS,
@@ -25,7 +26,7 @@ def spread(scan: DataFrame, *row_key: str) -> DataFrame:
     Large inputs are returned as they are, so they never pay for this shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *row_key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *row_key) if 4 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 class RawTables:
@@ -45,7 +46,7 @@ class RawTables:
         reader = self._spark.readStream.schema(TABLE_SCHEMAS[name])
         # A plain path would have to be a folder; as a pattern it may also match a single file.
         pattern = f"{self._data_dir}/{{{name}}}.parquet"
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        return reader.options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE).parquet(pattern)
 
     @cached_property
     def orders(self) -> DataFrame:

@@ -31,9 +31,9 @@ class Folder:
         """The location of the entry ``name``, escaped so that no reader takes it for a pattern."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{self.uri}/{name}")
 
-    def create(self) -> None:
-        """Make the folder and its parents if they are absent."""
-        self._fs.mkdirs(self._root)
+    def create(self, name: str = ".") -> None:
+        """Make the subfolder ``name`` if it is absent; by default, the folder itself."""
+        self._fs.mkdirs(self._child(name))
 
     def exists(self, name: str = ".") -> bool:
         """Whether the entry ``name`` exists; by default, the folder itself."""

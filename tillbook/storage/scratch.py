@@ -14,6 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import ConfigurationError
+from tillbook.session import is_local
 from tillbook.storage.filesystem import Folder
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope_folder", default=None)
@@ -24,7 +25,7 @@ def scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share")
     return _local_root()
 
