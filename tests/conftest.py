@@ -27,7 +27,7 @@ settings.load_profile("spark")
 def spark(tmp_path_factory):
     session = build_session(
         "tillbook tests",
-        "local[4]",
+        "local[4,2]",
         {
             "spark.driver.memory": "4g",
             # Jobs this short end before the optimizing compiler pays off.

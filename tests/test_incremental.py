@@ -13,8 +13,10 @@ from tests.helpers import (
     order,
     refund,
 )
+from tillbook import cli
+from tillbook.errors import MissingInputError
 from tillbook.operators import ledger, summary
-from tillbook.operators.cleaning import clean_orders
+from tillbook.operators.cleaning import clean_orders, first_valid_copies
 from tillbook.plans import incremental
 from tillbook.plans.incremental import OrderRegister
 from tillbook.sinks.warehouse import ACTIVE_CUSTOMERS, Table
@@ -43,6 +45,7 @@ def test_a_merge_equals_a_reload_and_can_be_repeated(spark, warehouse):
         register.merge(delivery, customers, load)
 
     assert bag(register.clean_orders()) == bag(clean_orders(early.union(late), customers))
+    assert bag(spark.table(f"{warehouse.database}.orders_clean")) == bag(register.clean_orders())
     added = register.read().where("loaded_by <> 'one'").select("order_id", "loaded_by")
     assert bag(added) == bag([("O4", "two"), ("O10", "two")])
 
@@ -113,11 +116,28 @@ def test_a_customer_file_is_applied_once(spark, raw, warehouse):
 
 
 def test_restating_can_empty_a_whole_date(spark, raw, publisher, output_dir):
-    apply(spark, publisher, "one", shop.ORDERS, shop.REFUNDS)
+    publisher.replace_all(summary.summarize(ledger.book(*raw)))
     newer = shop.frames(spark, customers=[customer("C2", "Agde"), customer("C3", "Nice")])[1]
-    register = OrderRegister(publisher.warehouse).read()
-    changes = incremental.restate_for_customers(register, raw[2], newer, publisher).collect()
+    firsts = first_valid_copies(raw[0])
+    changes = incremental.restate_for_customers(firsts, raw[2], newer, publisher).collect()
 
     assert sorted(row.action for row in changes) == ["delete"] * 4 + ["insert"] * 2
     assert bag(publisher.published()) == bag(summary.summarize(ledger.book(raw[0], newer, raw[2])))
     assert list(file_texts(output_dir)) == ["daily_summary_20250301.csv"]
+
+
+def test_deliveries_with_a_changed_customer_file_equal_a_full_load(tmp_path, output_dir):
+    earlier = [customer("C1", "Agde"), customer("C2", "Lyon", False), customer("C3", "Nice")]
+    first = shop.write_folder(tmp_path / "a", shop.ORDERS[:10], earlier, shop.REFUNDS[:3])
+    second = shop.write_folder(tmp_path / "b", shop.ORDERS[10:], refunds=shop.REFUNDS[3:])
+    for folder in (first, second):
+        command = ["apply", str(folder), f"{tmp_path}/warehouse", str(output_dir), folder.name]
+        assert cli.main(command) == 0
+    assert file_texts(output_dir) == shop.report_files()
+
+
+def test_a_delivery_is_not_merged_into_a_report_without_history(spark, raw, publisher):
+    publisher.replace_all(summary.summarize(ledger.book(*raw)))
+    with pytest.raises(MissingInputError, match="no history"):
+        apply(spark, publisher, "one", shop.ORDERS[:1])
+    assert bag(publisher.published()) == shop.report_rows()

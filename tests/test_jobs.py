@@ -4,6 +4,7 @@ import datetime as dt
 from functools import partial
 
 import pytest
+from pyspark import TaskContext
 
 from tests import shop
 from tests.helpers import bag, fail_on_call, file_texts, file_versions, item, order
@@ -55,6 +56,28 @@ def test_aggregation_needs_only_the_warehouse_and_can_be_repeated(spark, input_d
     assert list(file_texts(tmp_path / "range")) == [FIRST_FILE]
 
 
+def test_the_job_runs_on_a_file_system_other_than_the_local_one(spark, input_dir, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.shop.link./mounted", tmp_path.as_uri())
+    locations = [f"viewfs://shop/mounted/{name}" for name in ("input", "warehouse", "output")]
+    (tmp_path / "output").mkdir()
+    (tmp_path / "output" / FIRST_FILE).write_text("left by an earlier run")
+    assert run("consolidate", *locations) == 0
+    assert file_texts(tmp_path / "output") == shop.report_files()
+
+
+def test_tasks_that_die_halfway_leave_no_trace(spark, warehouse):
+    def dies_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost for the test")
+
+    table = warehouse.table(UNREADABLE_FILES.per_load())
+    paths = spark.range(50_000, numPartitions=2).selectExpr("string(id) AS path")
+    table.replace_load(paths.mapInArrow(dies_once, paths.schema), "one")
+    assert table.read().count() == 50_000
+
+
 def test_aggregation_refuses_a_load_that_stopped_halfway(spark, input_dir, publisher, monkeypatch):
     delivery = Delivery.from_folder(spark, str(input_dir))
     with pytest.raises(MissingInputError):
@@ -137,6 +160,7 @@ def test_a_rerun_of_the_direct_job_replaces_each_folder(spark, input_dir, output
     outcome = variants.run_direct(Delivery.from_folder(spark, str(input_dir)), str(output_dir))
     assert outcome == variants.DirectRun(0, active_customers=3, clean_orders=5, refunds=6, dates=2)
     assert file_texts(output_dir) == shop.report_files("first_raw", "/part-00000.csv")
+    (output_dir / "daily_summary_20250301/part-of-another-writer.csv").write_text(shop.HEADER)
     assert run("direct", input_dir, output_dir, "--policy", "first_valid") == 0
     assert file_texts(output_dir) == shop.report_files("first_valid", "/part-00000.csv")
 

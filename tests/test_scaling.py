@@ -7,14 +7,17 @@ import pytest
 
 from tests.helpers import final_plan, frame
 from tillbook.operators import cleaning, ledger, summary
+from tillbook.operators.customers import active_customers
 from tillbook.operators.joins import balanced_join
+from tillbook.operators.shaping import dated
 from tillbook.plans import consolidation
 from tillbook.plans.incremental import REFUND_REGISTER, OrderRegister, apply_arrivals
 from tillbook.plans.publishing import Publisher
-from tillbook.schemas import SUMMARY
+from tillbook.schemas import CSV_COLUMNS, SUMMARY
 from tillbook.sinks.daily_csv import export_days
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources import order_files
+from tillbook.sources.csv_files import parse_csv_files
 from tillbook.sources.deliveries import Delivery
 from tillbook.sources.tables import RawTables
 
@@ -52,7 +55,7 @@ def test_the_report_reads_orders_once_and_shuffles_no_items(tables, configure):
     assert plan.count("raw_orders.parquet") == 1
     assert "EqualNullSafe(payment_status,paid)" in plan
     assert not re.search("sku|email|reason|Python|Cartesian|NestedLoop|SinglePartition", plan)
-    assert plan.count("Generate ") == 1
+    assert not re.search(r"explode\((items|filter|_extract)", plan)
     # Orders and refunds are each shuffled by order once, after being reduced within their task.
     assert len(re.findall(r"hashpartitioning\(order_id#\d+, \d+\).*\n.*partial_", plan)) == 2
     assert plan.count("Exchange ") == 8
@@ -79,7 +82,12 @@ def test_stored_history_is_joined_without_a_shuffle(spark, raw, tmp_path, config
 def test_each_file_is_parsed_once(tables):
     files = tables.read("input_files")
     assert final_plan(order_files.parse_order_files(files)).count("from_json") == 1
-    assert final_plan(Delivery(files).refunds).count("regexp_extract_all(content") == 1
+    assert final_plan(parse_csv_files(files, CSV_COLUMNS)).count("regexp_extract_all(content") == 1
+    assert "regexp" not in final_plan(active_customers(Delivery(files).customers))
+
+
+def test_a_filter_on_the_date_does_not_parse_times_again(tables):
+    assert final_plan(dated(tables.refunds)).count("regexp_extract") == 1
 
 
 def test_order_totals_need_no_shuffle(tables):

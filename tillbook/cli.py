@@ -20,7 +20,7 @@ from tillbook.session import build_session
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.deliveries import Delivery
 from tillbook.sources.exports import read_export
-from tillbook.sources.files import FileKind, read_folder, watch_folder
+from tillbook.sources.files import read_folder, watch_folder
 from tillbook.sources.profiling import audit_input_folders
 from tillbook.storage.scratch import scratch_scope
 from tillbook.streaming.orders import ingest_order_files
@@ -66,12 +66,9 @@ def backfill(
 
 
 def apply(spark: SparkSession, input_dir: str, warehouse: str, output_dir: str, name: str) -> None:
-    """Merge a named delivery of new orders and refunds, and restate the days that change."""
-    delivery = Delivery.from_folder(spark, input_dir).require(FileKind.CUSTOMERS)
-    publisher = Publisher(Warehouse(spark, warehouse), output_dir)
-    consolidation.report_unreadable_files(delivery, publisher.warehouse)
-    arrivals = delivery.orders, delivery.refunds, delivery.customers
-    incremental.apply_arrivals(*arrivals, publisher, name)
+    """Merge a named delivery into the history, and restate the days that change."""
+    delivery = Delivery.from_folder(spark, input_dir)
+    incremental.apply_delivery(delivery, Publisher(Warehouse(spark, warehouse), output_dir), name)
 
 
 def direct(

@@ -1,6 +1,9 @@
 """Customer segments by recency, frequency and spend, found with k-means."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,10 +57,18 @@ def segment_customers(orders: DataFrame, segments: int = SEGMENTS, starts: int =
     points = _weighted_points(traits, scores, [F.floor(score / _CELL_WIDTH) for score in scores])
     if points.count() < _MIN_CELLS:
         points = _weighted_points(traits, scores, scores)
-    learner = KMeans(k=segments, weightCol="weight", predictionCol="segment", maxIter=100, tol=0.01)
-    models = (learner.fit(points, {learner.seed: seed}) for seed in range(starts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(traits.withColumn("features", _vector(scores))).drop("features")
+    model = _best_model(points, segments, starts)
+    return model.transform(traits.withColumn("features", _vector(scores))).drop("features")
+
+
+def _best_model(points: DataFrame, segments: int, starts: int) -> KMeansModel:
+    @inheritable_thread_target(points.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        learner = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01)
+        return learner.setWeightCol("weight").setPredictionCol("segment").fit(points)
+
+    with ThreadPoolExecutor(starts) as pool:
+        return min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
 
 
 def _weighted_points(traits: DataFrame, scores: list[Column], cell: list[Column]) -> DataFrame:

@@ -13,6 +13,12 @@ def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
+def varies(column: str) -> Column:
+    """Aggregate: whether a group holds several values of ``column``, null being one."""
+    value = F.struct(column)
+    return F.min(value) != F.max(value)
+
+
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per required column with its number of nulls, counted in a single pass."""
     counts = rows.agg(

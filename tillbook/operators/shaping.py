@@ -24,7 +24,10 @@ def with_date(rows: DataFrame) -> DataFrame:
     """Add ``date``, the calendar day of ``created_at`` or null, unless the rows have it."""
     if "date" in rows.columns:
         return rows
-    return parse_created_at(rows).withColumn("date", F.to_date("created_at"))
+    if rows.schema["created_at"].dataType == TEXT:
+        # Filters stop at an explode. Without it, each filter on the date would parse the text anew.
+        rows = rows.withColumn("created_at", F.explode(F.array(wall_clock("created_at"))))
+    return rows.withColumn("date", F.to_date("created_at"))
 
 
 def dated(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.errors import MissingInputError
 from tillbook.operators import summary
 from tillbook.operators.changes import apply_changes, diff
 from tillbook.operators.cleaning import first_copies, first_valid_copies
@@ -17,9 +18,12 @@ from tillbook.operators.customers import active_customers, mark_active_customers
 from tillbook.operators.ledger import book_chosen
 from tillbook.operators.refunds import refunds_by_order_and_date
 from tillbook.operators.shaping import with_date
+from tillbook.plans.consolidation import report_unreadable_files
 from tillbook.plans.publishing import Publisher
 from tillbook.schemas import ARRIVAL, COUNT, DATE, FLAG, TEXT, struct
 from tillbook.sinks.warehouse import ACTIVE_CUSTOMERS, TableSpec, Warehouse
+from tillbook.sources.deliveries import Delivery
+from tillbook.sources.files import FileKind
 from tillbook.storage.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
@@ -50,11 +54,13 @@ class OrderRegister:
     It holds the first qualifying copy of every order seen so far. Copies that were dropped for
     their customer stay, marked inactive, because they must keep later copies out. A merge reads
     the stored ids and positions without shuffling them, and writes only its own load, unless it
-    brings a copy that arrived before a stored one.
+    brings a copy that arrived before a stored one. SQL users see it as the view ``orders_clean``.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._table = warehouse.table(ORDER_REGISTER)
+        columns = ", ".join(schemas.ORDERS_CLEAN.names)
+        warehouse.view("orders_clean", f"SELECT {columns} FROM {self._table.name} WHERE is_active")
 
     def read(self) -> DataFrame:
         """All entries, inactive ones included."""
@@ -80,6 +86,11 @@ class OrderRegister:
         self._table.append(winners.withColumns(origin))
         self._drop_copies_replaced_by(load)
 
+    def reassign(self, customers: DataFrame) -> None:
+        """Give all entries the city and status that a new customer file has for them."""
+        entries = self.read().drop("city", "is_active")
+        self._table.replace(mark_active_customers(entries, customers))
+
     def _with_held_copy(self, candidates: DataFrame) -> DataFrame:
         place = F.struct(F.struct(*ARRIVAL).alias("arrival"), "loaded_by", "date")
         held = self.read().select("order_id", place.alias("held"))
@@ -107,6 +118,8 @@ def apply_arrivals(
     raw_orders: DataFrame, refunds: DataFrame, customers: DataFrame, publisher: Publisher, load: str
 ) -> DataFrame:
     """Store new and late orders and refunds, restate the dates they affect, return the changes."""
+    if not publisher.warehouse.table(ORDER_REGISTER).partition_values() and publisher.known_days():
+        raise MissingInputError("The report was published by a full load, which keeps no history")
     register = OrderRegister(publisher.warehouse)
     refund_register = publisher.warehouse.table(REFUND_REGISTER)
     register.merge(raw_orders, customers, load)
@@ -120,6 +133,21 @@ def apply_arrivals(
     return publisher.merge(summary.daily_city_sales(orders, stored_refunds, days), days)
 
 
+def apply_delivery(delivery: Delivery, publisher: Publisher, load: str) -> None:
+    """Apply a delivery of new order and refund files that comes with the full customer file."""
+    warehouse, customers = publisher.warehouse, delivery.require(FileKind.CUSTOMERS).customers
+    report_unreadable_files(delivery, warehouse)
+    has_history = bool(warehouse.table(ORDER_REGISTER).partition_values())
+    lookup = warehouse.table(ACTIVE_CUSTOMERS).read()
+    if has_history and not diff(lookup, active_customers(customers), ["customer_id"]).isEmpty():
+        register, refunds = OrderRegister(warehouse), warehouse.table(REFUND_REGISTER).read()
+        register.reassign(customers)
+        publisher.merge(summary.daily_city_sales(register.clean_orders("date"), refunds))
+    # The lookup changes only now, so that a run which stopped above still sees the difference.
+    merge_customer_file(customers, warehouse)
+    apply_arrivals(delivery.orders, delivery.refunds, customers, publisher, load)
+
+
 def merge_customer_file(customers: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply a full customer file to the stored lookup of active customers; return the changes."""
     table = warehouse.table(ACTIVE_CUSTOMERS)
@@ -136,11 +164,10 @@ def restate_for_customers(
 ) -> DataFrame:
     """Restate all published dates under a new customer file, and return what changes.
 
-    ``first_valid`` holds the first qualifying copy of every order, whatever its customer, such as
-    the order register does. Customers who move take their past orders and refunds along.
+    ``first_valid`` holds the first qualifying copy of every order, whatever its customer.
+    Customers who move take their past orders and refunds along.
     """
-    entries = book_chosen(first_valid.drop("city", "is_active"), customers, refunds)
-    changes = publisher.merge(summary.summarize(entries))
+    changes = publisher.merge(summary.summarize(book_chosen(first_valid, customers, refunds)))
     old, new = (F.coalesce(f"{side}_net_revenue_eur", F.lit(0)) for side in ("old", "new"))
     return changes.select(
         *schemas.SUMMARY_KEY,

@@ -40,14 +40,17 @@ class Publisher:
         """The rows of the table."""
         return self._table.read()
 
+    def known_days(self) -> set[dt.date]:
+        """The dates that were ever published, from the catalog alone."""
+        return set(map(dt.date.fromisoformat, self._table.partition_values()))
+
     def replace_all(self, summary: DataFrame) -> list[dt.date]:
         """Make ``summary`` the whole report and return its dates. An empty one changes nothing."""
         written = self._write(summary)
         if not written:
             log.warning("There are no dated clean orders; nothing was published")
             return written
-        known = map(dt.date.fromisoformat, self._table.partition_values())
-        self._withdraw(set(known).difference(written))
+        self._withdraw(self.known_days().difference(written))
         return written
 
     def replace_days(self, summary: DataFrame, days: Days) -> list[dt.date]:

@@ -43,7 +43,7 @@ def run_direct(
     delivery.require()
     reports = Warehouse(delivery.files.sparkSession, f"{output_dir}/{REPORTS_FOLDER}")
     orders = stage(clean_orders(delivery.orders, delivery.customers, policy))
-    refunds = stage(delivery.refunds.select("order_id", "amount", "created_at"))
+    refunds = delivery.refunds
     outcome = DirectRun(
         unreadable_files=report_unreadable_files(delivery, reports),
         active_customers=active_customers(delivery.customers).count(),

@@ -56,7 +56,7 @@ LEFT JOIN ({sql.FIRST_VALID_COPIES}) AS f ON {sql.same("o", "f", "order_id")}"""
 
 def duplicate_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were sent more than once, and where their copies conflict."""
-    return audits.duplicate_order_report(RawTables(spark, data_dir).orders)
+    return audits.duplicate_order_report(RawTables(spark, data_dir).read("raw_orders"))
 
 
 DUPLICATE_ORDER_REPORT_SQL = """

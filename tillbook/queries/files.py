@@ -75,9 +75,13 @@ SELECT path AS src_file, {values} FROM ({_CSV_CELLS})
 WHERE file_name = '{file_name}' AND record_no IS NOT NULL GROUP BY path, record_no"""
 
 
+def _delivery_of(kind: FileKind, spark: SparkSession, data_dir: str) -> Delivery:
+    return Delivery(RawTables(spark, data_dir).input_files.where(kind.matches())).require(kind)
+
+
 def read_order_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One row per item of every order document, with its file and position."""
-    delivery = Delivery(RawTables(spark, data_dir).input_files).require(FileKind.ORDERS)
+    delivery = _delivery_of(FileKind.ORDERS, spark, data_dir)
     consolidation.report_unreadable_files(delivery, Workspace(spark, work_dir).warehouse)
     return flatten_documents(delivery.orders)
 
@@ -94,34 +98,29 @@ FROM (
 
 def read_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all customer files, typed, whichever header each file has."""
-    files = RawTables(spark, data_dir).read("input_files")
-    return Delivery(files).require(FileKind.CUSTOMERS).customers
+    return _delivery_of(FileKind.CUSTOMERS, spark, data_dir).customers
 
 
 _CUSTOMER_RECORDS = _csv_records(
     "customers.csv", "customer_id", "first_name", "last_name", "name", "email", "city", "is_active"
 )
-READ_CUSTOMER_FILES_SQL = f"""
-SELECT * REPLACE (
-    CASE WHEN lower(trim(is_active, ' ')) IN ('true', 't', 'yes', 'y', '1') THEN true
-        WHEN lower(trim(is_active, ' ')) IN ('false', 'f', 'no', 'n', '0') THEN false
-    END AS is_active
-)
-FROM ({_CUSTOMER_RECORDS})"""
+_IS_ACTIVE = """
+CASE WHEN lower(trim(is_active, ' ')) IN ('true', 't', 'yes', 'y', '1') THEN true
+    WHEN lower(trim(is_active, ' ')) IN ('false', 'f', 'no', 'n', '0') THEN false
+END"""
+READ_CUSTOMER_FILES_SQL = f"SELECT * REPLACE ({_IS_ACTIVE} AS is_active) FROM ({_CUSTOMER_RECORDS})"
 
 
 def load_refunds(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Copy all refund files into the typed refunds table, and return it."""
     warehouse = Workspace(spark, work_dir).warehouse
-    consolidation.load_refunds(Delivery(RawTables(spark, data_dir).read("input_files")), warehouse)
+    consolidation.load_refunds(_delivery_of(FileKind.REFUNDS, spark, data_dir), warehouse)
     return warehouse.table(REFUNDS).read()
 
 
-LOAD_REFUNDS_SQL = rf"""
-SELECT * REPLACE (
-    TRY_CAST(regexp_extract(amount, '^ *([+-]?[\d.]+) *$', 1) AS DECIMAL(12, 2)) AS amount,
-    {sql.CREATED_AT} AS created_at
-)
+_AMOUNT = r"TRY_CAST(regexp_extract(amount, '^ *([+-]?[\d.]+) *$', 1) AS DECIMAL(12, 2))"
+LOAD_REFUNDS_SQL = f"""
+SELECT * REPLACE ({_AMOUNT} AS amount, {sql.CREATED_AT} AS created_at)
 FROM ({_csv_records("refunds.csv", "refund_id", "order_id", "amount", "reason", "created_at")})"""
 
 
@@ -144,6 +143,22 @@ FROM (SELECT *, value AS created_at FROM ({_CSV_CELLS}))
 GROUP BY path, position, column_name"""
 
 
+def unreadable_csv_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts, times and flags in CSV files that a load would silently turn into null."""
+    return profiling.unreadable_csv_values(RawTables(spark, data_dir).input_files)
+
+
+UNREADABLE_CSV_VALUES_SQL = f"""
+SELECT path, column_name, value, count(*) AS records
+FROM (SELECT *, value AS is_active, value AS amount, value AS created_at FROM ({_CSV_CELLS}))
+WHERE value IS NOT NULL AND CASE column_name
+    WHEN 'is_active' THEN {_IS_ACTIVE} IS NULL
+    WHEN 'amount' THEN {_AMOUNT} IS NULL
+    WHEN 'created_at' THEN {sql.CREATED_AT} IS NULL
+END
+GROUP BY ALL"""
+
+
 def infer_order_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the order files really hold."""
     return profiling.infer_order_schema(RawTables(spark, data_dir).input_files)

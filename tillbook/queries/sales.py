@@ -157,3 +157,16 @@ FROM (
     FROM ({sql.REFUNDS}) AS r JOIN ({sql.ORDERS}) AS o USING (order_id)
 )
 GROUP BY reason, channel"""
+
+
+def duplicate_refund_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds that were exported more than once, and by how much they overstate refunds."""
+    return refunds.duplicate_refund_report(RawTables(spark, data_dir).refunds)
+
+
+DUPLICATE_REFUND_REPORT_SQL = f"""
+SELECT refund_id, count(*) AS copies, count(DISTINCT [order_id]) > 1 AS order_differs,
+    count(DISTINCT [amount]) > 1 AS amount_differs,
+    count(DISTINCT [created_at]) > 1 AS time_differs, {sql.cents("sum(amount)")} AS refunds_eur,
+    {sql.cents("sum(amount) - first(amount ORDER BY abs(amount) NULLS LAST, amount)")} AS excess_eur
+FROM raw_refunds GROUP BY refund_id HAVING count(*) > 1"""

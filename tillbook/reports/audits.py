@@ -11,6 +11,7 @@ from tillbook.functions.money import exact_sum, or_zero
 from tillbook.functions.times import delivery_date
 from tillbook.operators import cleaning
 from tillbook.operators.cleaning import DedupPolicy
+from tillbook.operators.constraints import check_unique, varies
 from tillbook.operators.customers import join_active_customers, mark_active_customers
 from tillbook.operators.joins import balanced_join
 from tillbook.operators.sequences import with_previous
@@ -91,13 +92,10 @@ def order_dispositions(raw_orders: DataFrame, customers: DataFrame) -> DataFrame
 
 def duplicate_order_report(raw_orders: DataFrame) -> DataFrame:
     """Orders that were sent more than once, and the fields in which their copies conflict."""
-
-    def varies(name: str) -> Column:
-        value = F.struct(name)
-        return F.min(value) != F.max(value)
-
+    # Most orders are sent once. Finding the others by id alone spares comparing their contents.
+    repeated = check_unique(raw_orders, ["order_id"])
     return (
-        raw_orders.dropna(subset="order_id")
+        balanced_join(raw_orders, repeated, ["order_id"], "semi")
         .withColumn("items", rules.basket_digest("items"))
         .groupBy("order_id")
         .agg(
@@ -112,7 +110,6 @@ def duplicate_order_report(raw_orders: DataFrame) -> DataFrame:
             varies("payment_status").alias("status_differs"),
             varies("items").alias("items_differ"),
         )
-        .where("copies > 1")
     )
 
 

@@ -51,9 +51,9 @@ def sku_pair_affinity(
     for side in "ab":
         singles = frequent.toDF(f"sku_{side}", f"baskets_{side}")
         pairs = balanced_join(pairs, singles, [f"sku_{side}"])
-    confidence = F.col("baskets") / F.col("baskets_a")
-    lift = confidence * sets.count() / F.col("baskets_b")
-    return pairs.withColumns({"confidence": confidence, "lift": lift})
+    both, with_a, with_b = (F.col(f"baskets{side}").cast("double") for side in ("", "_a", "_b"))
+    lift = both * sets.count() / (with_a * with_b)
+    return pairs.withColumns({"confidence": both / with_a, "lift": lift})
 
 
 def frequent_baskets(

@@ -1,4 +1,4 @@
-"""Reports on the refunds of clean orders."""
+"""Reports on refunds."""
 
 from decimal import Decimal
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, round_money
 from tillbook.functions.times import hour_start
+from tillbook.operators.constraints import check_unique, varies
 from tillbook.operators.joins import balanced_join
 from tillbook.operators.sequences import exact_quantiles, running_total
 from tillbook.operators.shaping import dated, with_date
@@ -63,3 +64,25 @@ def refund_reasons_and_delays(orders: DataFrame, refunds: DataFrame) -> DataFram
     shares = {"median_delay_days": Decimal("0.5"), "p90_delay_days": Decimal("0.9")}
     quantiles = exact_quantiles(delays, keys, "delay", shares)
     return balanced_join(totals, quantiles, keys, "left", nulls_match=True)
+
+
+def duplicate_refund_report(refunds: DataFrame) -> DataFrame:
+    """Refund ids that were exported more than once, all of whose rows the daily report counts.
+
+    ``excess_eur`` is the signed sum of all rows but one; the smallest refund is taken as the
+    real one.
+    """
+    amount = F.col("amount")
+    smallest = F.min_by(amount, F.when(amount.isNotNull(), F.struct(F.abs(amount), amount)))
+    return (
+        balanced_join(refunds, check_unique(refunds, ["refund_id"]), ["refund_id"], "semi")
+        .groupBy("refund_id")
+        .agg(
+            F.count("*").alias("copies"),
+            varies("order_id").alias("order_differs"),
+            varies("amount").alias("amount_differs"),
+            varies("created_at").alias("time_differs"),
+            round_money(or_zero(F.sum(amount))).alias("refunds_eur"),
+            round_money(or_zero(F.sum(amount) - smallest)).alias("excess_eur"),
+        )
+    )

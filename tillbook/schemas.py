@@ -61,6 +61,7 @@ CUSTOMER_FILE = struct(
 REFUND_FILE = struct(
     refund_id=TEXT, order_id=TEXT, amount=REFUND_AMOUNT, reason=TEXT, created_at=WALL_CLOCK
 )
+CSV_COLUMNS = struct(CUSTOMER_FILE, REFUND_FILE)
 
 REFUNDS = struct(struct(src_file=TEXT), REFUND_FILE)
 CUSTOMER_LOOKUP = struct(customer_id=TEXT, city=TEXT)

@@ -7,6 +7,7 @@ name is always complete.
 
 import datetime as dt
 import logging
+import posixpath
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -64,6 +65,7 @@ def export_days(summary: DataFrame, location: str, layout: Layout = NAMED_FILES)
             label = written.split("/")[1].removeprefix("day=")
             days.append(dt.date.fromisoformat(label.zfill(8)))
             output.move(written, layout.path(days[-1]))
+    _withdraw_neighbours(output, set(map(layout.path, days)))
     log.info("Wrote %d daily files to %s", len(days), output.uri)
     return sorted(days)
 
@@ -74,5 +76,17 @@ def withdraw_days(
     """Mark the files of dates that no longer have sales as withdrawn. Their content is kept."""
     output = Folder(spark, location)
     for path in filter(output.exists, map(layout.path, days)):
-        output.move(path, f"{path}.withdrawn-{uuid.uuid4().hex[:8]}")
-        log.warning("Withdrew %s, whose date no longer has sales", path)
+        _withdraw(output, path)
+
+
+def _withdraw_neighbours(output: Folder, written: set[str]) -> None:
+    """Leave each new file as the only CSV file of its day's folder."""
+    if folders := set(map(posixpath.dirname, written)) - {""}:
+        for path in output.glob(f"{EXPORT_PREFIX}*/*.csv"):
+            if path not in written and posixpath.dirname(path) in folders:
+                _withdraw(output, path)
+
+
+def _withdraw(output: Folder, path: str) -> None:
+    output.move(path, f"{path}.withdrawn-{uuid.uuid4().hex[:8]}")
+    log.warning("Withdrew %s, which is no longer part of the report", path)

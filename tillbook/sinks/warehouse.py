@@ -163,3 +163,8 @@ class Warehouse:
             table.create()
             self._tables[spec.name] = table
         return self._tables[spec.name]
+
+    def view(self, name: str, query: str) -> None:
+        """Offer ``query`` to SQL users as ``name``, unless that name is taken."""
+        if not self.spark.catalog.tableExists(f"`{self.database}`.{name}"):
+            self.spark.sql(f"CREATE VIEW `{self.database}`.{name} AS {query}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.errors import MissingInputError
-from tillbook.schemas import CUSTOMER_FILE, REFUND_FILE
+from tillbook.schemas import CSV_COLUMNS, CUSTOMER_FILE, REFUND_FILE
 from tillbook.sources import csv_files, order_files
 from tillbook.sources.files import FileKind, file_name, is_csv_file, read_folder
 from tillbook.storage.filesystem import Folder
@@ -77,25 +77,23 @@ class Delivery:
     @cached_property
     def _kinds(self) -> set[FileKind]:
         found = self.files.agg(*(F.bool_or(kind.matches()).alias(kind.name) for kind in FileKind))
-        present = found.first()
-        return {kind for kind in FileKind if present[kind.name] or self._large(kind)}
+        present, large = found.first(), {path.rpartition("/")[2] for path in self.large_csv}
+        return {kind for kind in FileKind if present[kind.name] or kind in large}
+
+    # Parsing is the dearest step of a load, and a job reads its results several times.
 
     @cached_property
     def _parsed_orders(self) -> DataFrame:
-        # Parsing JSON is the dearest step of a load, and its result is needed several times.
         return stage(order_files.parse_order_files(self.files))
 
     @cached_property
-    def _csv_texts(self) -> DataFrame:
-        # These are a small part of the input. Set apart, they can be reread without the rest.
-        return stage(self.files.where(is_csv_file()))
-
-    def _records(self, kind: FileKind, schema: StructType) -> DataFrame:
-        records = csv_files.parse_csv_files(self._csv_texts.where(kind.matches()), schema)
-        if large := self._large(kind):
+    def _parsed_csv(self) -> DataFrame:
+        records = csv_files.parse_csv_files(self.files.where(is_csv_file()), CSV_COLUMNS)
+        if self.large_csv:
             spark = self.files.sparkSession
-            return records.union(csv_files.scan_csv_files(spark, self.location, large, schema))
-        return records
+            large = csv_files.scan_csv_files(spark, self.location, self.large_csv, CSV_COLUMNS)
+            records = records.union(large)
+        return stage(records)
 
-    def _large(self, kind: FileKind) -> list[str]:
-        return [path for path in self.large_csv if path.rpartition("/")[2] == kind]
+    def _records(self, kind: FileKind, schema: StructType) -> DataFrame:
+        return self._parsed_csv.where(kind.matches("src_file")).select("src_file", *schema.names)

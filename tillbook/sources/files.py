@@ -20,10 +20,10 @@ class FileKind(StrEnum):
     CUSTOMERS = "customers.csv"
     REFUNDS = "refunds.csv"
 
-    def matches(self) -> Column:
+    def matches(self, path: str = "path") -> Column:
         """Whether the file at ``path`` is of this kind."""
         start, wildcard, end = self.value.partition("*")
-        name = file_name()
+        name = file_name(path)
         return name.startswith(start) & name.endswith(end) if wildcard else name == self.value
 
 
@@ -32,9 +32,9 @@ def is_csv_file() -> Column:
     return FileKind.CUSTOMERS.matches() | FileKind.REFUNDS.matches()
 
 
-def file_name() -> Column:
+def file_name(path: str = "path") -> Column:
     """The part of ``path`` after its last '/'."""
-    return F.substring_index("path", "/", -1)
+    return F.substring_index(path, "/", -1)
 
 
 def folder_name() -> Column:

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import parse_as
 from tillbook.functions.times import wall_clock
-from tillbook.schemas import ITEM, ORDER_HEADER
-from tillbook.sources.csv_files import split_fields, with_header
+from tillbook.schemas import CSV_COLUMNS, ITEM, ORDER_HEADER, TEXT, struct
+from tillbook.sources.csv_files import parse_csv_files, split_fields, with_header
 from tillbook.sources.files import FileKind, file_name, folder_name, is_csv_file
 from tillbook.sources.order_files import array_elements
+from tillbook.storage.scratch import stage
 
 _OBJECT = "map<string,variant>"
 _JSON_TYPE_BY_FIRST_CHARACTER = {
@@ -44,6 +46,23 @@ def infer_csv_schemas(files: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_csv_values(files: DataFrame) -> DataFrame:
+    """The texts that loading turns into null, per file and column, with their ``records``."""
+    typed = [field for field in CSV_COLUMNS if field.dataType != TEXT]
+    texts = parse_csv_files(files.where(is_csv_file()), struct(**{f.name: TEXT for f in typed}))
+    cells = texts.unpivot("src_file", [field.name for field in typed], "column_name", "value")
+    is_lost = [
+        F.when(F.col("column_name") == f.name, parse_as(F.col("value"), f.dataType).isNull())
+        for f in typed
+    ]
+    return (
+        stage(cells)
+        .where(F.isnotnull("value") & F.coalesce(*is_lost))
+        .groupBy(F.col("src_file").alias("path"), "column_name", "value")
+        .agg(F.count("*").alias("records"))
+    )
+
+
 def infer_order_schema(files: DataFrame) -> DataFrame:
     """The fields and JSON types found in orders and items, and whether the schema declares them."""
     order = F.try_variant_get("element", "$", _OBJECT)
