@@ -2,6 +2,7 @@
 
 from collections import Counter
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -103,14 +104,15 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def fail_on_call(monkeypatch, owner, name: str, call: int = 1) -> None:
-    """Make the ``call``-th call of a function raise, as if the job had been stopped there."""
-    original, calls = getattr(owner, name), []
+def fail_on_call(monkeypatch, owner, name: str, call: int = 1, *, after: bool = False) -> None:
+    """Stop a job at the ``call``-th call of a function: before that does its work, or after."""
+    original, numbers = getattr(owner, name), count(1)
 
     def failing(*args, **kwargs):
-        calls.append(args)
-        if len(calls) == call:
-            raise RuntimeError("stopped for the test")
-        return original(*args, **kwargs)
+        if next(numbers) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise RuntimeError("stopped for the test")
 
     monkeypatch.setattr(owner, name, failing)

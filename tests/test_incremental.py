@@ -18,7 +18,7 @@ from tillbook.errors import MissingInputError
 from tillbook.operators import ledger, summary
 from tillbook.operators.cleaning import clean_orders, first_valid_copies
 from tillbook.plans import incremental
-from tillbook.plans.incremental import OrderRegister
+from tillbook.plans.history import History
 from tillbook.sinks.warehouse import ACTIVE_CUSTOMERS, Table
 from tillbook.sources.exports import read_exported_summary
 
@@ -40,13 +40,13 @@ def test_a_merge_equals_a_reload_and_can_be_repeated(spark, warehouse):
     ]
     early, customers, _ = shop.frames(spark, shop.ORDERS[:10])
     late, _, _ = shop.frames(spark, shop.ORDERS[10:] + resent)
-    register = OrderRegister(warehouse)
+    history = History(warehouse)
     for delivery, load in ((early, "one"), (late, "two"), (late, "two"), (late, "three")):
-        register.merge(delivery, customers, load)
+        history.add_orders(delivery, customers, load)
 
-    assert bag(register.clean_orders()) == bag(clean_orders(early.union(late), customers))
-    assert bag(spark.table(f"{warehouse.database}.orders_clean")) == bag(register.clean_orders())
-    added = register.read().where("loaded_by <> 'one'").select("order_id", "loaded_by")
+    assert bag(history.clean_orders()) == bag(clean_orders(early.union(late), customers))
+    assert bag(spark.table(f"{warehouse.database}.orders_clean")) == bag(history.clean_orders())
+    added = history.entries().where("loaded_by <> 'one'").select("order_id", "loaded_by")
     assert bag(added) == bag([("O4", "two"), ("O10", "two")])
 
 
@@ -76,7 +76,7 @@ def test_a_late_order_makes_an_earlier_refund_count(spark, publisher):
 
 
 @pytest.mark.parametrize(
-    ("step", "call"), [("replace", 1), ("replace", 2), ("replace", 3), ("empty_partitions", 2)]
+    ("step", "call"), [("append", 1), ("replace", 1), ("replace", 2), ("empty_partitions", 1)]
 )
 def test_a_stop_while_an_earlier_copy_takes_over_is_healed(
     spark, publisher, output_dir, monkeypatch, step, call
@@ -126,14 +126,24 @@ def test_restating_can_empty_a_whole_date(spark, raw, publisher, output_dir):
     assert list(file_texts(output_dir)) == ["daily_summary_20250301.csv"]
 
 
-def test_deliveries_with_a_changed_customer_file_equal_a_full_load(tmp_path, output_dir):
+@pytest.mark.parametrize("step", ["_update_lookup", "apply_arrivals"])
+def test_deliveries_with_a_changed_customer_file_equal_a_full_load(
+    tmp_path, output_dir, monkeypatch, step
+):
+    def run(folder):
+        return cli.main(["apply", str(folder), f"{tmp_path}/tables", str(output_dir), folder.name])
+
     earlier = [customer("C1", "Agde"), customer("C2", "Lyon", False), customer("C3", "Nice")]
-    first = shop.write_folder(tmp_path / "a", shop.ORDERS[:10], earlier, shop.REFUNDS[:3])
+    assert run(shop.write_folder(tmp_path / "a", shop.ORDERS[:10], earlier, shop.REFUNDS[:3])) == 0
+    first_load = file_versions(tmp_path / "tables", "loaded_by=a/*")
+
     second = shop.write_folder(tmp_path / "b", shop.ORDERS[10:], refunds=shop.REFUNDS[3:])
-    for folder in (first, second):
-        command = ["apply", str(folder), f"{tmp_path}/warehouse", str(output_dir), folder.name]
-        assert cli.main(command) == 0
+    fail_on_call(monkeypatch, incremental, step)
+    with pytest.raises(RuntimeError):
+        run(second)
+    assert run(second) == 0
     assert file_texts(output_dir) == shop.report_files()
+    assert first_load and file_versions(tmp_path / "tables", "loaded_by=a/*") == first_load
 
 
 def test_a_delivery_is_not_merged_into_a_report_without_history(spark, raw, publisher):

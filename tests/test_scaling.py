@@ -5,13 +5,15 @@ import re
 
 import pytest
 
-from tests.helpers import final_plan, frame
+from tests import shop
+from tests.helpers import bag, final_plan, frame
 from tillbook.operators import cleaning, ledger, summary
 from tillbook.operators.customers import active_customers
 from tillbook.operators.joins import balanced_join
 from tillbook.operators.shaping import dated
 from tillbook.plans import consolidation
-from tillbook.plans.incremental import REFUND_REGISTER, OrderRegister, apply_arrivals
+from tillbook.plans.history import History
+from tillbook.plans.incremental import apply_arrivals
 from tillbook.plans.publishing import Publisher
 from tillbook.schemas import CSV_COLUMNS, SUMMARY
 from tillbook.sinks.daily_csv import export_days
@@ -71,12 +73,11 @@ def test_stored_history_is_joined_without_a_shuffle(spark, raw, tmp_path, config
     configure(NO_BROADCASTS)
     apply_arrivals(raw[0], raw[2], raw[1], Publisher(Warehouse(spark, tmp_path, buckets=3)), "one")
 
-    reopened = Warehouse(spark, tmp_path, "with_another_bucket_count", buckets=5)
-    refunds = reopened.table(REFUND_REGISTER).read()
-    joined = OrderRegister(reopened).clean_orders().join(refunds, "order_id")
-    plan = final_plan(joined)
-    assert "Exchange" not in plan and plan.count("3 out of 3") == 2
-    assert joined.count() == 4
+    report = History(Warehouse(spark, tmp_path, "with_another_bucket_count", buckets=5)).report()
+    plan = final_plan(report)
+    assert not re.search(r"hashpartitioning\(order_(id|key)", plan)
+    assert "3 out of 3" in plan and "out of 5" not in plan
+    assert bag(report) == shop.report_rows()
 
 
 def test_each_file_is_parsed_once(tables):

@@ -10,8 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests import awkward_data, shop
 from tests.helpers import bag, duckdb_over, fail_on_call, order, refund, write_table
 from tillbook import cli
-from tillbook.plans.incremental import OrderRegister
-from tillbook.plans.publishing import Publisher
+from tillbook.plans.history import History
 from tillbook.queries import streams
 from tillbook.queries.catalog import all_queries, sql_for
 from tillbook.sinks.warehouse import Table
@@ -50,8 +49,8 @@ def land_part(data_dir, tables, part):
     ("name", "owner", "step", "call"),
     [
         ("stream_order_files", Table, "replace_load", 3),
-        ("stream_clean_orders", OrderRegister, "_drop_copies_replaced_by", 1),
-        ("stream_daily_city_sales", Publisher, "merge", 1),
+        ("stream_clean_orders", History, "add_orders", 1),
+        ("stream_daily_city_sales", History, "add_refunds", 1),
         ("stream_refund_matching", Table, "replace_load", 3),
         ("stream_hourly_order_health", Table, "replace", 1),
     ],
@@ -69,7 +68,7 @@ def test_a_stream_survives_disorder_and_a_stop_within_a_batch(
     catch_up()
 
     land_part(data_dir, tables, 1)
-    fail_on_call(monkeypatch, owner, step, call)
+    fail_on_call(monkeypatch, owner, step, call, after=True)
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         catch_up()
 
@@ -82,7 +81,7 @@ def test_each_rejected_item_is_logged_once(
     spark, tables, expected, tmp_path, warehouse, monkeypatch
 ):
     land(tmp_path, 0, raw_customers=tables["raw_customers"], raw_orders=tables["raw_orders"])
-    fail_on_call(monkeypatch, OrderRegister, "merge")
+    fail_on_call(monkeypatch, History, "add_orders")
     with pytest.raises(StreamingQueryException):
         streams.stream_clean_orders(spark, str(tmp_path), str(tmp_path))
     streams.stream_clean_orders(spark, str(tmp_path), str(tmp_path))

@@ -40,6 +40,11 @@ def qualifying_copies(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.where(rules.qualifies())
 
 
+def without_skus(copies: DataFrame) -> DataFrame:
+    """Narrow ``items`` to quantities and prices, which lets the scan skip the SKUs."""
+    return copies.withColumn("items", F.arrays_zip("items.qty", "items.unit_price"))
+
+
 def with_totals(copies: DataFrame) -> DataFrame:
     """Replace ``items`` by ``items_sold`` and ``total_amount`` over the validly priced ones.
 
@@ -49,13 +54,8 @@ def with_totals(copies: DataFrame) -> DataFrame:
         "items_sold": rules.basket_units("items"),
         "total_amount": rules.basket_worth("items"),
     }
-    return (
-        # Naming the two fields lets the scan skip the SKUs.
-        copies.withColumn("items", F.arrays_zip("items.qty", "items.unit_price"))
-        .withColumn("items", rules.valid_items())
-        .withColumns(totals)
-        .drop("items")
-    )
+    priced = without_skus(copies).withColumn("items", rules.valid_items())
+    return priced.withColumns(totals).drop("items")
 
 
 def first_copies(copies: DataFrame) -> DataFrame:

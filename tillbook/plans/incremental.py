@@ -1,161 +1,58 @@
-"""Applying new deliveries to stored tables, with the same result as a full reload.
+"""Applying new deliveries and customer files, with the same result as a full reload."""
 
-Every delivery has a name, its *load*. Applying a load again, also after a stop, is safe.
-"""
-
-import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook import schemas
 from tillbook.errors import MissingInputError
-from tillbook.operators import summary
 from tillbook.operators.changes import apply_changes, diff
-from tillbook.operators.cleaning import first_copies, first_valid_copies
-from tillbook.operators.customers import active_customers, mark_active_customers
+from tillbook.operators.customers import active_customers
 from tillbook.operators.ledger import book_chosen
-from tillbook.operators.refunds import refunds_by_order_and_date
-from tillbook.operators.shaping import with_date
+from tillbook.operators.summary import summarize
 from tillbook.plans.consolidation import report_unreadable_files
+from tillbook.plans.history import History
 from tillbook.plans.publishing import Publisher
-from tillbook.schemas import ARRIVAL, COUNT, DATE, FLAG, TEXT, struct
-from tillbook.sinks.warehouse import ACTIVE_CUSTOMERS, TableSpec, Warehouse
+from tillbook.schemas import ROUNDED_MONEY, SUMMARY_KEY
+from tillbook.sinks.warehouse import ACTIVE_CUSTOMERS, Warehouse
 from tillbook.sources.deliveries import Delivery
 from tillbook.sources.files import FileKind
 from tillbook.storage.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
-ORDER_REGISTER = TableSpec(
-    "order_register",
-    struct(
-        schemas.ORDERS_CLEAN,
-        date=DATE,
-        src_file=TEXT,
-        src_pos=COUNT,
-        is_active=FLAG,
-        replaces_load=TEXT,
-        replaces_date=DATE,
-    ),
-    bucket_by="order_id",
-).per_load()
-REFUND_REGISTER = TableSpec(
-    "refund_register",
-    struct(order_id=TEXT, date=DATE, amount=schemas.ROUNDED_MONEY),
-    bucket_by="order_id",
-).per_load()
-
-
-class OrderRegister:
-    """The stored clean orders, kept so that new deliveries can be merged in.
-
-    It holds the first qualifying copy of every order seen so far. Copies that were dropped for
-    their customer stay, marked inactive, because they must keep later copies out. A merge reads
-    the stored ids and positions without shuffling them, and writes only its own load, unless it
-    brings a copy that arrived before a stored one. SQL users see it as the view ``orders_clean``.
-    """
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._table = warehouse.table(ORDER_REGISTER)
-        columns = ", ".join(schemas.ORDERS_CLEAN.names)
-        warehouse.view("orders_clean", f"SELECT {columns} FROM {self._table.name} WHERE is_active")
-
-    def read(self) -> DataFrame:
-        """All entries, inactive ones included."""
-        return self._table.read()
-
-    def clean_orders(self, *extra_columns: str) -> DataFrame:
-        """The ``orders_clean`` table, with any further columns of the register."""
-        return self.read().where("is_active").select(*schemas.ORDERS_CLEAN.names, *extra_columns)
-
-    def merge(self, raw_orders: DataFrame, customers: DataFrame, load: str) -> None:
-        """Enter the orders of a delivery that are new, or that precede their stored copy."""
-        if load in self._table.partition_values():
-            self._drop_copies_replaced_by(load)
-        candidates = with_date(mark_active_customers(first_valid_copies(raw_orders), customers))
-        winners = self._with_held_copy(candidates).where(
-            F.isnull("held") | (F.struct(*ARRIVAL) < F.col("held.arrival"))
-        )
-        origin = {
-            "loaded_by": F.lit(load),
-            "replaces_load": F.col("held.loaded_by"),
-            "replaces_date": F.col("held.date"),
-        }
-        self._table.append(winners.withColumns(origin))
-        self._drop_copies_replaced_by(load)
-
-    def reassign(self, customers: DataFrame) -> None:
-        """Give all entries the city and status that a new customer file has for them."""
-        entries = self.read().drop("city", "is_active")
-        self._table.replace(mark_active_customers(entries, customers))
-
-    def _with_held_copy(self, candidates: DataFrame) -> DataFrame:
-        place = F.struct(F.struct(*ARRIVAL).alias("arrival"), "loaded_by", "date")
-        held = self.read().select("order_id", place.alias("held"))
-        # A null-safe join could not use the buckets, so the one null id is looked up apart.
-        no_id = F.isnull("order_id")
-        held_without_id = held.where(no_id).agg(F.min("held")).scalar()
-        joined = candidates.join(held, "order_id", "left")
-        return joined.withColumn("held", F.when(no_id, held_without_id).otherwise(F.col("held")))
-
-    def _drop_copies_replaced_by(self, load: str) -> None:
-        # This works from stored entries alone, so it can also finish a merge that was stopped.
-        entries, loaded_by = self.read(), F.col("loaded_by")
-        replaced = entries.where(loaded_by == load).select("replaces_load").dropna().distinct()
-        if not (loads := {row.replaces_load for row in replaced.collect()}):
-            return
-        with scratch_scope(entries.sparkSession):
-            firsts = first_copies(entries.where(loaded_by.isin(load, *loads)))
-            survivors = stage(firsts.where(loaded_by.isin(*loads)))
-            self._table.replace(survivors)
-            left = {row.loaded_by for row in survivors.select(loaded_by).distinct().collect()}
-        self._table.empty_partitions(loads - left)
-
 
 def apply_arrivals(
     raw_orders: DataFrame, refunds: DataFrame, customers: DataFrame, publisher: Publisher, load: str
 ) -> DataFrame:
-    """Store new and late orders and refunds, restate the dates they affect, return the changes."""
-    if not publisher.warehouse.table(ORDER_REGISTER).partition_values() and publisher.known_days():
-        raise MissingInputError("The report was published by a full load, which keeps no history")
-    register = OrderRegister(publisher.warehouse)
-    refund_register = publisher.warehouse.table(REFUND_REGISTER)
-    register.merge(raw_orders, customers, load)
-    # Repeated refund rows all count, so only their load can tell a rerun from a repeat.
-    amounts = refunds_by_order_and_date(refunds).withColumnRenamed("refunded", "amount")
-    refund_register.replace_load(amounts, load)
-
-    orders, stored_refunds = register.clean_orders("date"), refund_register.read()
-    days = _affected_days(register.read(), stored_refunds, load)
+    """Store new and late orders and refunds, restate the dates they affect, return the changes.
+
+    Applying the same ``load`` again changes nothing, or finishes a run that was stopped.
+    """
+    history = _history_behind(publisher)
+    history.add_orders(raw_orders, customers, load)
+    history.add_refunds(refunds, load)
+    days = history.days_affected_by(load)
     log.info("Load %s affects %d dates", load, len(days))
-    return publisher.merge(summary.daily_city_sales(orders, stored_refunds, days), days)
+    return publisher.merge(history.report(days), days)
 
 
-def apply_delivery(delivery: Delivery, publisher: Publisher, load: str) -> None:
-    """Apply a delivery of new order and refund files that comes with the full customer file."""
+def apply_delivery(delivery: Delivery, publisher: Publisher, load: str) -> DataFrame:
+    """Like :func:`apply_arrivals`, for files that come with a full and maybe new customer file."""
     warehouse, customers = publisher.warehouse, delivery.require(FileKind.CUSTOMERS).customers
+    history = _history_behind(publisher)
     report_unreadable_files(delivery, warehouse)
-    has_history = bool(warehouse.table(ORDER_REGISTER).partition_values())
-    lookup = warehouse.table(ACTIVE_CUSTOMERS).read()
-    if has_history and not diff(lookup, active_customers(customers), ["customer_id"]).isEmpty():
-        register, refunds = OrderRegister(warehouse), warehouse.table(REFUND_REGISTER).read()
-        register.reassign(customers)
-        publisher.merge(summary.daily_city_sales(register.clean_orders("date"), refunds))
-    # The lookup changes only now, so that a run which stopped above still sees the difference.
-    merge_customer_file(customers, warehouse)
-    apply_arrivals(delivery.orders, delivery.refunds, customers, publisher, load)
+    changes = _customer_changes(customers, warehouse)
+    # The lookup changes second, so that a run which stops in between finds the changes again.
+    history.reassign_customers(changes, load)
+    _update_lookup(changes, warehouse)
+    return apply_arrivals(delivery.orders, delivery.refunds, customers, publisher, load)
 
 
 def merge_customer_file(customers: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply a full customer file to the stored lookup of active customers; return the changes."""
-    table = warehouse.table(ACTIVE_CUSTOMERS)
-    stored, keys = table.read(), ["customer_id"]
-    changes = stage(diff(stored, active_customers(customers), keys))
-    if not changes.isEmpty():
-        with scratch_scope(warehouse.spark):
-            table.replace(stage(apply_changes(stored, changes, keys)))
+    changes = _customer_changes(customers, warehouse)
+    _update_lookup(changes, warehouse)
     return changes.select("customer_id", "action", "old_city", "new_city")
 
 
@@ -167,26 +64,33 @@ def restate_for_customers(
     ``first_valid`` holds the first qualifying copy of every order, whatever its customer.
     Customers who move take their past orders and refunds along.
     """
-    changes = publisher.merge(summary.summarize(book_chosen(first_valid, customers, refunds)))
+    changes = publisher.merge(summarize(book_chosen(first_valid, customers, refunds)))
     old, new = (F.coalesce(f"{side}_net_revenue_eur", F.lit(0)) for side in ("old", "new"))
     return changes.select(
-        *schemas.SUMMARY_KEY,
+        *SUMMARY_KEY,
         "action",
         "old_orders_count",
         "new_orders_count",
         "old_net_revenue_eur",
         "new_net_revenue_eur",
-        (new - old).cast(schemas.ROUNDED_MONEY).alias("net_change_eur"),
+        (new - old).cast(ROUNDED_MONEY).alias("net_change_eur"),
     )
 
 
-def _affected_days(entries: DataFrame, refunds: DataFrame, load: str) -> list[dt.date]:
-    """The dates of a load's orders and refunds, of replaced copies, and of its orders' refunds."""
-    in_load = F.col("loaded_by") == load
-    new_orders = entries.where(in_load)
-    reattributed = refunds.where(~in_load).join(new_orders, "order_id", "semi")
-    return summary.list_dates(
-        new_orders.select(F.explode(F.array("date", "replaces_date")).alias("date"))
-        .union(refunds.where(in_load).select("date"))
-        .union(reattributed.select("date"))
-    )
+def _history_behind(publisher: Publisher) -> History:
+    history = History(publisher.warehouse)
+    if history.is_empty() and publisher.known_days():
+        raise MissingInputError("The report was published by a full load, which keeps no history")
+    return history
+
+
+def _customer_changes(customers: DataFrame, warehouse: Warehouse) -> DataFrame:
+    stored = warehouse.table(ACTIVE_CUSTOMERS).read()
+    return stage(diff(stored, active_customers(customers), ["customer_id"]))
+
+
+def _update_lookup(changes: DataFrame, warehouse: Warehouse) -> None:
+    if not changes.isEmpty():
+        table = warehouse.table(ACTIVE_CUSTOMERS)
+        with scratch_scope(warehouse.spark):
+            table.replace(stage(apply_changes(table.read(), changes, ["customer_id"])))

@@ -12,6 +12,7 @@ from tillbook.operators.joins import balanced_join
 from tillbook.operators.ledger import book_chosen
 from tillbook.operators.summary import summarize
 from tillbook.plans import incremental
+from tillbook.plans.history import History
 from tillbook.plans.publishing import Publisher
 from tillbook.queries import sql_parts as sql
 from tillbook.queries.workspace import Workspace
@@ -35,11 +36,11 @@ def merge_new_orders(
 ) -> DataFrame:
     """Store the clean orders delivered before ``cutoff``, merge the others in, return them all."""
     raw = RawTables(spark, data_dir)
-    register = incremental.OrderRegister(Workspace(spark, work_dir).warehouse)
+    history = History(Workspace(spark, work_dir).warehouse)
     early, late = _delivered_before_and_since(raw.orders, cutoff)
-    register.merge(early, raw.customers, "initial")
-    register.merge(late, raw.customers, "increment")
-    return register.clean_orders("loaded_by")
+    history.add_orders(early, raw.customers, "initial")
+    history.add_orders(late, raw.customers, "increment")
+    return history.clean_orders("loaded_by")
 
 
 MERGE_NEW_ORDERS_SQL = f"""

@@ -5,7 +5,7 @@ Called again with the same ``work_dir``, a stream takes in only the files added
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans.incremental import OrderRegister
+from tillbook.plans.history import History
 from tillbook.plans.publishing import Publisher
 from tillbook.queries import sql_parts as sql
 from tillbook.queries.cleaning import CLEAN_ORDERS_SQL
@@ -44,7 +44,7 @@ def stream_clean_orders(
         raw.stream("raw_orders"), raw.customers, work.warehouse, work.schedule("clean_orders")
     )
     stream.awaitTermination()
-    return OrderRegister(work.warehouse).clean_orders()
+    return History(work.warehouse).clean_orders()
 
 
 STREAM_CLEAN_ORDERS_SQL = CLEAN_ORDERS_SQL

@@ -154,7 +154,7 @@ def revenue_bridge(raw_orders: DataFrame, customers: DataFrame, refunds: DataFra
     """
     paid, priced = rules.is_paid(), rules.is_valid_price(F.col("unit_price"))
     worth = F.col("qty") * F.col("unit_price")
-    items = cleaning.explode_items(raw_orders).agg(
+    items = cleaning.explode_items(cleaning.without_skus(raw_orders)).agg(
         exact_sum(worth).alias("all_items"),
         exact_sum(F.when(~paid, worth)).alias("unpaid"),
         exact_sum(F.when(paid & ~priced, worth)).alias("invalid_price"),

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import summary
-from tillbook.operators.cleaning import explode_items, first_copies, paid_copies, valid_lines
+from tillbook.operators.cleaning import (
+    explode_items,
+    first_copies,
+    paid_copies,
+    valid_lines,
+    without_skus,
+)
 from tillbook.operators.customers import join_active_customers, lookup_city
 from tillbook.operators.joins import balanced_join
 from tillbook.operators.refunds import order_dimensions, refunds_by_order_and_date
@@ -29,7 +35,7 @@ def uncleaned_summary(
     A refund counts once for each copy of its order. Customers are estimated unless
     ``approximate`` is off.
     """
-    copies = with_date(raw_orders)
+    copies = with_date(without_skus(raw_orders))
     counts = summary.daily_order_counts(lookup_city(copies, customers), approximate=approximate)
     items = summary.daily_item_sales(explode_items(copies), _CUSTOMER_KEY)
     sales = summary.join_grains(counts, _per_key(lookup_city(items, customers), *_ITEM_FIGURES))
@@ -44,7 +50,7 @@ def uncleaned_summary(
 
 def two_grain_summary(raw_orders: DataFrame, customers: DataFrame, refunds: DataFrame) -> DataFrame:
     """The report over paid copies of active customers: orders count once, items once per copy."""
-    copies = with_date(paid_copies(raw_orders))
+    copies = with_date(without_skus(paid_copies(raw_orders)))
     headers = copies.select(*ARRIVAL, "order_id", *_CUSTOMER_KEY)
     orders = stage(first_copies(join_active_customers(headers, customers)).drop(*ARRIVAL))
     items = summary.daily_item_sales(valid_lines(copies), _CUSTOMER_KEY)

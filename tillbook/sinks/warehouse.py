@@ -80,9 +80,13 @@ class Table:
         if existed and self.spec.partition_by:
             self._spark.catalog.recoverPartitions(self.name)
 
+    def refresh(self) -> None:
+        """Make the session forget which files the table had."""
+        self._spark.catalog.refreshTable(self.name)
+
     def read(self) -> DataFrame:
         """The rows that are stored now."""
-        self._spark.catalog.refreshTable(self.name)
+        self.refresh()
         return self._spark.table(self.name).select(*self.spec.schema.names)
 
     def is_complete(self) -> bool:

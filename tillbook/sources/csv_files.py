@@ -89,7 +89,8 @@ def scan_csv_files(
     groups = {True: unsplittable, False: set(paths) - unsplittable}
     scans = (scan(group, multiline) for multiline, group in groups.items() if group)
     # There is one row of places per path, so it is no larger than the scan's own file listing.
-    return _bind(reduce(DataFrame.union, scans).join(F.broadcast(places), "src_file"), schema)
+    records = reduce(DataFrame.union, scans).join(F.broadcast(places), "src_file", "left")
+    return _bind(records, schema)
 
 
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

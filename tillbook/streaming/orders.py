@@ -9,7 +9,8 @@ from tillbook.functions import orders as rules
 from tillbook.functions.times import hour_start, month_start, wall_clock
 from tillbook.operators.changes import upsert
 from tillbook.operators.cleaning import rejected_items
-from tillbook.plans.incremental import OrderRegister, apply_arrivals
+from tillbook.plans.history import History
+from tillbook.plans.incremental import apply_arrivals
 from tillbook.plans.publishing import Publisher
 from tillbook.schemas import ARRIVAL, COUNT, FLAG, TEXT, WALL_CLOCK, struct
 from tillbook.sinks.warehouse import TableSpec, Warehouse
@@ -61,16 +62,16 @@ def ingest_order_files(
 def maintain_clean_orders(
     raw_orders: DataFrame, customers: DataFrame, warehouse: Warehouse, schedule: Schedule
 ) -> StreamingQuery:
-    """Merge a stream of order documents into the order register, and log their rejected items.
+    """Merge a stream of order documents into the stored history, and log their rejected items.
 
     A resend must be recognized however much later it comes. The memory of past orders is
-    therefore the register on shared storage, and not state held by the executors.
+    therefore a table on shared storage, and not state held by the executors.
     """
-    register, reject_log = OrderRegister(warehouse), warehouse.table(REJECT_LOG)
+    history, reject_log = History(warehouse), warehouse.table(REJECT_LOG)
 
     def store(batch: DataFrame, load: str) -> None:
         reject_log.replace_load(rejected_items(batch), load)
-        register.merge(spread(batch, *ARRIVAL), customers, load)
+        history.add_orders(spread(batch, *ARRIVAL), customers, load)
 
     return start(raw_orders, store, schedule)
 
