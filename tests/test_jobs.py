@@ -203,6 +203,11 @@ def test_comparing_folders_gives_an_exit_status(tmp_path, capsys):
     assert "several_files" in capsys.readouterr().out
 
 
+def test_comparing_nothing_is_not_a_pass(tmp_path):
+    assert run("compare", tmp_path, tmp_path / "absent") == 2
+    assert run("compare", tmp_path, tmp_path) == 2
+
+
 def test_auditing_a_folder_gives_an_exit_status(input_dir):
     assert run("audit", input_dir) == 0
     (input_dir / "orders_2025-03-03.json").write_text("")

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.errors import TillbookError
+from tillbook.errors import MissingInputError, TillbookError
 from tillbook.operators.cleaning import DedupPolicy
 from tillbook.plans import acceptance, consolidation, incremental, publishing, variants
 from tillbook.plans.backfill import backfill as backfill_range
@@ -22,6 +22,7 @@ from tillbook.sources.deliveries import Delivery
 from tillbook.sources.exports import read_export
 from tillbook.sources.files import read_folder, watch_folder
 from tillbook.sources.profiling import audit_input_folders
+from tillbook.storage.filesystem import Folder
 from tillbook.storage.scratch import scratch_scope
 from tillbook.streaming.orders import ingest_order_files
 from tillbook.streaming.runner import Schedule
@@ -117,8 +118,10 @@ def audit(spark: SparkSession, input_dir: str) -> bool:
 
 def compare(spark: SparkSession, legacy_dir: str, migrated_dir: str) -> bool:
     """Accept or reject two folders of daily files, day by day."""
-    exports = read_export(spark, legacy_dir), read_export(spark, migrated_dir)
-    return _report(acceptance.accept_exports(*exports))
+    legacy, migrated = read_export(spark, legacy_dir), read_export(spark, migrated_dir)
+    if legacy.isEmpty() and migrated.isEmpty():
+        raise MissingInputError("Neither folder holds a daily file, so there is nothing to accept")
+    return _report(acceptance.accept_exports(legacy, migrated))
 
 
 def check_migration(spark: SparkSession, input_dir: str, output_dir: str) -> bool:
@@ -128,7 +131,7 @@ def check_migration(spark: SparkSession, input_dir: str, output_dir: str) -> boo
 
 def query(spark: SparkSession, query_name: str, data_dir: str, save: str | None = None) -> None:
     """Run a ready-made query over a folder of raw tables. Show it, or save it as Parquet."""
-    result = all_queries()[query_name](spark, data_dir)
+    result = all_queries()[query_name](spark, Folder(spark, data_dir).require().uri)
     if save:
         result.write.parquet(save)
     else:

@@ -13,7 +13,6 @@ from tillbook.errors import MissingInputError
 from tillbook.schemas import CSV_COLUMNS, CUSTOMER_FILE, REFUND_FILE
 from tillbook.sources import csv_files, order_files
 from tillbook.sources.files import FileKind, file_name, is_csv_file, read_folder
-from tillbook.storage.filesystem import Folder
 from tillbook.storage.scratch import stage
 
 LARGE_CSV_BYTES = 32 * 1024**2
@@ -36,8 +35,6 @@ class Delivery:
         cls, spark: SparkSession, location: str, large_csv_bytes: int = LARGE_CSV_BYTES
     ) -> Self:
         """The files in ``location`` and in all folders below it."""
-        if not Folder(spark, location).exists():
-            raise MissingInputError(f"The input folder {location} does not exist")
         files = read_folder(spark, location)
         is_large = is_csv_file() & (F.col("size") > large_csv_bytes)
         large = tuple(row.path for row in files.where(is_large).select("path").collect())

@@ -26,7 +26,7 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
 
     Raises if a file lacks the report's header, or holds a record that does not fit its types.
     """
-    folder = Folder(spark, location)
+    folder = Folder(spark, location).require()
     scan = spark.read.csv(
         folder.uri,
         struct(EXPORTED_SUMMARY, unparsed=TEXT),
@@ -55,7 +55,7 @@ def read_exported_summary(spark: SparkSession, location: str) -> DataFrame:
 
 def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
     """Every record of the daily files as written: (file_name, line_no, line), the header first."""
-    folder = Folder(spark, location)
+    folder = Folder(spark, location).require()
     files = spark.read.text(folder.uri, wholetext=True, **_CSV_FILES)
     records = F.posexplode(split_records("value", EXPORT_SEPARATOR)).alias("index", "line")
     return (

@@ -53,7 +53,7 @@ def read_folder(spark: SparkSession, location: str, pattern: str = "*") -> DataF
 
     A filter on ``path`` or ``size`` is applied to the listing, so other files are never opened.
     """
-    folder = Folder(spark, location)
+    folder = Folder(spark, location).require()
     scan = spark.read.load(
         folder.uri, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern
     )
@@ -71,7 +71,7 @@ def watch_folder(spark: SparkSession, location: str, batch_files: int = 100_000)
 
     A file is read once, so senders must give it its final name only when it is complete.
     """
-    folder = Folder(spark, location)
+    folder = Folder(spark, location).require()
     scan = spark.readStream.load(
         folder.uri,
         "binaryFile",

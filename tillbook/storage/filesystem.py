@@ -5,9 +5,12 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import Self
 
 from pyspark.sql import SparkSession
 
+from tillbook.errors import MissingInputError
+
 
 class Folder:
     """A folder on any file system that Spark can reach: local, HDFS or an object store."""
@@ -39,6 +42,12 @@ class Folder:
         """Whether the entry ``name`` exists; by default, the folder itself."""
         return self._fs.exists(self._child(name))
 
+    def require(self) -> Self:
+        """Raise unless the folder exists."""
+        if not self.exists():
+            raise MissingInputError(f"The folder {self.uri} does not exist")
+        return self
+
     def first_line(self, name: str) -> str:
         """The first line of a UTF-8 file that is not empty, without any byte order mark."""
         io = self._gateway.jvm.java.io
