@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests import shop
+from tests import awkward_data, shop
 from tests.helpers import bag, duckdb_over, frame, item, order
 from tillbook.models import forecast, recommend, refund_risk, segments
 from tillbook.operators import cleaning
@@ -179,6 +179,24 @@ def test_recommendations_beat_the_bestsellers(spark, data_dir, exact):
     assert sum(row.bought_later for row in rows) > bestseller_hits
 
 
+@pytest.mark.parametrize(
+    ("query", "key", "estimate"),
+    [
+        (estimates.approx_unique_customers, ["date", "city", "channel"], "unique_customers"),
+        (estimates.approx_customer_reach, ["city", "period", "period_start"], "customers"),
+        (estimates.approx_order_value_quantiles, ["month", "city", "channel"], "p99_eur"),
+        (estimates.forecast_city_revenue, ["city", "date"], "forecast_eur"),
+        (estimates.predict_refund_risk, ["order_id"], "probability"),
+        (estimates.segment_customers, ["customer_id"], "segment"),
+        (estimates.recommend_skus, ["customer_id", "sku"], "position"),
+    ],
+)
+def test_awkward_rows_get_one_finite_estimate_per_key(spark, tmp_path, query, key, estimate):
+    result = query(spark, str(awkward_data.write(tmp_path, awkward_data.tables()))).toPandas()
+    assert len(result) and not result.duplicated(key).any()
+    assert np.isfinite(result[estimate].astype(float)).all()
+
+
 def test_models_cope_with_next_to_no_history(spark):
     copies = [order("O1", item(-1, "1")), order("O2", item(1, "1", "B"), delivered="2025-03-02")]
     raw_orders, customers, refunds = shop.frames(spark, copies)

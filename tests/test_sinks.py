@@ -85,6 +85,13 @@ def test_a_table_is_created_empty_and_replaced_in_full(spark, warehouse):
     assert bag(spark.sql(f"SELECT * FROM {warehouse.database}.numbers")) == bag([(3,)])
 
 
+def test_a_folder_with_other_content_never_becomes_a_table(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    (tmp_path / "numbers/precious.txt").write_text("not ours")
+    with pytest.raises(ConfigurationError, match="not a warehouse table"):
+        Warehouse(spark, str(tmp_path)).table(NUMBERS)
+
+
 def test_partitions_are_replaced_and_emptied_one_by_one(spark, warehouse):
     table = warehouse.table(NUMBERS.per_load())
     for value, load in enumerate(["a", "it's 1/2", "c", "c"]):

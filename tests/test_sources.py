@@ -126,7 +126,7 @@ def test_a_folder_listing_keeps_empty_files_and_unusual_names(spark, tmp_path):
     assert bag(listed.select("path", "content")) == bag(contents.items())
 
 
-def test_large_csv_files_are_scanned_with_the_same_result(spark, tmp_path):
+def test_large_csv_files_are_scanned_with_the_same_result(spark, tmp_path, configure):
     contents = {
         "a": "\ufeffamount,refund_id,reason\r\n-1.005,R1, x \r\n\r\nn/a,R2\r\n2,R3,#,surplus\r\n",
         "b [old]": 'refund_id,reason,amount\nR4,"two\nlines, ""quoted""",-3\nR5,"",\n',
@@ -136,11 +136,14 @@ def test_large_csv_files_are_scanned_with_the_same_result(spark, tmp_path):
     for folder, content in contents.items():
         (tmp_path / folder).mkdir()
         (tmp_path / folder / "refunds.csv").write_bytes(content.encode())
-    in_bulk = Delivery.from_folder(spark, str(tmp_path))
+    in_bulk = bag(Delivery.from_folder(spark, str(tmp_path)).refunds)
+    assert in_bulk.total() == 6
+
+    configure({"spark.sql.sources.binaryFile.maxLength": "20"})
     scanned = Delivery.from_folder(spark, str(tmp_path), large_csv_bytes=20)
     assert len(scanned.require(FileKind.REFUNDS).large_csv) == 3
-    assert bag(scanned.refunds) == bag(in_bulk.refunds)
-    assert in_bulk.refunds.count() == 6
+    assert bag(scanned.refunds) == in_bulk
+    assert scanned.orders.isEmpty()
 
 
 def test_missing_input_is_named(spark, tmp_path):

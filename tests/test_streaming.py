@@ -118,7 +118,9 @@ def test_refunds_match_up_to_both_ends_of_the_week_even_if_they_come_first(spark
     assert found == bag([("at once", 0), ("last", 604_800)] * len(starts))
 
 
-def test_files_landing_in_a_folder_are_ingested_once(input_dir, tmp_path, warehouse):
+def test_files_landing_in_a_folder_are_ingested_once(input_dir, tmp_path, warehouse, configure):
+    configure({"spark.sql.sources.binaryFile.maxLength": "10000"})
+    (input_dir / "too_large_to_be_opened.csv").write_text("x" * 20_000)
     command = ["ingest", str(input_dir), warehouse.location, str(tmp_path / "progress")]
     assert cli.main(command) == 0
     # This file is cut off on purpose, and carries a very old time stamp.

@@ -14,4 +14,4 @@ class SchemaMismatchError(TillbookError):
 
 
 class ConfigurationError(TillbookError):
-    """The Spark session lacks a setting that the job needs."""
+    """A setting is missing, or a location is not safe to write to."""

@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import or_zero
 from tillbook.functions.orders import valid_items
+from tillbook.operators.changes import without_keys
 from tillbook.operators.joins import balanced_join
 from tillbook.session import parallelism
 from tillbook.storage.scratch import stage
@@ -16,6 +18,9 @@ MIN_BASKETS = 5
 MIN_SUPPORT = Fraction(1, 1000)
 TILE_SIZE = 64
 
+# A basket that is longer than this many tiles is a giant.
+_GIANT_TILES = 4
+
 
 def sku_sets(baskets: DataFrame) -> DataFrame:
     """Per clean order that has any, the sorted distinct ``skus`` of its validly priced items."""
@@ -29,31 +34,35 @@ def sku_pair_affinity(
 ) -> DataFrame:
     """Pairs of products that share ``min_baskets`` baskets or more, with confidence and lift.
 
-    Pairs are counted where their basket lies, and only the counts are shuffled. A long basket
-    first loses its infrequent products, and is then cut into tiles that are spread over the
-    cluster, so no row stands for more than ``tile_size`` squared pairs.
+    A few giant baskets cannot make a pair frequent by themselves. Their pairs are therefore never
+    listed: they only add to the counts of the pairs that other baskets hold.
     """
     sets = stage(sku_sets(baskets))
     frequent = stage(_frequent_skus(sets, min_baskets))
-    is_long = F.size("skus") > tile_size
-    short_tiles = sets.where(~is_long).select(F.col("skus").alias("a"), F.col("skus").alias("b"))
-    long_tiles = _tiles(_keep_frequent(sets.where(is_long), frequent), tile_size)
+    size = F.size("skus")
+    largest_first = sets.where(size > _GIANT_TILES * tile_size).orderBy(size.desc(), "order_id")
+    giants = stage(largest_first.limit(min_baskets - 1))
+    memberships = (
+        giants.select(F.explode("skus").alias("sku"), F.struct("order_id").alias("giant"))
+        .groupBy("sku")
+        .agg(F.collect_list("giant").alias("giants"))
+    )
+    singles = frequent.join(memberships, "sku", "left")
 
-    pairs = (
-        short_tiles.union(long_tiles)
-        .select(F.explode("a").alias("sku_a"), "b")
-        .select("sku_a", F.explode("b").alias("sku_b"))
-        .where("sku_a < sku_b")
-        .groupBy("sku_a", "sku_b")
-        .agg(F.count("*").alias("baskets"))
+    pairs = _pair_counts(without_keys(sets, giants, ["order_id"]), frequent, tile_size)
+    pairs = pairs.where(F.col("baskets") >= min_baskets - giants.count())
+    for side in ("_a", "_b"):
+        renamed = singles.toDF(*(name + side for name in singles.columns))
+        pairs = balanced_join(pairs, renamed, [f"sku{side}"])
+
+    shared_giants = or_zero(F.array_size(F.array_intersect("giants_a", "giants_b")))
+    both, with_a, with_b = (F.col(f"baskets{side}").cast("double") for side in ("", "_a", "_b"))
+    return (
+        pairs.withColumn("baskets", F.col("baskets") + shared_giants)
         .where(F.col("baskets") >= min_baskets)
+        .withColumns({"confidence": both / with_a, "lift": both * sets.count() / (with_a * with_b)})
+        .drop("giants_a", "giants_b")
     )
-    for side in "ab":
-        singles = frequent.toDF(f"sku_{side}", f"baskets_{side}")
-        pairs = balanced_join(pairs, singles, [f"sku_{side}"])
-    both, with_a, with_b = (F.col(f"baskets{side}").cast("double") for side in ("", "_a", "_b"))
-    lift = both * sets.count() / (with_a * with_b)
-    return pairs.withColumns({"confidence": both / with_a, "lift": lift})
 
 
 def frequent_baskets(
@@ -120,6 +129,25 @@ def _extend_prefixes(projected: DataFrame) -> DataFrame:
     )
 
 
+def _pair_counts(sets: DataFrame, frequent: DataFrame, tile_size: int) -> DataFrame:
+    """Count pairs where their basket lies, so that only counts are shuffled.
+
+    A long basket first loses its infrequent products, and is then cut into tiles that are spread
+    over the cluster. No row stands for more than ``tile_size`` squared pairs.
+    """
+    is_long = F.size("skus") > tile_size
+    short_tiles = sets.where(~is_long).select(F.col("skus").alias("a"), F.col("skus").alias("b"))
+    long_tiles = _tiles(_keep_frequent(sets.where(is_long), frequent), tile_size)
+    return (
+        short_tiles.union(long_tiles)
+        .select(F.explode("a").alias("sku_a"), "b")
+        .select("sku_a", F.explode("b").alias("sku_b"))
+        .where("sku_a < sku_b")
+        .groupBy("sku_a", "sku_b")
+        .agg(F.count("*").alias("baskets"))
+    )
+
+
 def _tiles(sets: DataFrame, tile_size: int) -> DataFrame:
     """Slices (a, b) of each set that between them cover each of its pairs once."""
     size, step = F.size("skus"), F.lit(tile_size)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
+from tillbook.errors import ConfigurationError
 from tillbook.session import parallelism
 from tillbook.storage.filesystem import Folder
 
+_CLAIMS_FOLDER = "_tables"
 _BUCKET_MARKER = "_buckets-"
 
 
@@ -56,8 +58,7 @@ class Table:
 
     def create(self) -> None:
         """Create the table if it is absent, and take over the files that earlier runs left."""
-        existed = self._folder.exists()
-        self._folder.create()
+        existed = self._claim_folder()
         layout = []
         if self.spec.partition_by:
             layout.append(f"PARTITIONED BY ({', '.join(self.spec.partition_by)})")
@@ -120,6 +121,16 @@ class Table:
                 args={"value": value},
             )
 
+    def _claim_folder(self) -> bool:
+        """Make the table's folder, and tell whether an earlier run had done so already."""
+        existed, claim = self._folder.exists(), f"../{_CLAIMS_FOLDER}/{self.spec.name}"
+        # Replacing a table replaces all that its folder holds, so no other folder may become one.
+        if existed and not self._folder.exists(claim):
+            raise ConfigurationError(f"{self._folder.uri} exists, but is not a warehouse table")
+        self._folder.create(claim)
+        self._folder.create()
+        return existed
+
     def _pin_bucket_count(self) -> None:
         # The count can never change, so it is kept with the files and not only in the catalog.
         if markers := self._folder.glob(f"{_BUCKET_MARKER}*"):

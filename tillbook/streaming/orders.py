@@ -15,6 +15,7 @@ from tillbook.plans.publishing import Publisher
 from tillbook.schemas import ARRIVAL, COUNT, FLAG, TEXT, WALL_CLOCK, struct
 from tillbook.sinks.warehouse import TableSpec, Warehouse
 from tillbook.sources import order_files
+from tillbook.sources.files import FileKind
 from tillbook.sources.tables import spread
 from tillbook.storage.scratch import stage
 from tillbook.streaming.runner import Schedule, start, start_pair
@@ -56,7 +57,7 @@ def ingest_order_files(
         quarantine.replace_load(unreadable, load)
         ledger.replace_load(order_files.file_ledger(parsed), load)
 
-    return start(files, store, schedule)
+    return start(files.where(FileKind.ORDERS.matches()), store, schedule)
 
 
 def maintain_clean_orders(
