@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tests import shop
 from tests.helpers import bag, file_texts, frame
 from tillbook.errors import ConfigurationError, SchemaMismatchError
+from tillbook.queries.workspace import Workspace
 from tillbook.schemas import INT, SUMMARY, struct
 from tillbook.sinks.daily_csv import DAY_FOLDERS, export_days
 from tillbook.sinks.warehouse import TableSpec, Warehouse
@@ -20,10 +21,11 @@ from tillbook.sources.exports import read_export, read_export_lines, read_export
 from tillbook.storage.scratch import scratch_root, scratch_scope, stage
 
 NUMBERS = TableSpec("numbers", struct(n=INT))
+AMOUNTS = "1234567890123456.50;-0.50;0.00"
 
 
 def summary_row(city, channel="web", day=shop.MARCH_1):
-    return day, city, channel, 1, 1, 2, Decimal("12345678.50"), Decimal("-0.50"), Decimal("0.00")
+    return day, city, channel, 1, 1, 2, *map(Decimal, AMOUNTS.split(";"))
 
 
 def numbers(spark, *values):
@@ -35,7 +37,7 @@ def test_files_are_sorted_by_code_point_and_quoted_only_where_needed(spark, outp
     fields = ["", "", " a, b ", "#1", "Z", '"a""b"', '"a;b"', '"b\nc"', '"b\rc"', "é", "ﬁ", "😀"]
     export_days(frame(spark, map(summary_row, reversed(cities)), SUMMARY), str(output_dir))
 
-    lines = [shop.HEADER, *(f"2025-03-01;{f};web;1;1;2;12345678.50;-0.50;0.00" for f in fields)]
+    lines = [shop.HEADER, *(f"2025-03-01;{f};web;1;1;2;{AMOUNTS}" for f in fields)]
     assert file_texts(output_dir) == {"daily_summary_20250301.csv": "\n".join(lines) + "\n"}
     assert [path.name for path in output_dir.iterdir()] == ["daily_summary_20250301.csv"]
     read_back = read_export_lines(spark, str(output_dir)).orderBy("line_no")
@@ -92,6 +94,21 @@ def test_a_folder_with_other_content_never_becomes_a_table(spark, tmp_path):
         Warehouse(spark, str(tmp_path)).table(NUMBERS)
 
 
+def test_a_database_name_cannot_stand_for_two_folders(spark, tmp_path):
+    Warehouse(spark, f"{tmp_path}/dépôt 100%", "taken").table(NUMBERS).replace(numbers(spark, 1))
+    assert list(tmp_path.glob("dépôt 100%/numbers/*.parquet"))
+    with pytest.raises(ConfigurationError, match="already lies in"):
+        Warehouse(spark, f"{tmp_path}/other", "taken")
+
+
+def test_a_scratch_warehouse_leaves_the_catalog_with_its_scope(spark, tmp_path):
+    with scratch_scope(spark):
+        passing, lasting = Workspace(spark).warehouse, Workspace(spark, str(tmp_path)).warehouse
+        passing.table(NUMBERS)
+    assert not spark.catalog.databaseExists(passing.database)
+    assert spark.catalog.databaseExists(lasting.database)
+
+
 def test_partitions_are_replaced_and_emptied_one_by_one(spark, warehouse):
     table = warehouse.table(NUMBERS.per_load())
     for value, load in enumerate(["a", "it's 1/2", "c", "c"]):

@@ -113,7 +113,7 @@ def ingest(
 def audit(spark: SparkSession, input_dir: str) -> bool:
     """Check that every input folder is complete and readable."""
     folders = audit_input_folders(read_folder(spark, input_dir))
-    return _report(acceptance.judge("folders", folders, ~F.col("ready")))
+    return _report(acceptance.decide("folders", folders, ~F.col("ready")))
 
 
 def compare(spark: SparkSession, legacy_dir: str, migrated_dir: str) -> bool:

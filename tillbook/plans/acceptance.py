@@ -34,7 +34,7 @@ class Verdict:
         return self.failures == 0
 
 
-def judge(unit: str, details: DataFrame, fails: Column) -> Verdict:
+def decide(unit: str, details: DataFrame, fails: Column) -> Verdict:
     """Compute a table of ``unit``, such as days, and log whether any of its rows ``fails``."""
     details = stage(details)
     failing = details.where(fails)
@@ -48,7 +48,7 @@ def judge(unit: str, details: DataFrame, fails: Column) -> Verdict:
 
 def accept_rows(legacy: DataFrame, migrated: DataFrame) -> Verdict:
     """Pass if all rows that two summaries share agree within the relative tolerance."""
-    return judge("rows", reconcile.reconcile_rows(legacy, migrated), F.lit(True))
+    return decide("rows", reconcile.reconcile_rows(legacy, migrated), F.lit(True))
 
 
 def accept_exports(legacy: DataFrame, migrated: DataFrame) -> Verdict:
@@ -56,7 +56,7 @@ def accept_exports(legacy: DataFrame, migrated: DataFrame) -> Verdict:
     days = reconcile.compare_exports(legacy, migrated).select(
         "file_day", "legacy_files", "migrated_files", "unpaired_keys", "differing_keys", "status"
     )
-    return judge("days", days, F.col("status") != "match")
+    return decide("days", days, F.col("status") != "match")
 
 
 def check_migration(delivery: Delivery, work_dir: str) -> Verdict:
@@ -81,4 +81,4 @@ def check_migration(delivery: Delivery, work_dir: str) -> Verdict:
         round_money("net_difference_eur").alias("net_difference_eur"),
         (F.col("status") == "match").alias("passed"),
     )
-    return judge("days", report, ~F.col("passed"))
+    return decide("days", report, ~F.col("passed"))

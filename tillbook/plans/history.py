@@ -2,7 +2,7 @@
 
 Every delivery has a name, its *load*. A load writes to its own partition only, so it cannot
 damage earlier ones, and storing it again is safe, also after a stop. Both tables are bucketed by
-order, so history is read but never shuffled.
+order, so new orders and refunds are merged in without shuffling the history.
 """
 
 import datetime as dt

@@ -103,7 +103,7 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVENUE_BRIDGE_SQL = f"""
-WITH judged AS (
+WITH classified AS (
     SELECT worth,
         CASE WHEN disposition = 'unpaid' THEN 'unpaid'
             WHEN coalesce(unit_price, 0) <= 0 THEN 'invalid_price'
@@ -115,9 +115,9 @@ WITH judged AS (
     FROM ({sql.ITEMS}) JOIN ({ORDER_DISPOSITIONS_SQL}) USING (src_file, src_pos)
 ),
 bookings AS (
-    SELECT line, worth FROM judged
-    UNION ALL SELECT 'all_items', worth FROM judged
-    UNION ALL SELECT 'net', worth FROM judged WHERE line = 'gross'
+    SELECT line, worth FROM classified
+    UNION ALL SELECT 'all_items', worth FROM classified
+    UNION ALL SELECT 'net', worth FROM classified WHERE line = 'gross'
     UNION ALL SELECT 'all_refunds', amount FROM raw_refunds
     UNION ALL SELECT if(outcome = 'counted', 'net', 'refunds_left_out'), amount
         FROM ({ATTRIBUTE_REFUNDS_SQL})

@@ -92,7 +92,7 @@ WITH daily AS (
     SELECT city, date, sum(total_amount) AS gross FROM ({sql.ORDERS})
     WHERE city IS NOT NULL AND date IS NOT NULL GROUP BY ALL
 ),
-judged AS (
+compared AS (
     SELECT a.city, a.date + 7 AS date, CAST(sum(b.gross) * 0.25 AS DECIMAL(30, 6)) AS baseline_eur
     FROM daily AS a
     JOIN daily AS b ON a.city = b.city AND a.date - b.date IN (0, 7, 14, 21) AND b.gross > 0
@@ -100,7 +100,7 @@ judged AS (
 )
 SELECT city, date, {sql.exact("gross")} AS gross_eur, baseline_eur,
     if(gross_eur > baseline_eur, 'high', 'low') AS direction
-FROM judged LEFT JOIN daily USING (city, date)
+FROM compared LEFT JOIN daily USING (city, date)
 WHERE date <= (SELECT max(date) FROM daily)
     AND (gross_eur > 2 * baseline_eur OR 2 * gross_eur < baseline_eur)"""
 

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tillbook.plans.publishing import Publisher
 from tillbook.sinks.warehouse import Warehouse
-from tillbook.storage.scratch import new_scratch_folder
+from tillbook.storage.scratch import at_end_of_scope, new_scratch_folder
 from tillbook.streaming.runner import Schedule
 
 
@@ -15,13 +15,17 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, location: str | None = None) -> None:
         self._spark = spark
+        self._is_scratch = not location
         self.location = str(location or new_scratch_folder(spark, "work"))
         self.output_dir = f"{self.location}/daily_summary"
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        """The tables."""
-        return Warehouse(self._spark, f"{self.location}/warehouse")
+        """The tables. Those in scratch space leave the catalog when that space is freed."""
+        warehouse = Warehouse(self._spark, f"{self.location}/warehouse")
+        if self._is_scratch:
+            at_end_of_scope(lambda: self._spark.sql(f"DROP DATABASE {warehouse.database} CASCADE"))
+        return warehouse
 
     @cached_property
     def publisher(self) -> Publisher:

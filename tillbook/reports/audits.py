@@ -67,7 +67,7 @@ def order_dispositions(raw_orders: DataFrame, customers: DataFrame) -> DataFrame
     )
     firsts = balanced_join(cleaning.first_copies(qualifying), accounts, ["customer_id"], "left")
     flaw = F.when(~rules.is_paid(), "unpaid").when(~rules.has_valid_item(), "no_valid_item")
-    judged = balanced_join(
+    classified = balanced_join(
         raw_orders.select(*ARRIVAL, "order_id", flaw.alias("flaw")),
         firsts.select("order_id", F.struct(*ARRIVAL).alias("first"), "is_active"),
         ["order_id"],
@@ -81,7 +81,7 @@ def order_dispositions(raw_orders: DataFrame, customers: DataFrame) -> DataFrame
         .when(~F.col("is_active"), "inactive_customer")
         .otherwise("kept")
     )
-    return judged.select(
+    return classified.select(
         *ARRIVAL,
         "order_id",
         F.coalesce("flaw", fate).alias("disposition"),

@@ -135,13 +135,13 @@ def daily_revenue_anomalies(orders: DataFrame, factor: int = 2) -> DataFrame:
     """Days on which a city's revenue is over ``factor`` times above or below its usual level.
 
     The usual level is the mean of the same weekday in the four weeks before, and only exists if
-    the city sold on all four. A day without any order is judged too.
+    the city sold on all four. A day without any order is compared too.
     """
     daily = stage(daily_city_gross(orders))
     weeks_ago, gross = F.col("weeks_ago"), F.col("gross_eur")
     is_baseline = (weeks_ago > 0) & (gross > 0)
     mean = exact_sum(F.when(is_baseline, gross)) * (Decimal(1) / _BASELINE_WEEKS)
-    judged = (
+    compared = (
         daily.withColumn("weeks_ago", F.explode(F.sequence(F.lit(0), F.lit(_BASELINE_WEEKS))))
         .withColumn("date", F.col("date") + weeks_ago * _WEEK)
         .where(F.col("date") <= daily.agg(F.max("date")).scalar())
@@ -156,7 +156,7 @@ def daily_revenue_anomalies(orders: DataFrame, factor: int = 2) -> DataFrame:
     )
     baseline = F.col("baseline_eur")
     direction = F.when(gross > baseline * factor, "high").when(gross * factor < baseline, "low")
-    return judged.withColumn("direction", direction).dropna(subset="direction")
+    return compared.withColumn("direction", direction).dropna(subset="direction")
 
 
 def city_spelling_variants(orders: DataFrame) -> DataFrame:

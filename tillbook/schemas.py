@@ -89,5 +89,5 @@ _SUMMARY_COUNTS = struct(date=DATE, city=TEXT, channel=TEXT, **dict.fromkeys(COU
 SUMMARY = struct(_SUMMARY_COUNTS, **dict.fromkeys(MONEY_MEASURES, ROUNDED_MONEY))
 
 # Exports of other systems are read with four decimals, so that unrounded amounts show up.
-EXPORTED_SUMMARY = struct(_SUMMARY_COUNTS, **dict.fromkeys(MONEY_MEASURES, PRICE))
-EXPORT = struct(struct(path=TEXT), EXPORTED_SUMMARY)
+EXPORTED_SUMMARY = struct(_SUMMARY_COUNTS, **dict.fromkeys(MONEY_MEASURES, EXACT_MONEY))
+EXPORT = struct(struct(path=TEXT), _SUMMARY_COUNTS, **dict.fromkeys(MONEY_MEASURES, PRICE))

@@ -141,7 +141,7 @@ class Table:
     def _insert(self, rows: DataFrame, *, overwrite: bool) -> None:
         rows = rows.select(*self._values, *self.spec.partition_by)
         if self.spec.bucket_by:
-            # One file per bucket. Spark skips this shuffle for rows that are arranged so already.
+            # Otherwise every task would write a file for every bucket.
             rows = rows.repartition(self._buckets, self.spec.bucket_by)
         rows.write.insertInto(self.name, overwrite)
 
@@ -170,6 +170,9 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :location",
             args={"location": self.location},
         )
+        registered = spark.catalog.getDatabase(f"`{self.database}`").locationUri
+        if Folder(spark, registered).uri != self.location:
+            raise ConfigurationError(f"The database {self.database} already lies in {registered}")
 
     def table(self, spec: TableSpec) -> Table:
         """The table described by ``spec``, created empty if it is absent."""

@@ -7,9 +7,10 @@ an executor, and later steps see their true size and read only the columns they
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,13 @@ from tillbook.errors import ConfigurationError
 from tillbook.session import is_local
 from tillbook.storage.filesystem import Folder
 
-_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope_folder", default=None)
+
+class _Scope(NamedTuple):
+    folder: str
+    cleanup: ExitStack
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -37,7 +44,9 @@ def _local_root() -> str:
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A scratch location that no other call or application will be given."""
-    return f"{_scope_folder.get() or scratch_root(spark)}/tillbook-{purpose}-{uuid.uuid4().hex}"
+    scope = _scope.get()
+    parent = scope.folder if scope else scratch_root(spark)
+    return f"{parent}/tillbook-{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -55,9 +64,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     stays until the cluster's own retention removes it.
     """
     root = Folder(spark, scratch_root(spark))
-    with root.temporary_subfolder("tillbook-scope") as name:
-        token = _scope_folder.set(f"{root.uri}/{name}")
-        try:
-            yield
-        finally:
-            _scope_folder.reset(token)
+    with root.temporary_subfolder("tillbook-scope") as name, ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(_Scope(f"{root.uri}/{name}", cleanup)))
+        yield
+
+
+def at_end_of_scope(action: Callable[[], object]) -> None:
+    """Call ``action`` just before the current scope, if there is one, frees its scratch space."""
+    if scope := _scope.get():
+        scope.cleanup.callback(action)
