@@ -131,12 +131,12 @@ def test_pair_counts_do_not_depend_on_tiling(shopping, tile_size):
     assert bag(baskets.sku_pair_affinity(orders, tile_size=tile_size)) == bag(expected)
 
 
-def test_the_pairs_of_a_giant_basket_are_counted_without_being_listed(spark):
-    skus = [f"{number:05}" for number in range(40_000)]
-    orders = [order(None, *(item(1, "1", sku) for sku in skus))]
-    orders += [order(a, item(1, "1", a), item(1, "1", b)) for a, b in zip(skus[::2], skus[1::2])]
-    pairs = baskets.sku_pair_affinity(frame(spark, orders, RAW_ORDERS), min_baskets=2)
-    assert bag(pairs.groupBy("baskets", "confidence").count()) == bag([(2, 1.0, 20_000)])
+def test_the_pairs_of_giant_baskets_are_counted_without_being_listed(spark):
+    items = [item(1, "1", f"{number:05}") for number in range(40_000)]
+    giants = [order(None, *items), order("same", *items), order("half", *items[:20_000])]
+    couples = [order(str(n), *items[n : n + 2]) for n in range(0, len(items), 2)]
+    pairs = baskets.sku_pair_affinity(frame(spark, giants + couples, RAW_ORDERS), min_baskets=4)
+    assert bag(pairs.groupBy("baskets", "confidence").count()) == bag([(4, 1.0, 10_000)])
 
 
 def test_frequent_sets_of_every_size(shopping):

@@ -1,15 +1,18 @@
-"""Which products are bought together. All counts are exact, and baskets of every size count."""
+"""Which products are bought together. All counts are exact, and baskets of every size count.
+
+Baskets with the same products are worked on once, as a *set* with a weight.
+"""
 
 import math
 from fractions import Fraction
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
 from tillbook.functions.orders import valid_items
-from tillbook.operators.changes import without_keys
 from tillbook.operators.joins import balanced_join
 from tillbook.session import parallelism
 from tillbook.storage.scratch import stage
@@ -19,14 +22,7 @@ MIN_SUPPORT = Fraction(1, 1000)
 TILE_SIZE = 64
 
 # A basket that is longer than this many tiles is a giant.
-_GIANT_TILES = 4
-
-
-def sku_sets(baskets: DataFrame) -> DataFrame:
-    """Per clean order that has any, the sorted distinct ``skus`` of its validly priced items."""
-    skus = F.sort_array(F.array_distinct(F.array_compact(valid_items().sku)))
-    has_sku = F.exists("items", lambda item: (item.unit_price > 0) & item.sku.isNotNull())
-    return baskets.where(has_sku).select("order_id", skus.alias("skus"))
+_GIANT_TILES = 16
 
 
 def sku_pair_affinity(
@@ -37,20 +33,21 @@ def sku_pair_affinity(
     A few giant baskets cannot make a pair frequent by themselves. Their pairs are therefore never
     listed: they only add to the counts of the pairs that other baskets hold.
     """
-    sets = stage(sku_sets(baskets))
+    sets, total = _sku_sets(baskets)
     frequent = stage(_frequent_skus(sets, min_baskets))
-    size = F.size("skus")
-    largest_first = sets.where(size > _GIANT_TILES * tile_size).orderBy(size.desc(), "order_id")
-    giants = stage(largest_first.limit(min_baskets - 1))
+    giants = _largest_sets(sets, _GIANT_TILES * tile_size, max_weight=min_baskets - 1)
+    is_giant = F.col("set_id").isin(list(giants))
     memberships = (
-        giants.select(F.explode("skus").alias("sku"), F.struct("order_id").alias("giant"))
+        sets.where(is_giant)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "weight")))
+        .select(F.explode("skus").alias("sku"), F.struct("set_id", "copy").alias("giant"))
         .groupBy("sku")
         .agg(F.collect_list("giant").alias("giants"))
     )
     singles = frequent.join(memberships, "sku", "left")
 
-    pairs = _pair_counts(without_keys(sets, giants, ["order_id"]), frequent, tile_size)
-    pairs = pairs.where(F.col("baskets") >= min_baskets - giants.count())
+    pairs = _pair_counts(sets.where(~is_giant), frequent, tile_size)
+    pairs = pairs.where(F.col("baskets") >= min_baskets - sum(giants.values()))
     for side in ("_a", "_b"):
         renamed = singles.toDF(*(name + side for name in singles.columns))
         pairs = balanced_join(pairs, renamed, [f"sku{side}"])
@@ -60,7 +57,7 @@ def sku_pair_affinity(
     return (
         pairs.withColumn("baskets", F.col("baskets") + shared_giants)
         .where(F.col("baskets") >= min_baskets)
-        .withColumns({"confidence": both / with_a, "lift": both * sets.count() / (with_a * with_b)})
+        .withColumns({"confidence": both / with_a, "lift": both * total / (with_a * with_b)})
         .drop("giants_a", "giants_b")
     )
 
@@ -74,8 +71,7 @@ def frequent_baskets(
     only the later products that extend the prefix frequently, so the work shrinks with every pass.
     Unlike a pattern tree, nothing has to fit into the memory of a task.
     """
-    sets = stage(sku_sets(baskets))
-    total = sets.count()
+    sets, total = _sku_sets(baskets)
     threshold = max(min_baskets, math.ceil(total * min_support))
 
     projected = sets.withColumn("prefix", F.array().cast("array<string>"))
@@ -85,7 +81,8 @@ def frequent_baskets(
         # A larger set needs two frequent extensions of the same prefix.
         if levels[-1].groupBy("prefix").count().where("count > 1").isEmpty():
             break
-        projected = _extend_prefixes(stage(_keep_frequent(projected, levels[-1], "prefix")))
+        pruned = _keep_frequent(projected, levels[-1], "prefix")
+        projected = _extend_prefixes(_merge_equal(pruned, "prefix"))
 
     members = F.array_append("prefix", F.col("sku"))
     return reduce(DataFrame.union, levels).select(
@@ -96,23 +93,35 @@ def frequent_baskets(
     )
 
 
+def _sku_sets(baskets: DataFrame) -> tuple[DataFrame, int]:
+    """The sorted, non-empty sets of validly priced products, and the baskets they stand for."""
+    skus = F.sort_array(F.array_distinct(F.array_compact(valid_items().sku)))
+    has_sku = F.exists("items", lambda item: (item.unit_price > 0) & item.sku.isNotNull())
+    sets = _merge_equal(baskets.where(has_sku).select(skus.alias("skus"), F.lit(1).alias("weight")))
+    return sets, sets.agg(or_zero(F.sum("weight"))).first()[0]
+
+
+def _merge_equal(sets: DataFrame, *within: str) -> DataFrame:
+    merged = sets.groupBy(*within, "skus").agg(F.sum("weight").alias("weight"))
+    # The ids need only be unique. Staging fixes them before anything refers to them.
+    return stage(merged.withColumn("set_id", F.monotonically_increasing_id()))
+
+
 def _frequent_skus(sets: DataFrame, threshold: int, *within: str) -> DataFrame:
     return (
-        sets.select(*within, F.explode("skus").alias("sku"))
+        sets.withColumn("sku", F.explode("skus"))
         .groupBy(*within, "sku")
-        .agg(F.count("*").alias("baskets"))
+        .agg(F.sum("weight").alias("baskets"))
         .where(F.col("baskets") >= threshold)
     )
 
 
 def _keep_frequent(sets: DataFrame, frequent: DataFrame, *within: str) -> DataFrame:
     """Cut each set down to its frequent products, and drop those left with fewer than two."""
-    members = sets.where(F.size("skus") > 1).select(
-        "order_id", *within, F.explode("skus").alias("sku")
-    )
+    members = sets.where(F.size("skus") > 1).withColumn("sku", F.explode("skus"))
     return (
         balanced_join(members, frequent, [*within, "sku"], "semi")
-        .groupBy("order_id", *within)
+        .groupBy("set_id", "weight", *within)
         # A list is never longer than the array that it came from.
         .agg(F.sort_array(F.collect_list("sku")).alias("skus"))
         .where(F.size("skus") > 1)
@@ -121,39 +130,50 @@ def _keep_frequent(sets: DataFrame, frequent: DataFrame, *within: str) -> DataFr
 
 def _extend_prefixes(projected: DataFrame) -> DataFrame:
     """Move each product in turn into the prefix, keeping the products that sort after it."""
-    size = F.size("skus")
+    size, place = F.size("skus"), F.col("place")
     return projected.withColumn("place", F.explode(F.sequence(F.lit(1), size - 1))).select(
-        "order_id",
-        F.array_append("prefix", F.element_at("skus", F.col("place"))).alias("prefix"),
-        F.slice("skus", F.col("place") + 1, size).alias("skus"),
+        "set_id",
+        "weight",
+        F.array_append("prefix", F.element_at("skus", place)).alias("prefix"),
+        F.slice("skus", place + 1, size).alias("skus"),
     )
 
 
+def _largest_sets(sets: DataFrame, longer_than: int, max_weight: int) -> dict[int, int]:
+    """The weight by id of the largest sets, as many as stay within ``max_weight`` together."""
+    size = F.size("skus")
+    largest_first = sets.where(size > longer_than).orderBy(size.desc()).select("set_id", "weight")
+    rows = largest_first.where(F.col("weight") <= max_weight).take(max_weight)
+    totals = accumulate(row.weight for row in rows)
+    return dict(row for row, total in zip(rows, totals, strict=True) if total <= max_weight)
+
+
 def _pair_counts(sets: DataFrame, frequent: DataFrame, tile_size: int) -> DataFrame:
-    """Count pairs where their basket lies, so that only counts are shuffled.
+    """Count pairs where their set lies, so that only counts are shuffled.
 
-    A long basket first loses its infrequent products, and is then cut into tiles that are spread
+    A long set first loses its infrequent products, and is then cut into tiles that are spread
     over the cluster. No row stands for more than ``tile_size`` squared pairs.
     """
     is_long = F.size("skus") > tile_size
-    short_tiles = sets.where(~is_long).select(F.col("skus").alias("a"), F.col("skus").alias("b"))
+    short_tiles = sets.where(~is_long).selectExpr("weight", "skus AS a", "skus AS b")
     long_tiles = _tiles(_keep_frequent(sets.where(is_long), frequent), tile_size)
     return (
         short_tiles.union(long_tiles)
-        .select(F.explode("a").alias("sku_a"), "b")
-        .select("sku_a", F.explode("b").alias("sku_b"))
+        .withColumn("sku_a", F.explode("a"))
+        .withColumn("sku_b", F.explode("b"))
         .where("sku_a < sku_b")
         .groupBy("sku_a", "sku_b")
-        .agg(F.count("*").alias("baskets"))
+        .agg(F.sum("weight").alias("baskets"))
     )
 
 
 def _tiles(sets: DataFrame, tile_size: int) -> DataFrame:
     """Slices (a, b) of each set that between them cover each of its pairs once."""
     size, step = F.size("skus"), F.lit(tile_size)
+    slices = F.slice("skus", "row", step).alias("a"), F.slice("skus", "column", step).alias("b")
     return (
         sets.withColumn("row", F.explode(F.sequence(F.lit(1), size, step)))
         .withColumn("column", F.explode(F.sequence("row", size, step)))
-        .select(F.slice("skus", "row", step).alias("a"), F.slice("skus", "column", step).alias("b"))
+        .select("weight", *slices)
         .repartition(parallelism(sets.sparkSession))
     )

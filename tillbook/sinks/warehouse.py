@@ -170,7 +170,7 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :location",
             args={"location": self.location},
         )
-        registered = spark.catalog.getDatabase(f"`{self.database}`").locationUri
+        registered = unquote(spark.catalog.getDatabase(f"`{self.database}`").locationUri)
         if Folder(spark, registered).uri != self.location:
             raise ConfigurationError(f"The database {self.database} already lies in {registered}")
 
