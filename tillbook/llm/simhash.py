@@ -92,21 +92,24 @@ def fingerprint_links(prints: DataFrame, max_distance: int, crowd: int = 32) ->
     value, cut = F.col("fingerprint"), F.col("cut")
     segments = prints.select(value, F.explode(F.lit(list(range(len(cuts))))).alias("cut"))
     variants = F.array(*(_masks(bits - {wildcard} for wildcard in bits) for bits in cuts))
+    segment = _masks(cuts)[cut]
 
     def signatures(rows: DataFrame) -> DataFrame:
-        masked = rows.select(value, F.explode(variants[cut]).alias("mask"))
-        return masked.withColumn("signature", value.bitwiseAND(F.col("mask")))
+        masked = rows.select(value, cut, F.posexplode(variants[cut]).alias("wildcard", "mask"))
+        return masked.withColumn("signature", value.bitwiseAND(F.col("mask"))).drop("mask")
 
-    keys = ["mask", "signature"]
-    sizes = segments.groupBy(cut, value.bitwiseAND(_masks(cuts)[cut]).alias("fingerprint")).count()
+    keys = ["cut", "wildcard", "signature"]
+    sizes = segments.groupBy(cut, value.bitwiseAND(segment).alias("fingerprint")).count()
     crowded = stage(signatures(sizes.where(F.col("count") > crowd)).select(*keys).distinct())
     sparse = balanced_join(signatures(segments), crowded, keys, "anti")
     dense = balanced_join(signatures(segments), crowded, keys, "semi")
 
+    # Equal segments meet under every wildcard, and are reported under the first one only.
+    first_meeting = (F.expr("a ^ b").bitwiseAND(segment) != 0) | (F.col("wildcard") == 0)
     verified = (
         sparse.withColumnRenamed("fingerprint", "a")
         .join(sparse.withColumnRenamed("fingerprint", "b").hint("merge"), keys)
-        .where(f"a < b AND bit_count(a ^ b) <= {max_distance}")
+        .where(F.expr(f"a < b AND bit_count(a ^ b) <= {max_distance}") & first_meeting)
         .select("a", "b")
     )
     return verified.union(_midpoint_links(stage(dense.select(value).distinct()), max_distance))
