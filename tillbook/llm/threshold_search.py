@@ -123,9 +123,10 @@ def _cutoffs(best: DataFrame) -> DataFrame:
 def _heads(depth: int) -> _Choice:
     def choose(scores: np.ndarray, queries: pa.Table, rows: pa.Table) -> np.ndarray:
         skipped = max(rows.num_rows - depth, 0)
-        chosen = np.zeros(scores.shape, bool)
-        np.put_along_axis(chosen, np.argpartition(scores, skipped)[:, skipped:], True, axis=1)
-        return chosen
+        lowest = np.partition(scores, skipped)[:, [skipped]]
+        # Rows are in order of their ids, so ties fill the head with those that would win them.
+        tied = scores == lowest
+        return (scores > lowest) | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= depth))
 
     return choose
 
@@ -176,6 +177,7 @@ def _list_scanner(
 def _entries(queries: pa.Table, rows: pa.Table, choose: _Choice) -> Iterator[pa.RecordBatch]:
     if not (queries.num_rows and rows.num_rows):
         return
+    rows = rows.sort_by("vec_id")
     width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, rows))
     asked, stored = _matrix(queries["vector"], width), _matrix(rows["vector"], width)
     # Floating point is exact, and far faster, as long as no sum can pass 2**53.
