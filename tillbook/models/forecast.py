@@ -2,8 +2,8 @@
 
 Most towns sell too little to show a weekly rhythm of their own. The forecast is therefore the
 city's recent share of sales times a company-wide curve, which has a level for each weekday and
-a steady rate of growth. The curve is fitted with medians, so that promotions and outages do not
-bend it.
+a steady rate of growth. All training days and full order totals take part. Shares and curve are
+medians that weigh recent days more, so that promotions, outages and bulk orders do not bend them.
 """
 
 import datetime as dt
@@ -18,34 +18,34 @@ from tillbook.schemas import EXACT_MONEY
 from tillbook.storage.scratch import stage
 
 HORIZON_DAYS = 14
+HALF_LIFE_DAYS = 56
 
-_CURVE_WEEKS = 12
 _GROWTH_LAG_WEEKS = 4
-_SHARE_HALF_LIFE_DAYS = 56
-_USUAL_ORDER_QUANTILE = 0.999
 
 
 def forecast_city_revenue(
-    orders: DataFrame, first_day: dt.date, horizon: int = HORIZON_DAYS
+    orders: DataFrame,
+    first_day: dt.date,
+    horizon: int = HORIZON_DAYS,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast ``horizon`` days from ``first_day`` on, learning from earlier orders only.
 
+    A day's weight halves with every ``half_life_days`` of its age, but never falls to nothing.
     For comparison, each row also has the day's ``actual_eur`` and a ``baseline_eur``: the revenue
     of the same weekday in the last week before the forecast.
     """
     day = F.col("day")
-    sales = stage(
+    daily = stage(
         dated(orders)
         .dropna(subset="city")
-        .select("city", F.datediff("date", F.lit(first_day)).alias("day"), "total_amount")
+        .groupBy("city", F.datediff("date", F.lit(first_day)).alias("day"))
+        .agg(exact_sum("total_amount").alias("gross"))
     )
-    daily = stage(
-        sales.groupBy("city", day).agg(
-            exact_sum("total_amount").alias("gross"),
-            F.sum(_usual_part(sales.where(day < 0))).alias("usual"),
-        )
+    weight = F.ceil(1_000_000 * F.pow(F.lit(2.0), day / half_life_days))
+    history = daily.where(day < 0).withColumns(
+        {"gross": F.col("gross").cast("double"), "weight": F.greatest(weight, F.lit(1))}
     )
-    history = daily.where(day < 0)
     curve = F.lit(_company_curve(history, horizon))
     forecasts = _city_shares(history).select("*", F.posexplode(curve).alias("day", "company"))
 
@@ -67,34 +67,38 @@ def forecast_city_revenue(
     )
 
 
-def _usual_part(training: DataFrame) -> Column:
-    """An order's total, limited to the usual range: bulk orders and wrong prices do not recur."""
-    total = F.col("total_amount").cast("double")
-    (limit,) = training.agg(F.percentile_approx(total, _USUAL_ORDER_QUANTILE)).first()
-    return F.greatest(F.least(total, F.lit(limit)), F.lit(0.0))
+def _weighted_median(value: Column) -> Column:
+    return F.percentile(value, 0.5, F.col("weight"))
 
 
 def _city_shares(history: DataFrame) -> DataFrame:
-    weight = F.sum(F.col("usual") * F.pow(F.lit(2.0), F.col("day") / _SHARE_HALF_LIFE_DAYS))
-    overall = history.agg(weight).scalar()
-    weights = history.groupBy("city").agg(weight.alias("weight"))
-    return weights.select("city", or_zero(F.try_divide("weight", overall)).alias("share"))
+    """Each city's median share of a week's revenue. A week without its orders is a share of 0."""
+    figures = F.sum("gross").alias("gross"), F.max("weight").alias("weight")
+    weekly = history.groupBy("city", F.floor(F.col("day") / 7).alias("week")).agg(*figures)
+    company = weekly.groupBy("week").agg(*figures).withColumnRenamed("gross", "company")
+    shares = weekly.drop("weight").join(company, "week")
+    shares = shares.select("city", F.try_divide("gross", "company").alias("share"), "weight")
+
+    idle_weight = company.agg(F.sum("weight")).scalar() - F.col("weight")
+    busy = shares.groupBy("city").agg(F.sum("weight").alias("weight"))
+    median = F.greatest(_weighted_median(F.col("share")), F.lit(0.0)).alias("share")
+    return shares.union(busy.select("city", F.lit(0.0), idle_weight)).groupBy("city").agg(median)
 
 
 def _company_curve(history: DataFrame, horizon: int) -> list[float]:
     """The expected revenue of all cities together on each day of the horizon."""
     day, level = F.col("day"), F.col("level")
     totals = (
-        history.where(day >= -7 * _CURVE_WEEKS)
-        .groupBy(day, F.pmod(day, 7).alias("weekday"))
-        .agg(F.log(F.sum("usual")).alias("level"))
+        history.groupBy(day, F.pmod(day, 7).alias("weekday"), "weight")
+        .agg(F.log(F.sum("gross")).alias("level"))
         .dropna()
     )
     same_weekday = Window.partitionBy("weekday").orderBy(day)
     rise = level - F.lag(level, _GROWTH_LAG_WEEKS).over(same_weekday)
     run = day - F.lag(day, _GROWTH_LAG_WEEKS).over(same_weekday)
-    growth = totals.select((rise / run).alias("slope")).agg(F.median("slope")).first()[0] or 0.0
-    starts = dict(totals.groupBy("weekday").agg(F.median(level - day * growth)).collect())
+    slopes = totals.withColumn("slope", rise / run)
+    growth = slopes.agg(_weighted_median(F.col("slope"))).first()[0] or 0.0
+    starts = dict(totals.groupBy("weekday").agg(_weighted_median(level - day * growth)).collect())
     return [
         math.exp(starts[ahead % 7] + growth * ahead) if ahead % 7 in starts else 0.0
         for ahead in range(horizon)

@@ -15,9 +15,6 @@ from tillbook.storage.scratch import stage
 SEGMENTS = 5
 
 _TRAITS = ("recency_days", "orders", "gross_eur")
-# Customers within a tenth of a standard deviation are merged, unless too few points remain.
-_CELL_WIDTH = 0.1
-_MIN_CELLS = 100
 
 
 def customer_traits(orders: DataFrame) -> DataFrame:
@@ -54,10 +51,7 @@ def segment_customers(orders: DataFrame, segments: int = SEGMENTS, starts: int =
         (log - mean) / spread if spread else F.lit(0.0)
         for log, (mean, spread) in zip(logs, moments, strict=True)
     ]
-    points = _weighted_points(traits, scores, [F.floor(score / _CELL_WIDTH) for score in scores])
-    if points.count() < _MIN_CELLS:
-        points = _weighted_points(traits, scores, scores)
-    model = _best_model(points, segments, starts)
+    model = _best_model(_weighted_points(traits, scores), segments, starts)
     return model.transform(traits.withColumn("features", _vector(scores))).drop("features")
 
 
@@ -71,11 +65,10 @@ def _best_model(points: DataFrame, segments: int, starts: int) -> KMeansModel:
         return min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
 
 
-def _weighted_points(traits: DataFrame, scores: list[Column], cell: list[Column]) -> DataFrame:
-    """The mean point of each cell, so that iterations run over cells and not over customers."""
-    mean = _vector([F.avg(score) for score in scores])
-    cells = traits.groupBy(F.array(*cell).alias("cell"))
-    return stage(cells.agg(mean.alias("features"), F.count("*").alias("weight")).drop("cell"))
+def _weighted_points(traits: DataFrame, scores: list[Column]) -> DataFrame:
+    """Each distinct point, weighted by its number of customers."""
+    distinct = traits.groupBy(*_TRAITS).agg(F.count("*").alias("weight"))
+    return stage(distinct.select(_vector(scores).alias("features"), "weight"))
 
 
 def _vector(values: list[Column]) -> Column:
