@@ -129,9 +129,17 @@ def _keep_frequent(sets: DataFrame, frequent: DataFrame, *within: str) -> DataFr
 
 
 def _extend_prefixes(projected: DataFrame) -> DataFrame:
-    """Move each product in turn into the prefix, keeping the products that sort after it."""
-    size, place = F.size("skus"), F.col("place")
-    return projected.withColumn("place", F.explode(F.sequence(F.lit(1), size - 1))).select(
+    """Move each product in turn into the prefix, keeping the products that sort after it.
+
+    A long set is first spread over the cluster, in runs of ``TILE_SIZE`` products to move.
+    """
+    size, place, first = F.size("skus"), F.col("place"), F.col("first")
+    firsts = F.sequence(F.lit(1), size - 1, F.lit(TILE_SIZE))
+    runs = projected.withColumn("first", F.explode(firsts))
+    long_runs = runs.where(size > TILE_SIZE).repartition(parallelism(projected.sparkSession))
+    places = F.explode(F.sequence(first, F.least(first + TILE_SIZE, size) - 1))
+    moves = runs.where(size <= TILE_SIZE).union(long_runs).withColumn("place", places)
+    return moves.select(
         "set_id",
         "weight",
         F.array_append("prefix", F.element_at("skus", place)).alias("prefix"),

@@ -1,20 +1,16 @@
 """Forms of the daily report with fewer business rules, for looking at data before cleaning it.
 
 Both count orders and total their items separately, so that items do not inflate the order count.
-A key with a null city or channel finds no item figures, and shows null for them.
+A key with a null city or channel finds no item figures, and shows null for them. Raw orders are
+read once, and each basket is summed in place.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions import orders as rules
 from tillbook.operators import summary
-from tillbook.operators.cleaning import (
-    explode_items,
-    first_copies,
-    paid_copies,
-    valid_lines,
-    without_skus,
-)
+from tillbook.operators.cleaning import first_copies, paid_copies, without_skus
 from tillbook.operators.customers import join_active_customers, lookup_city
 from tillbook.operators.joins import balanced_join
 from tillbook.operators.refunds import order_dimensions, refunds_by_order_and_date
@@ -22,8 +18,6 @@ from tillbook.operators.shaping import with_date
 from tillbook.schemas import ARRIVAL, SUMMARY_KEY
 from tillbook.storage.scratch import stage
 
-# Items are summed under this key before the customer join, so that no basket is shuffled.
-_CUSTOMER_KEY = ("date", "customer_id", "channel")
 _ITEM_FIGURES = ("items_sold", "gross_revenue_eur")
 
 
@@ -35,29 +29,41 @@ def uncleaned_summary(
     A refund counts once for each copy of its order. Customers are estimated unless
     ``approximate`` is off.
     """
-    copies = with_date(without_skus(raw_orders))
-    counts = summary.daily_order_counts(lookup_city(copies, customers), approximate=approximate)
-    items = summary.daily_item_sales(explode_items(copies), _CUSTOMER_KEY)
-    sales = summary.join_grains(counts, _per_key(lookup_city(items, customers), *_ITEM_FIGURES))
+    copies = stage(lookup_city(_with_item_sums(without_skus(raw_orders)), customers).drop(*ARRIVAL))
+    counts = summary.daily_order_counts(copies, approximate=approximate)
+    sales = summary.join_grains(counts, _per_key(copies, *_ITEM_FIGURES))
 
-    origins = order_dimensions(copies, "customer_id", "channel")
+    origins = order_dimensions(copies, "city", "channel")
     refunded = balanced_join(origins, refunds_by_order_and_date(refunds), ["order_id"]).withColumn(
         "refunds_eur", F.col("refunded") * F.col("copies")
     )
-    refund_totals = _per_key(lookup_city(refunded, customers), "refunds_eur")
-    return summary.join_sales_refunds(sales, refund_totals)
+    return summary.join_sales_refunds(sales, _per_key(refunded, "refunds_eur"))
 
 
 def two_grain_summary(raw_orders: DataFrame, customers: DataFrame, refunds: DataFrame) -> DataFrame:
     """The report over paid copies of active customers: orders count once, items once per copy."""
-    copies = with_date(without_skus(paid_copies(raw_orders)))
-    headers = copies.select(*ARRIVAL, "order_id", *_CUSTOMER_KEY)
-    orders = stage(first_copies(join_active_customers(headers, customers)).drop(*ARRIVAL))
-    items = summary.daily_item_sales(valid_lines(copies), _CUSTOMER_KEY)
-    item_sales = _per_key(join_active_customers(items, customers), *_ITEM_FIGURES)
+    priced = without_skus(paid_copies(raw_orders)).withColumn("items", rules.valid_items())
+    copies = stage(join_active_customers(_with_item_sums(priced), customers))
+    orders = stage(first_copies(copies.drop(*_ITEM_FIGURES)).drop(*ARRIVAL))
+    item_sales = _per_key(copies, *_ITEM_FIGURES)
     sales = summary.join_grains(summary.daily_order_counts(orders), item_sales)
     return summary.join_sales_refunds(sales, summary.daily_refunds(refunds, orders))
 
 
+def _with_item_sums(copies: DataFrame) -> DataFrame:
+    """Each copy's keys, and the sums over its items; a sum of no values is null."""
+    counted = F.array_max("items.qty").isNotNull()
+    valued = F.exists("items", lambda item: item.qty.isNotNull() & item.unit_price.isNotNull())
+    return with_date(copies).select(
+        *ARRIVAL,
+        "order_id",
+        "customer_id",
+        "date",
+        "channel",
+        F.when(counted, rules.basket_units("items")).alias("items_sold"),
+        F.when(valued, rules.basket_worth("items")).alias("gross_revenue_eur"),
+    )
+
+
 def _per_key(rows: DataFrame, *figures: str) -> DataFrame:
     return rows.groupBy(*SUMMARY_KEY).agg(*(F.sum(name).alias(name) for name in figures))
