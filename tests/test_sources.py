@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from decimal import Decimal
 
 import pytest
@@ -12,19 +13,43 @@ from tests import shop
 from tests.helpers import bag, frame
 from tillbook.errors import MissingInputError
 from tillbook.schemas import INPUT_FILES, TEXT, struct
-from tillbook.sources import order_files, profiling
-from tillbook.sources.csv_files import parse_csv_files, scan_csv_inferred
+from tillbook.session import session_setting
+from tillbook.sources import csv_splits, order_files, profiling
+from tillbook.sources.csv_files import parse_csv_files, scan_csv_files, scan_csv_inferred
 from tillbook.sources.deliveries import Delivery
 from tillbook.sources.files import FileKind, read_folder
 from tillbook.sources.tables import spread
+from tillbook.storage.scratch import stage
 
 ABC = struct(a=TEXT, b=TEXT, c=TEXT)
 
 
+@pytest.fixture
+def split_counts(monkeypatch):
+    """Have CSV files read in splits of 40 bytes, and list how many tasks each scan had."""
+    counts, scan = [], csv_splits._lines
+
+    def in_tiny_splits(spark, *arguments):
+        with session_setting(spark, "spark.sql.files.maxPartitionBytes", "40"):
+            lines = scan(spark, *arguments)
+            counts.append(lines.rdd.getNumPartitions())
+            return stage(lines.coalesce(4))
+
+    monkeypatch.setattr(csv_splits, "_lines", in_tiny_splits)
+    return counts
+
+
 def files(spark, contents):
     return frame(spark, list(contents.items()), INPUT_FILES)
 
 
+def write_files(folder, contents):
+    for path, content in contents.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content.encode())
+    return str(folder)
+
+
 def test_an_order_file_must_be_exactly_one_json_array(spark):
     readable = ["[]", " [ ]\r\n", "[1]", '[{"a": 1, "a": 2}]']
     unreadable = [
@@ -47,6 +72,14 @@ def test_an_order_file_must_be_exactly_one_json_array(spark):
     ledger = order_files.file_ledger(order_files.parse_order_files(files(spark, contents)))
     verdicts = {contents[row.path]: row.readable for row in ledger.collect()}
     assert verdicts == {text: text in readable for text in contents.values()}
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_a_quantity_is_any_number_with_a_whole_value(spark):
+    read = {"1e2": 100, "1e7": 10**7, '"-25E-1"': None, '" 3.0 "': 3, "3e9": None, "1e400": None}
+    items = ", ".join(f'{{"qty": {number}}}' for number in read)
+    document = Delivery(files(spark, {"orders_.json": f'[{{"items": [{items}]}}]'})).orders.first()
+    assert [item.qty for item in document["items"]] == list(read.values())
 
 
 def test_bad_values_and_elements_do_not_disturb_their_neighbours(spark):
@@ -76,25 +109,36 @@ def test_file_kinds_go_by_the_exact_name(spark):
     assert {row.path for row in found.collect()} == set(wanted)
 
 
+_TEXTS = ("refund_id", "order_id", "reason")
 _FIELD = st.text(alphabet='ab ,"\r\n#\\é', max_size=6)
 _CSV_FILE = st.tuples(
-    st.lists(st.sampled_from(["a", "b", "c", "A", " b"]), min_size=1, unique=True),
+    st.lists(st.sampled_from([*_TEXTS, "Reason", " order_id"]), min_size=1, unique=True),
     st.lists(st.lists(_FIELD, max_size=5), max_size=6),
     st.booleans(),
 )
 
 
 @given(st.lists(_CSV_FILE, min_size=10, max_size=25))
-def test_csv_records_survive_being_written_and_parsed(spark, drawn):
+def test_csv_records_survive_being_written_and_parsed(spark, tmp_path_factory, drawn):
     contents, expected = {}, []
     for number, (header, records, has_mark) in enumerate(drawn):
-        written = io.StringIO()
+        written, path = io.StringIO(), f"{number}/refunds.csv"
         csv.writer(written).writerows([header, *records])
-        contents[str(number)] = "\ufeff" * has_mark + written.getvalue()
+        contents[path] = "\ufeff" * has_mark + written.getvalue()
         for record in filter(None, records):
             values = dict(zip(header, record))
-            expected.append((str(number), *(values.get(name) or None for name in "abc")))
-    assert bag(parse_csv_files(files(spark, contents), ABC)) == bag(expected)
+            expected.append((path, *(values.get(name) or None for name in _TEXTS)))
+    folder = write_files(tmp_path_factory.mktemp("input"), contents)
+    for delivery in (Delivery(files(spark, contents)), Delivery.from_folder(spark, folder)):
+        assert bag(delivery.refunds.select("src_file", *_TEXTS)) == bag(expected)
+
+
+def test_any_text_is_cut_alike_in_splits_and_as_a_whole(spark, tmp_path, split_counts):
+    chance = random.Random(0)
+    texts = ("".join(chance.choices('aa,,""\n\n\r ', k=chance.randint(0, 300))) for _ in range(30))
+    contents = {f"{number}.csv": f"a,b,c\n{text}" for number, text in enumerate(texts)}
+    scanned = scan_csv_files(spark, write_files(tmp_path, contents), ABC)
+    assert bag(scanned) == bag(parse_csv_files(files(spark, contents), ABC))
 
 
 def test_stray_quotes_stay_within_their_record(spark):
@@ -126,24 +170,45 @@ def test_a_folder_listing_keeps_empty_files_and_unusual_names(spark, tmp_path):
     assert bag(listed.select("path", "content")) == bag(contents.items())
 
 
-def test_large_csv_files_are_scanned_with_the_same_result(spark, tmp_path, configure):
-    contents = {
-        "a": "\ufeffamount,refund_id,reason\r\n-1.005,R1, x \r\n\r\nn/a,R2\r\n2,R3,#,surplus\r\n",
-        "b [old]": 'refund_id,reason,amount\nR4,"two\nlines, ""quoted""",-3\nR5,"",\n',
-        "c": 'refund_id,reason,amount\nR6,"a, b",-4\n',
-        "d": "refund_id\n",
+def test_no_dirty_record_is_lost_or_altered_in_a_folder(spark, tmp_path):
+    cases = {
+        'R1,"never closed,-1\nR2,x,-2\nR3,y,-3\n': [('"never closed', -1), ("x", -2), ("y", -3)],
+        'R1,"a\nb",-1\r\nR2,x,-2\nR3,y,-3\r\n': [("a\nb", -1), ("x", -2), ("y", -3)],
+        'R1,"a\r\nb",-1\r\n': [("a\r\nb", -1)],
+        "R1,a\rb,-1\n": [("a\rb", -1)],
+        'R1,"quoted"tail,-1': [("quotedtail", -1)],
+        "   \n": [(None, None)],
+        '\r\nR1, x ,n/a\nR2,"",2,surplus\n': [(" x ", None), (None, 2)],
+        "": [],
     }
-    for folder, content in contents.items():
-        (tmp_path / folder).mkdir()
-        (tmp_path / folder / "refunds.csv").write_bytes(content.encode())
-    in_bulk = bag(Delivery.from_folder(spark, str(tmp_path)).refunds)
-    assert in_bulk.total() == 6
-
+    paths = [f"depot [{number}]/refunds.csv" for number in range(len(cases))]
+    contents = {path: f"\ufeffrefund_id,reason,amount\n{text}" for path, text in zip(paths, cases)}
+    delivery = Delivery.from_folder(spark, write_files(tmp_path / "in [1]", contents))
+    expected = [(path, *row) for path, rows in zip(paths, cases.values()) for row in rows]
+    assert bag(delivery.refunds.select("src_file", "reason", "amount")) == bag(expected)
+
+
+def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(
+    spark, tmp_path, configure, split_counts
+):
+    reasons = [f'line\n"{number}"\n' * number for number in range(1, 15)]
+    written = io.StringIO()
+    csv.writer(written).writerows([("refund_id", "reason"), *enumerate(reasons)])
+    folder = write_files(tmp_path, {"refunds.csv": written.getvalue()})
     configure({"spark.sql.sources.binaryFile.maxLength": "20"})
-    scanned = Delivery.from_folder(spark, str(tmp_path), large_csv_bytes=20)
-    assert len(scanned.require(FileKind.REFUNDS).large_csv) == 3
-    assert bag(scanned.refunds) == in_bulk
-    assert scanned.orders.isEmpty()
+
+    refunds = Delivery.from_folder(spark, folder).require(FileKind.REFUNDS).refunds
+    assert bag(refunds.select("reason")) == bag(zip(reasons))
+    assert bag(scan_csv_inferred(spark, folder)) == bag(enumerate(reasons))
+    assert min(split_counts) > 20
+
+
+@pytest.mark.parametrize("path", ["_late/orders_1.json", "a/.old/b/refunds.csv"])
+def test_input_that_spark_would_skip_is_refused_by_name(spark, input_dir, path):
+    write_files(input_dir, {"_logs/notes.txt": "harmless"})
+    Delivery.from_folder(spark, str(input_dir))
+    with pytest.raises(MissingInputError, match=path):
+        Delivery.from_folder(spark, write_files(input_dir, {path: "[]"}))
 
 
 def test_missing_input_is_named(spark, tmp_path):

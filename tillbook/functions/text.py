@@ -31,9 +31,23 @@ def parse_decimal(text: Column, kind: T.DecimalType, *, exponent: bool = False)
 
 
 def parse_integer(text: Column, kind: T.IntegralType) -> Column:
-    """Read a whole number, also one written like ``2.0``."""
-    digits = F.regexp_extract(text, r"^ *([+-]?\d++)(?:\.0*)? *\z", 1)
-    return F.nullif(digits, F.lit("")).try_cast(kind)
+    """Read a whole number, also one written like ``2.0`` or ``1e7``."""
+    number = parse_decimal(text, T.DecimalType(38, 18), exponent=True)
+    # Plain digits, the usual case, are spared the decimal arithmetic.
+    plain = F.when(text.rlike(r"^[+-]?\d++\z"), text.try_cast(kind))
+    return plain.when(number % 1 == 0, number.try_cast(kind))
+
+
+def narrowest_type(text: Column) -> Column:
+    """Aggregate: the first of bigint, double, boolean, timestamp and string that fits all texts."""
+    fits = {
+        "bigint": text.rlike(r"^[+-]?\d{1,18}\z"),
+        "double": text.rlike(r"^[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z"),
+        "boolean": text.rlike(r"(?i)^(?:true|false)\z"),
+        "timestamp": F.when(text.isNotNull(), wall_clock(text).isNotNull()),
+    }
+    fitting = [F.when(F.bool_and(test), name) for name, test in fits.items()]
+    return F.coalesce(*fitting, F.lit("string"))
 
 
 def parse_as(text: Column, kind: T.DataType) -> Column:

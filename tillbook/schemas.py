@@ -46,6 +46,7 @@ RAW_CUSTOMERS = struct(
 RAW_REFUNDS = struct(
     refund_id=TEXT, order_id=TEXT, amount=REFUND_AMOUNT, reason=TEXT, created_at=TEXT
 )
+REFUND_DELIVERIES = struct(RAW_REFUNDS, delivery=INT, src_file=TEXT, src_pos=COUNT)
 INPUT_FILES = struct(path=TEXT, content=TEXT)
 
 # A customer file has either `name` or the two name columns.

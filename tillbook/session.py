@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit this library's jobs."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_setting_lock = threading.RLock()
+
 
 def build_session(
     app_name: str = "tillbook",
@@ -41,3 +45,15 @@ def parallelism(spark: SparkSession) -> int:
     if is_local(spark):
         return cores
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of the block. Threads take turns, lest one undo another's."""
+    with _setting_lock:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)

@@ -1,41 +1,24 @@
 """Reading CSV files whose columns are bound by header name, file by file.
 
-Spark's CSV reader binds one schema to all files by position, and so silently mixes columns up
-when senders order them differently. Many small files are therefore split into fields as text, in
-bulk; large files are split by Spark's reader and bound to their own header afterwards.
-
-Both ways agree: quoted fields may hold separators, line breaks and doubled quotes; a byte order
-mark, blank lines and surplus fields are ignored; empty, missing and unreadable values are null.
+Spark's CSV reader binds one schema to all files by position, and so silently mixes columns up when
+senders order them differently. It also cannot split a file whose fields hold line breaks. Files
+are therefore read as text and cut up by ``csv_grammar``, whatever their size and wherever they lie.
+Surplus fields are ignored; empty, missing and unreadable values are null.
 """
 
-import csv
-from collections.abc import Iterable, Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillbook.functions.text import parse_as
-from tillbook.schemas import TEXT, struct
-from tillbook.sources.files import relative_path
-from tillbook.storage.filesystem import Folder
-
-# All quantifiers are possessive: matching takes linear time and no stack, whatever the length.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-
-
-def split_records(content: Column | str, separator: str = ",") -> Column:
-    """A file's records as an array, as written but without line endings or blank lines."""
-    field = _field_pattern(separator)
-    record = rf"(?:\A\ufeff)?+({field}(?:{separator}{field})*+)(?:\r?\n|\z)"
-    return F.array_remove(F.regexp_extract_all(content, F.lit(record), 1), "")
-
+from tillbook.errors import SchemaMismatchError
+from tillbook.functions.text import narrowest_type, parse_as
+from tillbook.functions.times import wall_clock
+from tillbook.operators.joins import balanced_join
+from tillbook.sources.csv_grammar import split_fields, split_records
+from tillbook.sources.csv_splits import scan_records
+from tillbook.storage.scratch import stage
 
-def split_fields(record: Column) -> Column:
-    """The fields of a comma-separated record as an array, with their quoting undone."""
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_field_pattern(',')}),"), 1)
-    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
+MAX_INFERRED_COLUMNS = 2000
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -50,79 +33,60 @@ def with_header(files: DataFrame) -> DataFrame:
 
 def parse_csv_files(files: DataFrame, schema: StructType) -> DataFrame:
     """The records of (path, content) files: ``src_file`` and the columns of ``schema``."""
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
     records = (
         with_header(files)
-        .select(F.col("path").alias("src_file"), places.alias("places"), "records")
+        .select(F.col("path").alias("src_file"), _places(schema.names), "records")
         # An inner explode would make Spark split each file twice, to skip empty ones early.
         .select("src_file", "places", F.explode_outer("records").alias("record"))
         .dropna(subset="record")
-        .withColumn("fields", split_fields(F.col("record")))
     )
     return _bind(records, schema)
 
 
 def scan_csv_files(
-    spark: SparkSession, location: str, paths: Sequence[str], schema: StructType
+    spark: SparkSession, location: str, schema: StructType, names: str = "*.csv"
 ) -> DataFrame:
-    """Like :func:`parse_csv_files`, for files of any size at ``paths`` within ``location``.
-
-    Each file is split over many tasks, unless one of its fields holds a line break.
-    """
-    folder = Folder(spark, location)
-    headers = {path: next(csv.reader([folder.first_line(path)])) or [""] for path in paths}
-    places = spark.createDataFrame(
-        [
-            (path, [header.index(name) if name in header else -1 for name in schema.names])
-            for path, header in headers.items()
-        ],
-        "src_file string, places array<int>",
+    """Like :func:`parse_csv_files`, for the files below ``location`` that match ``names``."""
+    headers, records = scan_records(spark, location, names)
+    places = headers.select("src_file", _places(schema.names))
+    return _bind(balanced_join(records, places, ["src_file"]), schema)
+
+
+def scan_csv_inferred(spark: SparkSession, location: str, names: str = "*.csv") -> DataFrame:
+    """All columns that the files' headers name, each in the narrowest type that fits its values."""
+    headers, records = scan_records(spark, location, names)
+    named = headers.select(F.posexplode("header")).groupBy("col").agg(F.min("pos").alias("pos"))
+    columns = [row.col for row in named.orderBy("pos", "col").take(MAX_INFERRED_COLUMNS + 1)]
+    if len(columns) > MAX_INFERRED_COLUMNS:
+        raise SchemaMismatchError(f"The files in {location} do not seem to have headers")
+
+    placed = balanced_join(records, headers.select("src_file", _places(columns)), ["src_file"])
+    values = F.transform("places", lambda place: _field_at(place)).alias("values")
+    rows = stage(placed.withColumn("fields", split_fields(F.col("record"))).select(values))
+    texts = [F.col("values")[number] for number in range(len(columns))]
+    (kinds,) = rows.agg(F.array(*map(narrowest_type, texts))).first()
+    typed = (
+        wall_clock(text) if kind == "timestamp" else text.cast(kind)
+        for text, kind in zip(texts, kinds, strict=True)
     )
-    as_text = struct(**{f"_c{place}": TEXT for place in range(max(map(len, headers.values())))})
-    unsplittable = _files_with_quoted_line_breaks(spark, folder, paths)
-
-    def scan(group: Iterable[str], multiline: bool) -> DataFrame:
-        uris = sorted(map(folder.locate, group))
-        records = spark.read.csv(uris, as_text, header=True, escape='"', multiLine=multiline)
-        return records.select(relative_path(folder).alias("src_file"), F.array("*").alias("fields"))
-
-    groups = {True: unsplittable, False: set(paths) - unsplittable}
-    scans = (scan(group, multiline) for multiline, group in groups.items() if group)
-    # There is one row of places per path, so it is no larger than the scan's own file listing.
-    records = reduce(DataFrame.union, scans).join(F.broadcast(places), "src_file", "left")
-    return _bind(records, schema)
-
-
-def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files that share one header, typed by their values at the price of a second pass."""
-    return spark.read.csv(path, header=True, inferSchema=True, escape='"', multiLine=True)
+    return rows.select(*typed).toDF(*columns)
 
 
-def _field_pattern(separator: str) -> str:
-    return rf'(?:"{_QUOTED_TEXT}")?+(?:[^{separator}\r\n]++|\r(?!\n))*+'
+def _places(names: list[str]) -> Column:
+    """Where each name stands in the ``header``, or -1."""
+    places = (F.array_position("header", name).cast("int") - 1 for name in names)
+    return F.array(*places).cast("array<int>").alias("places")
 
 
-def _unquote(field: Column) -> Column:
-    quoted = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
-    inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(inside, F.regexp_extract(field, quoted, 2))
-    return F.when(field.rlike(quoted), unquoted).otherwise(field)
+def _field_at(place: Column) -> Column:
+    return F.nullif(F.get("fields", place), F.lit(""))
 
 
 def _bind(records: DataFrame, schema: StructType) -> DataFrame:
-    """Take each column of ``schema`` from its place among a record's ``fields``, and type it."""
+    """Take each column of ``schema`` from its place among a record's fields, and type it."""
 
     def column(number: int, field: StructField) -> Column:
-        text = F.nullif(F.get("fields", F.col("places")[number]), F.lit(""))
-        return parse_as(text, field.dataType).alias(field.name)
-
-    return records.select("src_file", *(column(*numbered) for numbered in enumerate(schema)))
-
+        return parse_as(_field_at(F.col("places")[number]), field.dataType).alias(field.name)
 
-def _files_with_quoted_line_breaks(
-    spark: SparkSession, folder: Folder, paths: Sequence[str]
-) -> set[str]:
-    lines = spark.read.text([folder.locate(path) for path in paths])
-    open_quote = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    found = lines.where(open_quote).select(relative_path(folder).alias("path")).distinct()
-    return {row.path for row in found.collect()}
+    split = records.withColumn("fields", split_fields(F.col("record")))
+    return split.select("src_file", *(column(*numbered) for numbered in enumerate(schema)))

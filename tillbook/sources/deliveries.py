@@ -15,30 +15,22 @@ from tillbook.sources import csv_files, order_files
 from tillbook.sources.files import FileKind, file_name, is_csv_file, read_folder
 from tillbook.storage.scratch import stage
 
-LARGE_CSV_BYTES = 32 * 1024**2
-
 
 @dataclass(frozen=True)
 class Delivery:
     """A set of delivered files, read with the declared schemas.
 
     ``files`` holds them as (path, content), such as an archive table does. A delivery opened with
-    :meth:`from_folder` leaves its ``large_csv`` files in ``location`` and scans them there.
+    :meth:`from_folder` leaves its CSV files in ``location`` and scans them there, in splits.
     """
 
     files: DataFrame
     location: str | None = None
-    large_csv: tuple[str, ...] = ()
 
     @classmethod
-    def from_folder(
-        cls, spark: SparkSession, location: str, large_csv_bytes: int = LARGE_CSV_BYTES
-    ) -> Self:
+    def from_folder(cls, spark: SparkSession, location: str) -> Self:
         """The files in ``location`` and in all folders below it."""
-        files = read_folder(spark, location)
-        is_large = is_csv_file() & (F.col("size") > large_csv_bytes)
-        large = tuple(row.path for row in files.where(is_large).select("path").collect())
-        return cls(files.where(~is_large).drop("size"), location, large)
+        return cls(read_folder(spark, location), location)
 
     def require(self, *kinds: FileKind) -> Self:
         """Raise unless there is a file of each of the given kinds; by default, of every kind."""
@@ -74,23 +66,21 @@ class Delivery:
     @cached_property
     def _kinds(self) -> set[FileKind]:
         found = self.files.agg(*(F.bool_or(kind.matches()).alias(kind.name) for kind in FileKind))
-        present, large = found.first(), {path.rpartition("/")[2] for path in self.large_csv}
-        return {kind for kind in FileKind if present[kind.name] or kind in large}
+        present = found.first()
+        return {kind for kind in FileKind if present[kind.name]}
 
     # Parsing is the dearest step of a load, and a job reads its results several times.
 
     @cached_property
     def _parsed_orders(self) -> DataFrame:
-        return stage(order_files.parse_order_files(self.files))
+        return order_files.parse_order_files(self.files)
 
     @cached_property
     def _parsed_csv(self) -> DataFrame:
-        records = csv_files.parse_csv_files(self.files.where(is_csv_file()), CSV_COLUMNS)
-        if self.large_csv:
-            spark = self.files.sparkSession
-            large = csv_files.scan_csv_files(spark, self.location, self.large_csv, CSV_COLUMNS)
-            records = records.union(large)
-        return stage(records)
+        if self.location is None:
+            return stage(csv_files.parse_csv_files(self.files.where(is_csv_file()), CSV_COLUMNS))
+        spark, names = self.files.sparkSession, f"{{{FileKind.CUSTOMERS},{FileKind.REFUNDS}}}"
+        return stage(csv_files.scan_csv_files(spark, self.location, CSV_COLUMNS, names))
 
     def _records(self, kind: FileKind, schema: StructType) -> DataFrame:
         return self._parsed_csv.where(kind.matches("src_file")).select("src_file", *schema.names)

@@ -13,22 +13,20 @@ from tillbook.schemas import (
     TEXT,
     struct,
 )
-from tillbook.sources.csv_files import split_records
+from tillbook.sources.csv_grammar import split_records
 from tillbook.sources.files import relative_path
 from tillbook.storage.filesystem import Folder
 from tillbook.storage.scratch import stage
 
-_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
-
-def read_export(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of all daily files in ``location``, each with the ``path`` of its file.
+def read_export(spark: SparkSession, location: str, names: str = "*.csv") -> DataFrame:
+    """The rows of the daily files in ``location`` that match ``names``, each with its ``path``.
 
     Raises if a file lacks the report's header, or holds a record that does not fit its types.
     """
     folder = Folder(spark, location).require()
     scan = spark.read.csv(
-        folder.uri,
+        folder.locate(),
         struct(EXPORTED_SUMMARY, unparsed=TEXT),
         sep=EXPORT_SEPARATOR,
         escape='"',
@@ -36,7 +34,8 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
         columnNameOfCorruptRecord="unparsed",
         # With any other marker for null, an empty field is null and a quoted one is empty text.
         nullValue="\ufffe",
-        **_CSV_FILES,
+        recursiveFileLookup=True,
+        pathGlobFilter=names,
     )
     records = stage(_daily_files_only(scan.select(relative_path(folder).alias("path"), "*")))
 
@@ -56,7 +55,9 @@ def read_exported_summary(spark: SparkSession, location: str) -> DataFrame:
 def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
     """Every record of the daily files as written: (file_name, line_no, line), the header first."""
     folder = Folder(spark, location).require()
-    files = spark.read.text(folder.uri, wholetext=True, **_CSV_FILES)
+    files = spark.read.text(
+        folder.locate(), wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True
+    )
     records = F.posexplode(split_records("value", EXPORT_SEPARATOR)).alias("index", "line")
     return (
         _daily_files_only(files.withColumn("path", relative_path(folder)))

@@ -1,10 +1,12 @@
 """Delivered files as a DataFrame of (path, content), and the kinds of file a delivery holds."""
 
 from enum import StrEnum
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.errors import MissingInputError
 from tillbook.storage.filesystem import Folder
 
 # By default a stream skips a new file whose time stamp is a week older than the newest one.
@@ -48,32 +50,31 @@ def relative_path(folder: Folder, uri: Column | str = "_metadata.file_path") ->
     return F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B")))
 
 
-def read_folder(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
-    """Every file below ``location`` as (path, content, size), with paths relative to it.
+def read_folder(spark: SparkSession, location: str) -> DataFrame:
+    """Every file below ``location`` as (path, content), with paths relative to it.
 
-    A filter on ``path`` or ``size`` is applied to the listing, so other files are never opened.
+    A filter on ``path`` is applied to the listing, so other files are never opened.
     """
-    folder = Folder(spark, location).require()
-    scan = spark.read.load(
-        folder.uri, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern
-    )
-    filled = _as_texts(scan, folder)
-    # Scans pass over files of length zero, but an empty delivery has to be noticed.
-    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
-    empty = listed.select(relative_path(folder, "uri").alias("path")).join(
-        filled, "path", "left_anti"
-    )
-    return filled.unionByName(empty.withColumns({"content": F.lit(""), "size": F.lit(0)}))
+    folder = _input_folder(spark, location)
+    scan = spark.read.load(folder.locate(), "binaryFile", recursiveFileLookup=True)
+    return _as_texts(scan, folder).unionByName(_empty_among(scan, folder))
+
+
+def empty_files(spark: SparkSession, location: str) -> DataFrame:
+    """The files of length zero below ``location`` as (path, content). Scans pass over them."""
+    folder = _input_folder(spark, location)
+    scan = spark.read.load(folder.locate(), "binaryFile", recursiveFileLookup=True)
+    return _empty_among(scan, folder)
 
 
 def watch_folder(spark: SparkSession, location: str, batch_files: int = 100_000) -> DataFrame:
-    """The non-empty files that land below ``location``, as a stream of (path, content, size).
+    """The non-empty files that land below ``location``, as a stream of (path, content).
 
     A file is read once, so senders must give it its final name only when it is complete.
     """
-    folder = Folder(spark, location).require()
+    folder = _input_folder(spark, location)
     scan = spark.readStream.load(
-        folder.uri,
+        folder.locate(),
         "binaryFile",
         _BINARY_FILE_SCHEMA,
         recursiveFileLookup=True,
@@ -83,9 +84,30 @@ def watch_folder(spark: SparkSession, location: str, batch_files: int = 100_000)
     return _as_texts(scan, folder)
 
 
+def _input_folder(spark: SparkSession, location: str) -> Folder:
+    """The folder, unless it holds input in subfolders that Spark's readers would silently skip."""
+    folder = Folder(spark, location).require()
+    for depth in takewhile(lambda depth: folder.holds("*/" * depth + "*"), count(1)):
+        for above in range(depth):
+            parents = "*/" * above + "[_.]*/" + "*/" * (depth - above - 1)
+            if hidden := folder.glob(f"{parents}{{{','.join(FileKind)}}}"):
+                raise MissingInputError(
+                    f"{hidden[0]} in {folder.uri} cannot be read: "
+                    "no folder on its path may start with '_' or '.'"
+                )
+    return folder
+
+
 def _as_texts(scan: DataFrame, folder: Folder) -> DataFrame:
-    return scan.select(
-        relative_path(folder).alias("path"),
-        F.col("content").cast("string"),
-        F.col("_metadata.file_size").alias("size"),
+    return scan.select(relative_path(folder).alias("path"), F.col("content").cast("string"))
+
+
+def _empty_among(scan: DataFrame, folder: Folder) -> DataFrame:
+    # The scan's own listing becomes a DataFrame inside the JVM, without a copy through Python.
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = spark._jsparkSession.createDataset(
+        jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
+        jvm.org.apache.spark.sql.Encoders.STRING(),
     )
+    listed = DataFrame(uris.toDF(), spark).select(relative_path(folder, "value").alias("path"))
+    return listed.join(_as_texts(scan, folder), "path", "anti").withColumn("content", F.lit(""))

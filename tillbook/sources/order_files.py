@@ -5,6 +5,8 @@ copy" is, and it gives up on a whole document over one mistyped value. Files are
 into variant values, once, and typed field by field.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +14,9 @@ from pyspark.sql import types as T
 from tillbook.functions.orders import is_paid, rejected_item_count
 from tillbook.functions.text import parse_decimal, parse_integer
 from tillbook.schemas import ARRIVAL, INT, ITEM, ORDER_HEADER, PRICE, RAW_ORDERS, TEXT, struct
+from tillbook.session import session_setting
 from tillbook.sources.files import FileKind
+from tillbook.storage.scratch import stage
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DOCUMENT_AS_TEXT = struct(
@@ -20,15 +24,19 @@ _DOCUMENT_AS_TEXT = struct(
 )
 
 
-def array_elements(files: DataFrame) -> DataFrame:
-    """One (src_file, readable, src_pos, element) row per array element of each order file.
+def from_elements(files: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Parse the order files now, and keep what ``derive`` makes of their array elements.
 
-    A file is readable if it is exactly one valid JSON array. Any other file, like an empty
-    array, gives a single row without an element.
+    It is given one (src_file, readable, src_pos, element) row per element. A file is readable if it
+    is exactly one valid JSON array. Any other file, like an empty array, gives a single row without
+    an element.
     """
     # With this setting a repeated key keeps its last value; without it the file is unreadable.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    with session_setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return stage(derive(_array_elements(files)))
+
 
+def _array_elements(files: DataFrame) -> DataFrame:
     # The parser ignores what follows the first value. A checksum placed after the content is
     # reached only if nothing else lies in between.
     checksum = F.hash("content")
@@ -49,21 +57,21 @@ def array_elements(files: DataFrame) -> DataFrame:
 
 
 def parse_order_files(files: DataFrame) -> DataFrame:
-    """:func:`array_elements` with each element typed as an order, and ``is_document`` if it is one.
+    """Every array element typed as an order, with ``is_document`` if it is one.
 
     Quantities and prices may be quoted. A value that cannot be read becomes null.
     """
+    return from_elements(files, _typed_elements)
+
+
+def _typed_elements(elements: DataFrame) -> DataFrame:
     document = F.try_variant_get("element", "$", _DOCUMENT_AS_TEXT.simpleString())
-    return (
-        array_elements(files)
-        .withColumn("document", document)
-        .select(
-            *ARRIVAL,
-            "readable",
-            F.isnotnull("document").alias("is_document"),
-            *(f"document.{name}" for name in ORDER_HEADER.names),
-            F.transform("document.items", _typed_item).alias("items"),
-        )
+    return elements.withColumn("document", document).select(
+        *ARRIVAL,
+        "readable",
+        F.isnotnull("document").alias("is_document"),
+        *(f"document.{name}" for name in ORDER_HEADER.names),
+        F.transform("document.items", _typed_item).alias("items"),
     )
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import parse_as
-from tillbook.functions.times import wall_clock
+from tillbook.functions.text import narrowest_type, parse_as
 from tillbook.schemas import CSV_COLUMNS, ITEM, ORDER_HEADER, TEXT, struct
-from tillbook.sources.csv_files import parse_csv_files, split_fields, with_header
+from tillbook.sources.csv_files import parse_csv_files, with_header
+from tillbook.sources.csv_grammar import split_fields
 from tillbook.sources.files import FileKind, file_name, folder_name, is_csv_file
-from tillbook.sources.order_files import array_elements
+from tillbook.sources.order_files import from_elements
 from tillbook.storage.scratch import stage
 
 _OBJECT = "map<string,variant>"
@@ -33,15 +33,8 @@ def infer_csv_schemas(files: DataFrame) -> DataFrame:
         .withColumn("value", F.nullif(F.get("fields", "index"), F.lit("")))
     )
     value = F.col("value")
-    fits = {
-        "bigint": value.rlike(r"^[+-]?\d{1,18}\z"),
-        "double": value.rlike(r"^[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z"),
-        "boolean": value.rlike(r"(?i)^(?:true|false)\z"),
-        "timestamp": F.when(value.isNotNull(), wall_clock(value).isNotNull()),
-    }
-    narrowest = [F.when(F.bool_and(test), name) for name, test in fits.items()]
     return values.groupBy("path", (F.col("index") + 1).alias("position"), "column_name").agg(
-        F.coalesce(*narrowest, F.lit("string")).alias("inferred_type"),
+        narrowest_type(value).alias("inferred_type"),
         F.count(value).alias("filled"),
     )
 
@@ -65,6 +58,10 @@ def unreadable_csv_values(files: DataFrame) -> DataFrame:
 
 def infer_order_schema(files: DataFrame) -> DataFrame:
     """The fields and JSON types found in orders and items, and whether the schema declares them."""
+    return from_elements(files, _fields_and_types)
+
+
+def _fields_and_types(elements: DataFrame) -> DataFrame:
     order = F.try_variant_get("element", "$", _OBJECT)
     items = F.try_variant_get("element", "$.items", f"array<{_OBJECT}>")
     objects = F.concat(F.array(order), F.coalesce(items, F.array()))
@@ -74,8 +71,7 @@ def infer_order_schema(files: DataFrame) -> DataFrame:
         field.isin(*ORDER_HEADER.names, "items")
     )
     return (
-        array_elements(files)
-        .select("src_file", F.posexplode(objects).alias("index", "object"))
+        elements.select("src_file", F.posexplode(objects).alias("index", "object"))
         .select("src_file", level.alias("level"), F.explode("object").alias("field", "value"))
         .groupBy("level", "field", _json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("occurrences"), F.count_distinct("src_file").alias("files"))
@@ -95,10 +91,19 @@ def audit_input_folders(files: DataFrame) -> DataFrame:
         F.count_distinct(F.when(is_order_file, file_name())).alias("order_names"),
     )
 
+    contents = from_elements(files, _folder_contents)
+    verdicts = {
+        "missing_order_files": all_order_names - F.col("order_names"),
+        "ready": F.expr("has_customers AND has_refunds AND unreadable_files = 0 AND documents > 0"),
+    }
+    folders = listing.join(contents, "folder", "left").fillna(0)
+    return folders.withColumns(verdicts).drop("order_names")
+
+
+def _folder_contents(elements: DataFrame) -> DataFrame:
     is_document = F.try_variant_get("element", "$", "struct<order_id:string>").isNotNull()
-    contents = (
-        array_elements(files)
-        .groupBy(F.col("src_file").alias("path"), "readable")
+    return (
+        elements.groupBy(F.col("src_file").alias("path"), "readable")
         .agg(F.count_if(is_document).alias("documents"))
         .groupBy(folder_name().alias("folder"))
         .agg(
@@ -107,12 +112,6 @@ def audit_input_folders(files: DataFrame) -> DataFrame:
             F.sum("documents").alias("documents"),
         )
     )
-    verdicts = {
-        "missing_order_files": all_order_names - F.col("order_names"),
-        "ready": F.expr("has_customers AND has_refunds AND unreadable_files = 0 AND documents > 0"),
-    }
-    folders = listing.join(contents, "folder", "left").fillna(0)
-    return folders.withColumns(verdicts).drop("order_names")
 
 
 def _json_type(value: Column) -> Column:

@@ -12,6 +12,7 @@ TABLE_SCHEMAS = {
     "raw_customers": schemas.RAW_CUSTOMERS,
     "prior_customers": schemas.RAW_CUSTOMERS,
     "raw_refunds": schemas.RAW_REFUNDS,
+    "refund_deliveries": schemas.REFUND_DELIVERIES,
     "input_files": schemas.INPUT_FILES,
     "legacy_export": schemas.EXPORT,
     "migrated_export": schemas.EXPORT,

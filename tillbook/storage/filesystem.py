@@ -30,9 +30,9 @@ class Folder:
         """The number of names in the folder's absolute path."""
         return self._root.depth()
 
-    def locate(self, name: str) -> str:
-        """The location of the entry ``name``, escaped so that no reader takes it for a pattern."""
-        return re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{self.uri}/{name}")
+    def locate(self, name: str = "") -> str:
+        """The location of the folder or of an entry, escaped so that no reader sees a pattern."""
+        return _escape(f"{self.uri}/{name}")
 
     def create(self, name: str = ".") -> None:
         """Make the subfolder ``name`` if it is absent; by default, the folder itself."""
@@ -48,18 +48,26 @@ class Folder:
             raise MissingInputError(f"The folder {self.uri} does not exist")
         return self
 
-    def first_line(self, name: str) -> str:
-        """The first line of a UTF-8 file that is not empty, without any byte order mark."""
-        io = self._gateway.jvm.java.io
-        reader = io.BufferedReader(io.InputStreamReader(self._fs.open(self._child(name)), "UTF-8"))
-        with closing(reader):
-            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
-            return next(filter(None, lines), "")
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        with closing(self._fs.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write or replace a small UTF-8 file, which is never seen half written."""
+        with self.temporary_subfolder("_staging") as staging:
+            with closing(self._fs.create(self._child(f"{staging}/text"))) as stream:
+                stream.write(text.encode())
+            self.move(f"{staging}/text", name)
 
     def glob(self, pattern: str) -> list[str]:
         """The relative paths of the entries that match ``pattern``."""
-        matches = self._fs.globStatus(self._child(pattern)) or []
-        return sorted(entry.getPath().toString()[len(self.uri) + 1 :] for entry in matches)
+        paths = (entry.getPath().toString() for entry in self._matches(pattern))
+        return sorted(path[len(self.uri) + 1 :] for path in paths)
+
+    def holds(self, pattern: str) -> bool:
+        """Whether any entry matches ``pattern``. The matches are not brought to Python."""
+        return len(self._matches(pattern)) > 0
 
     def move(self, source: str, target: str) -> None:
         """Rename a file, taking the place of any file of that name. Atomic where renames are."""
@@ -88,3 +96,10 @@ class Folder:
 
     def _child(self, name: str):
         return self._path(self._root, name)
+
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._path(self.locate() + pattern)) or []
+
+
+def _escape(location: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)

@@ -12,7 +12,8 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.errors import ConfigurationError
 from tillbook.session import is_local
@@ -56,6 +57,12 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`stage`, and the number of rows, which is taken while they are written."""
+    observed = Observation()
+    return stage(rows.observe(observed, F.count("*").alias("rows"))), observed.get["rows"]
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space taken inside the block when the block ends.
