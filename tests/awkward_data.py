@@ -39,6 +39,7 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         "input_files": _input_files(chance),
         "legacy_export": _export(chance, [".csv"]),
         "migrated_export": _export(chance, ["/part-0.csv"] * 20 + ["/part-1.csv"]),
+        "refund_deliveries": _refund_deliveries(chance),
     }
 
 
@@ -122,6 +123,15 @@ def _refunds(chance, count):
     return rows + rows[:20]
 
 
+def _refund_deliveries(chance):
+    records = _refunds(chance, 300)
+    return [
+        record | {"delivery": number, "src_file": f"refunds_{number}.csv", "src_pos": position}
+        for number in (1, 2, 3)
+        for position, record in enumerate(chance.sample(records, 290), 1)
+    ]
+
+
 def _csv(chance, records):
     names = chance.sample(sorted(records[-1]), len(records[-1]))
     text = io.StringIO()

@@ -30,9 +30,11 @@ def spark(tmp_path_factory):
         "local[4,2]",
         {
             "spark.driver.memory": "4g",
-            # Jobs this short end before the optimizing compiler pays off.
+            # Jobs this short end before the optimizing compiler pays off, and Hadoop starts a
+            # process for every local file that it writes.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                "-Djdk.lang.Process.launchMechanism=vfork"
             ),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

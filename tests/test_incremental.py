@@ -1,8 +1,11 @@
 """Merging deliveries one by one gives what a full reload gives, whatever stops or repeats."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from tests import shop
+from tests import awkward_data, shop
 from tests.helpers import (
     bag,
     customer,
@@ -17,9 +20,15 @@ from tillbook import cli
 from tillbook.errors import MissingInputError
 from tillbook.operators import ledger, summary
 from tillbook.operators.cleaning import clean_orders, first_valid_copies
-from tillbook.plans import incremental
+from tillbook.plans import consolidation, incremental, order_index
 from tillbook.plans.history import History
-from tillbook.sinks.warehouse import ACTIVE_CUSTOMERS, Table
+from tillbook.sinks.warehouse import (
+    ACTIVE_CUSTOMERS,
+    ORDERS_CLEAN,
+    REJECTED_ITEMS,
+    Table,
+    Warehouse,
+)
 from tillbook.sources.exports import read_exported_summary
 
 
@@ -33,7 +42,7 @@ def full_report(spark, orders, refunds):
     return bag(summary.summarize(ledger.book(*shop.frames(spark, orders, refunds=refunds))))
 
 
-def test_a_merge_equals_a_reload_and_can_be_repeated(spark, warehouse):
+def test_a_merge_equals_a_reload_and_can_be_repeated(spark, warehouse, tmp_path):
     resent = [
         order("O1", item(9, "9"), delivered="2025-03-03"),
         order("O5", item(9, "9"), delivered="2025-03-03", position=2),
@@ -41,13 +50,27 @@ def test_a_merge_equals_a_reload_and_can_be_repeated(spark, warehouse):
     early, customers, _ = shop.frames(spark, shop.ORDERS[:10])
     late, _, _ = shop.frames(spark, shop.ORDERS[10:] + resent)
     history = History(warehouse)
-    for delivery, load in ((early, "one"), (late, "two"), (late, "two"), (late, "three")):
-        history.add_orders(delivery, customers, load)
+    for delivery in (early, late):
+        history.add(delivery, customers)
+    stored = file_versions(tmp_path, "*.parquet")
+    history.add(late, customers)
 
     assert bag(history.clean_orders()) == bag(clean_orders(early.union(late), customers))
-    assert bag(spark.table(f"{warehouse.database}.orders_clean")) == bag(history.clean_orders())
-    added = history.entries().where("loaded_by <> 'one'").select("order_id", "loaded_by")
-    assert bag(added) == bag([("O4", "two"), ("O10", "two")])
+    assert spark.table(f"{warehouse.database}.orders_clean").count() == 6
+    assert file_versions(tmp_path, "*.parquet") == stored
+
+
+def test_files_stay_few_over_twenty_loads_and_buckets_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(order_index, "ENTRIES_PER_BUCKET", 10)
+    warehouse = Warehouse(spark, str(tmp_path), buckets=1)
+    history, customers = History(warehouse), shop.frames(spark)[1]
+    copies = [order(f"O{number % 18}", item(number, "1"), position=number) for number in range(20)]
+    for copy in copies:
+        history.add(shop.frames(spark, [copy])[0], customers)
+        assert len(file_versions(tmp_path, "*.parquet")) <= 16
+
+    assert warehouse.note("order_index")["buckets"] == 2
+    assert bag(history.clean_orders()) == bag(clean_orders(*shop.frames(spark, copies)[:2]))
 
 
 def test_only_dates_that_change_are_rewritten(spark, publisher, output_dir):
@@ -76,7 +99,8 @@ def test_a_late_order_makes_an_earlier_refund_count(spark, publisher):
 
 
 @pytest.mark.parametrize(
-    ("step", "call"), [("append", 1), ("replace", 1), ("replace", 2), ("empty_partitions", 1)]
+    ("step", "call"),
+    [("replace", 2), ("empty_partitions", 1), ("append", 1), ("empty_partitions", 2)],
 )
 def test_a_stop_while_an_earlier_copy_takes_over_is_healed(
     spark, publisher, output_dir, monkeypatch, step, call
@@ -126,24 +150,49 @@ def test_restating_can_empty_a_whole_date(spark, raw, publisher, output_dir):
     assert list(file_texts(output_dir)) == ["daily_summary_20250301.csv"]
 
 
-@pytest.mark.parametrize("step", ["_update_lookup", "apply_arrivals"])
-def test_deliveries_with_a_changed_customer_file_equal_a_full_load(
-    tmp_path, output_dir, monkeypatch, step
+def test_deliveries_continue_a_full_load_and_equal_a_reload(
+    spark, raw, tmp_path, warehouse, output_dir, monkeypatch
 ):
-    def run(folder):
-        return cli.main(["apply", str(folder), f"{tmp_path}/tables", str(output_dir), folder.name])
+    def run(command, folder):
+        return cli.main([command, str(folder), warehouse.location, str(output_dir)])
 
     earlier = [customer("C1", "Agde"), customer("C2", "Lyon", False), customer("C3", "Nice")]
-    assert run(shop.write_folder(tmp_path / "a", shop.ORDERS[:10], earlier, shop.REFUNDS[:3])) == 0
-    first_load = file_versions(tmp_path / "tables", "loaded_by=a/*")
-
-    second = shop.write_folder(tmp_path / "b", shop.ORDERS[10:], refunds=shop.REFUNDS[3:])
-    fail_on_call(monkeypatch, incremental, step)
+    withdrawn = refund("R9", "O1", "-7.00", "2025-03-02")
+    corrected = refund("R1", "O2", "-50.00", "2025-03-01 15:00:00")
+    first = shop.write_folder(tmp_path / "a", shop.ORDERS[:6], earlier, [withdrawn, corrected])
+    assert run("consolidate", first) == 0
+
+    resent = order("O5", item(9, "9"), delivered="2025-03-03")
+    second = shop.write_folder(tmp_path / "b/rest", [*shop.ORDERS[6:], resent]).parent
+    fail_on_call(monkeypatch, order_index.OrderIndex, "add")
     with pytest.raises(RuntimeError):
-        run(second)
-    assert run(second) == 0
+        run("apply", second)
+    assert cli.main(["aggregate", warehouse.location, str(output_dir)]) == 2
+    assert run("apply", second) == 0
+    published = file_versions(output_dir)
+    assert run("apply", second) == 0
+
+    assert file_versions(output_dir) == published
     assert file_texts(output_dir) == shop.report_files()
-    assert first_load and file_versions(tmp_path / "tables", "loaded_by=a/*") == first_load
+    assert bag(consolidation.summarize_stored(warehouse)) == shop.report_rows()
+    assert bag(warehouse.table(ORDERS_CLEAN).read()) == bag(clean_orders(*raw[:2]))
+    rejected = warehouse.table(REJECTED_ITEMS).read().select("order_id", "sku")
+    assert bag(rejected) == bag([("O2", "B"), ("O2", "C"), ("O7", "A")])
+
+
+def test_each_delivery_into_an_empty_warehouse_equals_a_reload(spark, publisher, output_dir):
+    tables = awkward_data.tables(seed=3)
+    copies = random.Random(0).sample(tables["raw_orders"], 90)
+    customer_files = tables["prior_customers"], tables["raw_customers"], []
+    for number, customers in enumerate(customer_files):
+        refunds = tables["raw_refunds"][number * 40 :]
+        delivered = shop.frames(spark, copies[30 * number : 30 * number + 30], customers, refunds)
+        named = delivered[2].withColumn("src_file", F.lit("refunds.csv"))
+        incremental.merge_delivery(*delivered[:2], named, publisher)
+
+        so_far = shop.frames(spark, copies[: 30 * number + 30], customers, refunds)
+        assert bag(publisher.published()) == bag(summary.summarize(ledger.book(*so_far)))
+        assert bool(file_texts(output_dir)) == bool(customers)
 
 
 def test_a_delivery_is_not_merged_into_a_report_without_history(spark, raw, publisher):

@@ -11,6 +11,7 @@ from tests.helpers import bag, fail_on_call, file_texts, file_versions, item, or
 from tillbook import cli
 from tillbook.errors import MissingInputError
 from tillbook.operators import ledger, summary
+from tillbook.operators.shaping import on_days
 from tillbook.plans import acceptance, consolidation, variants
 from tillbook.plans.backfill import backfill
 from tillbook.plans.publishing import Publisher, publish_previous_day
@@ -20,6 +21,7 @@ from tillbook.storage.filesystem import Folder
 from tillbook.storage.scratch import stage
 
 FIRST_FILE, SECOND_FILE = shop.report_files()
+FOLDERS = "/part-00000.csv"
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +91,36 @@ def test_aggregation_refuses_a_load_that_stopped_halfway(spark, input_dir, publi
         consolidation.aggregate(publisher)
 
 
+@pytest.mark.parametrize(
+    ("job", "load", "publish"),
+    [(consolidation, "load", "aggregate"), (variants, "load-staged", "export-staged")],
+)
+def test_a_reload_that_stopped_between_the_tables_is_refused(
+    input_dir, output_dir, tmp_path, monkeypatch, job, load, publish
+):
+    assert run(load, input_dir, tmp_path / "tables") == 0
+    fail_on_call(monkeypatch, job, "load_refunds")
+    with pytest.raises(RuntimeError):
+        run(load, input_dir, tmp_path / "tables")
+    assert run(publish, tmp_path / "tables", output_dir) == 2
+
+
+@pytest.mark.parametrize(("command", "suffix"), [("consolidate", ".csv"), ("direct", FOLDERS)])
+def test_folder_names_are_not_taken_for_patterns(tmp_path, command, suffix):
+    given, output = shop.write_folder(tmp_path / "in{a}"), tmp_path / "out[2025]"
+    (given / "orders_2025-03-03.json").write_text("")
+    rest = [tmp_path / "wh[1]", output] if suffix == ".csv" else [output, "--policy", "first_valid"]
+    assert run(command, given, *rest) == 0
+    assert file_texts(output) == shop.report_files(suffix=suffix)
+
+
+def test_an_amount_that_is_too_large_is_reported(spark, publisher, caplog):
+    raw = shop.frames(spark, [order("O1", item(1000, "99999999999999"))])
+    publisher.replace_all(summary.summarize(ledger.book(*raw)))
+    assert publisher.published().first().gross_revenue_eur is None
+    assert "1 rows in" in caplog.text and "from 20250301 on" in caplog.text
+
+
 def test_stored_orders_are_kept_when_no_copy_qualifies(spark, raw, warehouse):
     consolidation.load_orders(raw[0], raw[1], warehouse)
     unpaid, customers, _ = shop.frames(spark, [order("O1", item(1, "1"), payment_status="failed")])
@@ -110,7 +142,7 @@ def test_an_empty_report_leaves_the_published_one_alone(report, publisher, outpu
 
 def test_a_date_that_lost_its_sales_is_withdrawn_but_not_destroyed(report, publisher, output_dir):
     publisher.replace_all(report)
-    publisher.replace_all(summary.on_days(report, [shop.MARCH_1]))
+    publisher.replace_all(on_days(report, [shop.MARCH_1]))
     assert summary.list_dates(publisher.published()) == [shop.MARCH_1]
     assert list(file_texts(output_dir)) == [FIRST_FILE]
     (withdrawn,) = output_dir.glob(f"{SECOND_FILE}.withdrawn-*")
@@ -133,7 +165,7 @@ def test_the_daily_run_touches_one_day_only(report, publisher, output_dir, tmp_p
 def test_a_stopped_backfill_resumes_where_it_was(report, publisher, output_dir, monkeypatch):
     def run_backfill(name):
         first = shop.MARCH_1 - dt.timedelta(days=1)
-        report_of = partial(summary.on_days, report)
+        report_of = partial(on_days, report)
         return backfill(report_of, publisher, first, shop.MARCH_2, name=name, days_per_step=2)
 
     fail_on_call(monkeypatch, Folder, "move", call=2)

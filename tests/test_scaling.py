@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import shop
 from tests.helpers import bag, final_plan, frame
@@ -14,7 +15,9 @@ from tillbook.operators.shaping import dated
 from tillbook.plans import consolidation
 from tillbook.plans.history import History
 from tillbook.plans.incremental import apply_arrivals
+from tillbook.plans.order_index import ENTRY
 from tillbook.plans.publishing import Publisher
+from tillbook.reports import baskets, drafts
 from tillbook.schemas import CSV_COLUMNS, SUMMARY
 from tillbook.sinks.daily_csv import export_days
 from tillbook.sinks.warehouse import Warehouse
@@ -22,8 +25,10 @@ from tillbook.sources import order_files
 from tillbook.sources.csv_files import parse_csv_files
 from tillbook.sources.deliveries import Delivery
 from tillbook.sources.tables import RawTables
+from tillbook.storage.scratch import stage
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+ONE_DAY_ONLY = r"PartitionFilters: \[[^\]]*date#\d+ = 2025-03-02"
 
 
 @pytest.fixture
@@ -66,23 +71,57 @@ def test_the_report_reads_orders_once_and_shuffles_no_items(tables, configure):
 def test_a_one_day_report_filters_orders_and_refunds_as_they_are_read(spark, input_dir, warehouse):
     consolidation.load(Delivery.from_folder(spark, str(input_dir)), warehouse)
     one_day = consolidation.summarize_stored(warehouse, [dt.date(2025, 3, 2)])
-    assert len(re.findall(r"Filter .*created_at#\d+ >= 2025-03-02", final_plan(one_day))) == 2
+    assert len(re.findall(ONE_DAY_ONLY, final_plan(one_day))) == 2
 
 
-def test_stored_history_is_joined_without_a_shuffle(spark, raw, tmp_path, configure):
+def test_a_one_day_run_narrows_the_orders_before_totals_and_deduplication(tables):
+    entries = ledger.book_days(
+        tables.read("raw_orders"), tables.customers, tables.refunds, [shop.MARCH_2]
+    )
+    above, below = final_plan(entries).split("LeftSemi")
+    assert "partial_min(struct(src_file" in above and "aggregate(" in above
+    assert "lambdafunction" not in below
+
+
+def test_a_restatement_reads_the_files_of_its_days_only(spark, raw, publisher):
+    apply_arrivals(raw[0], raw[2], raw[1], publisher, "one")
+    plan = final_plan(History(publisher.warehouse).report([shop.MARCH_2]))
+    assert len(re.findall(ONE_DAY_ONLY, plan)) == plan.count("FileScan") == 2
+
+
+def test_the_order_index_is_joined_without_a_shuffle(spark, raw, tmp_path, configure):
     configure(NO_BROADCASTS)
     apply_arrivals(raw[0], raw[2], raw[1], Publisher(Warehouse(spark, tmp_path, buckets=3)), "one")
 
-    report = History(Warehouse(spark, tmp_path, "with_another_bucket_count", buckets=5)).report()
-    plan = final_plan(report)
-    assert not re.search(r"hashpartitioning\(order_(id|key)", plan)
+    history = History(Warehouse(spark, tmp_path, "with_another_bucket_count", buckets=5))
+    plan = final_plan(history._affected(frame(spark, [("#O1", None, [shop.MARCH_3])], ENTRY), None))
+    assert plan.count("Exchange ") == 1
     assert "3 out of 3" in plan and "out of 5" not in plan
-    assert bag(report) == shop.report_rows()
+    assert bag(history.report()) == shop.report_rows()
+
+
+@pytest.mark.parametrize("draft", [drafts.uncleaned_summary, drafts.two_grain_summary])
+def test_the_drafts_read_raw_orders_once(tables, configure, monkeypatch, draft):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans = []
+    monkeypatch.setattr(drafts, "stage", lambda rows: plans.append(final_plan(rows)) or stage(rows))
+    plans.append(final_plan(draft(tables.read("raw_orders"), tables.customers, tables.refunds)))
+    assert "".join(plans).count("raw_orders.parquet") == 1
+
+
+def test_a_long_basket_is_expanded_by_several_tasks(spark):
+    basket = (0, 1, [], [f"{number:04}" for number in range(2000)])
+    columns = "set_id long, weight long, prefix array<string>, skus array<string>"
+    sets = frame(spark, [basket], columns)
+    extended = baskets._extend_prefixes(sets).withColumn("task", F.spark_partition_id())
+    shares = [total for _, total in extended.groupBy("task").agg(F.sum(F.size("skus"))).collect()]
+    assert sum(shares) == 2000 * 1999 // 2 > 2.5 * max(shares)
 
 
-def test_each_file_is_parsed_once(tables):
+def test_each_file_is_parsed_once(tables, monkeypatch):
     files = tables.read("input_files")
-    assert final_plan(order_files.parse_order_files(files)).count("from_json") == 1
+    monkeypatch.setattr(order_files, "stage", final_plan)
+    assert order_files.parse_order_files(files).count("from_json") == 1
     assert final_plan(parse_csv_files(files, CSV_COLUMNS)).count("regexp_extract_all(content") == 1
     assert "regexp" not in final_plan(active_customers(Delivery(files).customers))
 

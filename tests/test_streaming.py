@@ -49,8 +49,8 @@ def land_part(data_dir, tables, part):
     ("name", "owner", "step", "call"),
     [
         ("stream_order_files", Table, "replace_load", 3),
-        ("stream_clean_orders", History, "add_orders", 1),
-        ("stream_daily_city_sales", History, "add_refunds", 1),
+        ("stream_clean_orders", History, "add", 1),
+        ("stream_daily_city_sales", Table, "replace_partitions", 1),
         ("stream_refund_matching", Table, "replace_load", 3),
         ("stream_hourly_order_health", Table, "replace", 1),
     ],
@@ -81,7 +81,7 @@ def test_each_rejected_item_is_logged_once(
     spark, tables, expected, tmp_path, warehouse, monkeypatch
 ):
     land(tmp_path, 0, raw_customers=tables["raw_customers"], raw_orders=tables["raw_orders"])
-    fail_on_call(monkeypatch, History, "add_orders")
+    fail_on_call(monkeypatch, History, "add")
     with pytest.raises(StreamingQueryException):
         streams.stream_clean_orders(spark, str(tmp_path), str(tmp_path))
     streams.stream_clean_orders(spark, str(tmp_path), str(tmp_path))
@@ -127,10 +127,15 @@ def test_files_landing_in_a_folder_are_ingested_once(input_dir, tmp_path, wareho
     (input_dir / "orders_2025-03-03.json").write_text("[{")
     os.utime(input_dir / "orders_2025-03-03.json", (0, 0))
     assert cli.main(command) == 0
+    for empty in ("orders_2025-03-04.json", "notes.txt"):
+        (input_dir / empty).touch()
+        assert cli.main(command) == 0
 
     assert warehouse.table(order_streams.LANDED_ORDERS).read().count() == len(shop.ORDERS)
     quarantined = warehouse.table(order_streams.QUARANTINED_FILES).read().drop("loaded_by")
-    assert bag(quarantined) == bag([("orders_2025-03-03.json", "[{")])
+    assert bag(quarantined) == bag(
+        [("orders_2025-03-03.json", "[{"), ("orders_2025-03-04.json", "")]
+    )
 
 
 def test_a_stream_begun_afresh_does_not_overwrite_earlier_loads(input_dir, tmp_path, warehouse):

@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import MissingInputError, TillbookError
 from tillbook.operators.cleaning import DedupPolicy
-from tillbook.plans import acceptance, consolidation, incremental, publishing, variants
+from tillbook.operators.summary import sort_summary
+from tillbook.plans import acceptance, comparison, consolidation, incremental, publishing, variants
 from tillbook.plans.backfill import backfill as backfill_range
+from tillbook.plans.compaction import ROWS_PER_FILE, OrderArchive
+from tillbook.plans.enforcement import load_with_constraints
 from tillbook.plans.publishing import Publisher
 from tillbook.queries.catalog import all_queries
 from tillbook.session import build_session
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.deliveries import Delivery
 from tillbook.sources.exports import read_export
-from tillbook.sources.files import read_folder, watch_folder
+from tillbook.sources.files import read_folder
 from tillbook.sources.profiling import audit_input_folders
 from tillbook.storage.filesystem import Folder
 from tillbook.storage.scratch import scratch_scope
-from tillbook.streaming.orders import ingest_order_files
+from tillbook.streaming.orders import LANDED_ORDERS, ingest_folder
 from tillbook.streaming.runner import Schedule
 
 log = logging.getLogger("tillbook")
@@ -66,10 +69,25 @@ def backfill(
     _show(backfill_range(report_of, publisher, first, last, name=name).orderBy("date"))
 
 
-def apply(spark: SparkSession, input_dir: str, warehouse: str, output_dir: str, name: str) -> None:
-    """Merge a named delivery into the history, and restate the days that change."""
+def apply(spark: SparkSession, input_dir: str, warehouse: str, output_dir: str) -> None:
+    """Merge new orders and the whole customer and refund files; restate the days that change."""
     delivery = Delivery.from_folder(spark, input_dir)
-    incremental.apply_delivery(delivery, Publisher(Warehouse(spark, warehouse), output_dir), name)
+    incremental.apply_delivery(delivery, Publisher(Warehouse(spark, warehouse), output_dir))
+
+
+def load_strict(spark: SparkSession, input_dir: str, warehouse: str) -> None:
+    """Load only the rows that meet the warehouse's constraints, and quarantine the others."""
+    delivery, tables = Delivery.from_folder(spark, input_dir).require(), Warehouse(spark, warehouse)
+    consolidation.report_unreadable_files(delivery, tables)
+    load_with_constraints(delivery.orders, delivery.customers, delivery.refunds, tables)
+
+
+def one_delivery(
+    spark: SparkSession, input_dir: str, day: dt.date, save: str | None = None
+) -> None:
+    """Summarize one day's order files alone. Show the result, or save it as Parquet."""
+    delivery = Delivery.from_folder(spark, input_dir).require()
+    _show_or_save(sort_summary(variants.summarize_one_delivery(delivery, day)), save)
 
 
 def direct(
@@ -106,8 +124,13 @@ def ingest(
     interval: str | None = None,
 ) -> None:
     """Land new order files once each. With an interval such as '5 minutes', keep watching."""
-    files, schedule = watch_folder(spark, input_dir), Schedule(checkpoint, interval)
-    ingest_order_files(files, Warehouse(spark, warehouse), schedule).awaitTermination()
+    schedule = Schedule(checkpoint, interval)
+    ingest_folder(input_dir, Warehouse(spark, warehouse), schedule).awaitTermination()
+
+
+def compact(spark: SparkSession, warehouse: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Rewrite the small files that ingest leaves into a few per order date."""
+    OrderArchive(Warehouse(spark, warehouse).table(LANDED_ORDERS)).compact(rows_per_file)
 
 
 def audit(spark: SparkSession, input_dir: str) -> bool:
@@ -124,6 +147,21 @@ def compare(spark: SparkSession, legacy_dir: str, migrated_dir: str) -> bool:
     return _report(acceptance.accept_exports(legacy, migrated))
 
 
+def differences(spark: SparkSession, legacy_dir: str, migrated_dir: str, report_dir: str) -> bool:
+    """Store the totals, rows, cells and keys in which two folders of daily files differ."""
+    report = Warehouse(spark, report_dir)
+    return _report(comparison.compare_export_folders(spark, legacy_dir, migrated_dir, report))
+
+
+def spot_check(spark: SparkSession, input_dir: str, output_dir: str, day: dt.date) -> bool:
+    """Recompute a day from its own order files, and hold it against its published file."""
+    check = comparison.spot_check(Delivery.from_folder(spark, input_dir).require(), output_dir, day)
+    _show(check.totals)
+    if not check.verdict.passed:
+        _show(check.cells)
+    return _report(check.verdict)
+
+
 def check_migration(spark: SparkSession, input_dir: str, output_dir: str) -> bool:
     """Run the standard and the direct job on the same files, and compare their exports."""
     return _report(acceptance.check_migration(Delivery.from_folder(spark, input_dir), output_dir))
@@ -131,11 +169,7 @@ def check_migration(spark: SparkSession, input_dir: str, output_dir: str) -> boo
 
 def query(spark: SparkSession, query_name: str, data_dir: str, save: str | None = None) -> None:
     """Run a ready-made query over a folder of raw tables. Show it, or save it as Parquet."""
-    result = all_queries()[query_name](spark, Folder(spark, data_dir).require().uri)
-    if save:
-        result.write.parquet(save)
-    else:
-        _show(result)
+    _show_or_save(all_queries()[query_name](spark, Folder(spark, data_dir).require().uri), save)
 
 
 COMMANDS = (
@@ -145,12 +179,17 @@ COMMANDS = (
     publish_day,
     backfill,
     apply,
+    load_strict,
+    one_delivery,
     direct,
     load_staged,
     export_staged,
     ingest,
+    compact,
     audit,
     compare,
+    differences,
+    spot_check,
     check_migration,
     query,
 )
@@ -159,7 +198,8 @@ COMMANDS = (
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per function in ``COMMANDS``, whose parameters are its arguments."""
     details = {
-        **dict.fromkeys(("run_date", "first", "last"), {"type": dt.date.fromisoformat}),
+        **dict.fromkeys(("run_date", "first", "last", "day"), {"type": dt.date.fromisoformat}),
+        "rows_per_file": {"type": int},
         "policy": {"choices": [policy.value for policy in DedupPolicy]},
         "query_name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "%(choices)s"},
     }
@@ -200,5 +240,12 @@ def _report(verdict: acceptance.Verdict) -> bool:
     return verdict.passed
 
 
+def _show_or_save(rows: DataFrame, save: str | None) -> None:
+    if save:
+        rows.write.parquet(save)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)

@@ -23,7 +23,12 @@ def join_active_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def mark_active_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``city`` and ``is_active``, keeping every order."""
-    lookup = active_customers(customers).withColumn("is_active", F.lit(True))
+    return mark_by_lookup(orders, active_customers(customers))
+
+
+def mark_by_lookup(orders: DataFrame, active: DataFrame) -> DataFrame:
+    """Like :func:`mark_active_customers`, given the result of :func:`active_customers`."""
+    lookup = active.withColumn("is_active", F.lit(True))
     marked = balanced_join(orders, lookup, ["customer_id"], "left")
     return marked.withColumn("is_active", F.isnotnull("is_active"))
 

@@ -8,10 +8,12 @@ single aggregation can run over both kinds, and raw orders are read and cleaned
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.cleaning import first_valid_copies
+from tillbook.operators.cleaning import first_valid_copies, paid_copies, without_skus
 from tillbook.operators.customers import mark_active_customers
+from tillbook.operators.joins import balanced_join
 from tillbook.operators.refunds import with_refund_days
-from tillbook.operators.shaping import with_date
+from tillbook.operators.shaping import Days, on_days, with_date
+from tillbook.storage.scratch import stage
 
 _SALE_VALUES = ("order_id", "customer_id", "items_sold", "total_amount")
 
@@ -26,6 +28,24 @@ def book(
     return book_chosen(first_valid_copies(raw_orders), customers, refunds, orphans=orphans)
 
 
+def book_days(
+    raw_orders: DataFrame, customers: DataFrame, raw_refunds: DataFrame, days: Days
+) -> DataFrame:
+    """The entries of :func:`book` that are dated on ``days``, without cleaning all history.
+
+    Only orders with a paid copy or a refund on those days are totalled and deduplicated. All their
+    copies take part, since the first one may be dated otherwise.
+    """
+    # A readable time starts with its date, and Parquet statistics can prune by such a range.
+    labels, time = sorted(day.isoformat() for day in days) or [""], F.col("created_at")
+    near = time.between(labels[0], f"{labels[-1]}~") & F.substring(time, 1, 10).isin(labels)
+    refunds = raw_refunds.where(near)
+    ids = paid_copies(raw_orders).where(near).select("order_id").union(refunds.select("order_id"))
+    copies = without_skus(paid_copies(raw_orders))
+    involved = balanced_join(copies, stage(ids.distinct()), ["order_id"], "semi", nulls_match=True)
+    return on_days(book(involved, customers, refunds), days)
+
+
 def book_chosen(
     copies: DataFrame, customers: DataFrame, refunds: DataFrame, *, orphans: bool = False
 ) -> DataFrame:

@@ -87,19 +87,13 @@ def reconcile_rows(
     ``differing`` counts such measures as reported, and ``differing_rounded`` after rounding to
     cents, which tells real differences from differences in precision.
     """
-
-    def apart(old: Column, new: Column) -> Column:
-        return F.coalesce(F.abs(new - old) > F.abs(old) * relative + absolute, F.lit(True))
-
-    def apart_in_cents(old: Column, new: Column) -> Column:
-        return apart(F.round(old, 2), F.round(new, 2))
-
+    differing, differing_rounded = _out_of_tolerance(relative, absolute)
     return (
         _on_both_sides(pair_by_key(legacy, migrated))
         .select(
             *SUMMARY_KEY,
-            _count_measures(apart).alias("differing"),
-            _count_measures(apart_in_cents).alias("differing_rounded"),
+            differing.alias("differing"),
+            differing_rounded.alias("differing_rounded"),
             *(F.col(f"{side}.net_revenue_eur").alias(f"{side}_net") for side in SIDES),
         )
         .where("differing > 0 OR differing_rounded > 0")
@@ -165,7 +159,7 @@ def compare_exports(
         .agg(
             *(F.sum(f"{side}.rows").alias(f"{side}_rows") for side in SIDES),
             F.count_if(~paired).alias("unpaired_keys"),
-            F.count_if(paired & (_count_measures(apart) > 0)).alias("differing_keys"),
+            F.count_if(paired & (count_measures(apart) > 0)).alias("differing_keys"),
             (new_net - old_net).alias("net_difference_eur"),
         )
     )
@@ -188,15 +182,54 @@ def compare_exports(
     return days.withColumn("status", status)
 
 
-def _on_both_sides(pairs: DataFrame) -> DataFrame:
-    return pairs.where((F.col("legacy.rows") > 0) & (F.col("migrated.rows") > 0))
+def bridge_by_date(legacy: DataFrame, migrated: DataFrame) -> DataFrame:
+    """Per date, the number of findings of each kind, and the steps from one net to the other.
+
+    Migrated net is legacy net, less that of keys which only legacy has, plus that of keys which
+    only migrated has, plus the change on shared keys.
+    """
+    only = {side: F.col(f"{other}.rows") == 0 for side, other in zip(SIDES, reversed(SIDES))}
+    shared = ~only["legacy"] & ~only["migrated"]
+    row_differs = sum(_out_of_tolerance(RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE)) > 0
+    cells = count_measures(lambda old, new: ~F.round(old, 2).eqNullSafe(F.round(new, 2)))
+
+    def net(side: str, where: Column) -> Column:
+        return exact_sum(F.when(where, F.col(f"{side}.net_revenue_eur")))
+
+    change = (net("migrated", shared) - net("legacy", shared)).cast(EXACT_MONEY)
+    return pair_by_key(legacy, migrated).groupBy("date").agg(
+        *(F.count_if(only[side]).alias(f"{side}_only_keys") for side in SIDES),
+        F.count_if(shared & row_differs).alias("differing_rows"),
+        F.sum(F.when(shared, cells).otherwise(0)).alias("differing_cells"),
+        net("legacy", F.lit(True)).alias("legacy_net"),
+        *(net(side, only[side]).alias(f"{side}_only_net") for side in SIDES),
+        change.alias("paired_net_change"),
+        net("migrated", F.lit(True)).alias("migrated_net"),
+    )
 
 
-def _count_measures(test: Callable[[Column, Column], Column]) -> Column:
+def count_measures(test: Callable[[Column, Column], Column]) -> Column:
+    """For how many measures of a paired row ``test(legacy, migrated)`` holds."""
     outcomes = (test(F.col(f"legacy.{name}"), F.col(f"migrated.{name}")) for name in MEASURES)
     return reduce(operator.add, (outcome.cast("int") for outcome in outcomes))
 
 
+def _out_of_tolerance(relative: Decimal, absolute: Decimal) -> tuple[Column, Column]:
+    """How many measures are missing or too far apart: as reported, and rounded to cents."""
+
+    def apart(old: Column, new: Column) -> Column:
+        return F.coalesce(F.abs(new - old) > F.abs(old) * relative + absolute, F.lit(True))
+
+    def apart_in_cents(old: Column, new: Column) -> Column:
+        return apart(F.round(old, 2), F.round(new, 2))
+
+    return count_measures(apart), count_measures(apart_in_cents)
+
+
+def _on_both_sides(pairs: DataFrame) -> DataFrame:
+    return pairs.where((F.col("legacy.rows") > 0) & (F.col("migrated.rows") > 0))
+
+
 def _cells(pairs: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     def cell(name: str) -> Column:
         values = (F.col(f"{side}.{name}").alias(side) for side in SIDES)

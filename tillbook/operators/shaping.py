@@ -1,5 +1,8 @@
 """Small changes of a table's shape that most jobs share."""
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,6 +10,9 @@ from pyspark.sql.types import StructType
 from tillbook.functions.times import wall_clock
 from tillbook.schemas import TEXT
 
+# Calendar days, among which None stands for undated rows.
+Days = Collection[dt.date | None]
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Keep exactly the columns of ``schema``, in its order and with its types."""
@@ -35,6 +41,15 @@ def dated(rows: DataFrame) -> DataFrame:
     return with_date(rows).where(F.col("date").isNotNull())
 
 
+def on_days(rows: DataFrame, days: Days | None) -> DataFrame:
+    """The rows whose ``date`` is one of ``days``, or all rows if ``days`` is not given."""
+    if days is None:
+        return rows
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days if day)
+    listed = f"date IN ({literals})" if literals else "false"
+    return rows.where(f"{listed} OR date IS NULL" if None in days else listed)
+
+
 def melt(figures: DataFrame, name: str, value: str) -> DataFrame:
     """Turn a row of figures into one (``name``, ``value``) row for each of its columns."""
     return figures.unpivot([], figures.columns, name, value)

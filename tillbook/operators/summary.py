@@ -5,7 +5,7 @@ has no clean order, if its date, city or channel is missing, or if that key has
 """
 
 import datetime as dt
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import or_zero, revenue_columns
 from tillbook.operators import ledger
 from tillbook.operators.refunds import refunds_by_order_and_date
-from tillbook.operators.shaping import dated, with_date
+from tillbook.operators.shaping import Days, dated, on_days, with_date
 from tillbook.schemas import COUNT_MEASURES, SUMMARY_KEY
 
-Days = Collection[dt.date]
-
 CUSTOMER_ESTIMATE_ERROR = 0.05
 
 
@@ -88,14 +86,6 @@ def join_sales_refunds(sales: DataFrame, refund_totals: DataFrame) -> DataFrame:
     return _published(sales.join(refund_totals, list(SUMMARY_KEY), "left"))
 
 
-def on_days(rows: DataFrame, days: Days | None) -> DataFrame:
-    """The rows whose ``date`` is one of ``days``. None stands for all rows."""
-    if days is None:
-        return rows
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return rows.where(f"date IN ({literals})" if days else "false")
-
-
 def distinct_dates(rows: DataFrame) -> DataFrame:
     """The values of ``date`` that occur, without null."""
     return rows.select("date").dropna().distinct()

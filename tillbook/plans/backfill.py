@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
 from tillbook.functions.times import date_label
-from tillbook.operators.summary import list_dates, on_days
+from tillbook.operators.shaping import on_days
+from tillbook.operators.summary import list_dates
 from tillbook.plans.publishing import Publisher, ReportOfDays
 from tillbook.schemas import (
     COUNT,

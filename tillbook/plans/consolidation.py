@@ -14,22 +14,24 @@ from tillbook.errors import MissingInputError
 from tillbook.functions.money import or_zero
 from tillbook.functions.orders import qualifies
 from tillbook.operators import cleaning
-from tillbook.operators.customers import active_customers, mark_active_customers
-from tillbook.operators.summary import Days, daily_city_sales
+from tillbook.operators.customers import active_customers, mark_by_lookup
+from tillbook.operators.shaping import Days, with_date
+from tillbook.operators.summary import daily_city_sales
+from tillbook.plans.history import restart_history
 from tillbook.plans.publishing import Publisher
 from tillbook.schemas import ARRIVAL
 from tillbook.sinks.warehouse import (
     DAILY_CITY_SALES,
     ORDERS_CLEAN,
+    ORDERS_DROPPED,
     REFUNDS,
     REJECTED_ITEMS,
     UNREADABLE_FILES,
-    Table,
     Warehouse,
 )
 from tillbook.sources.deliveries import Delivery
-from tillbook.sources.files import FileKind
 from tillbook.sources.tables import spread
+from tillbook.storage.scratch import stage, stage_and_count
 
 log = logging.getLogger(__name__)
 
@@ -49,78 +51,92 @@ class OrderLoad:
 
 def store_rejected_items(raw_orders: DataFrame, warehouse: Warehouse) -> int:
     """Replace the ``rejected_items`` table, and return its number of rows."""
-    return _replace_and_count(warehouse.table(REJECTED_ITEMS), cleaning.rejected_items(raw_orders))
+    return warehouse.table(REJECTED_ITEMS).replace_all(cleaning.rejected_items(raw_orders))
 
 
 def report_unreadable_files(delivery: Delivery, warehouse: Warehouse) -> int:
     """List all unreadable order files in the ``unreadable_files`` table, and warn about them."""
     table = warehouse.table(UNREADABLE_FILES)
-    if count := _replace_and_count(table, delivery.unreadable_files):
+    if count := table.replace_all(delivery.unreadable_files):
         first = ", ".join(row.path for row in table.read().orderBy("path").take(_PATHS_IN_LOG))
         log.warning("%d order files are unreadable (all are in %s): %s", count, table.name, first)
     return count
 
 
-def load_orders(raw_orders: DataFrame, customers: DataFrame, warehouse: Warehouse) -> OrderLoad:
-    """Replace ``orders_clean`` and the reject log. If no copy qualifies, stored orders are kept."""
+def load_orders(
+    raw_orders: DataFrame, customers: DataFrame, warehouse: Warehouse, *, keep_dropped: bool = False
+) -> OrderLoad:
+    """Replace ``orders_clean`` and the reject log. If no copy qualifies, stored orders are kept.
+
+    With ``keep_dropped``, the orders of other customers are stored for later deliveries.
+    """
     table = warehouse.table(ORDERS_CLEAN)
-    active = active_customers(customers).count()
+    lookup, active = stage_and_count(active_customers(customers))
     copies = Observation()
-    watched = raw_orders.observe(copies, F.count_if(qualifies()).alias("valid"))
-    rejected = store_rejected_items(watched, warehouse)
+    paid = cleaning.paid_copies(raw_orders).observe(copies, F.count_if(qualifies()).alias("valid"))
+    rejected = store_rejected_items(paid, warehouse)
     if not copies.get["valid"] and table.is_complete():
         log.warning("No order document qualifies; %s is left as it is", table.name)
         return OrderLoad(active, rejected)
 
     firsts = cleaning.first_valid_copies(spread(raw_orders, *ARRIVAL))
     orders = Observation()
-    marked = mark_active_customers(firsts, customers).observe(
+    marked = mark_by_lookup(firsts, lookup).observe(
         orders,
         or_zero(F.sum(F.col("copies") - 1)).alias("duplicates_removed"),
         F.count_if("is_active").alias("orders_stored"),
     )
-    table.replace(marked.where("is_active"))
+    marked = stage(with_date(marked))
+    restart_history(warehouse, possible=False)
+    table.replace_all(marked.where("is_active"))
+    if keep_dropped:
+        warehouse.table(ORDERS_DROPPED).replace_all(marked.where("NOT is_active"))
+        restart_history(warehouse, possible=True)
     outcome = OrderLoad(active, rejected, copies.get["valid"], **orders.get)
     log.info("Loaded %s: %s", table.name, outcome)
     return outcome
 
 
-def load_refunds(delivery: Delivery, warehouse: Warehouse) -> int:
+def load_refunds(refunds: DataFrame, warehouse: Warehouse) -> int:
     """Replace the ``refunds`` table with the delivered records, uncleaned; return their number."""
-    return _replace_and_count(warehouse.table(REFUNDS), delivery.require(FileKind.REFUNDS).refunds)
+    table = warehouse.table(REFUNDS)
+    count = table.replace_all(with_date(refunds))
+    log.info("Stored %d rows in %s", count, table.name)
+    return count
 
 
-def load(delivery: Delivery, warehouse: Warehouse) -> OrderLoad:
-    """Create the warehouse tables if they are absent, and fill them from ``delivery``."""
-    delivery.require()
+def load_tables(
+    raw_orders: DataFrame, customers: DataFrame, refunds: DataFrame, warehouse: Warehouse
+) -> OrderLoad:
+    """Replace orders and refunds as one load, which later deliveries can continue."""
     warehouse.table(DAILY_CITY_SALES)
-    report_unreadable_files(delivery, warehouse)
-    outcome = load_orders(delivery.orders, delivery.customers, warehouse)
-    load_refunds(delivery, warehouse)
+    with warehouse.loading():
+        outcome = load_orders(raw_orders, customers, warehouse, keep_dropped=True)
+        load_refunds(refunds, warehouse)
     return outcome
 
 
+def load(delivery: Delivery, warehouse: Warehouse) -> OrderLoad:
+    """Create the warehouse tables if they are absent, and fill them from ``delivery``."""
+    report_unreadable_files(delivery.require(), warehouse)
+    return load_tables(delivery.orders, delivery.customers, delivery.refunds, warehouse)
+
+
 def summarize_stored(warehouse: Warehouse, days: Days | None = None) -> DataFrame:
-    """The report over the loaded tables. Raises if a load never ran, or stopped within a write."""
-    orders, refunds = warehouse.table(ORDERS_CLEAN), warehouse.table(REFUNDS)
-    if not (orders.is_complete() and refunds.is_complete()):
+    """The report over the loaded tables. Raises if a load never ran, or the last one stopped."""
+    tables = warehouse.table(ORDERS_CLEAN), warehouse.table(REFUNDS)
+    if warehouse.note("loading") or not all(table.is_complete() for table in tables):
         raise MissingInputError(f"{warehouse.location} holds no finished load")
-    return daily_city_sales(orders.read(), refunds.read(), days)
+    return daily_city_sales(*(table.read(bookkeeping=True) for table in tables), days)
 
 
 def aggregate(publisher: Publisher) -> list[dt.date]:
     """Publish the report over the tables in the publisher's warehouse; return its dates."""
-    return publisher.replace_all(summarize_stored(publisher.warehouse))
+    warehouse = publisher.warehouse
+    return publisher.replace_all(summarize_stored(warehouse), warehouse.table(ORDERS_CLEAN).read())
 
 
 def consolidate(delivery: Delivery, publisher: Publisher) -> list[dt.date]:
     """Load and aggregate in one go; return the published dates."""
     load(delivery, publisher.warehouse)
     return aggregate(publisher)
-
-
-def _replace_and_count(table: Table, rows: DataFrame) -> int:
-    observed = Observation()
-    table.replace(rows.observe(observed, F.count("*").alias("rows")))
-    log.info("Stored %d rows in %s", observed.get["rows"], table.name)
-    return observed.get["rows"]

@@ -1,129 +1,261 @@
 """The stored history of orders and refunds, into which deliveries are merged.
 
-Every delivery has a name, its *load*. A load writes to its own partition only, so it cannot
-damage earlier ones, and storing it again is safe, also after a stop. Both tables are bucketed by
-order, so new orders and refunds are merged in without shuffling the history.
+Orders and attributed refunds are partitioned by date. A delivery looks its orders up in a narrow
+index, and then reads and rewrites only the dates that it changes, which keeps their files few.
+
+The new content of those dates is first written to *pending* tables, and then noted as decided.
+A stop before the note has changed nothing; after it, the next run finishes the copying.
 """
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook import schemas
+from tillbook.errors import MissingInputError
+from tillbook.functions.money import or_zero
 from tillbook.operators import summary
+from tillbook.operators.changes import diff, upsert
 from tillbook.operators.cleaning import first_valid_copies
-from tillbook.operators.customers import mark_active_customers
+from tillbook.operators.customers import active_customers, dedup_customers, mark_by_lookup
 from tillbook.operators.joins import balanced_join
 from tillbook.operators.refunds import refunds_by_order_and_date
-from tillbook.operators.shaping import dated, with_date
-from tillbook.schemas import ARRIVAL, COUNT, DATE, FLAG, ORDERS_CLEAN, ROUNDED_MONEY, TEXT, struct
-from tillbook.sinks.warehouse import TableSpec, Warehouse
-
-ORDER_REGISTER = TableSpec(
-    "order_register",
-    struct(
-        ORDERS_CLEAN,
-        order_key=TEXT,
-        date=DATE,
-        src_file=TEXT,
-        src_pos=COUNT,
-        is_active=FLAG,
-        version=COUNT,
-        previous_date=DATE,
-    ),
-    bucket_by="order_key",
-).per_load()
-REFUND_REGISTER = TableSpec(
-    "refund_register",
-    struct(order_key=TEXT, date=DATE, amount=ROUNDED_MONEY),
-    bucket_by="order_key",
-).per_load()
+from tillbook.operators.shaping import Days, dated, on_days, with_date
+from tillbook.plans.order_index import ENTRY, OrderIndex, all_dates, entries_of, order_key
+from tillbook.schemas import DATE, EXACT_MONEY, FLAG, SUMMARY_KEY, TEXT, struct
+from tillbook.sinks.warehouse import (
+    DAILY_CITY_SALES,
+    ORDERS_CLEAN,
+    ORDERS_DROPPED,
+    REFUNDS,
+    TableSpec,
+    Warehouse,
+)
+from tillbook.storage.scratch import scratch_scope, stage
+
+# What each load refunded per order and date, under the city and channel of the clean order.
+REFUND_LEDGER = TableSpec(
+    "refund_ledger",
+    struct(order_key=TEXT, date=DATE, load=TEXT, amount=EXACT_MONEY, city=TEXT, channel=TEXT),
+    ("date",),
+)
+# The active customers by which the stored orders have their cities.
+APPLIED_CUSTOMERS = TableSpec("applied_customers", schemas.CUSTOMER_LOOKUP)
+
+_PENDING_ORDERS = TableSpec(
+    "pending_orders", struct(ORDERS_CLEAN.schema, ORDERS_CLEAN.bookkeeping, is_active=FLAG)
+)
+_PENDING_REFUNDS = TableSpec("pending_refunds", REFUND_LEDGER.schema)
+_PENDING_ENTRIES = TableSpec("pending_entries", ENTRY)
+
+_LEDGER_KEY = ["order_key", "date", "load"]
+_WHOLE_FILE = ""
+
+
+def restart_history(warehouse: Warehouse, *, possible: bool) -> None:
+    """Note that a full load replaces the orders, and whether it is ``possible`` to continue it."""
+    warehouse.set_notes({"history": "loaded" if possible else "unusable", "pending": None})
 
 
 class History:
     """The first qualifying copy of every order seen so far, and its refunds per day.
 
-    Copies that were dropped for their customer stay, marked inactive, because they must keep later
-    copies out. An order that changes gets a new row with the next ``version``. SQL users see the
-    current clean orders as the view ``orders_clean``.
+    It continues a warehouse that is empty, that it left itself, or that a full load left.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._orders = warehouse.table(ORDER_REGISTER)
-        self._refunds = warehouse.table(REFUND_REGISTER)
-        self._spark = warehouse.spark
-        self._current = f"""
-            SELECT * FROM {self._orders.name} AS entry
-            ANTI JOIN (SELECT * FROM {self._orders.name} WHERE version > 1) AS newer
-                ON entry.order_key = newer.order_key AND entry.version < newer.version
+        self._warehouse, self._index = warehouse, OrderIndex(warehouse)
+        self._clean, self._dropped = map(warehouse.table, (ORDERS_CLEAN, ORDERS_DROPPED))
+        self._ledger = warehouse.table(REFUND_LEDGER)
+
+        state = warehouse.note("history")
+        if state == "loaded":
+            self._adopt_full_load()
+        elif state is None and not warehouse.table(DAILY_CITY_SALES).partition_values():
+            warehouse.set_notes({"history": "indexed", f"{ORDERS_CLEAN.name}_complete": True})
+        elif state != "indexed":
+            raise MissingInputError(f"{warehouse.location} holds no history; consolidate it anew")
+        self._finish_pending()
+
+    def clean_orders(self, *, bookkeeping: bool = False) -> DataFrame:
+        """The rows of ``orders_clean``."""
+        return self._clean.read(bookkeeping=bookkeeping)
+
+    def add(
+        self,
+        raw_orders: DataFrame,
+        customers: DataFrame,
+        refunds: DataFrame | None = None,
+        load: str = "refunds",
+    ) -> None:
+        """Enter copies that are new or precede the stored one, and the new refunds of ``load``.
+
+        ``customers`` must be the same in every call.
         """
-        columns = ", ".join(ORDERS_CLEAN.names)
-        warehouse.view("orders_clean", f"SELECT {columns} FROM ({self._current}) WHERE is_active")
-
-    def is_empty(self) -> bool:
-        """Whether no order has been stored yet."""
-        return not self._orders.partition_values()
-
-    def entries(self) -> DataFrame:
-        """The latest version of every order, inactive ones included."""
-        self._orders.refresh()
-        return self._spark.sql(self._current)
-
-    def clean_orders(self, *extra_columns: str) -> DataFrame:
-        """The current clean orders, with any further columns of the register."""
-        return self.entries().where("is_active").select(*ORDERS_CLEAN.names, *extra_columns)
-
-    def add_orders(self, raw_orders: DataFrame, customers: DataFrame, load: str) -> None:
-        """Enter the orders of a delivery that are new, or that precede their stored copy."""
-        candidates = with_date(mark_active_customers(first_valid_copies(raw_orders), customers))
-        held = self.entries().select(
-            "order_key",
-            "version",
-            F.struct(*ARRIVAL).alias("held_arrival"),
-            F.col("date").alias("previous_date"),
+        with scratch_scope(self._warehouse.spark):
+            nothing = self._ledger.read().select(*_LEDGER_KEY, "amount").where("false")
+            totals = nothing if refunds is None else stage(_refund_totals(refunds, load))
+            self._merge(raw_orders, active_customers(customers), totals)
+
+    def add_with_whole_files(
+        self, raw_orders: DataFrame, customers: DataFrame, refunds: DataFrame
+    ) -> None:
+        """Enter new copies, and let ``customers`` and ``refunds`` replace all earlier ones."""
+        applied = self._warehouse.table(APPLIED_CUSTOMERS)
+        with scratch_scope(self._warehouse.spark):
+            active = stage(active_customers(customers))
+            known = self._warehouse.note("customers_applied")
+            before = applied.read() if known else dedup_customers(self.clean_orders())
+            moved = stage(diff(before, active, ["customer_id"]).select("customer_id"))
+
+            stored = self._ledger.read().select(*_LEDGER_KEY, "amount")
+            changes = diff(stored, _refund_totals(refunds, _WHOLE_FILE), _LEDGER_KEY)
+            totals = stage(changes.select(*_LEDGER_KEY, F.col("new_amount").alias("amount")))
+            self._merge(raw_orders, active, totals, moved)
+            applied.replace(active)
+            self._warehouse.set_notes({"customers_applied": True})
+
+    def report(self, days: Days | None = None) -> DataFrame:
+        """The daily report for ``days``, or for all dates. No other date's files are read."""
+        sales = summary.daily_sales(on_days(self.clean_orders(bookkeeping=True), days))
+        refunds = on_days(self._ledger.read(), days).groupBy(*SUMMARY_KEY)
+        return summary.join_sales_refunds(sales, refunds.agg(F.sum("amount").alias("refunds_eur")))
+
+    def unpublished_days(self) -> list[dt.date]:
+        """The dates that were changed since :meth:`mark_published`."""
+        return _parsed(self._warehouse.note("unpublished", []))
+
+    def mark_published(self) -> None:
+        """Note that the published report holds every change so far."""
+        self._warehouse.set_notes({"unpublished": []})
+
+    def _merge(
+        self,
+        raw_orders: DataFrame,
+        active: DataFrame,
+        refund_totals: DataFrame,
+        moved_customers: DataFrame | None = None,
+    ) -> None:
+        """Decide and store one change. A refund total without an amount is withdrawn."""
+        self._finish_pending()
+        # Until the lookup is stored again, the orders themselves tell which cities they have.
+        self._warehouse.set_notes({"customers_applied": False})
+        copies = with_date(first_valid_copies(raw_orders)).drop("copies")
+        copies = stage(copies.select("*", order_key()))
+        affected = stage(self._affected(entries_of(copies, refund_totals), moved_customers))
+        days = _affected_days(affected)
+        if not any(days.values()):
+            return
+
+        if days["orders"]:
+            arrivals = copies.join(affected.where("is_new"), "order_key", "semi").drop("order_key")
+            stored = on_days(self._all_orders(), _parsed(days["orders"])).drop("city")
+            orders = mark_by_lookup(upsert(stored, arrivals, ["order_id"]), active)
+            self._warehouse.table(_PENDING_ORDERS).replace(orders)
+        if days["refunds"]:
+            stored = on_days(self._ledger.read(), _parsed(days["refunds"]))
+            ledger = _attributed(stored, refund_totals, affected, active)
+            self._warehouse.table(_PENDING_REFUNDS).replace(ledger)
+        self._warehouse.table(_PENDING_ENTRIES).replace(affected)
+
+        unpublished = {*self._warehouse.note("unpublished", []), *days["orders"], *days["refunds"]}
+        self._warehouse.set_notes({"pending": days, "unpublished": sorted(unpublished - {None})})
+        self._finish_pending()
+
+    def _affected(self, entries: DataFrame, moved_customers: DataFrame | None) -> DataFrame:
+        """The orders that change, with their ``first`` copy now and what the index ``held``."""
+        index = self._index.read()
+        if moved_customers is None:
+            entries = entries.withColumn("moved", F.lit(False))
+        else:
+            owners = index.select("order_key", "first.customer_id")
+            theirs = balanced_join(owners, moved_customers, ["customer_id"], "semi")
+            flags = theirs.select("order_key", F.lit(True).alias("moved")).distinct()
+            entries = entries.join(flags, "order_key", "full").fillna({"moved": False})
+            entries = entries.withColumn("refund_dates", F.coalesce("refund_dates", F.array()))
+
+        held = index.toDF("order_key", "held", "held_dates")
+        first = F.least("first", "held")
+        return (
+            entries.join(held, "order_key", "left")
+            .groupBy(*entries.columns)
+            .agg(F.min("held").alias("held"), all_dates("held_dates").alias("held_dates"))
+            .withColumns({"first": first, "is_new": ~first.eqNullSafe(F.col("held"))})
+            .where("is_new OR moved OR size(refund_dates) > 0")
         )
-        compared = candidates.withColumn("order_key", _order_key()).join(held, "order_key", "left")
-        wins = F.isnull("held_arrival") | (F.struct(*ARRIVAL) < F.col("held_arrival"))
-        self._append_versions(compared.where(wins), load)
-
-    def reassign_customers(self, changes: DataFrame, load: str) -> None:
-        """Give stored orders the city and status from a change set of the customer lookup."""
-        affected = balanced_join(self.entries(), changes, ["customer_id"])
-        city, is_active = F.col("new_city"), F.col("action") != "delete"
-        stale = affected.where(~city.eqNullSafe(F.col("city")) | (is_active != F.col("is_active")))
-        news = {"city": city, "is_active": is_active, "previous_date": F.col("date")}
-        self._append_versions(stale.withColumns(news), load)
-
-    def add_refunds(self, refunds: DataFrame, load: str) -> None:
-        """Store a delivery's refunds. Repeated rows all count, so only ``load`` tells a rerun."""
-        totals = refunds_by_order_and_date(dated(refunds).dropna(subset="order_id"))
-        rows = totals.withColumns({"order_key": _order_key(), "amount": F.col("refunded")})
-        self._refunds.replace_load(rows, load)
-
-    def days_affected_by(self, load: str) -> list[dt.date]:
-        """The dates of a load's refunds, and of its orders, their older versions and refunds."""
-        in_load = F.col("loaded_by") == load
-        orders, refunds = self._orders.read().where(in_load), self._refunds.read()
-        reattributed = refunds.where(~in_load).join(orders, "order_key", "semi")
-        return summary.list_dates(
-            orders.select(F.explode(F.array("date", "previous_date")).alias("date"))
-            .union(refunds.where(in_load).select("date"))
-            .union(reattributed.select("date"))
+
+    def _finish_pending(self) -> None:
+        if not (days := self._warehouse.note("pending")):
+            return
+        if days["orders"]:
+            orders = self._warehouse.table(_PENDING_ORDERS).read()
+            self._clean.replace_partitions(orders.where("is_active"), days["orders"])
+            self._dropped.replace_partitions(orders.where("NOT is_active"), days["orders"])
+        if days["refunds"]:
+            ledger = self._warehouse.table(_PENDING_REFUNDS).read()
+            self._ledger.replace_partitions(ledger, days["refunds"])
+        self._index.add(self._warehouse.table(_PENDING_ENTRIES).read())
+        self._warehouse.set_notes({"pending": None})
+
+    def _adopt_full_load(self) -> None:
+        """Derive the index and the ledger, once, from the tables that a full load left."""
+        refunds = self._warehouse.table(REFUNDS)
+        if self._warehouse.note("loading") or not refunds.is_complete():
+            raise MissingInputError(f"{self._warehouse.location} holds no finished load")
+        orders = self._all_orders().select("*", order_key())
+        totals = _refund_totals(refunds.read(bookkeeping=True), _WHOLE_FILE)
+        origins = orders.select("order_key", "city", "channel")
+        self._ledger.replace_all(totals.join(origins, "order_key", "left"))
+        self._index.rebuild(entries_of(orders, self._ledger.read()), orders.count())
+
+        # The load may never have been aggregated, so all of its dates are compared once.
+        report = self._warehouse.table(DAILY_CITY_SALES)
+        days = {*map(str, summary.list_dates(orders)), *report.partition_values()}
+        self._warehouse.set_notes(
+            {"history": "indexed", "customers_applied": False, "unpublished": sorted(days)}
         )
 
-    def report(self, days: summary.Days | None = None) -> DataFrame:
-        """The daily report for ``days``, or for all dates."""
-        orders = self.clean_orders("order_key", "date")
-        refunds = summary.on_days(self._refunds.read(), days)
-        by_key = (rows.withColumn("order_id", F.col("order_key")) for rows in (refunds, orders))
-        sales = summary.daily_sales(summary.on_days(orders, days))
-        return summary.join_sales_refunds(sales, summary.daily_refunds(*by_key))
+    def _all_orders(self) -> DataFrame:
+        return self._clean.read(bookkeeping=True).union(self._dropped.read(bookkeeping=True))
+
+
+def _refund_totals(refunds: DataFrame, load: str) -> DataFrame:
+    totals = refunds_by_order_and_date(dated(refunds).dropna(subset="order_id"))
+    amount = or_zero("refunded").cast(EXACT_MONEY).alias("amount")
+    return totals.select(order_key(), "date", F.lit(load).alias("load"), amount)
+
+
+def _attributed(
+    stored: DataFrame, totals: DataFrame, affected: DataFrame, active: DataFrame
+) -> DataFrame:
+    """The ledger after new ``totals``, with the present city and channel of ``affected`` orders."""
+    unknown = dict.fromkeys(("city", "channel"), F.lit(None))
+    rows = upsert(stored, totals.withColumns(unknown), _LEDGER_KEY).dropna(subset="amount")
+    orders = mark_by_lookup(affected.select("order_key", "first.*"), active)
+    origins = orders.select("order_key", F.struct(*unknown).alias("origin"))
+    present = {name: F.expr(f"if(origin IS NULL, {name}, origin.{name})") for name in unknown}
+    return rows.join(origins, "order_key", "left").withColumns(present)
+
 
-    def _append_versions(self, orders: DataFrame, load: str) -> None:
-        stamp = {"version": F.coalesce(F.col("version") + 1, F.lit(1)), "loaded_by": F.lit(load)}
-        self._orders.append(orders.withColumns(stamp))
+def _affected_days(affected: DataFrame) -> dict[str, list[str | None]]:
+    """The dates whose ``orders`` and whose ``refunds`` change. The calendar bounds their number."""
+    dates = F.expr(
+        """map(
+            'orders', CASE
+                WHEN is_new AND held IS NOT NULL THEN array(first.date, held.date)
+                WHEN is_new OR moved THEN array(first.date)
+            END,
+            'refunds', if(is_new OR moved, concat(refund_dates, held_dates), refund_dates)
+        )"""
+    )
+    pairs = affected.select(F.explode(dates)).select("key", F.explode("value")).distinct().collect()
+    return {
+        kind: [day and day.isoformat() for key, day in pairs if key == kind]
+        for kind in ("orders", "refunds")
+    }
 
 
-def _order_key() -> Column:
-    """The order id in a form that is never null: a null-safe join could not use the buckets."""
-    return F.coalesce(F.concat(F.lit("#"), "order_id"), F.lit(""))
+def _parsed(labels: Iterable[str | None]) -> list[dt.date | None]:
+    return [label and dt.date.fromisoformat(label) for label in labels]

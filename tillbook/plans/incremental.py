@@ -5,18 +5,17 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.errors import MissingInputError
-from tillbook.operators.changes import apply_changes, diff
+from tillbook.operators.changes import apply_changes, diff, without_keys
+from tillbook.operators.cleaning import rejected_items
 from tillbook.operators.customers import active_customers
 from tillbook.operators.ledger import book_chosen
 from tillbook.operators.summary import summarize
-from tillbook.plans.consolidation import report_unreadable_files
+from tillbook.plans.consolidation import load_refunds, report_unreadable_files
 from tillbook.plans.history import History
 from tillbook.plans.publishing import Publisher
 from tillbook.schemas import ROUNDED_MONEY, SUMMARY_KEY
-from tillbook.sinks.warehouse import ACTIVE_CUSTOMERS, Warehouse
+from tillbook.sinks.warehouse import ACTIVE_CUSTOMERS, REFUNDS, REJECTED_ITEMS, Warehouse
 from tillbook.sources.deliveries import Delivery
-from tillbook.sources.files import FileKind
 from tillbook.storage.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
@@ -27,32 +26,45 @@ def apply_arrivals(
 ) -> DataFrame:
     """Store new and late orders and refunds, restate the dates they affect, return the changes.
 
-    Applying the same ``load`` again changes nothing, or finishes a run that was stopped.
+    Repeated refund rows all count, so only the name ``load`` tells a rerun. Applying the same load
+    again changes nothing, or finishes a run that was stopped.
     """
-    history = _history_behind(publisher)
-    history.add_orders(raw_orders, customers, load)
-    history.add_refunds(refunds, load)
-    days = history.days_affected_by(load)
-    log.info("Load %s affects %d dates", load, len(days))
-    return publisher.merge(history.report(days), days)
-
-
-def apply_delivery(delivery: Delivery, publisher: Publisher, load: str) -> DataFrame:
-    """Like :func:`apply_arrivals`, for files that come with a full and maybe new customer file."""
-    warehouse, customers = publisher.warehouse, delivery.require(FileKind.CUSTOMERS).customers
-    history = _history_behind(publisher)
-    report_unreadable_files(delivery, warehouse)
-    changes = _customer_changes(customers, warehouse)
-    # The lookup changes second, so that a run which stops in between finds the changes again.
-    history.reassign_customers(changes, load)
-    _update_lookup(changes, warehouse)
-    return apply_arrivals(delivery.orders, delivery.refunds, customers, publisher, load)
+    history = History(publisher.warehouse)
+    history.add(raw_orders, customers, refunds, load)
+    return _restate(history, publisher)
+
+
+def merge_delivery(
+    raw_orders: DataFrame, customers: DataFrame, refunds: DataFrame, publisher: Publisher
+) -> DataFrame:
+    """The daily run: merge new orders and the whole customer and refund files; return the changes.
+
+    Afterwards the tables and daily files equal those of a full reload. The warehouse may be empty
+    or come from a full load. Running a delivery again changes nothing, or finishes a stopped run.
+    """
+    warehouse = publisher.warehouse
+    history = History(warehouse)
+    with warehouse.loading():
+        _log_rejected_items(raw_orders, warehouse)
+        load_refunds(refunds, warehouse)
+        stored_refunds = warehouse.table(REFUNDS).read(bookkeeping=True)
+        history.add_with_whole_files(raw_orders, customers, stored_refunds)
+    return _restate(history, publisher)
+
+
+def apply_delivery(delivery: Delivery, publisher: Publisher) -> DataFrame:
+    """:func:`merge_delivery` for delivered files."""
+    report_unreadable_files(delivery.require(), publisher.warehouse)
+    return merge_delivery(delivery.orders, delivery.customers, delivery.refunds, publisher)
 
 
 def merge_customer_file(customers: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply a full customer file to the stored lookup of active customers; return the changes."""
-    changes = _customer_changes(customers, warehouse)
-    _update_lookup(changes, warehouse)
+    table = warehouse.table(ACTIVE_CUSTOMERS)
+    changes = stage(diff(table.read(), active_customers(customers), ["customer_id"]))
+    if not changes.isEmpty():
+        with scratch_scope(warehouse.spark):
+            table.replace(stage(apply_changes(table.read(), changes, ["customer_id"])))
     return changes.select("customer_id", "action", "old_city", "new_city")
 
 
@@ -77,20 +89,18 @@ def restate_for_customers(
     )
 
 
-def _history_behind(publisher: Publisher) -> History:
-    history = History(publisher.warehouse)
-    if history.is_empty() and publisher.known_days():
-        raise MissingInputError("The report was published by a full load, which keeps no history")
-    return history
-
-
-def _customer_changes(customers: DataFrame, warehouse: Warehouse) -> DataFrame:
-    stored = warehouse.table(ACTIVE_CUSTOMERS).read()
-    return stage(diff(stored, active_customers(customers), ["customer_id"]))
+def _restate(history: History, publisher: Publisher) -> DataFrame:
+    days = history.unpublished_days()
+    log.info("Restating %d dates", len(days))
+    changes = publisher.merge(history.report(days), days)
+    history.mark_published()
+    return changes
 
 
-def _update_lookup(changes: DataFrame, warehouse: Warehouse) -> None:
-    if not changes.isEmpty():
-        table = warehouse.table(ACTIVE_CUSTOMERS)
-        with scratch_scope(warehouse.spark):
-            table.replace(stage(apply_changes(table.read(), changes, ["customer_id"])))
+def _log_rejected_items(raw_orders: DataFrame, warehouse: Warehouse) -> None:
+    """Add the rejected items that the log lacks. Only the delivery's range of files is read."""
+    table, rejected = warehouse.table(REJECTED_ITEMS), stage(rejected_items(raw_orders))
+    first, last = rejected.agg(F.min("src_file"), F.max("src_file")).first()
+    if first is not None:
+        logged = table.read().where(F.col("src_file").between(first, last))
+        table.append(without_keys(rejected, logged, rejected.columns).hint("rebalance"))

@@ -7,10 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillbook.operators.changes import apply_changes, diff
-from tillbook.operators.summary import Days, list_dates, on_days
+from tillbook.operators.shaping import Days, on_days
+from tillbook.operators.summary import list_dates
 from tillbook.schemas import SUMMARY_KEY
 from tillbook.session import parallelism
-from tillbook.sinks.daily_csv import NAMED_FILES, Layout, export_days, withdraw_days
+from tillbook.sinks import daily_csv
+from tillbook.sinks.daily_csv import NAMED_FILES, Layout
 from tillbook.sinks.warehouse import DAILY_CITY_SALES, Warehouse
 from tillbook.storage.scratch import scratch_scope, stage
 
@@ -44,12 +46,19 @@ class Publisher:
         """The dates that were ever published, from the catalog alone."""
         return set(map(dt.date.fromisoformat, self._table.partition_values()))
 
-    def replace_all(self, summary: DataFrame) -> list[dt.date]:
-        """Make ``summary`` the whole report and return its dates. An empty one changes nothing."""
+    def replace_all(self, summary: DataFrame, orders: DataFrame | None = None) -> list[dt.date]:
+        """Make ``summary`` the whole report and return its dates.
+
+        An empty report takes the place of the old one only if there are clean ``orders``, which
+        are then all undated. Without any, the input is taken to be faulty, and nothing changes.
+        """
         written = self._write(summary)
-        if not written:
-            log.warning("There are no dated clean orders; nothing was published")
+        if not written and (orders is None or orders.isEmpty()):
+            log.warning("There are no clean orders; nothing was published")
             return written
+        if self.output_dir:
+            spark = self.warehouse.spark
+            daily_csv.withdraw_other_days(spark, written, self.output_dir, self.layout)
         self._withdraw(self.known_days().difference(written))
         return written
 
@@ -74,17 +83,19 @@ class Publisher:
         with scratch_scope(spark):
             rows = stage(summary)
             if self.output_dir:
-                days = export_days(rows, self.output_dir, self.layout)
+                days = daily_csv.export_days(rows, self.output_dir, self.layout)
             else:
                 days = list_dates(rows)
             if days:
-                self._table.replace(rows.repartition(parallelism(spark), "date"))
+                by_date = rows.repartition(parallelism(spark), "date")
+                with daily_csv.reporting_overflow(by_date, self._table.name) as watched:
+                    self._table.replace(watched)
         log.info("Published %d dates to %s", len(days), self._table.name)
         return days
 
     def _withdraw(self, days: Days) -> None:
         if days and self.output_dir:
-            withdraw_days(self.warehouse.spark, days, self.output_dir, self.layout)
+            daily_csv.withdraw_days(self.warehouse.spark, days, self.output_dir, self.layout)
         if days:
             self._table.empty_partitions(days)
 

@@ -5,17 +5,20 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning
 from tillbook.operators.cleaning import DedupPolicy, clean_orders
 from tillbook.operators.customers import active_customers
 from tillbook.operators.ledger import book_chosen
+from tillbook.operators.shaping import with_date
 from tillbook.operators.summary import daily_city_sales, summarize
 from tillbook.plans.consolidation import load_refunds, report_unreadable_files, summarize_stored
-from tillbook.sinks.daily_csv import DAY_FOLDERS, export_days
+from tillbook.plans.history import restart_history
+from tillbook.sinks.daily_csv import DAY_FOLDERS, export_report
 from tillbook.sinks.warehouse import ORDERS_CLEAN, Warehouse
 from tillbook.sources.deliveries import Delivery
-from tillbook.storage.scratch import stage
+from tillbook.storage.scratch import stage_and_count
 
 log = logging.getLogger(__name__)
 
@@ -42,14 +45,16 @@ def run_direct(
     """
     delivery.require()
     reports = Warehouse(delivery.files.sparkSession, f"{output_dir}/{REPORTS_FOLDER}")
-    orders = stage(clean_orders(delivery.orders, delivery.customers, policy))
+    orders, n_orders = stage_and_count(clean_orders(delivery.orders, delivery.customers, policy))
     refunds = delivery.refunds
+    active = active_customers(delivery.customers).agg(F.count("*")).scalar()
+    n_refunds, n_active = refunds.agg(F.count("*")).withColumn("active", active).first()
     outcome = DirectRun(
         unreadable_files=report_unreadable_files(delivery, reports),
-        active_customers=active_customers(delivery.customers).count(),
-        clean_orders=orders.count(),
-        refunds=refunds.count(),
-        dates=len(export_days(daily_city_sales(orders, refunds), output_dir, DAY_FOLDERS)),
+        active_customers=n_active,
+        clean_orders=n_orders,
+        refunds=n_refunds,
+        dates=len(export_report(daily_city_sales(orders, refunds), output_dir, DAY_FOLDERS)),
     )
     log.info("Finished the direct run: %s", outcome)
     return outcome
@@ -59,15 +64,17 @@ def load_staged(
     delivery: Delivery, staging: Warehouse, policy: DedupPolicy = DedupPolicy.MERGE_ITEMS
 ) -> None:
     """First half of the staged job: overwrite the Parquet folders orders_clean and refunds."""
-    delivery.require()
-    report_unreadable_files(delivery, staging)
-    staging.table(ORDERS_CLEAN).replace(clean_orders(delivery.orders, delivery.customers, policy))
-    load_refunds(delivery, staging)
+    report_unreadable_files(delivery.require(), staging)
+    kept = cleaning.kept_copies(cleaning.assess_copies(delivery.orders), delivery.customers, policy)
+    with staging.loading():
+        restart_history(staging, possible=False)
+        staging.table(ORDERS_CLEAN).replace_all(with_date(kept))
+        load_refunds(delivery.refunds, staging)
 
 
 def export_staged(staging: Warehouse, output_dir: str) -> list[dt.date]:
     """Second half of the staged job: write one CSV folder per date from the staged folders."""
-    return export_days(summarize_stored(staging), output_dir, DAY_FOLDERS)
+    return export_report(summarize_stored(staging), output_dir, DAY_FOLDERS)
 
 
 def summarize_one_delivery(delivery: Delivery, day: dt.date) -> DataFrame:

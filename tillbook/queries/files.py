@@ -114,7 +114,7 @@ READ_CUSTOMER_FILES_SQL = f"SELECT * REPLACE ({_IS_ACTIVE} AS is_active) FROM ({
 def load_refunds(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Copy all refund files into the typed refunds table, and return it."""
     warehouse = Workspace(spark, work_dir).warehouse
-    consolidation.load_refunds(_delivery_of(FileKind.REFUNDS, spark, data_dir), warehouse)
+    consolidation.load_refunds(_delivery_of(FileKind.REFUNDS, spark, data_dir).refunds, warehouse)
     return warehouse.table(REFUNDS).read()
 
 

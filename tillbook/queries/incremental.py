@@ -1,8 +1,9 @@
 """Bringing stored tables up to date: each query stores an earlier state, then applies the rest."""
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import wall_clock
@@ -11,24 +12,29 @@ from tillbook.operators.customers import active_customers
 from tillbook.operators.joins import balanced_join
 from tillbook.operators.ledger import book_chosen
 from tillbook.operators.summary import summarize
-from tillbook.plans import incremental
+from tillbook.plans import consolidation, incremental
 from tillbook.plans.history import History
 from tillbook.plans.publishing import Publisher
 from tillbook.queries import sql_parts as sql
 from tillbook.queries.workspace import Workspace
-from tillbook.schemas import MEASURES, SUMMARY_KEY
+from tillbook.schemas import MEASURES, ORDERS_CLEAN, SUMMARY_KEY
 from tillbook.sinks.warehouse import ACTIVE_CUSTOMERS
 from tillbook.sources.tables import RawTables
 from tillbook.storage.scratch import stage
 
 CUTOFF = dt.date(2025, 4, 1)
+# The days whose order files open the deliveries that follow the first.
+DELIVERY_DAYS = (dt.date(2025, 4, 29), dt.date(2025, 4, 30))
 
 _REPORT = sql.summary(sql.ORDERS)
 
 
+def _delivered_before(day: dt.date) -> Column:
+    return F.col("src_file") < f"orders_{day}"
+
+
 def _delivered_before_and_since(orders: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
-    is_early = F.col("src_file") < f"orders_{cutoff}"
-    return orders.where(is_early), orders.where(~is_early)
+    return orders.where(_delivered_before(cutoff)), orders.where(~_delivered_before(cutoff))
 
 
 def merge_new_orders(
@@ -38,9 +44,11 @@ def merge_new_orders(
     raw = RawTables(spark, data_dir)
     history = History(Workspace(spark, work_dir).warehouse)
     early, late = _delivered_before_and_since(raw.orders, cutoff)
-    history.add_orders(early, raw.customers, "initial")
-    history.add_orders(late, raw.customers, "increment")
-    return history.clean_orders("loaded_by")
+    history.add(early, raw.customers)
+    history.add(late, raw.customers)
+    loaded_by = F.when(_delivered_before(cutoff), "initial").otherwise("increment")
+    stored = history.clean_orders(bookkeeping=True)
+    return stored.select(*ORDERS_CLEAN.names, loaded_by.alias("loaded_by"))
 
 
 MERGE_NEW_ORDERS_SQL = f"""
@@ -81,6 +89,56 @@ SELECT b.*,
 FROM ({_REPORT}) AS b LEFT JOIN ({_EARLY_REPORT}) AS a ON {sql.same("a", "b")}"""
 
 
+def apply_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    days: Sequence[dt.date] = DELIVERY_DAYS,
+) -> DataFrame:
+    """Consolidate the first delivery, apply the others, and tell which one last changed a row."""
+    raw, publisher = RawTables(spark, data_dir), Workspace(spark, work_dir).publisher
+    delivery = sum(((~_delivered_before(day)).cast("int") for day in days), F.lit(1))
+
+    def files_of(number: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return (
+            raw.read("raw_orders").where(delivery == number),
+            raw.prior_customers if number == 1 else raw.customers,
+            raw.read("refund_deliveries").where(F.col("delivery") == number),
+        )
+
+    consolidation.load_tables(*files_of(1), publisher.warehouse)
+    consolidation.aggregate(publisher)
+    changed = publisher.published().where("false").select(*SUMMARY_KEY, F.lit(1).alias("number"))
+    for number in range(2, len(days) + 2):
+        changes = incremental.merge_delivery(*files_of(number), publisher)
+        changed = changed.union(changes.select(*SUMMARY_KEY, F.lit(number)))
+
+    last = changed.groupBy(*SUMMARY_KEY).agg(F.max("number").alias("changed_by"))
+    rows = balanced_join(publisher.published(), last, SUMMARY_KEY, "left", nulls_match=True)
+    return rows.fillna({"changed_by": 1})
+
+
+def _report_after(number: int) -> str:
+    later = DELIVERY_DAYS[number - 1 :]
+    return sql.substituting(
+        _REPORT,
+        raw_orders="FROM raw_orders" + (f" WHERE src_file < 'orders_{later[0]}'" if later else ""),
+        raw_customers="FROM prior_customers" if number == 1 else "FROM raw_customers",
+        raw_refunds=f"FROM refund_deliveries WHERE delivery = {number}",
+    )
+
+
+APPLY_DELIVERY_SQL = f"""
+SELECT c.*,
+    CASE WHEN NOT ({sql.same("b", "c", *MEASURES)}) THEN 3
+        WHEN NOT ({sql.same("a", "b", *MEASURES)}) THEN 2
+        ELSE 1
+    END AS changed_by
+FROM ({_report_after(3)}) AS c
+LEFT JOIN ({_report_after(2)}) AS b ON {sql.same("b", "c")}
+LEFT JOIN ({_report_after(1)}) AS a ON {sql.same("a", "c")}"""
+
+
 def merge_customer_snapshot(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

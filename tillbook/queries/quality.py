@@ -1,14 +1,17 @@
 """Constraint checks over the raw tables, the cleaned data and the archived exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import clean_headers, clean_orders
 from tillbook.operators.shaping import parse_created_at
 from tillbook.operators.summary import daily_city_sales
+from tillbook.plans.enforcement import QUARANTINE, load_with_constraints
 from tillbook.queries import sql_parts as sql
 from tillbook.queries.cleaning import CLEAN_ORDERS_SQL
+from tillbook.queries.workspace import Workspace
 from tillbook.reports import quality
-from tillbook.schemas import MEASURES
+from tillbook.schemas import EXACT_MONEY, MEASURES, TEXT
 from tillbook.sources.tables import RawTables
 from tillbook.storage.scratch import stage
 
@@ -104,3 +107,46 @@ SELECT * FROM (
     )
 )
 WHERE rule IS NOT NULL"""
+
+
+def enforce_warehouse_constraints(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store the orders and refunds that meet the constraints; return the quarantined ones."""
+    raw, warehouse = RawTables(spark, data_dir), Workspace(spark, work_dir).warehouse
+    refunds = raw.refunds.withColumn("src_file", F.lit(None).cast(TEXT))
+    load_with_constraints(raw.orders, raw.customers, refunds, warehouse)
+    amount = F.coalesce("orders_clean.total_amount", "refunds.amount").cast(EXACT_MONEY)
+    quarantined = warehouse.table(QUARANTINE).read()
+    return quarantined.select(
+        "table_name",
+        "rule",
+        F.coalesce("orders_clean.order_id", "refunds.order_id").alias("order_id"),
+        "refunds.refund_id",
+        amount.alias("amount"),
+        F.coalesce("orders_clean.created_at", "refunds.created_at").alias("created_at"),
+    )
+
+
+ENFORCE_WAREHOUSE_CONSTRAINTS_SQL = f"""
+WITH o AS (
+    SELECT *, CASE WHEN order_id IS NULL THEN 'null_order_id'
+        WHEN channel IS NULL THEN 'null_channel'
+    END AS rule
+    FROM ({sql.ORDERS})
+), r AS (
+    SELECT *, CASE WHEN order_id IS NULL THEN 'null_order_id'
+        WHEN amount IS NULL THEN 'null_amount'
+        WHEN order_id NOT IN (SELECT order_id FROM o WHERE rule IS NULL) THEN 'no_stored_order'
+    END AS broken
+    FROM ({sql.REFUNDS})
+)
+SELECT 'orders_clean' AS table_name, rule, order_id, CAST(NULL AS VARCHAR) AS refund_id,
+    total_amount AS amount, created AS created_at
+FROM o WHERE rule IS NOT NULL
+UNION ALL
+SELECT 'refunds', coalesce(broken, 'duplicate_refund_id'), order_id, refund_id, amount, created
+FROM r
+QUALIFY broken IS NOT NULL OR row_number() OVER (
+    PARTITION BY refund_id, broken ORDER BY abs(amount), amount, created NULLS LAST, order_id
+) > 1"""

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import ledger, refunds, summary
 from tillbook.operators.cleaning import clean_headers
-from tillbook.operators.shaping import with_date
+from tillbook.operators.shaping import Days
 from tillbook.plans import publishing
 from tillbook.plans.backfill import backfill
 from tillbook.queries import sql_parts as sql
 from tillbook.queries.workspace import Workspace
 from tillbook.reports import drafts
-from tillbook.sinks.daily_csv import export_days
+from tillbook.sinks.daily_csv import export_report
 from tillbook.sources.exports import read_export_lines
 from tillbook.sources.tables import RawTables
 
@@ -23,18 +23,23 @@ BACKFILL_FIRST, BACKFILL_LAST = dt.date(2025, 3, 1), dt.date(2025, 3, 31)
 _FILE_NAME = "'daily_summary_' || strftime(date, '%Y%m%d') || '.csv'"
 
 
-def _report(
-    spark: SparkSession, data_dir: str, days: summary.Days | None = None, *, half_even: bool = False
-) -> DataFrame:
+def _report(spark: SparkSession, data_dir: str, *, half_even: bool = False) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    entries = ledger.book(raw.orders, raw.customers, raw.refunds)
+    return summary.summarize(entries, half_even=half_even)
+
+
+def _report_of_days(spark: SparkSession, data_dir: str, days: Days) -> DataFrame:
     raw = RawTables(spark, data_dir)
-    entries = ledger.book(raw.orders, raw.customers, summary.on_days(with_date(raw.refunds), days))
-    return summary.summarize(summary.on_days(entries, days), half_even=half_even)
+    entries = ledger.book_days(raw.read("raw_orders"), raw.customers, raw.refunds, days)
+    return summary.summarize(entries)
 
 
 def daily_city_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish orders, customers, items and revenue per day, city and channel; return the table."""
-    publisher = Workspace(spark, work_dir).publisher
-    publisher.replace_all(_report(spark, data_dir))
+    raw, publisher = RawTables(spark, data_dir), Workspace(spark, work_dir).publisher
+    report = summary.summarize(ledger.book(raw.orders, raw.customers, raw.refunds))
+    publisher.replace_all(report, clean_headers(raw.orders, raw.customers))
     return publisher.published()
 
 
@@ -44,7 +49,7 @@ DAILY_CITY_SALES_SQL = sql.summary(sql.ORDERS)
 def export_daily_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the report as one named CSV file per day, and return the records that they hold."""
     output_dir = Workspace(spark, work_dir).output_dir
-    export_days(_report(spark, data_dir), output_dir)
+    export_report(_report(spark, data_dir), output_dir)
     return read_export_lines(spark, output_dir)
 
 
@@ -75,7 +80,7 @@ def publish_previous_day(
 ) -> DataFrame:
     """Publish the day before ``run_date``, leaving all other days as they are."""
     publisher = Workspace(spark, work_dir).publisher
-    report_of = partial(_report, spark, data_dir)
+    report_of = partial(_report_of_days, spark, data_dir)
     return publishing.publish_previous_day(report_of, publisher, run_date)
 
 
@@ -89,11 +94,15 @@ def backfill_summary_range(
     work_dir: str | None = None,
     first: dt.date = BACKFILL_FIRST,
     last: dt.date = BACKFILL_LAST,
+    name: str | None = None,
 ) -> DataFrame:
-    """Republish a range of days, or resume doing so, and return what was published for each."""
+    """Republish a range of days, or resume doing so, and return what was published for each.
+
+    ``name``, which defaults to the range, tells what to resume. A new one republishes every day.
+    """
     publisher = Workspace(spark, work_dir).publisher
-    report_of = partial(_report, spark, data_dir)
-    return backfill(report_of, publisher, first, last, name=f"{first}_to_{last}")
+    report_of = partial(_report_of_days, spark, data_dir)
+    return backfill(report_of, publisher, first, last, name=name or f"{first}_to_{last}")
 
 
 BACKFILL_SUMMARY_RANGE_SQL = f"""
@@ -181,14 +190,13 @@ FROM (
 def uncleaned_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report over all documents without business rules, with estimated customer counts."""
     raw = RawTables(spark, data_dir)
-    return drafts.uncleaned_summary(raw.read("raw_orders"), raw.customers, raw.refunds)
+    return drafts.uncleaned_summary(raw.orders, raw.customers, raw.refunds)
 
 
 def uncleaned_summary_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report over all documents without business rules, with exact customer counts."""
     raw = RawTables(spark, data_dir)
-    orders = raw.read("raw_orders")
-    return drafts.uncleaned_summary(orders, raw.customers, raw.refunds, approximate=False)
+    return drafts.uncleaned_summary(raw.orders, raw.customers, raw.refunds, approximate=False)
 
 
 _ANY_CITY = """
@@ -202,7 +210,7 @@ UNCLEANED_SUMMARY_EXACT_SQL = _two_grains(
 def two_grain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report that counts each paid order once, but the valid items of all its copies."""
     raw = RawTables(spark, data_dir)
-    return drafts.two_grain_summary(raw.read("raw_orders"), raw.customers, raw.refunds)
+    return drafts.two_grain_summary(raw.orders, raw.customers, raw.refunds)
 
 
 _PAID_AND_ACTIVE = f"""

@@ -9,13 +9,15 @@ import datetime as dt
 import logging
 import posixpath
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.functions.times import date_label
-from tillbook.schemas import EXPORT_PREFIX, EXPORT_SEPARATOR, SUMMARY
+from tillbook.schemas import EXPORT_PREFIX, EXPORT_SEPARATOR, MONEY_MEASURES, SUMMARY
 from tillbook.session import parallelism
 from tillbook.storage.filesystem import Folder
 
@@ -42,14 +44,14 @@ def export_days(summary: DataFrame, location: str, layout: Layout = NAMED_FILES)
     """Write or replace the file of every date in ``summary``, and return those dates."""
     spark = summary.sparkSession
     output = Folder(spark, location)
-    by_day = (
-        summary.select(*SUMMARY.names, date_label("date").cast("int").alias("day"))
-        .repartition(parallelism(spark), "day")
-        .sortWithinPartitions("day", "city", "channel")
-    )
+    labelled = summary.select(*SUMMARY.names, date_label("date").cast("int").alias("day"))
     days = []
-    with output.temporary_subfolder("_staging") as staging:
-        by_day.write.partitionBy("day").option("maxRecordsPerFile", 0).csv(
+    with (
+        output.temporary_subfolder("_staging") as staging,
+        reporting_overflow(labelled.repartition(parallelism(spark), "day"), output.uri) as by_day,
+    ):
+        in_order = by_day.sortWithinPartitions("day", "city", "channel")
+        in_order.write.partitionBy("day").option("maxRecordsPerFile", 0).csv(
             f"{output.uri}/{staging}",
             mode="append",
             sep=EXPORT_SEPARATOR,
@@ -70,6 +72,35 @@ def export_days(summary: DataFrame, location: str, layout: Layout = NAMED_FILES)
     return sorted(days)
 
 
+def export_report(summary: DataFrame, location: str, layout: Layout = NAMED_FILES) -> list[dt.date]:
+    """Make ``summary`` all that the folder reports: write its dates, and withdraw all others."""
+    days = export_days(summary, location, layout)
+    withdraw_other_days(summary.sparkSession, days, location, layout)
+    return days
+
+
+@contextmanager
+def reporting_overflow(summary: DataFrame, target: str) -> Iterator[DataFrame]:
+    """Yield ``summary`` to be written once, then warn of amounts that were too large to show."""
+    observed = Observation()
+    lost = F.expr(" OR ".join(f"{name} IS NULL" for name in MONEY_MEASURES))
+    figures = F.count_if(lost).alias("rows"), F.min(F.when(lost, date_label("date"))).alias("first")
+    yield summary.observe(observed, *figures)
+    if observed.get["rows"]:
+        message = "%(rows)d rows in %(target)s, from %(first)s on, lack an amount of over 16 digits"
+        log.warning(message, {**observed.get, "target": target})
+
+
+def withdraw_other_days(
+    spark: SparkSession, kept: Iterable[dt.date], location: str, layout: Layout = NAMED_FILES
+) -> None:
+    """Withdraw every daily file, of either layout, but those of the ``kept`` dates."""
+    output, label = Folder(spark, location), EXPORT_PREFIX + "[0-9]" * 8
+    found = {*output.glob(f"{label}.csv"), *output.glob(f"{label}/*.csv")}
+    for path in sorted(found.difference(map(layout.path, kept))):
+        _withdraw(output, path)
+
+
 def withdraw_days(
     spark: SparkSession, days: Iterable[dt.date], location: str, layout: Layout = NAMED_FILES
 ) -> None:

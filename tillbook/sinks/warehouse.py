@@ -1,12 +1,14 @@
 """The warehouse: a folder of Parquet tables that are also registered in Spark's catalog."""
 
 import hashlib
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
-from typing import Self
+import json
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+from typing import Any, Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,20 +18,23 @@ from tillbook.session import parallelism
 from tillbook.storage.filesystem import Folder
 
 _CLAIMS_FOLDER = "_tables"
-_BUCKET_MARKER = "_buckets-"
+_NOTES = f"{_CLAIMS_FOLDER}/notes.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """The name and columns of a table, and how its files are laid out.
 
-    A table with ``bucket_by`` is joined and grouped on that column without being shuffled.
+    ``bookkeeping`` columns are stored too, but read only on request. A table with ``bucket_by``,
+    a column and a count, is joined and grouped on that column without being shuffled.
     """
 
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
-    bucket_by: str | None = None
+    bookkeeping: StructType = field(default_factory=StructType)
+    bucket_by: tuple[str, int] | None = None
 
     def per_load(self) -> Self:
         """The same table with one more partition column, ``loaded_by``, that names a load."""
@@ -37,8 +42,15 @@ class TableSpec:
         return replace(self, schema=schema, partition_by=(*self.partition_by, "loaded_by"))
 
 
-ORDERS_CLEAN = TableSpec("orders_clean", schemas.ORDERS_CLEAN)
-REFUNDS = TableSpec("refunds", schemas.REFUNDS)
+ORDERS_CLEAN = TableSpec(
+    "orders_clean",
+    schemas.ORDERS_CLEAN,
+    ("date",),
+    schemas.struct(src_file=schemas.TEXT, src_pos=schemas.COUNT, date=schemas.DATE),
+)
+# First copies whose customer is not active. They keep later copies out, and may be revived.
+ORDERS_DROPPED = replace(ORDERS_CLEAN, name="orders_dropped")
+REFUNDS = TableSpec("refunds", schemas.REFUNDS, ("date",), schemas.struct(date=schemas.DATE))
 DAILY_CITY_SALES = TableSpec("daily_city_sales", schemas.SUMMARY, ("date",))
 REJECTED_ITEMS = TableSpec("rejected_items", schemas.REJECTED_ITEMS)
 UNREADABLE_FILES = TableSpec("unreadable_files", schemas.struct(path=schemas.TEXT))
@@ -51,10 +63,10 @@ class Table:
     def __init__(self, warehouse: "Warehouse", spec: TableSpec) -> None:
         self.name = f"`{warehouse.database}`.{spec.name}"
         self.spec = spec
-        self._spark = warehouse.spark
+        self.warehouse, self._spark = warehouse, warehouse.spark
         self._folder = Folder(self._spark, f"{warehouse.location}/{spec.name}")
-        self._values = [name for name in spec.schema.names if name not in spec.partition_by]
-        self._buckets = warehouse.buckets
+        self._columns = schemas.struct(spec.schema, spec.bookkeeping)
+        self._values = [name for name in self._columns.names if name not in spec.partition_by]
 
     def create(self) -> None:
         """Create the table if it is absent, and take over the files that earlier runs left."""
@@ -63,13 +75,13 @@ class Table:
         if self.spec.partition_by:
             layout.append(f"PARTITIONED BY ({', '.join(self.spec.partition_by)})")
         if self.spec.bucket_by:
-            self._pin_bucket_count()
-            layout.append(f"CLUSTERED BY ({self.spec.bucket_by}) INTO {self._buckets} BUCKETS")
+            layout.append("CLUSTERED BY ({}) INTO {} BUCKETS".format(*self.spec.bucket_by))
         self._spark.sql(
             f"""
-            CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.schema.toDDL()})
+            CREATE TABLE IF NOT EXISTS {self.name} ({self._columns.toDDL()})
             USING parquet
             OPTIONS (
+                '__globPaths__' 'false',
                 'partitionOverwriteMode' 'dynamic',
                 'mapreduce.fileoutputcommitter.marksuccessfuljobs' 'true'
             )
@@ -85,13 +97,16 @@ class Table:
         """Make the session forget which files the table had."""
         self._spark.catalog.refreshTable(self.name)
 
-    def read(self) -> DataFrame:
+    def read(self, *, bookkeeping: bool = False) -> DataFrame:
         """The rows that are stored now."""
         self.refresh()
-        return self._spark.table(self.name).select(*self.spec.schema.names)
+        columns = self._columns if bookkeeping else self.spec.schema
+        return self._spark.table(self.name).select(*columns.names)
 
     def is_complete(self) -> bool:
-        """Whether the last full replacement of an unpartitioned table ran to its end."""
+        """Whether the table was replaced in full, and the last such write ran to its end."""
+        if self.spec.partition_by:
+            return self.warehouse.note(f"{self.spec.name}_complete", False)
         return self._folder.exists("_SUCCESS")
 
     def append(self, rows: DataFrame) -> None:
@@ -102,6 +117,33 @@ class Table:
         """Replace the partitions that occur in ``rows``, or all of an unpartitioned table."""
         self._insert(rows, overwrite=True)
 
+    def replace_all(self, rows: DataFrame) -> int:
+        """Make ``rows`` the whole table, of one partition column at most; return their number."""
+        if not self.spec.partition_by:
+            observed = Observation()
+            self.replace(rows.observe(observed, F.count("*").alias("rows")))
+            return observed.get["rows"]
+        self.warehouse.set_notes({f"{self.spec.name}_complete": False})
+        count = self.replace_partitions(rows, self.partition_values())
+        self.warehouse.set_notes({f"{self.spec.name}_complete": True})
+        return count
+
+    def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> int:
+        """Like :meth:`replace`, but also empty those of ``values`` that ``rows`` lack.
+
+        A small partition is written as one file, and a large one by many tasks. Returns the
+        number of rows.
+        """
+        (column,) = self.spec.partition_by
+        label = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
+        figures = F.count("*").alias("rows"), F.to_json(F.collect_set(label)).alias("labels")
+        observed = Observation()
+        self.replace(rows.hint("rebalance", column).observe(observed, *figures))
+        written = json.loads(observed.get["labels"])
+        if missing := set(map(_partition_label, values)).difference(written):
+            self.empty_partitions(missing)
+        return observed.get["rows"]
+
     def replace_load(self, rows: DataFrame, load: str) -> None:
         """Store ``rows`` as one load of a per-load table. Doing so twice stores them once."""
         self.replace(rows.withColumn("loaded_by", F.lit(load)))
@@ -114,11 +156,19 @@ class Table:
     def empty_partitions(self, values: Iterable[object]) -> None:
         """Replace partitions of a table that has one partition column with no rows."""
         (column,) = self.spec.partition_by
+        present = self.partition_values()
+        chosen = present.intersection(map(_partition_label, values))
+        if len(chosen) == len(present) > 1:
+            # One write then does for all of them.
+            writer = self._spark.range(0).to(self._columns).write.partitionBy(column)
+            writer.option("partitionOverwriteMode", "static").parquet(self._folder.uri, "overwrite")
+            self._spark.sql(f"REPAIR TABLE {self.name} DROP PARTITIONS")
+            return
         nothing = f"SELECT {', '.join('NULL' for _ in self._values)} WHERE false"
-        for value in self.partition_values().intersection(map(str, values)):
+        for value in chosen:
             self._spark.sql(
                 f"INSERT OVERWRITE {self.name} PARTITION ({column} = :value) {nothing}",
-                args={"value": value},
+                args={"value": None if value == _NULL_PARTITION else value},
             )
 
     def _claim_folder(self) -> bool:
@@ -131,18 +181,12 @@ class Table:
         self._folder.create()
         return existed
 
-    def _pin_bucket_count(self) -> None:
-        # The count can never change, so it is kept with the files and not only in the catalog.
-        if markers := self._folder.glob(f"{_BUCKET_MARKER}*"):
-            self._buckets = int(markers[0].removeprefix(_BUCKET_MARKER))
-        else:
-            self._folder.create(f"{_BUCKET_MARKER}{self._buckets}")
-
     def _insert(self, rows: DataFrame, *, overwrite: bool) -> None:
         rows = rows.select(*self._values, *self.spec.partition_by)
         if self.spec.bucket_by:
             # Otherwise every task would write a file for every bucket.
-            rows = rows.repartition(self._buckets, self.spec.bucket_by)
+            column, buckets = self.spec.bucket_by
+            rows = rows.repartition(buckets, column)
         rows.write.insertInto(self.name, overwrite)
 
 
@@ -150,7 +194,7 @@ class Warehouse:
     """The tables in ``location``, which SQL users find as ``<database>.<table>``.
 
     The folder is all that jobs share: a new session registers whatever it finds there. One job
-    at a time may write to a table. ``buckets`` applies to bucketed tables that do not exist yet.
+    at a time may write to it. ``buckets`` is the least number of buckets for a new index.
     """
 
     def __init__(
@@ -161,7 +205,8 @@ class Warehouse:
         buckets: int | None = None,
     ) -> None:
         self.spark = spark
-        self.location = Folder(spark, location).uri
+        self._folder = Folder(spark, location)
+        self.location = self._folder.uri
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"tillbook_{digest[:16]}"
         self.buckets = buckets or parallelism(spark)
@@ -182,7 +227,24 @@ class Warehouse:
             self._tables[spec.name] = table
         return self._tables[spec.name]
 
-    def view(self, name: str, query: str) -> None:
-        """Offer ``query`` to SQL users as ``name``, unless that name is taken."""
-        if not self.spark.catalog.tableExists(f"`{self.database}`.{name}"):
-            self.spark.sql(f"CREATE VIEW `{self.database}`.{name} AS {query}")
+    def note(self, key: str, default: Any = None) -> Any:
+        """A small value that an earlier step or job left with :meth:`set_notes`."""
+        return self._notes().get(key, default)
+
+    def set_notes(self, values: dict[str, Any]) -> None:
+        """Store JSON values beside the tables: all of them, or after a stop none."""
+        self._folder.write_text(_NOTES, json.dumps(self._notes() | values))
+
+    @contextmanager
+    def loading(self) -> Iterator[None]:
+        """Mark the tables as out of step with each other, until the block has run to its end."""
+        self.set_notes({"loading": True})
+        yield
+        self.set_notes({"loading": False})
+
+    def _notes(self) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(_NOTES)) if self._folder.exists(_NOTES) else {}
+
+
+def _partition_label(value: object) -> str:
+    return _NULL_PARTITION if value is None else str(value)

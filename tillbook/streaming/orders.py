@@ -1,5 +1,7 @@
 """Streams over order files and order documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from tillbook.plans.publishing import Publisher
 from tillbook.schemas import ARRIVAL, COUNT, FLAG, TEXT, WALL_CLOCK, struct
 from tillbook.sinks.warehouse import TableSpec, Warehouse
 from tillbook.sources import order_files
-from tillbook.sources.files import FileKind
+from tillbook.sources.files import FileKind, empty_files, watch_folder
 from tillbook.sources.tables import spread
 from tillbook.storage.scratch import stage
 from tillbook.streaming.runner import Schedule, start, start_pair
@@ -43,15 +45,34 @@ HOURLY_HEALTH = TableSpec(
 )
 
 
+def ingest_folder(location: str, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
+    """:func:`ingest_order_files` for the files that land below ``location``, empty ones too."""
+    spark, ledger = warehouse.spark, warehouse.table(FILE_LEDGER)
+
+    def with_empty_files(batch: DataFrame, load: str) -> DataFrame:
+        known = ledger.read().where(~F.col("readable") & (F.col("loaded_by") != load))
+        empty = empty_files(spark, location).where(FileKind.ORDERS.matches())
+        return stage(batch.unionByName(empty.join(known, "path", "anti")))
+
+    return ingest_order_files(watch_folder(spark, location), warehouse, schedule, with_empty_files)
+
+
 def ingest_order_files(
-    files: DataFrame, warehouse: Warehouse, schedule: Schedule
+    files: DataFrame,
+    warehouse: Warehouse,
+    schedule: Schedule,
+    complete: Callable[[DataFrame, str], DataFrame] = lambda batch, _load: batch,
 ) -> StreamingQuery:
-    """Land the documents of arriving order files, quarantine unreadable ones, keep a ledger."""
+    """Land the documents of arriving order files, quarantine unreadable ones, keep a ledger.
+
+    ``complete`` may add files that the stream itself cannot see to each batch.
+    """
     specs = (LANDED_ORDERS, QUARANTINED_FILES, FILE_LEDGER)
     landing, quarantine, ledger = map(warehouse.table, specs)
 
     def store(batch: DataFrame, load: str) -> None:
-        parsed = stage(order_files.parse_order_files(spread(batch, "path")))
+        batch = complete(batch, load)
+        parsed = order_files.parse_order_files(spread(batch, "path"))
         unreadable = batch.join(order_files.unreadable_files(parsed), "path", "semi")
         landing.replace_load(order_files.documents(parsed), load)
         quarantine.replace_load(unreadable, load)
@@ -72,7 +93,7 @@ def maintain_clean_orders(
 
     def store(batch: DataFrame, load: str) -> None:
         reject_log.replace_load(rejected_items(batch), load)
-        history.add_orders(spread(batch, *ARRIVAL), customers, load)
+        history.add(spread(batch, *ARRIVAL), customers)
 
     return start(raw_orders, store, schedule)
 
