@@ -1,5 +1,6 @@
 """Building rows, and comparing results regardless of their order."""
 
+import tomllib
 from collections import Counter
 from decimal import Decimal
 from itertools import count
@@ -84,6 +85,12 @@ def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def declared_columns(query: str) -> list[tuple[str, str]]:
+    """The names and types that the result of ``query`` must have."""
+    declared = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
+    return [tuple(column.split(":")) for column in declared[query].split()]
+
+
 def file_texts(folder: Path) -> dict[str, str]:
     """The text of every CSV file below ``folder``, by its relative path."""
     paths = folder.rglob("*.csv")

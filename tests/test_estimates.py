@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_data, shop
-from tests.helpers import bag, duckdb_over, frame, item, order
+from tests.helpers import bag, declared_columns, duckdb_over, frame, item, order
 from tillbook.models import forecast, recommend, refund_risk, segments
 from tillbook.operators import cleaning
 from tillbook.operators.shaping import dated
@@ -183,6 +183,7 @@ def test_recommendations_beat_the_bestsellers(spark, data_dir, exact):
     ("query", "key", "estimate"),
     [
         (estimates.approx_unique_customers, ["date", "city", "channel"], "unique_customers"),
+        (summaries.uncleaned_summary, ["date", "city", "channel"], "unique_customers"),
         (estimates.approx_customer_reach, ["city", "period", "period_start"], "customers"),
         (estimates.approx_order_value_quantiles, ["month", "city", "channel"], "p99_eur"),
         (estimates.forecast_city_revenue, ["city", "date"], "forecast_eur"),
@@ -192,7 +193,9 @@ def test_recommendations_beat_the_bestsellers(spark, data_dir, exact):
     ],
 )
 def test_awkward_rows_get_one_finite_estimate_per_key(spark, tmp_path, query, key, estimate):
-    result = query(spark, str(awkward_data.write(tmp_path, awkward_data.tables()))).toPandas()
+    rows = query(spark, str(awkward_data.write(tmp_path, awkward_data.tables())))
+    assert rows.dtypes == declared_columns(query.__name__)
+    result = rows.toPandas()
     assert len(result) and not result.duplicated(key).any()
     assert np.isfinite(result[estimate].astype(float)).all()
 

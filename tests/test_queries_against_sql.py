@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the same rows as DuckDB, using equi-joins only."""
+"""Every query that SQL can state has its declared types and DuckDB's rows, by equi-joins only."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests import awkward_data
-from tests.helpers import bag, duckdb_over, final_plan
+from tests.helpers import bag, declared_columns, duckdb_over, final_plan
 from tillbook.errors import MissingInputError
 from tillbook.queries.catalog import all_queries, sql_for
 from tillbook.storage.scratch import scratch_scope
@@ -46,7 +46,7 @@ def results(spark, folders, request):
     def run(data, name):
         with scratch_scope(spark):
             result = all_queries()[name](spark, folders[data])
-            return result.columns, bag(result), final_plan(result)
+            return result.dtypes, bag(result), final_plan(result)
 
     tests = (test for test in request.session.items if test.function is test_query_matches_sql)
     selected = [test.callspec.params["case"] for test in tests]
@@ -60,7 +60,8 @@ def test_query_matches_sql(results, folders, case):
     data, name = case
     expected = duckdb_over(folders[data]).execute(sql_for(name))
     columns, rows, plan = results[case].result()
-    assert columns == [column[0] for column in expected.description]
+    assert columns == declared_columns(name)
+    assert list(dict(columns)) == [column[0] for column in expected.description]
     assert rows == bag(expected.fetchall())
     assert rows or data == "empty"
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
