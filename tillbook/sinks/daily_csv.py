@@ -67,6 +67,8 @@ def export_days(summary: DataFrame, location: str, layout: Layout = NAMED_FILES)
             label = written.split("/")[1].removeprefix("day=")
             days.append(dt.date.fromisoformat(label.zfill(8)))
             output.move(written, layout.path(days[-1]))
+    if not days and not summary.isEmpty():
+        raise OSError(f"The daily files were written, but not found in {output.uri}")
     _withdraw_neighbours(output, set(map(layout.path, days)))
     log.info("Wrote %d daily files to %s", len(days), output.uri)
     return sorted(days)

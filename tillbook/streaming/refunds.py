@@ -24,6 +24,8 @@ from tillbook.streaming.runner import Schedule, start_pair
 # A refund matches orders of at most this age. It is also the length of a period.
 MATCH_WINDOW = dt.timedelta(days=7)
 
+_REFUNDS_PER_PART = 256
+
 ORDER_EVENTS = TableSpec(
     "paid_order_events", struct(order_id=TEXT, ordered_at=WALL_CLOCK, period=INT), ("period",)
 ).per_load()
@@ -96,10 +98,18 @@ def _split(table: Table, load: str, periods: set[int]) -> tuple[DataFrame, DataF
 
 
 def _match(refunds: DataFrame, orders: DataFrame) -> DataFrame:
+    """A much-refunded order's refunds are dealt into parts, each of which meets all its times."""
+    keys = ["order_id", "period"]
+    parts = refunds.groupBy(keys).agg(F.ceil(F.count("*") / _REFUNDS_PER_PART).alias("parts"))
+    own_part = F.pmod(F.xxhash64(*refunds.columns), F.col("parts"))
+    dealt = balanced_join(refunds, parts, keys).withColumn("part", own_part)
+
     reach = orders.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    offered = balanced_join(reach, parts, keys).withColumn("part", every_part).drop("parts")
     delay = F.col("refunded_at") - F.col("ordered_at")
     return (
-        balanced_join(refunds, reach, ["order_id", "period"])
+        balanced_join(dealt, offered, [*keys, "part"])
         .where(delay.between(dt.timedelta(0), MATCH_WINDOW))
         .withColumn("delay_seconds", whole_seconds(delay))
     )
