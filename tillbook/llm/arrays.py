@@ -26,6 +26,12 @@ def in_blocks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iter
         yield pa.Table.from_batches(held)
 
 
+def runs_of(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive slices that cover ``lengths``, each of which sums to about ``size``."""
+    starts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size, prepend=-1)).tolist()
+    return map(slice, starts, [*starts[1:], len(lengths)])
+
+
 def lengths_of(strings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The number of bytes of each string."""
     return pc.binary_length(strings).to_numpy()

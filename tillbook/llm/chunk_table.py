@@ -22,13 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 from xxhash import xxh32_intdigest
 
 from tillbook.llm.arrays import (
     in_blocks,
+    lengths_of,
     pack_numbers,
     pack_strings,
+    runs_of,
     unpack_numbers,
     unpack_strings,
 )
@@ -40,13 +42,14 @@ BLOCK_BYTES = 16 * 2**20
 
 _MAX_BUCKETS = 100_000
 _CHUNKS_PER_CALL = 4096
+_BYTES_PER_CUT = 2**20
 _PARCEL = "shard int, lengths binary, data binary"
 
 
 class ChunkJoin(ABC):
-    """What the table holds for a chunk, and how a document's value is made from those entries."""
+    """What the table holds for a chunk, and how a document's ``columns`` are made of entries."""
 
-    result: StructField
+    columns: str
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
@@ -60,14 +63,14 @@ class ChunkJoin(ABC):
         """The table's entry for each of these new chunks."""
 
     @abstractmethod
-    def values(self, layout: Sequence[np.ndarray], entries: pa.BinaryArray) -> pa.Array:
-        """Each document's value, given its block's layout and the entry of every slot."""
+    def values(self, layout: Sequence[np.ndarray], entries: pa.Array) -> Iterator[pa.RecordBatch]:
+        """The documents' columns in order, given a block's layout and the entry of every slot."""
 
 
 def join_chunks(
     docs: DataFrame, join: ChunkJoin, shards: int | None = None, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Replace the ``text`` of every row by the value that ``join`` makes of its chunks.
+    """Replace the ``text`` of every row by the columns that ``join`` makes of its chunks.
 
     The other columns travel with the blocks, and should be narrow. ``shards`` defaults to the
     session's parallelism; each shard should stay under a few million distinct chunks.
@@ -84,6 +87,7 @@ def join_chunks(
         for number, rows in enumerate(in_blocks(batches, "text", block_bytes), first_number):
             block = {"block": number, **_encode_block(rows, join, shards)}
             yield pa.RecordBatch.from_pylist([block], arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     def answer_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table: dict[bytes, bytes] = {}
@@ -95,7 +99,8 @@ def join_chunks(
         layout = [unpack_numbers(part) for part in block["layout"][0].as_py()]
         entries = _by_slot(answers, unpack_numbers(block["slot_shards"][0].as_py()))
         rows = pa.Table.from_struct_array(block["rows"][0].values)
-        return rows.append_column(join.result.name, join.values(layout, entries))
+        values = pa.Table.from_batches(join.values(layout, entries))
+        return pa.table(rows.columns + values.columns, rows.column_names + values.column_names)
 
     encoded = docs.withColumn("text", whole_text()).mapInArrow(encode_blocks, block_schema)
     blocks = stage_in_buckets(encoded, "block", min(shards, _MAX_BUCKETS))
@@ -108,13 +113,16 @@ def join_chunks(
         blocks.drop("parcels")
         .groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(finish_block, StructType([*carried, join.result]))
+        .applyInArrow(finish_block, StructType([*carried, *StructType.fromDDL(join.columns)]))
     )
 
 
 def _encode_block(rows: pa.Table, join: ChunkJoin, shards: int) -> dict:
-    chunks, per_document = join.vocabulary.chunks(rows["text"])
-    encoded = chunks.dictionary_encode()
+    texts = rows["text"]
+    portions = (texts[run] for run in runs_of(lengths_of(texts), _BYTES_PER_CUT))
+    chunks, per_document = zip(*map(join.vocabulary.chunks, portions))
+    encoded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+    layout = join.layout(encoded.indices.to_numpy(), np.concatenate(per_document))
     hashes = map(xxh32_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False))
     slot_shards = np.fromiter(hashes, np.uint32) % shards
 
@@ -123,7 +131,7 @@ def _encode_block(rows: pa.Table, join: ChunkJoin, shards: int) -> dict:
     runs = np.unique(slot_shards[order], return_index=True, return_counts=True)
     return {
         "rows": rows.drop_columns("text").to_pylist(),
-        "layout": [*map(pack_numbers, join.layout(encoded.indices.to_numpy(), per_document))],
+        "layout": [pack_numbers(part) for part in layout],
         "slot_shards": pack_numbers(slot_shards),
         "parcels": [
             {"shard": int(shard), **pack_strings(by_shard.slice(start, length))}

@@ -5,7 +5,6 @@ The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, q
 that do not depend on a model.
 """
 
-import hashlib
 import os
 from pathlib import Path
 
@@ -109,18 +108,13 @@ def piece_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Digests of every document's SentencePiece ids, and of the text decoded from them."""
+    docs = read_table(spark, data_dir, "documents")
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-
-    @F.arrow_udf("string")
-    def sha256(rows: pa.Array) -> pa.Array:
-        digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in rows]
-        return pa.array(digests, pa.string())
-
-    return encode_pieces(read_table(spark, data_dir, "documents"), model).select(
+    return encode_pieces(docs, model, as_bytes=True, decode=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        sha256("ids").alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"),
+        F.expr("length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

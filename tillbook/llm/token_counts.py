@@ -1,13 +1,12 @@
 """Token counts from per-document pre-token frequencies, without any document's ids."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField
 
 from tillbook.llm.arrays import bytes_of, offsets_of
 from tillbook.llm.chunk_table import BLOCK_BYTES, ChunkJoin, join_chunks
@@ -18,7 +17,7 @@ from tillbook.llm.vocabularies import load_vocabulary
 class _PieceCounts(ChunkJoin):
     """Joins each pre-token's number of pieces to its frequency in each document, and sums."""
 
-    result = StructField("n_tokens", LongType())
+    columns = "n_tokens long"
 
     def layout(self, slots: np.ndarray, per_document: np.ndarray) -> Sequence[np.ndarray]:
         documents = np.repeat(np.arange(len(per_document)) << 32, per_document)
@@ -30,11 +29,11 @@ class _PieceCounts(ChunkJoin):
     def entries(self, chunks: list[bytes]) -> Sequence[bytes]:
         return [len(ids).to_bytes(4, "little") for ids in self.vocabulary.segment(chunks)]
 
-    def values(self, layout: Sequence[np.ndarray], entries: pa.BinaryArray) -> pa.Array:
+    def values(self, layout: Sequence[np.ndarray], entries: pa.Array) -> Iterator[pa.RecordBatch]:
         steps, frequencies, per_document = layout
         pieces = bytes_of(entries).view("<u4")[np.cumsum(steps, dtype=np.uint32)]
         so_far = offsets_of(pieces.astype(np.int64) * frequencies)
-        return pa.array(np.diff(so_far[offsets_of(per_document)]))
+        yield pa.record_batch({"n_tokens": np.diff(so_far[offsets_of(per_document)])})
 
 
 def count_tokens(

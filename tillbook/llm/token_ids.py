@@ -1,6 +1,6 @@
 """Encoding texts as token ids through the distinct-chunk table, and decoding them again."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -9,12 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField
 
-from tillbook.llm.arrays import bytes_of, cut_at, lengths_of, offsets_of
+from tillbook.llm.arrays import bytes_of, cut_at, lengths_of, offsets_of, runs_of
 from tillbook.llm.chunk_table import BLOCK_BYTES, ChunkJoin, join_chunks
 from tillbook.llm.vocabularies import PieceVocabulary, Vocabulary, load_vocabulary
 
+_CHUNKS_PER_BATCH = 2**17
+
 
 class PackedIds(ChunkJoin):
     """Joins chunks' ids back by position, as bytes of the vocabulary's ``id_type``.
@@ -22,7 +23,7 @@ class PackedIds(ChunkJoin):
     The ids ``before`` and ``after`` are put around those of every document.
     """
 
-    result = StructField("ids", BinaryType())
+    columns = "ids binary"
 
     def __init__(
         self, vocabulary: Vocabulary, before: Sequence[int] = (), after: Sequence[int] = ()
@@ -43,23 +44,42 @@ class PackedIds(ChunkJoin):
         offsets = offsets_of(np.fromiter(map(len, segmented), np.int64)) * ids.itemsize
         return cut_at(ids, offsets).to_numpy(zero_copy_only=False)
 
-    def values(self, layout: Sequence[np.ndarray], entries: pa.BinaryArray) -> pa.Array:
+    def values(self, layout: Sequence[np.ndarray], entries: pa.Array) -> Iterator[pa.RecordBatch]:
         slots, per_document = layout
-        starts = pa.array(offsets_of(per_document), pa.int32())
-        joined = pc.binary_join(pa.ListArray.from_arrays(starts, entries.take(slots)), b"")
-        return pc.binary_join_element_wise(self.before, joined, self.after, b"")
+        offsets = offsets_of(per_document)
+        for run in runs_of(per_document, _CHUNKS_PER_BATCH):
+            starts = pa.array(offsets_of(per_document[run]), pa.int32())
+            parts = entries.take(slots[offsets[run.start] : offsets[run.stop]])
+            joined = pc.binary_join(pa.ListArray.from_arrays(starts, parts), b"")
+            packed = pc.binary_join_element_wise(self.before, joined, self.after, b"")
+            yield pa.record_batch(self.present(packed))
 
+    def present(self, packed: pa.BinaryArray) -> dict[str, pa.Array]:
+        """The ``columns`` of documents with these ids."""
+        return {"ids": packed}
 
-class IdArrays(PackedIds):
-    """Like ``PackedIds``, but gives an array of integers per document."""
 
-    result = StructField("ids", ArrayType(IntegerType()))
+class _PieceIds(PackedIds):
+    """Gives the columns of ``encode_pieces``."""
 
-    def values(self, layout: Sequence[np.ndarray], entries: pa.BinaryArray) -> pa.Array:
-        packed = super().values(layout, entries)
-        starts = pa.array(offsets_of(lengths_of(packed)) // self.id_type.itemsize, pa.int32())
-        ids = bytes_of(packed).view(self.id_type).astype(np.int32)
-        return pa.ListArray.from_arrays(starts, ids)
+    def __init__(
+        self, vocabulary: PieceVocabulary, begin_and_end: bool, as_bytes: bool, decode: bool
+    ) -> None:
+        ends = [vocabulary.model.bos_id()], [vocabulary.model.eos_id()]
+        super().__init__(vocabulary, *(ends if begin_and_end else ()))
+        self.as_bytes, self.decode = as_bytes, decode
+        self.columns = "ids binary" if as_bytes else "ids array<int>"
+        if decode:
+            self.columns += ", decoded string"
+
+    def present(self, packed: pa.BinaryArray) -> dict[str, pa.Array]:
+        ids = bytes_of(packed).view(self.id_type).astype("<i4")
+        starts = offsets_of(lengths_of(packed)) // self.id_type.itemsize
+        arrays = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids)
+        columns = {"ids": cut_at(ids, starts * ids.itemsize) if self.as_bytes else arrays}
+        if self.decode:
+            columns["decoded"] = _decode(self.vocabulary, arrays)
+        return columns
 
 
 def encode_pieces(
@@ -67,6 +87,8 @@ def encode_pieces(
     model_file: str | Path,
     *,
     begin_and_end: bool = True,
+    as_bytes: bool = False,
+    decode: bool = False,
     shards: int | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -76,13 +98,14 @@ def encode_pieces(
     position that holds it; ``chunk_table`` explains ``shards`` and ``block_bytes``. A model with a
     piece that crosses a white-space marker is refused.
 
+    The ids are an array, or with ``as_bytes`` little-endian 32-bit integers. ``decode`` adds the
+    text ``decoded`` from them, at less cost than a later ``decode_pieces``.
+
     A null or empty text has the begin and end ids only, and no text is cut short. Repeated rows
     and rows with a null ``doc_id`` are encoded like any other. Other columns are left out.
     """
-    vocabulary = _piece_vocabulary(model_file)
-    around = ([vocabulary.model.bos_id()], [vocabulary.model.eos_id()]) if begin_and_end else ()
-    texts = docs.select("doc_id", "text")
-    return join_chunks(texts, IdArrays(vocabulary, *around), shards, block_bytes)
+    join = _PieceIds(_piece_vocabulary(model_file), begin_and_end, as_bytes, decode)
+    return join_chunks(docs.select("doc_id", "text"), join, shards, block_bytes)
 
 
 def decode_pieces(ids: Column | str, model_file: str | Path) -> Column:
@@ -92,20 +115,24 @@ def decode_pieces(ids: Column | str, model_file: str | Path) -> Column:
     """
     vocabulary = _piece_vocabulary(model_file)
 
-    def decode(row: pa.ListScalar) -> str | None:
-        if not row.is_valid or row.values.null_count:
-            return None
-        tokens = row.values.to_numpy()
-        known = np.all((tokens >= 0) & (tokens < vocabulary.size))
-        return vocabulary.model.decode(tokens.tolist()) if known else None
-
     @F.arrow_udf("string")
-    def decoded_text(rows: pa.Array) -> pa.Array:
-        return pa.array(map(decode, rows), pa.string(), size=len(rows))
+    def decoded_text(arrays: pa.Array) -> pa.Array:
+        return _decode(vocabulary, arrays)
 
     return decoded_text(ids)
 
 
+def _decode(vocabulary: PieceVocabulary, arrays: pa.ListArray) -> pa.StringArray:
+    def text_of(array: pa.ListScalar) -> str | None:
+        if not array.is_valid or array.values.null_count:
+            return None
+        ids = array.values.to_numpy()
+        known = np.all((ids >= 0) & (ids < vocabulary.size))
+        return vocabulary.model.decode(ids.tolist()) if known else None
+
+    return pa.array(map(text_of, arrays), pa.string(), size=len(arrays))
+
+
 def _piece_vocabulary(model_file: str | Path) -> PieceVocabulary:
     vocabulary = load_vocabulary(model_file)
     if not isinstance(vocabulary, PieceVocabulary):
