@@ -62,6 +62,14 @@ def cut_at(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def id_column(ids: np.ndarray, offsets: np.ndarray, as_bytes: bool) -> pa.Array:
+    """The ids between consecutive ``offsets``: as arrays, or as little-endian 32-bit integers."""
+    ids = ids.astype("<i4", copy=False)
+    if as_bytes:
+        return cut_at(ids, offsets * ids.itemsize)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+
+
 def pack_numbers(numbers: np.ndarray) -> bytes:
     """Compress unsigned 32-bit numbers, keeping bytes of equal significance together."""
     planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
@@ -71,7 +79,7 @@ def pack_numbers(numbers: np.ndarray) -> bytes:
 def unpack_numbers(packed: bytes) -> np.ndarray:
     """The inverse of ``pack_numbers``."""
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.frombuffer(planes.T.tobytes(), "<u4")
+    return np.stack(planes, axis=1).view("<u4").ravel()
 
 
 def pack_strings(strings: pa.BinaryArray) -> dict[str, bytes]:

@@ -126,7 +126,7 @@ def _encode_block(rows: pa.Table, join: ChunkJoin, shards: int) -> dict:
     hashes = map(xxh32_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False))
     slot_shards = np.fromiter(hashes, np.uint32) % shards
 
-    order = np.argsort(slot_shards, kind="stable")
+    order = _shard_order(slot_shards)
     by_shard = encoded.dictionary.take(order)
     runs = np.unique(slot_shards[order], return_index=True, return_counts=True)
     return {
@@ -142,14 +142,24 @@ def _encode_block(rows: pa.Table, join: ChunkJoin, shards: int) -> dict:
 
 def _look_up(parcel: dict, table: dict[bytes, bytes], join: ChunkJoin) -> dict[str, bytes]:
     chunks = unpack_strings(parcel["lengths"], parcel["data"]).to_numpy(zero_copy_only=False)
-    unknown = [chunk for chunk in chunks if chunk not in table]
+    entries = np.fromiter(map(table.get, chunks), object, len(chunks))
+    unknown = np.flatnonzero(np.equal(entries, None))
     for start in range(0, len(unknown), _CHUNKS_PER_CALL):
         new = unknown[start : start + _CHUNKS_PER_CALL]
-        table.update(zip(new, join.entries(new), strict=True))
-    return pack_strings(pa.array([table[chunk] for chunk in chunks], pa.binary()))
+        entries[new] = np.fromiter(join.entries(chunks[new].tolist()), object, len(new))
+        table.update(zip(chunks[new], entries[new]))
+    return pack_strings(pa.array(entries, pa.binary()))
 
 
 def _by_slot(answers: pa.Table, slot_shards: np.ndarray) -> pa.BinaryArray:
     parcels = answers.sort_by("shard").select(["lengths", "data"]).to_pylist()
     entries = pa.chunked_array([unpack_strings(**parcel) for parcel in parcels], pa.binary())
-    return entries.combine_chunks().take(np.argsort(np.argsort(slot_shards, kind="stable")))
+    places = np.empty(len(entries), np.int32)
+    places[_shard_order(slot_shards)] = np.arange(len(entries))
+    return entries.combine_chunks().take(places)
+
+
+def _shard_order(slot_shards: np.ndarray) -> np.ndarray:
+    """The slots in the order in which their chunks travel. Narrow numbers sort in linear time."""
+    narrow = slot_shards.astype(np.min_scalar_type(slot_shards.max(initial=0)))
+    return np.argsort(narrow, kind="stable")

@@ -8,7 +8,6 @@ that do not depend on a model.
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +16,11 @@ from tillbook.llm.language_id import fit_language_model, identify_languages
 from tillbook.llm.mixing import plan_mixture
 from tillbook.llm.quality_classifier import fit_quality_model, score_quality
 from tillbook.llm.quality_rules import MEASURES, apply_quality_rules
-from tillbook.llm.rans import ids_crc32
 from tillbook.llm.simhash import near_duplicate_groups
 from tillbook.llm.threshold_search import quantize, top_inner_products
 from tillbook.llm.token_counts import count_tokens
 from tillbook.llm.token_files import read_token_files, write_token_files
-from tillbook.llm.token_ids import decode_pieces, encode_pieces
+from tillbook.llm.token_ids import encode_pieces
 from tillbook.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls
 from tillbook.storage.scratch import new_scratch_folder
 
@@ -203,14 +201,6 @@ def token_file_round_trip(
     location = location or new_scratch_folder(spark, "tokens")
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), location, end_id=1)
-
-    @F.arrow_udf("long")
-    def crc32(rows: pa.Array) -> pa.Array:
-        return pa.array([ids_crc32(ids.values.to_numpy()) for ids in rows], pa.int64())
-
-    return read_token_files(spark, location).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        crc32("ids").alias("ids_crc32"),
+    return read_token_files(spark, location, as_bytes=True).selectExpr(
+        "doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.errors import ConfigurationError, MissingInputError
-from tillbook.llm.arrays import bytes_of, in_blocks, lengths_of, offsets_of
+from tillbook.llm.arrays import bytes_of, id_column, in_blocks, lengths_of, offsets_of
 from tillbook.llm.chunk_table import join_chunks
 from tillbook.llm.rans import Checkpoint, Coder, scale_counts
 from tillbook.llm.token_ids import PackedIds
@@ -93,12 +93,17 @@ def write_token_files(
 
 
 def read_token_files(
-    spark: SparkSession, location: str, doc_ids: tuple[int, int] | None = None
+    spark: SparkSession,
+    location: str,
+    doc_ids: tuple[int, int] | None = None,
+    *,
+    as_bytes: bool = False,
 ) -> DataFrame:
     """(``doc_id``, ``start``, ``ids``) per stored document; ``start`` counts the ids before it.
 
     Blocks are decoded in parallel, and a wrong checksum fails the job. With ``doc_ids``, a first
-    and a last id, only the segments that hold those documents are decoded.
+    and a last id, only the segments that hold those documents are decoded. The ids are an array,
+    or with ``as_bytes`` little-endian 32-bit integers.
     """
     folder = Folder(spark, location)
     if not folder.exists("shards/_SUCCESS"):
@@ -115,9 +120,9 @@ def read_token_files(
     def decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_struct_array():
-                yield from _decode_block(block.as_py(), coder, doc_ids)
+                yield from _decode_block(block.as_py(), coder, doc_ids, as_bytes)
 
-    documents = "doc_id long, start long, ids array<int>"
+    documents = f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}"
     return blocks.join(starts, "shard", "left").mapInArrow(decode_blocks, documents)
 
 
@@ -182,7 +187,7 @@ def _encode(
 
 
 def _decode_block(
-    block: dict, coder: Coder, wanted: tuple[int, int] | None
+    block: dict, coder: Coder, wanted: tuple[int, int] | None, as_bytes: bool
 ) -> Iterator[pa.RecordBatch]:
     places = [
         place
@@ -197,11 +202,10 @@ def _decode_block(
     first, last = np.searchsorted(segment_starts, [starts[0], starts[-1] - 1], side="right") - 1
 
     tokens = [coder.decode(block["stream"], each) for each in checkpoints[first : last + 1]]
-    offsets = pa.array(starts - segment_starts[first], pa.int32())
     yield pa.record_batch(
         {
             "doc_id": pa.array(block["doc_ids"], pa.int64()).take(places),
             "start": block["start"] + block["offset"] + starts[:-1],
-            "ids": pa.ListArray.from_arrays(offsets, np.concatenate(tokens)),
+            "ids": id_column(np.concatenate(tokens), starts - segment_starts[first], as_bytes),
         }
     )

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import bytes_of, cut_at, lengths_of, offsets_of, runs_of
+from tillbook.llm.arrays import bytes_of, cut_at, id_column, lengths_of, offsets_of, runs_of
 from tillbook.llm.chunk_table import BLOCK_BYTES, ChunkJoin, join_chunks
 from tillbook.llm.vocabularies import PieceVocabulary, Vocabulary, load_vocabulary
 
@@ -73,12 +73,11 @@ class _PieceIds(PackedIds):
             self.columns += ", decoded string"
 
     def present(self, packed: pa.BinaryArray) -> dict[str, pa.Array]:
-        ids = bytes_of(packed).view(self.id_type).astype("<i4")
-        starts = offsets_of(lengths_of(packed)) // self.id_type.itemsize
-        arrays = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids)
-        columns = {"ids": cut_at(ids, starts * ids.itemsize) if self.as_bytes else arrays}
+        ids = bytes_of(packed).view(self.id_type)
+        offsets = offsets_of(lengths_of(packed)) // ids.itemsize
+        columns = {"ids": id_column(ids, offsets, self.as_bytes)}
         if self.decode:
-            columns["decoded"] = _decode(self.vocabulary, arrays)
+            columns["decoded"] = _decode(self.vocabulary, id_column(ids, offsets, as_bytes=False))
         return columns
 
 

@@ -3,8 +3,9 @@
 import os
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +18,8 @@ from tillbook.llm.arrays import bytes_of, cut_at, lengths_of, offsets_of
 
 MARKER = "▁"
 
+_DIVIDER = " ^"
+_GROUP_SIZE = 32
 # Made-up text on which a tokenizer shows whether it looks across the places where texts are cut.
 _PROBE = f" One  of the\tfew,\n \nwho's ﬁt   {MARKER} 1 2 3 . . . e ́ 世 界 "
 
@@ -74,8 +77,9 @@ class Vocabulary(ABC):
         data, text_starts = bytes_of(marked), offsets_of(lengths_of(marked))
 
         starts = np.append(data == ord(" "), True)
-        starts[2:-1] &= ~_BLANK_ENDINGS[data[:-2], data[1:-1]]
-        starts[1:2] &= ~_BLANK_ENDINGS[0, data[:1]]
+        spaces = np.flatnonzero(starts[:-1])
+        before = (data.take(spaces - back, mode="clip") for back in (2, 1))
+        starts[spaces[_BLANK_ENDINGS[*before]]] = False
         starts[text_starts] = True
         offsets = np.flatnonzero(starts)
         return cut_at(data, offsets), np.diff(np.searchsorted(offsets, text_starts))
@@ -137,7 +141,26 @@ class JsonVocabulary(Vocabulary):
 
     def segment(self, chunks: list[bytes]) -> list[list[int]]:
         words = [chunk.decode() for chunk in chunks]
-        return [each.ids for each in self.model.encode_batch_fast(words, add_special_tokens=False)]
+        inner = [word[0] == " " and not word[-1].isspace() for word in words]
+        joined = chain.from_iterable(self._segment_joined(list(compress(words, inner))))
+        return [next(joined) if fits else self.encode(word) for word, fits in zip(words, inner)]
+
+    def _segment_joined(self, words: list[str]) -> Iterator[Iterable[list[int]]]:
+        """Encode groups of chunks as one text each, which halves the library's time.
+
+        The chunks must be able to stand inside a text. A divider between them is a chunk too, and
+        its id shows where to cut, unless one of the chunks has that id as well.
+        """
+        divider, *longer = self.encode(_DIVIDER) or [None]
+        groups = [words[at : at + _GROUP_SIZE] for at in range(0, len(words), _GROUP_SIZE)]
+        texts = [_DIVIDER.join([*group, ""]) for group in groups]
+        encodings = self.model.encode_batch_fast(texts, add_special_tokens=False)
+        for group, ids in zip(groups, (each.ids for each in encodings)):
+            ends = [place for place, token in enumerate(ids) if token == divider]
+            if len(ends) == len(group) and not longer:
+                yield [ids[start + 1 : end] for start, end in pairwise([-1, *ends])]
+            else:
+                yield map(self.encode, group)
 
 
 def load_vocabulary(path: str | Path) -> Vocabulary:
