@@ -10,7 +10,8 @@ the commonest words would be hot keys. Here no word occurrence is shuffled at al
    every distinct chunk of the corpus is segmented exactly once.
 3. The entries go back to their blocks. Blocks are stored in buckets, so layouts never move.
 
-A task holds one block, or the table of one shard.
+A task holds one block, or the table of one shard. A table that outgrows ``TABLE_BYTES`` starts
+afresh, which costs time but changes no result; more shards avoid that.
 """
 
 from abc import ABC, abstractmethod
@@ -39,10 +40,12 @@ from tillbook.llm.vocabularies import Vocabulary
 from tillbook.session import parallelism
 
 BLOCK_BYTES = 16 * 2**20
+TABLE_BYTES = 256 * 2**20
 
 _MAX_BUCKETS = 100_000
 _CHUNKS_PER_CALL = 4096
 _BYTES_PER_CUT = 2**20
+_ENTRY_OVERHEAD_BYTES = 130
 _PARCEL = "shard int, lengths binary, data binary"
 
 
@@ -73,7 +76,7 @@ def join_chunks(
     """Replace the ``text`` of every row by the columns that ``join`` makes of its chunks.
 
     The other columns travel with the blocks, and should be narrow. ``shards`` defaults to the
-    session's parallelism; each shard should stay under a few million distinct chunks.
+    session's parallelism; a shard's table has room for about 1.5 million distinct words.
     """
     shards = shards or parallelism(docs.sparkSession)
     carried = docs.drop("text").schema
@@ -90,9 +93,9 @@ def join_chunks(
             pa.default_memory_pool().release_unused()
 
     def answer_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table: dict[bytes, bytes] = {}
+        table = _ShardTable(join)
         for batch in batches:
-            answers = [parcel | _look_up(parcel, table, join) for parcel in batch.to_pylist()]
+            answers = [parcel | table.look_up(parcel) for parcel in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(answers, batch.schema)
 
     def finish_block(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -140,15 +143,31 @@ def _encode_block(rows: pa.Table, join: ChunkJoin, shards: int) -> dict:
     }
 
 
-def _look_up(parcel: dict, table: dict[bytes, bytes], join: ChunkJoin) -> dict[str, bytes]:
-    chunks = unpack_strings(parcel["lengths"], parcel["data"]).to_numpy(zero_copy_only=False)
-    entries = np.fromiter(map(table.get, chunks), object, len(chunks))
-    unknown = np.flatnonzero(np.equal(entries, None))
-    for start in range(0, len(unknown), _CHUNKS_PER_CALL):
-        new = unknown[start : start + _CHUNKS_PER_CALL]
-        entries[new] = np.fromiter(join.entries(chunks[new].tolist()), object, len(new))
-        table.update(zip(chunks[new], entries[new]))
-    return pack_strings(pa.array(entries, pa.binary()))
+class _ShardTable:
+    """The entry of every chunk that has reached one shard."""
+
+    def __init__(self, join: ChunkJoin) -> None:
+        self._join = join
+        self._entries: dict[bytes, bytes] = {}
+        self._bytes = 0
+
+    def look_up(self, parcel: dict) -> dict[str, bytes]:
+        """The packed entries of a parcel's packed chunks, of which the new ones are segmented."""
+        if self._bytes > TABLE_BYTES:
+            self._entries, self._bytes = {}, 0
+        chunks = unpack_strings(parcel["lengths"], parcel["data"]).to_numpy(zero_copy_only=False)
+        entries = np.fromiter(map(self._entries.get, chunks), object, len(chunks))
+        unknown = np.flatnonzero(np.equal(entries, None))
+        for start in range(0, len(unknown), _CHUNKS_PER_CALL):
+            new = unknown[start : start + _CHUNKS_PER_CALL]
+            entries[new] = np.fromiter(self._add(chunks[new].tolist()), object, len(new))
+        return pack_strings(pa.array(entries, pa.binary()))
+
+    def _add(self, chunks: list[bytes]) -> Sequence[bytes]:
+        entries = self._join.entries(chunks)
+        self._entries.update(zip(chunks, entries, strict=True))
+        self._bytes += sum(map(len, [*chunks, *entries])) + _ENTRY_OVERHEAD_BYTES * len(chunks)
+        return entries
 
 
 def _by_slot(answers: pa.Table, slot_shards: np.ndarray) -> pa.BinaryArray:
