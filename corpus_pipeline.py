@@ -2,7 +2,8 @@
 
 Each stage is a function ``(spark, docs, sf_dir) -> DataFrame``, where ``sf_dir`` is the folder of
 the tables ``documents`` and ``labels``. All stages but the last return the columns that they were
-given, whatever these are called, and an empty table passes through all of them.
+given, whatever these are called. Texts of any length are read whole, rows with a null id are
+treated like the rest, and an empty table passes through all stages.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tillbook.llm.quality_classifier import drop_low_quality, fit_quality_model
 from tillbook.llm.quality_rules import drop_rule_breakers
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.llm.token_ids import encode_pieces
-from tillbook.storage.scratch import stage
+from tillbook.storage.scratch import new_scratch_folder, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,21 +31,26 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop the documents that score under 0.5; without any label, all stay.
 
     The model learns from the labelled texts of the raw table, which still holds the bad examples
-    that the rules have removed. Null and empty texts are scored like any other.
+    that the rules have removed. Null and empty texts are scored like any other, and repeated rows
+    share their verdict.
     """
     raw = queries.read_table(spark, sf_dir, "documents")
     return drop_low_quality(docs, fit_quality_model(raw, queries.quality_labels(spark, sf_dir)))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group of repeated rows and near copies."""
+    """Keep one row, that of the smallest id, of each group of repeated rows and near copies.
+
+    Null and empty texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw two thirds of the tokens at the target language weights, using no document twice.
 
-    Documents without a language are classified like the rest. If none has one, all stay.
+    Documents without a language are classified like the rest. If none has one, all stay. Null and
+    empty texts weigh nothing, and the repeats of a row stay or go together.
     """
     model = queries.language_domains(docs)
     plan = plan_mixture(docs, model, queries.LANGUAGE_WEIGHTS, budget=2 / 3, max_rate=1)
@@ -52,7 +58,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's ``doc_id``, ``ids`` and ``n_tokens``, with the begin and end ids."""
+    """Give every row's ``doc_id``, ``ids`` and ``n_tokens``, with the begin and end ids.
+
+    A null or empty text has those two ids only. Repeated rows are all encoded.
+    """
     encoded = encode_pieces(docs, queries.tokenizer_file(queries.PIECE_MODEL))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
@@ -69,6 +78,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to ``documents``. Each result is stored as Parquet and read by the next."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        location = new_scratch_folder(spark, name)
+        with scratch_scope(spark):
+            result = apply(spark, docs, sf_dir)
+            result.write.parquet(location)
+        docs = spark.read.schema(result.schema).parquet(location)
     return docs

@@ -75,7 +75,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Whole texts are parsed. A phrase also ends every ``STRIP_BYTES`` bytes, for all languages alike,
     so that the strips of a long text are parsed side by side. Ties go to the language that sorts
     first. A text that is null or has no letter is ``UNDETERMINED`` with score 0, as is every text
-    under a model without languages. Nothing is shuffled, and other columns are passed on.
+    under a model without languages.
+
+    Nothing is shuffled, and every row stays, repeats and null ids included. Other columns are
+    passed on, unless they are named like an added one. An empty table stays empty.
     """
     languages = sorted(model.automata)
     if not languages:

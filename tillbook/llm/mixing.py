@@ -47,7 +47,9 @@ def plan_mixture(
 
     There is one row per distinct document: ``key``, ``doc_id``, ``n_tokens``, ``posterior``, the
     likeliest ``domain`` (ties go to the first by name), ``rate``, and ``copies``, the rate rounded
-    up or down by a repeatable draw. Null and empty texts weigh nothing but still get a rate.
+    up or down by a repeatable draw. Null and empty texts weigh nothing but still get a rate, very
+    long ones count in full, and null ids are planned like any other. Other columns are left out,
+    and an empty table gives an empty plan.
     """
     if not all(0 <= value < math.inf for value in (budget, max_rate, *weights.values())):
         raise ValueError("Weights, the budget and the highest rate must be finite and not negative")

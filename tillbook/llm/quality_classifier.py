@@ -113,7 +113,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     The score is a logistic function of the margin, not a calibrated probability. It depends on the
     whole text and on nothing else; a null or empty text scores by the intercept alone. Nothing is
-    shuffled, every row stays, and other columns are passed on.
+    shuffled, and every row stays, repeats and null ids included. Other columns are passed on,
+    unless they are named like an added one. An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.ratios, model.weights, model.bias))
 

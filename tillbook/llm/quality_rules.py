@@ -62,8 +62,9 @@ def apply_quality_rules(
     or too repetitive; the columns of ``remove_frequent_lines``; and ``kept`` for a document that
     neither failed nor is depleted. A text exactly at a limit passes.
 
-    A null or empty text measures 0 and fails. Repeated rows all get the same verdict, and null
-    hosts are one host. Other columns are passed on.
+    A null or empty text measures 0 and fails, and a very long one is measured whole. Repeated rows
+    all get the same verdict, null ids are judged like any other, and null hosts are one host. Other
+    columns are passed on, unless they are named like an added one. An empty table stays empty.
     """
     fields = pa.struct([(name, pa.int64()) for name in MEASURES])
 

@@ -56,7 +56,8 @@ def near_duplicate_groups(
     Fingerprints link at ``max_distance`` differing bits or fewer, and ``component_id`` is the
     smallest ``doc_id`` that links lead to. Null and empty texts have fingerprint 0 and link like
     any other. Repeated rows all stay. Rows with a null id link too, but name no component; one
-    that has no other id is null. Other columns are left out.
+    that has no other id is null. Very long texts are hashed whole. Other columns are left out, and
+    an empty table gives no rows.
     """
     prints, groups = _grouped_fingerprints(docs, shingle_words, max_distance)
     return balanced_join(prints, groups, ["fingerprint"]).select(

@@ -53,7 +53,8 @@ def top_inner_products(
 
     Rows with a null id, vector or component take no part, and repeated rows count once. An id with
     several vectors is several rows or queries. A shorter or empty vector is padded with zeros.
-    Scores must fit 64 bits. Other columns are left out.
+    Scores must fit 64 bits. Other columns are left out. A query gets all rows if there are fewer
+    than ``k``, and an empty table on either side gives none.
     """
     if min(k, lists, head_factor, block_rows) < 1:
         raise ValueError("k and the tuning parameters must be positive")

@@ -50,7 +50,8 @@ def count_tokens(
     explains ``shards`` and ``block_bytes``.
 
     A null or empty text counts 0, and no text is cut short. Repeated rows and rows with a null
-    ``doc_id`` are counted like any other. Other columns are left out.
+    ``doc_id`` are counted like any other. Other columns are left out, and an
+    empty table gives no rows.
     """
     n_bytes = F.octet_length(whole_text()).cast("long").alias("n_bytes")
     join = _PieceCounts(load_vocabulary(tokenizer_file))

@@ -101,7 +101,8 @@ def encode_pieces(
     text ``decoded`` from them, at less cost than a later ``decode_pieces``.
 
     A null or empty text has the begin and end ids only, and no text is cut short. Repeated rows
-    and rows with a null ``doc_id`` are encoded like any other. Other columns are left out.
+    and rows with a null ``doc_id`` are encoded like any other. Other columns are left out, and an
+    empty table gives no rows.
     """
     join = _PieceIds(_piece_vocabulary(model_file), begin_and_end, as_bytes, decode)
     return join_chunks(docs.select("doc_id", "text"), join, shards, block_bytes)

@@ -95,8 +95,9 @@ def judge_urls(
 
     The longest fitting rule decides, and blocking wins among equally long ones. Without one,
     ``rule`` is null and the URL is blocked if its probability is above ``threshold``. A null or
-    malformed URL is judged by the intercept alone. Whole URLs are read, nothing is shuffled, every
-    row stays, and other columns are passed on.
+    malformed URL is judged by the intercept alone. Whole URLs are read, nothing is shuffled, and
+    every row stays, repeats included. Other columns are passed on, unless they are named like an
+    added one. An empty table stays empty.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"A rule's verdict is '{ALLOW}' or '{BLOCK}'")
