@@ -86,7 +86,7 @@ def load_orders(
         or_zero(F.sum(F.col("copies") - 1)).alias("duplicates_removed"),
         F.count_if("is_active").alias("orders_stored"),
     )
-    marked = stage(with_date(marked))
+    marked = with_date(stage(marked) if keep_dropped else marked)
     restart_history(warehouse, possible=False)
     table.replace_all(marked.where("is_active"))
     if keep_dropped:
