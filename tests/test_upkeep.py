@@ -177,7 +177,7 @@ def land(spark, warehouse, loads):
             for n, time in enumerate(times)
         ]
         table.replace_load(shop.frames(spark, copies)[0], str(load))
-    return bag(zip(map(str, table.read().drop("loaded_by").collect())))
+    return bag(zip(map(str, table.read().collect())))
 
 
 def archived(archive):
@@ -211,6 +211,15 @@ def test_compaction_keeps_every_row_through_a_stop(
     assert file_versions(tmp_path, "*.parquet") == compacted
 
 
+def test_a_load_that_is_replayed_after_compaction_counts_once(spark, warehouse):
+    archive = OrderArchive(warehouse.table(LANDED_ORDERS))
+    for _ in range(2):
+        expected = land(spark, warehouse, [1])
+        assert archived(archive) == expected
+        archive.compact()
+    assert archived(archive) == expected
+
+
 def test_old_files_stay_if_the_new_ones_lack_a_row(spark, warehouse, monkeypatch):
     expected, replace = land(spark, warehouse, [1]), Table.replace
     monkeypatch.setattr(Table, "replace", lambda table, rows: replace(table, rows.limit(8)))

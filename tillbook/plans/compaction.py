@@ -8,13 +8,14 @@ verified and noted as decided before any old file goes, so a stop loses and doub
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.errors import TillbookError
+from tillbook.functions.times import wall_clock
 from tillbook.operators.joins import balanced_join
-from tillbook.operators.shaping import on_days, with_date
+from tillbook.operators.shaping import on_days
 from tillbook.session import parallelism, session_setting
 from tillbook.sinks.warehouse import Table, TableSpec
 
@@ -24,23 +25,26 @@ ROWS_PER_FILE = 1_000_000
 
 
 class OrderArchive:
-    """The raw orders of a per-load table, whether they are compacted yet or not."""
+    """The raw orders of a per-load table, whether they are compacted yet or not.
+
+    A load that lands again, as when a stream replays a batch, takes the place of its earlier rows.
+    """
 
     def __init__(self, landed: Table) -> None:
         self._landed, self._warehouse = landed, landed.warehouse
-        name, columns = landed.spec.name, schemas.struct(schemas.RAW_ORDERS, date=schemas.DATE)
+        name, columns = landed.spec.name, schemas.struct(landed.spec.schema, date=schemas.DATE)
         self._note = f"{name}_compaction"
         self._pending = self._warehouse.table(TableSpec(f"{name}_pending", columns))
         self.by_date = self._warehouse.table(TableSpec(f"{name}_by_date", columns, ("date",)))
 
     def read(self) -> DataFrame:
         """Every row once, with its ``date``, also after a compaction was stopped."""
-        landed, compacted = self._landed.read(), self.by_date.read()
+        landed, compacted = _dated(self._landed.read()), self.by_date.read()
         if decided := self._warehouse.note(self._note):
             landed = landed.where(~F.col("loaded_by").isin(decided["loads"]))
-            label = F.coalesce(F.col("date").cast("string"), F.lit(""))
-            compacted = compacted.where(~label.isin(decided["days"])).union(self._pending.read())
-        return compacted.unionByName(_dated(landed))
+            untouched = compacted.where(~_day_label().isin(decided["days"]))
+            compacted = untouched.union(self._pending.read())
+        return _with_loads(compacted, landed)
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Move all landed rows into files of one date and at most ``rows_per_file`` rows each.
@@ -48,12 +52,11 @@ class OrderArchive:
         A date of n rows gets no more than 2n / ``rows_per_file`` files, rounded up.
         """
         self._finish(rows_per_file)
-        landed = _dated(self._landed.read(), "loaded_by")
-        label = F.coalesce(F.col("date").cast("string"), F.lit(""))
-        loads, labels = landed.agg(F.collect_set("loaded_by"), F.collect_set(label)).first()
+        landed = _dated(self._landed.read())
+        loads, labels = landed.agg(F.collect_set("loaded_by"), F.collect_set(_day_label())).first()
         if not loads:
             return
-        rows = on_days(self.by_date.read(), _days(labels)).unionByName(landed.drop("loaded_by"))
+        rows = _with_loads(on_days(self.by_date.read(), _days(labels)), landed)
         self._pending.replace(rows)
         _require_same_rows(rows, self._pending.read())
         self._warehouse.set_notes({self._note: {"loads": loads, "days": labels}})
@@ -72,11 +75,18 @@ class OrderArchive:
         log.info("Compacted %d loads into %d dates", len(decided["loads"]), len(decided["days"]))
 
 
-def _dated(landed: DataFrame, *also: str) -> DataFrame:
+def _dated(landed: DataFrame) -> DataFrame:
     """The rows with their ``date``, and with ``created_at`` still as it was delivered."""
-    rows = with_date(landed.withColumn("as_delivered", F.col("created_at")))
-    restored = rows.withColumn("created_at", F.col("as_delivered"))
-    return restored.select(*schemas.RAW_ORDERS.names, "date", *also)
+    return landed.withColumn("date", F.to_date(wall_clock("created_at")))
+
+
+def _with_loads(compacted: DataFrame, landed: DataFrame) -> DataFrame:
+    loads = landed.select("loaded_by").distinct()
+    return balanced_join(compacted, loads, ["loaded_by"], "anti").unionByName(landed)
+
+
+def _day_label() -> Column:
+    return F.coalesce(F.col("date").cast("string"), F.lit(""))
 
 
 def _days(labels: list[str]) -> list[dt.date | None]:
