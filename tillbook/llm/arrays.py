@@ -73,7 +73,7 @@ def id_column(ids: np.ndarray, offsets: np.ndarray, as_bytes: bool) -> pa.Array:
 def pack_numbers(numbers: np.ndarray) -> bytes:
     """Compress unsigned 32-bit numbers, keeping bytes of equal significance together."""
     planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes(), 1)
+    return zstandard.compress(np.concatenate(list(planes)), 1)
 
 
 def unpack_numbers(packed: bytes) -> np.ndarray:

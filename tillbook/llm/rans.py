@@ -1,13 +1,14 @@
 """A static range asymmetric numeral system (rANS) with interleaved lanes.
 
 See Duda, "Asymmetric numeral systems" (2013), and Giesen, "Interleaved entropy coders" (2014).
-Token i of a block belongs to lane i mod n. Every lane has a 64-bit state, all lanes advance in one
+Token i of a block belongs to lane i mod n. Every lane has a 63-bit state, all lanes advance in one
 vector step, and they share one stream of 32-bit words. A *checkpoint* holds all states and the
 stream position at the start of a *segment*, so each segment decodes without those before it.
 """
 
 import zlib
 from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,8 @@ import numpy as np
 PRECISION = 20
 
 _WORD_BITS = 32
-_LOWEST_STATE = 1 << _WORD_BITS
+_STATE_BITS = 63
+_LOWEST_STATE = 1 << (_STATE_BITS - _WORD_BITS)
 # Saved states then cost a quarter of a bit per token.
 _TOKENS_PER_LANE = 256
 
@@ -52,58 +54,66 @@ class Coder:
     """Encodes and decodes blocks under one table of ``frequencies``, indexed by token."""
 
     def __init__(self, frequencies: np.ndarray) -> None:
-        self._frequencies = frequencies.astype(np.uint64)
+        self._frequencies = frequencies.astype(np.int64)
         self._starts = np.cumsum(self._frequencies) - self._frequencies
 
     @cached_property
     def _token_at(self) -> np.ndarray:
-        tokens = np.arange(len(self._frequencies), dtype=np.int32)
-        return np.repeat(tokens, self._frequencies.astype(np.int64))
+        size = len(self._frequencies)
+        return np.repeat(np.arange(size, dtype=np.min_scalar_type(size)), self._frequencies)
 
     def encode(self, tokens: np.ndarray, segment_tokens: int) -> tuple[bytes, list[Checkpoint]]:
         """The word stream of a block, and a checkpoint about every ``segment_tokens`` tokens."""
         lanes = max(1, min(len(tokens), segment_tokens) // _TOKENS_PER_LANE)
-        filler = np.full(-len(tokens) % lanes, self._frequencies.argmax())
-        steps = np.concatenate([tokens, filler]).reshape(-1, lanes)
-        if not self._frequencies.astype(bool)[tokens].all():
-            raise ValueError("A token is missing from the frequency table")
-
+        states = np.full(lanes, _LOWEST_STATE, np.int64)
+        words, saved = [], []
         # Decoding undoes the last step first, so the steps are taken backwards.
-        states = np.full(lanes, _LOWEST_STATE, np.uint64)
-        words, saved, written = [], [], 0
-        for step in reversed(range(len(steps))):
-            frequency = self._frequencies[steps[step]]
-            full = np.flatnonzero(states >> (64 - PRECISION) >= frequency)
-            words.append(states[full].astype("<u4").tobytes())
-            written += len(full)
-            states[full] >>= _WORD_BITS
-            quotient, remainder = np.divmod(states, frequency)
-            states = (quotient << PRECISION) + remainder + self._starts[steps[step]]
-            if step % _TOKENS_PER_LANE == 0:
-                segment = tokens[step * lanes : (step + _TOKENS_PER_LANE) * lanes]
-                saved.append((states.astype("<u8").tobytes(), written, segment))
+        for start in reversed(range(0, len(tokens), lanes * _TOKENS_PER_LANE)):
+            segment = tokens[start : start + lanes * _TOKENS_PER_LANE]
+            words.append(self._push(segment, states))
+            saved.append((states.astype("<i8").tobytes(), segment))
 
+        positions = accumulate(map(len, reversed(words)), initial=0)
         return b"".join(reversed(words)), [
-            Checkpoint(start, written - following, len(segment), ids_crc32(segment))
-            for start, following, segment in reversed(saved)
+            Checkpoint(first_states, position, len(segment), ids_crc32(segment))
+            for (first_states, segment), position in zip(reversed(saved), positions)
         ]
 
     def decode(self, stream: bytes, checkpoint: Checkpoint) -> np.ndarray:
         """The tokens of the segment that starts at ``checkpoint``, verified by its checksum."""
-        states = np.frombuffer(checkpoint.states, "<u8")
+        states = np.frombuffer(checkpoint.states, "<i8").copy()
         words = np.frombuffer(stream, "<u4")[checkpoint.position :]
-        steps = np.empty((-(-checkpoint.n_tokens // len(states)), len(states)), np.int32)
+        steps = np.empty((-(-checkpoint.n_tokens // len(states)), len(states)), np.int64)
         for step in steps:
-            slot = states & (2**PRECISION - 1)
-            step[:] = self._token_at[slot]
-            states = self._frequencies[step] * (states >> PRECISION) + slot - self._starts[step]
-            low = np.flatnonzero(states < _LOWEST_STATE)
+            slots = states & (2**PRECISION - 1)
+            step[:] = self._token_at.take(slots)
+            states >>= PRECISION
+            states *= self._frequencies.take(step)
+            states += slots - self._starts.take(step)
+            (low,) = (states < _LOWEST_STATE).nonzero()
             if len(low) > len(words):
                 raise ChecksumError("A block of tokens ends too early")
-            states[low] = states[low] << _WORD_BITS | words[: len(low)]
+            states[low] = states.take(low) << _WORD_BITS | words[: len(low)]
             words = words[len(low) :]
 
-        tokens = steps.ravel()[: checkpoint.n_tokens]
+        tokens = steps.ravel()[: checkpoint.n_tokens].astype(np.int32)
         if ids_crc32(tokens) != checkpoint.crc32:
             raise ChecksumError("A segment of tokens does not match its checksum")
         return tokens
+
+    def _push(self, segment: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """Fold a segment into ``states``. Returns the words that overflow, in decoding order."""
+        filler = np.full(-len(segment) % len(states), self._frequencies.argmax())
+        steps = np.concatenate([segment, filler]).reshape(-1, len(states))
+        frequencies, starts = self._frequencies.take(steps), self._starts.take(steps)
+        if not frequencies.all():
+            raise ValueError("A token is missing from the frequency table")
+
+        words = []
+        for frequency, start in zip(frequencies[::-1], starts[::-1]):
+            (full,) = (states >> (_STATE_BITS - PRECISION) >= frequency).nonzero()
+            words.append(states.take(full))
+            states[full] = words[-1] >> _WORD_BITS
+            quotient, remainder = np.divmod(states, frequency)
+            np.add(quotient << PRECISION, remainder + start, out=states)
+        return np.concatenate(words[::-1]).astype("<u4")

@@ -39,6 +39,7 @@ _BLOCKS = """
     doc_ids array<long>, lengths array<long>, stream binary,
     checkpoints array<struct<states binary, position long, n_tokens long, crc32 long>>
 """
+_STAGING_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 # Blocks are large rows that are already compressed. Small row groups bound a reader's memory.
 _BLOCK_OPTIONS = {
     "compression": "none",
@@ -138,7 +139,7 @@ def _staged_ids(docs: DataFrame, join: PackedIds) -> DataFrame:
         ids = join_chunks(docs.select(F.col("doc_id").cast("long"), "text"), join).withColumns(
             {"content": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}
         )
-        ids.write.parquet(location, compression="zstd")
+        ids.write.options(**_STAGING_OPTIONS).parquet(location)
     return spark.read.schema(ids.schema).parquet(location)
 
 
