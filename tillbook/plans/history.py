@@ -9,6 +9,7 @@ A stop before the note has changed nothing; after it, the next run finishes the
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tillbook.operators.refunds import refunds_by_order_and_date
 from tillbook.operators.shaping import Days, dated, on_days, with_date
 from tillbook.plans.order_index import ENTRY, OrderIndex, all_dates, entries_of, order_key
 from tillbook.schemas import DATE, EXACT_MONEY, FLAG, SUMMARY_KEY, TEXT, struct
+from tillbook.session import side_by_side
 from tillbook.sinks.warehouse import (
     DAILY_CITY_SALES,
     ORDERS_CLEAN,
@@ -149,16 +151,17 @@ class History:
         if not any(days.values()):
             return
 
+        pending = [(_PENDING_ENTRIES, affected)]
         if days["orders"]:
             arrivals = copies.join(affected.where("is_new"), "order_key", "semi").drop("order_key")
             stored = on_days(self._all_orders(), _parsed(days["orders"])).drop("city")
             orders = mark_by_lookup(upsert(stored, arrivals, ["order_id"]), active)
-            self._warehouse.table(_PENDING_ORDERS).replace(orders)
+            pending.append((_PENDING_ORDERS, orders))
         if days["refunds"]:
             stored = on_days(self._ledger.read(), _parsed(days["refunds"]))
-            ledger = _attributed(stored, refund_totals, affected, active)
-            self._warehouse.table(_PENDING_REFUNDS).replace(ledger)
-        self._warehouse.table(_PENDING_ENTRIES).replace(affected)
+            pending.append((_PENDING_REFUNDS, _attributed(stored, refund_totals, affected, active)))
+        writes = [partial(self._warehouse.table(spec).replace, rows) for spec, rows in pending]
+        side_by_side(self._warehouse.spark, writes)
 
         unpublished = {*self._warehouse.note("unpublished", []), *days["orders"], *days["refunds"]}
         self._warehouse.set_notes({"pending": days, "unpublished": sorted(unpublished - {None})})
@@ -189,14 +192,16 @@ class History:
     def _finish_pending(self) -> None:
         if not (days := self._warehouse.note("pending")):
             return
-        if days["orders"]:
-            orders = self._warehouse.table(_PENDING_ORDERS).read()
-            self._clean.replace_partitions(orders.where("is_active"), days["orders"])
-            self._dropped.replace_partitions(orders.where("NOT is_active"), days["orders"])
-        if days["refunds"]:
-            ledger = self._warehouse.table(_PENDING_REFUNDS).read()
-            self._ledger.replace_partitions(ledger, days["refunds"])
-        self._index.add(self._warehouse.table(_PENDING_ENTRIES).read())
+        writes = [partial(self._index.add, self._warehouse.table(_PENDING_ENTRIES).read())]
+        for table, source, condition, dates in (
+            (self._clean, _PENDING_ORDERS, "is_active", days["orders"]),
+            (self._dropped, _PENDING_ORDERS, "NOT is_active", days["orders"]),
+            (self._ledger, _PENDING_REFUNDS, "true", days["refunds"]),
+        ):
+            if dates:
+                rows = self._warehouse.table(source).read().where(condition)
+                writes.append(partial(table.replace_partitions, rows, dates))
+        side_by_side(self._warehouse.spark, writes)
         self._warehouse.set_notes({"pending": None})
 
     def _adopt_full_load(self) -> None:
