@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from hypothesis import given, settings
 
-from tests.helpers import bag, frame
+from tests.helpers import bag, final_plan, frame
 from tests.llm.samples import any_text, documents, odd_rows, prose, with_clashing_columns
 from tillbook.llm.simhash import (
     drop_near_duplicates,
@@ -100,6 +100,13 @@ def test_odd_rows_and_near_copies_are_grouped_and_one_of_each_stays(spark):
     assert bag(kept) <= bag(docs)
 
 
+def test_dropping_shuffles_the_texts_once(spark, data_root, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    above_the_texts, _, _ = final_plan(drop_near_duplicates(docs)).partition("FileScan")
+    assert above_the_texts.count("Exchange ") == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
     assert drop_near_duplicates(documents(spark, [])).collect() == []

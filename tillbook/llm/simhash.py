@@ -75,8 +75,9 @@ def drop_near_duplicates(
     _, groups = _grouped_fingerprints(docs, shingle_words, max_distance)
     key = unused_name(docs, "_key")
     firsts = groups.select(F.col("first").alias(key)).distinct()
-    distinct_rows = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct_rows.join(firsts, key, "semi").drop(key)
+    # With exactly equal key types, one shuffle of the texts serves both of these steps.
+    keyed = docs.withColumn(key, document_key().cast(firsts.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(firsts, key).drop(key)
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int, crowd: int = 32) -> DataFrame:
