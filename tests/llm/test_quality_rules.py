@@ -80,6 +80,14 @@ def test_repeats_of_a_line_or_of_a_row_count_as_one_document(spark):
     assert cleaned(spark, rows, always_allowed=1)[1] == ("", 9, True)
 
 
+def test_copies_of_a_text_deplete_each_other_unless_they_count_once(spark):
+    bodies = [prose("copied", 30)] * 4 + [prose(seed, 30) for seed in range(2)]
+    rows = [(n, f"menu\n{body}", "a") for n, body in enumerate(bodies)]
+    assert cleaned(spark, rows, always_allowed=2)[0] == ("", 2, True)
+    result = cleaned(spark, rows, always_allowed=2, copies_count_once=True)
+    assert result == {n: (body, 1, False) for n, body in enumerate(bodies)}
+
+
 def test_both_the_share_and_the_count_limit_a_line(spark):
     shared = ["in three\nin four\n"] * 3 + ["in four\n"] + [""] * 8
     rows = [(n, lines + prose(n, 30), "a") for n, lines in enumerate(shared)]

@@ -18,6 +18,10 @@ class LineLimits:
     ``max_documents`` of them. A line in ``always_allowed`` documents or fewer always stays, which
     protects small hosts. A document that lost a line is depleted if it keeps less than
     ``min_kept_share`` of its characters, or fewer than ``min_kept_chars``.
+
+    A text that a host holds many times passes the limits with every line, so all its copies are
+    depleted. With ``copies_count_once`` equal texts are one document, and are left to whatever
+    removes duplicates afterwards.
     """
 
     max_share: float = 0.005
@@ -25,6 +29,7 @@ class LineLimits:
     always_allowed: int = 5
     min_kept_share: float = 0.3
     min_kept_chars: int = 80
+    copies_count_once: bool = False
 
 
 def normalised_line(line: Column) -> Column:
@@ -84,10 +89,11 @@ def _hashed_lines(docs: DataFrame, key: Column, host: Column) -> DataFrame:
 
 
 def _frequent_lines(lines: DataFrame, limits: LineLimits) -> DataFrame:
-    host_sizes = lines.groupBy("host").agg(F.count_distinct("key").alias("host_documents"))
+    documents = F.count_distinct("key.content" if limits.copies_count_once else "key")
+    host_sizes = lines.groupBy("host").agg(documents.alias("host_documents"))
     shared = (
         lines.groupBy("host", "line")
-        .agg(F.count_distinct("key").alias("documents"))
+        .agg(documents.alias("documents"))
         .where(F.col("documents") > limits.always_allowed)
     )
     limit = F.least(F.col("host_documents") * limits.max_share, F.lit(limits.max_documents))
