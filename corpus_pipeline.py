@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import queries
+from tillbook.llm.line_frequency import LineLimits
 from tillbook.llm.mixing import apply_mixture, plan_mixture
 from tillbook.llm.quality_classifier import drop_low_quality, fit_quality_model
 from tillbook.llm.quality_rules import drop_rule_breakers
@@ -21,9 +22,11 @@ from tillbook.storage.scratch import new_scratch_folder, scratch_scope
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Strip each source's boilerplate; drop null, short, repetitive and depleted documents.
 
-    Null sources are one source, and repeated rows share their verdict.
+    Equal texts count as one document, so a much copied text is not taken for boilerplate, and
+    ``near_dedup`` can keep one of it. Null sources are one source, and repeated rows share their
+    verdict.
     """
-    kept = drop_rule_breakers(docs, host="source")
+    kept = drop_rule_breakers(docs, host="source", limits=LineLimits(copies_count_once=True))
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
