@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.helpers import bag
-from tests.llm.samples import documents, odd_rows, with_clashing_columns
+from tests.llm.samples import documents, odd_rows, prose, with_clashing_columns
 from tillbook.llm import queries
 from tillbook.storage.scratch import stage
 
@@ -43,6 +43,12 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, data_dir, pieces):
     assert sorted(encoded) == sorted((n, [1, *pieces.encode(r.text), 2]) for n, r in mixed.items())
 
 
+def test_one_of_many_copies_gets_past_the_rules_and_the_deduplication(spark, data_dir):
+    docs = table(spark, [(n, prose(min(n, 2), 60)) for n in range(200)])
+    ruled = stage(corpus_pipeline.quality_rules(spark, docs, data_dir))
+    assert bag(corpus_pipeline.near_dedup(spark, ruled, data_dir)) == bag(docs.where("doc_id < 3"))
+
+
 @pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES[:-1])
 def test_a_stage_takes_odd_rows_and_keeps_clashing_columns(spark, data_dir, name, apply):
     rows = [(*row, ["en", None][place % 2]) for place, row in enumerate(odd_rows())]
