@@ -1,6 +1,7 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import datetime as dt
+import json
 import re
 
 import pytest
@@ -68,6 +69,15 @@ def test_the_report_reads_orders_once_and_shuffles_no_items(tables, configure):
     assert plan.count("Exchange ") == 8
 
 
+def test_the_documents_of_one_large_file_are_typed_by_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    content = json.dumps([{"order_id": f"O{place}"} for place in range(1, 5001)])
+    files = frame(spark, [("orders_2025-03-01.json", content)], "path string, content string")
+    parsed = order_files.parse_order_files(files)
+    assert len(parsed.inputFiles()) > 2
+    assert bag(parsed.select("src_pos", "order_id")) == bag([(n, f"O{n}") for n in range(1, 5001)])
+
+
 def test_a_one_day_report_filters_orders_and_refunds_as_they_are_read(spark, input_dir, warehouse):
     consolidation.load(Delivery.from_folder(spark, str(input_dir)), warehouse)
     one_day = consolidation.summarize_stored(warehouse, [dt.date(2025, 3, 2)])

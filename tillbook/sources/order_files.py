@@ -29,11 +29,11 @@ def from_elements(files: DataFrame, derive: Callable[[DataFrame], DataFrame]) ->
 
     It is given one (src_file, readable, src_pos, element) row per element. A file is readable if it
     is exactly one valid JSON array. Any other file, like an empty array, gives a single row without
-    an element.
+    an element. One task cuts a file into its elements, but all tasks share the work on them.
     """
     # With this setting a repeated key keeps its last value; without it the file is unreadable.
     with session_setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        return stage(derive(_array_elements(files)))
+        return stage(derive(_array_elements(files).hint("rebalance")))
 
 
 def _array_elements(files: DataFrame) -> DataFrame:
