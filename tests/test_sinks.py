@@ -1,8 +1,11 @@
 """Warehouse tables, daily files and scratch space."""
 
 import datetime as dt
+import time
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -15,6 +18,7 @@ from tests.helpers import bag, file_texts, frame
 from tillbook.errors import ConfigurationError, SchemaMismatchError
 from tillbook.queries.workspace import Workspace
 from tillbook.schemas import INT, SUMMARY, struct
+from tillbook.session import side_by_side
 from tillbook.sinks.daily_csv import DAY_FOLDERS, export_days
 from tillbook.sinks.warehouse import TableSpec, Warehouse
 from tillbook.sources.exports import read_export, read_export_lines, read_exported_summary
@@ -134,6 +138,42 @@ def test_a_scope_frees_its_own_scratch_data_only(spark):
     assert kept.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_jobs_side_by_side_stage_into_the_scope_of_their_caller(spark):
+    with scratch_scope(spark):
+        staged = side_by_side(spark, [partial(stage, spark.range(n)) for n in (3, 1, 2)])
+        assert [rows.count() for rows in staged] == [3, 1, 2]
+        files = [Path(urlparse(name).path) for rows in staged for name in rows.inputFiles()]
+    assert files and not any(path.exists() for path in files)
+
+
+def test_jobs_side_by_side_do_not_see_each_others_properties(spark):
+    both_set = Barrier(2, timeout=60)
+
+    def set_and_get(value):
+        spark.sparkContext.setLocalProperty("owner", value)
+        both_set.wait()
+        return spark.sparkContext.getLocalProperty("owner")
+
+    assert side_by_side(spark, [partial(set_and_get, value) for value in "ab"]) == ["a", "b"]
+
+
+def test_a_failed_job_is_raised_after_those_beside_it_have_ended(spark):
+    ended = []
+
+    def slow():
+        time.sleep(0.2)
+        ended.append("slow")
+
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, [lambda: 1 / 0, slow])
+    assert ended == ["slow"]
+
+
+def test_notes_that_are_set_side_by_side_are_all_kept(spark, warehouse):
+    side_by_side(spark, [partial(warehouse.set_notes, {str(n): n}) for n in range(8)])
+    assert [warehouse.note(str(n)) for n in range(8)] == list(range(8))
+
+
 def test_only_a_local_session_may_lack_a_shared_folder():
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tillbook.operators.shaping import conform, on_days
 from tillbook.plans.acceptance import Verdict, decide
 from tillbook.plans.variants import summarize_one_delivery
 from tillbook.schemas import COUNT, EXPORTED_SUMMARY, ROUNDED_MONEY
+from tillbook.session import side_by_side
 from tillbook.sinks.daily_csv import NAMED_FILES
 from tillbook.sinks.warehouse import TableSpec, Warehouse
 from tillbook.sources.deliveries import Delivery
@@ -40,9 +42,9 @@ def compare_export_folders(
         "days": reconcile.bridge_by_date(*sides),
     }
     tables = {name: report.table(TableSpec(name, rows.schema)) for name, rows in findings.items()}
+    writes = [partial(tables[name].replace, rows) for name, rows in findings.items()]
     with report.loading():
-        for name, rows in findings.items():
-            tables[name].replace(rows)
+        side_by_side(spark, writes)
     found = F.expr("legacy_only_keys + migrated_only_keys + differing_rows + differing_cells > 0")
     return decide("days", tables["days"].read(), found)
 

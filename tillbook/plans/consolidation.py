@@ -6,6 +6,7 @@ The two halves share nothing but the warehouse tables, so each can run or restar
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tillbook.operators.summary import daily_city_sales
 from tillbook.plans.history import restart_history
 from tillbook.plans.publishing import Publisher
 from tillbook.schemas import ARRIVAL
+from tillbook.session import side_by_side
 from tillbook.sinks.warehouse import (
     DAILY_CITY_SALES,
     ORDERS_CLEAN,
@@ -71,10 +73,11 @@ def load_orders(
     With ``keep_dropped``, the orders of other customers are stored for later deliveries.
     """
     table = warehouse.table(ORDERS_CLEAN)
-    lookup, active = stage_and_count(active_customers(customers))
     copies = Observation()
     paid = cleaning.paid_copies(raw_orders).observe(copies, F.count_if(qualifies()).alias("valid"))
-    rejected = store_rejected_items(paid, warehouse)
+    look_up = partial(stage_and_count, active_customers(customers))
+    reject = partial(store_rejected_items, paid, warehouse)
+    (lookup, active), rejected = side_by_side(warehouse.spark, [look_up, reject])
     if not copies.get["valid"] and table.is_complete():
         log.warning("No order document qualifies; %s is left as it is", table.name)
         return OrderLoad(active, rejected)
@@ -87,11 +90,13 @@ def load_orders(
         F.count_if("is_active").alias("orders_stored"),
     )
     marked = with_date(stage(marked) if keep_dropped else marked)
-    restart_history(warehouse, possible=False)
-    table.replace_all(marked.where("is_active"))
+    writes = [partial(table.replace_all, marked.where("is_active"))]
     if keep_dropped:
-        warehouse.table(ORDERS_DROPPED).replace_all(marked.where("NOT is_active"))
-        restart_history(warehouse, possible=True)
+        dropped = warehouse.table(ORDERS_DROPPED)
+        writes.append(partial(dropped.replace_all, marked.where("NOT is_active")))
+    restart_history(warehouse, possible=False)
+    side_by_side(warehouse.spark, writes)
+    restart_history(warehouse, possible=keep_dropped)
     outcome = OrderLoad(active, rejected, copies.get["valid"], **orders.get)
     log.info("Loaded %s: %s", table.name, outcome)
     return outcome
@@ -110,15 +115,18 @@ def load_tables(
 ) -> OrderLoad:
     """Replace orders and refunds as one load, which later deliveries can continue."""
     warehouse.table(DAILY_CITY_SALES)
+    loads = [
+        partial(load_orders, raw_orders, customers, warehouse, keep_dropped=True),
+        partial(load_refunds, refunds, warehouse),
+    ]
     with warehouse.loading():
-        outcome = load_orders(raw_orders, customers, warehouse, keep_dropped=True)
-        load_refunds(refunds, warehouse)
+        outcome, _ = side_by_side(warehouse.spark, loads)
     return outcome
 
 
 def load(delivery: Delivery, warehouse: Warehouse) -> OrderLoad:
     """Create the warehouse tables if they are absent, and fill them from ``delivery``."""
-    report_unreadable_files(delivery.require(), warehouse)
+    report_unreadable_files(delivery.parse_all(), warehouse)
     return load_tables(delivery.orders, delivery.customers, delivery.refunds, warehouse)
 
 

@@ -1,6 +1,7 @@
 """Applying new deliveries and customer files, with the same result as a full reload."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tillbook.plans.consolidation import load_refunds, report_unreadable_files
 from tillbook.plans.history import History
 from tillbook.plans.publishing import Publisher
 from tillbook.schemas import ROUNDED_MONEY, SUMMARY_KEY
+from tillbook.session import side_by_side
 from tillbook.sinks.warehouse import ACTIVE_CUSTOMERS, REFUNDS, REJECTED_ITEMS, Warehouse
 from tillbook.sources.deliveries import Delivery
 from tillbook.storage.scratch import scratch_scope, stage
@@ -44,9 +46,12 @@ def merge_delivery(
     """
     warehouse = publisher.warehouse
     history = History(warehouse)
+    loads = [
+        partial(_log_rejected_items, raw_orders, warehouse),
+        partial(load_refunds, refunds, warehouse),
+    ]
     with warehouse.loading():
-        _log_rejected_items(raw_orders, warehouse)
-        load_refunds(refunds, warehouse)
+        side_by_side(warehouse.spark, loads)
         stored_refunds = warehouse.table(REFUNDS).read(bookkeeping=True)
         history.add_with_whole_files(raw_orders, customers, stored_refunds)
     return _restate(history, publisher)
@@ -54,7 +59,7 @@ def merge_delivery(
 
 def apply_delivery(delivery: Delivery, publisher: Publisher) -> DataFrame:
     """:func:`merge_delivery` for delivered files."""
-    report_unreadable_files(delivery.require(), publisher.warehouse)
+    report_unreadable_files(delivery.parse_all(), publisher.warehouse)
     return merge_delivery(delivery.orders, delivery.customers, delivery.refunds, publisher)
 
 

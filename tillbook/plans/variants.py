@@ -3,9 +3,9 @@
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning
 from tillbook.operators.cleaning import DedupPolicy, clean_orders
@@ -15,6 +15,7 @@ from tillbook.operators.shaping import with_date
 from tillbook.operators.summary import daily_city_sales, summarize
 from tillbook.plans.consolidation import load_refunds, report_unreadable_files, summarize_stored
 from tillbook.plans.history import restart_history
+from tillbook.session import side_by_side
 from tillbook.sinks.daily_csv import DAY_FOLDERS, export_report
 from tillbook.sinks.warehouse import ORDERS_CLEAN, Warehouse
 from tillbook.sources.deliveries import Delivery
@@ -43,14 +44,18 @@ def run_direct(
 
     Unreadable order files are listed in ``_reports`` within the output folder.
     """
-    delivery.require()
-    reports = Warehouse(delivery.files.sparkSession, f"{output_dir}/{REPORTS_FOLDER}")
-    orders, n_orders = stage_and_count(clean_orders(delivery.orders, delivery.customers, policy))
-    refunds = delivery.refunds
-    active = active_customers(delivery.customers).agg(F.count("*")).scalar()
-    n_refunds, n_active = refunds.agg(F.count("*")).withColumn("active", active).first()
+    delivery.parse_all()
+    spark, customers, refunds = delivery.files.sparkSession, delivery.customers, delivery.refunds
+    reports = Warehouse(spark, f"{output_dir}/{REPORTS_FOLDER}")
+    steps = [
+        lambda: stage_and_count(clean_orders(delivery.orders, customers, policy)),
+        partial(report_unreadable_files, delivery, reports),
+        active_customers(customers).count,
+        refunds.count,
+    ]
+    (orders, n_orders), n_unreadable, n_active, n_refunds = side_by_side(spark, steps)
     outcome = DirectRun(
-        unreadable_files=report_unreadable_files(delivery, reports),
+        unreadable_files=n_unreadable,
         active_customers=n_active,
         clean_orders=n_orders,
         refunds=n_refunds,
@@ -64,12 +69,15 @@ def load_staged(
     delivery: Delivery, staging: Warehouse, policy: DedupPolicy = DedupPolicy.MERGE_ITEMS
 ) -> None:
     """First half of the staged job: overwrite the Parquet folders orders_clean and refunds."""
-    report_unreadable_files(delivery.require(), staging)
+    report_unreadable_files(delivery.parse_all(), staging)
     kept = cleaning.kept_copies(cleaning.assess_copies(delivery.orders), delivery.customers, policy)
+    loads = [
+        partial(staging.table(ORDERS_CLEAN).replace_all, with_date(kept)),
+        partial(load_refunds, delivery.refunds, staging),
+    ]
     with staging.loading():
         restart_history(staging, possible=False)
-        staging.table(ORDERS_CLEAN).replace_all(with_date(kept))
-        load_refunds(delivery.refunds, staging)
+        side_by_side(staging.spark, loads)
 
 
 def export_staged(staging: Warehouse, output_dir: str) -> list[dt.date]:

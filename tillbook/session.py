@@ -4,6 +4,8 @@ import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,6 +23,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _setting_lock = threading.RLock()
 
 
@@ -33,7 +36,11 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    # A table with a folder per date would otherwise be listed by one tiny task per date.
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, parallelism(spark))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -49,12 +56,16 @@ def parallelism(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], object]]) -> None:
-    """Run independent Spark jobs at the same time. An error is raised once all have ended."""
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Any]]) -> list[Any]:
+    """Run independent Spark jobs at the same time, and return their results in order.
+
+    Each has the caller's job group and scratch scope. An error is raised once all have ended.
+    """
+    # Jobs that shared one decorator would also share, and overwrite, one set of local properties.
+    targets = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for job in running:
-        job.result()
+        running = [pool.submit(copy_context().run, target) for target in targets]
+    return [job.result() for job in running]
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import threading
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -211,6 +212,8 @@ class Warehouse:
         self.database = database or f"tillbook_{digest[:16]}"
         self.buckets = buckets or parallelism(spark)
         self._tables: dict[str, Table] = {}
+        # The steps of one job may run side by side.
+        self._lock = threading.RLock()
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :location",
             args={"location": self.location},
@@ -221,19 +224,22 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table described by ``spec``, created empty if it is absent."""
-        if spec.name not in self._tables:
-            table = Table(self, spec)
-            table.create()
-            self._tables[spec.name] = table
+        with self._lock:
+            if spec.name not in self._tables:
+                table = Table(self, spec)
+                table.create()
+                self._tables[spec.name] = table
         return self._tables[spec.name]
 
     def note(self, key: str, default: Any = None) -> Any:
         """A small value that an earlier step or job left with :meth:`set_notes`."""
-        return self._notes().get(key, default)
+        with self._lock:
+            return self._notes().get(key, default)
 
     def set_notes(self, values: dict[str, Any]) -> None:
         """Store JSON values beside the tables: all of them, or after a stop none."""
-        self._folder.write_text(_NOTES, json.dumps(self._notes() | values))
+        with self._lock:
+            self._folder.write_text(_NOTES, json.dumps(self._notes() | values))
 
     @contextmanager
     def loading(self) -> Iterator[None]:

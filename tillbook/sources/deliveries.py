@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.errors import MissingInputError
 from tillbook.schemas import CSV_COLUMNS, CUSTOMER_FILE, REFUND_FILE
+from tillbook.session import side_by_side
 from tillbook.sources import csv_files, order_files
 from tillbook.sources.files import FileKind, file_name, is_csv_file, read_folder
 from tillbook.storage.scratch import stage
@@ -38,6 +39,13 @@ class Delivery:
             raise MissingInputError(f"The input holds no {' and no '.join(missing)}")
         return self
 
+    def parse_all(self) -> Self:
+        """Require every kind of file, and parse the order and the CSV files side by side."""
+        self.require()
+        parts = [lambda: self._parsed_orders, lambda: self._parsed_csv]
+        side_by_side(self.files.sparkSession, parts)
+        return self
+
     def only_orders_of(self, day: dt.date) -> Self:
         """The same delivery without the order files of other days."""
         wanted = file_name() == FileKind.ORDERS.replace("*", day.isoformat())
