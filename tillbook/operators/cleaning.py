@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 from tillbook.functions import orders as rules
 from tillbook.functions.money import exact_sum, line_amount, round_money
 from tillbook.operators.customers import join_active_customers
+from tillbook.operators.joins import balanced_join
 from tillbook.operators.shaping import parse_created_at, with_date
 from tillbook.schemas import ARRIVAL, INT, ITEM, ORDER_HEADER, ORDERS_CLEAN, REJECTED_ITEMS
+from tillbook.storage.scratch import stage
+
+# Up to so many copies of an order are compared in one task; of more, only the first is sent there.
+_FEW_COPIES = 1000
 
 
 class DedupPolicy(StrEnum):
@@ -72,6 +77,24 @@ def first_copies(copies: DataFrame) -> DataFrame:
     )
 
 
+def first_wide_copies(copies: DataFrame) -> DataFrame:
+    """Like :func:`first_copies`, for rows so wide that a task should not sort its whole split.
+
+    The rows are shuffled first and reduced in the shuffle's small partitions. Much-resent orders
+    are settled before that, from their arrivals alone, so that they fill no partition.
+    """
+    arrival = F.struct(*ARRIVAL)
+    resent = stage(
+        first_copies(copies.select("order_id", *ARRIVAL))
+        .where(F.col("copies") > _FEW_COPIES)
+        .select("order_id", arrival.alias("earliest"), F.col("copies").alias("all_copies"))
+    )
+    marked = balanced_join(copies, resent, ["order_id"], "left", nulls_match=True)
+    few = marked.where(F.isnull("earliest") | (arrival == F.col("earliest"))).drop("earliest")
+    firsts = first_copies(few.repartition("order_id"))
+    return firsts.withColumn("copies", F.coalesce("all_copies", "copies")).drop("all_copies")
+
+
 def assess_copies(raw_orders: DataFrame) -> DataFrame:
     """Every copy with its totals in place of its items, and whether it ``qualifies``."""
     return with_totals(raw_orders.withColumn("qualifies", rules.qualifies()))
@@ -156,7 +179,7 @@ def rejected_items(raw_orders: DataFrame) -> DataFrame:
 
 def first_valid_baskets(raw_orders: DataFrame) -> DataFrame:
     """The first qualifying copy of each order, with its ``date`` and its whole array of items."""
-    return with_date(first_copies(parse_created_at(qualifying_copies(raw_orders))))
+    return with_date(first_wide_copies(parse_created_at(qualifying_copies(raw_orders))))
 
 
 def clean_baskets(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -164,8 +187,21 @@ def clean_baskets(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
     return join_active_customers(first_valid_baskets(raw_orders), customers)
 
 
-def clean_order_lines(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per validly priced item of a clean order: the base of the product reports."""
-    return valid_lines(clean_baskets(raw_orders, customers)).select(
-        "order_id", "item_pos", "customer_id", "date", "city", "channel", *ITEM.names, "line_amount"
-    )
+def clean_order_lines(
+    raw_orders: DataFrame, customers: DataFrame, *, mark_repeats: bool = False
+) -> DataFrame:
+    """One row per validly priced item of a clean order: the base of the product reports.
+
+    With ``mark_repeats``, ``is_repeat`` tells whether an earlier line of the order has its SKU.
+    """
+    baskets, marks = clean_baskets(raw_orders, customers), []
+    if mark_repeats:
+        skus = F.transform(
+            "items", lambda item: F.when(rules.is_valid_price(item.unit_price), item.sku)
+        )
+        has_repeats = F.size(F.array_distinct("items.sku")) < F.size("items")
+        baskets = baskets.withColumn("skus", F.when(has_repeats, skus))
+        is_repeat = F.expr("array_position(skus, sku) < item_pos").eqNullSafe(True)
+        marks.append(is_repeat.alias("is_repeat"))
+    header = ("order_id", "item_pos", "customer_id", "date", "city", "channel")
+    return valid_lines(baskets).select(*header, *ITEM.names, "line_amount", *marks)

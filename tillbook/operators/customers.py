@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import balanced_join
+from tillbook.operators.joins import balanced_join, hashed
 
 
 def dedup_customers(customers: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def active_customers(customers: DataFrame) -> DataFrame:
 
 def join_active_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``city``, and drop the orders of inactive and unknown customers."""
-    return balanced_join(orders, active_customers(customers), ["customer_id"])
+    return balanced_join(orders, hashed(active_customers(customers)), ["customer_id"])
 
 
 def mark_active_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -29,10 +29,10 @@ def mark_active_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def mark_by_lookup(orders: DataFrame, active: DataFrame) -> DataFrame:
     """Like :func:`mark_active_customers`, given the result of :func:`active_customers`."""
     lookup = active.withColumn("is_active", F.lit(True))
-    marked = balanced_join(orders, lookup, ["customer_id"], "left")
+    marked = balanced_join(orders, hashed(lookup), ["customer_id"], "left")
     return marked.withColumn("is_active", F.isnotnull("is_active"))
 
 
 def lookup_city(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the ``city`` of the customer, active or not; null for an unknown customer."""
-    return balanced_join(orders, dedup_customers(customers), ["customer_id"], "left")
+    return balanced_join(orders, hashed(dedup_customers(customers)), ["customer_id"], "left")

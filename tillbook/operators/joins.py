@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_HASHED_BYTES_PER_TASK = 32 * 1024**2
+
 
 def balanced_join(
     left: DataFrame,
@@ -32,6 +34,24 @@ def balanced_join(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark takes ``rows`` to be so small that a join to them needs no shuffle."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def hashed(lookup: DataFrame) -> DataFrame:
+    """Have a ``lookup`` with unique keys joined by hashing, so that the other side is not sorted.
+
+    The rows of a hot key then stream through their task, however many they are. A lookup that can
+    be broadcast, or whose partitions might not fit into memory, is left to Spark's own choice.
+    """
+    tasks = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if fits_broadcast(lookup) or _estimated_bytes(lookup) > tasks * _HASHED_BYTES_PER_TASK:
+        return lookup
+    return lookup.hint("shuffle_hash")
+
+
 def outer_join_with_presence(
     left: DataFrame,
     right: DataFrame,
@@ -64,5 +84,9 @@ def outer_join_with_presence(
     )
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _twin_names(keys: Sequence[str]) -> dict[str, str]:
     return {key: f"_right_{key}" for key in keys}

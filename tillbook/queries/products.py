@@ -17,7 +17,8 @@ total AS (SELECT count(DISTINCT basket) AS n FROM members)"""
 def top_skus_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest revenue in each city and month."""
     raw = RawTables(spark, data_dir)
-    return products.top_skus_by_city(clean_order_lines(raw.orders, raw.customers))
+    lines = clean_order_lines(raw.orders, raw.customers, mark_repeats=True)
+    return products.top_skus_by_city(lines)
 
 
 TOP_SKUS_BY_CITY_SQL = f"""

@@ -17,7 +17,15 @@ from tillbook.storage.scratch import stage
 
 
 def top_skus_by_city(lines: DataFrame, count: int = 10) -> DataFrame:
-    """The ``count`` products with the highest revenue in each month and city."""
+    """The ``count`` products with the highest revenue in each month and city.
+
+    If the ``lines`` have ``is_repeat``, their orders are counted without being remembered.
+    """
+    if "is_repeat" in lines.columns:
+        orders = F.count_if(~F.col("is_repeat"))
+    else:
+        # Wrapped in a struct, a null order id is counted too.
+        orders = F.count_distinct(F.struct("order_id"))
     position = F.row_number().over(
         Window.partitionBy("month", "city").orderBy(F.desc("revenue_eur"), "sku")
     )
@@ -27,8 +35,7 @@ def top_skus_by_city(lines: DataFrame, count: int = 10) -> DataFrame:
         .agg(
             exact_sum("line_amount").alias("revenue_eur"),
             or_zero(F.sum("qty")).alias("units"),
-            # Wrapped in a struct, a null order id is counted too.
-            F.count_distinct(F.struct("order_id")).alias("orders"),
+            orders.alias("orders"),
         )
         .withColumn("position", position)
         .where(F.col("position") <= count)
