@@ -254,3 +254,27 @@ def test_only_scans_with_few_splits_are_spread(spark):
     narrow, wide = spark.range(9, numPartitions=1), spark.range(9, numPartitions=3)
     assert spread(narrow, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread(wide, "id") is wide
+
+
+@pytest.mark.parametrize("size", [2, 5])
+def test_a_large_folder_is_read_in_slices_with_the_same_rows(spark, tmp_path, monkeypatch, size):
+    contents = {
+        "orders_2025-03-01.json": '[{"order_id": "O1"}]',
+        "a [1]/orders_2025-03-01.json": '[{"order_id": "O2"}, {"order_id": "O3"}]',
+        "a [1]/orders_2025-03-02.json": "",
+        "a [1]/customers.csv": 'city,customer_id\n"Le\nMans",C1\n',
+        "b {é,%}/deep/refunds.csv": "refund_id,order_id\nR1,O1\n",
+        "b {é,%}/notes.txt": "stray",
+        "_old/notes.txt": "hidden",
+    }
+    folder = write_files(tmp_path, contents)
+
+    def rows(delivery):
+        parts = delivery.files, delivery.orders, delivery.customers, delivery.refunds
+        return [bag(part) for part in parts]
+
+    expected = rows(Delivery.from_folder(spark, folder))
+    monkeypatch.setattr("tillbook.sources.files.ENTRIES_PER_SLICE", size)
+    sliced = Delivery.from_folder(spark, folder)
+    assert rows(sliced) == expected and [part.total() for part in expected] == [6, 3, 1, 1]
+    assert all(name.endswith(".parquet") for name in sliced.files.inputFiles())

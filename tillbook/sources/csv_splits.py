@@ -5,12 +5,14 @@ whether each of its lines ends inside one. One summary row per split then settle
 and only the lines that a quoted field spans are put together again.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import balanced_join
 from tillbook.sources.csv_grammar import can_close_quote, ends_quoted, split_fields
-from tillbook.sources.files import relative_path
+from tillbook.sources.files import read_in_slices, relative_path
 from tillbook.storage.filesystem import Folder
 from tillbook.storage.scratch import stage
 
@@ -23,7 +25,9 @@ def scan_records(spark: SparkSession, location: str, names: str) -> tuple[DataFr
 
     Returned are each file's (``src_file``, ``header`` fields) and its (``src_file``, ``record``)s.
     """
-    lines = _with_continuations(_lines(spark, Folder(spark, location).require(), names))
+    folder = Folder(spark, location).require()
+    scanned = read_in_slices(spark, folder, partial(_lines, spark, folder, names))
+    lines = _with_continuations(scanned)
     joined = stage(_rejoin(lines.where(_IS_PART), _SPLIT))
     # At most two parts per split are left, so a file's parts fit into one task.
     whole = [rows.where(f"NOT ({_IS_PART})") for rows in (lines, joined)]
@@ -39,11 +43,9 @@ def scan_records(spark: SparkSession, location: str, names: str) -> tuple[DataFr
     )
 
 
-def _lines(spark: SparkSession, folder: Folder, names: str) -> DataFrame:
+def _lines(spark: SparkSession, folder: Folder, names: str, locations: list[str]) -> DataFrame:
     """Each line with its ``place``, and whether it ends quoted ``if_plain`` and ``if_quoted``."""
-    scan = spark.read.text(
-        folder.locate(), lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True
-    )
+    scan = spark.read.text(locations, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
     split, text = F.col("_metadata.file_block_start").alias("split"), F.col("value")
     return scan.select(
         relative_path(folder).alias("src_file"),

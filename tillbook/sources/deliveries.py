@@ -31,7 +31,7 @@ class Delivery:
     @classmethod
     def from_folder(cls, spark: SparkSession, location: str) -> Self:
         """The files in ``location`` and in all folders below it."""
-        return cls(read_folder(spark, location), location)
+        return cls(read_folder(spark, location, FileKind.ORDERS), location)
 
     def require(self, *kinds: FileKind) -> Self:
         """Raise unless there is a file of each of the given kinds; by default, of every kind."""

@@ -1,5 +1,6 @@
 """Delivered files as a DataFrame of (path, content), and the kinds of file a delivery holds."""
 
+from collections.abc import Callable
 from enum import StrEnum
 from itertools import count, takewhile
 
@@ -7,11 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.errors import MissingInputError
+from tillbook.session import session_setting
 from tillbook.storage.filesystem import Folder
+from tillbook.storage.scratch import new_scratch_folder
 
 # By default a stream skips a new file whose time stamp is a week older than the newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# A folder that has more subfolders and files is read in slices of so many.
+ENTRIES_PER_SLICE = 4000
+
+_LIST_WITHOUT_TASKS = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -50,14 +57,43 @@ def relative_path(folder: Folder, uri: Column | str = "_metadata.file_path") ->
     return F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B")))
 
 
-def read_folder(spark: SparkSession, location: str) -> DataFrame:
+def read_in_slices(
+    spark: SparkSession, folder: Folder, read: Callable[[list[str]], DataFrame]
+) -> DataFrame:
+    """What ``read`` makes of all locations in ``folder``, however many files there are.
+
+    A scan keeps the status of each of its files on the driver. A very large folder is therefore
+    scanned slice by slice, now, and the rows are gathered in scratch storage.
+    """
+    slices = folder.slices(ENTRIES_PER_SLICE)
+    if len(slices) == 1:
+        return read(slices[0])
+    gathered = new_scratch_folder(spark, "slices")
+    for locations in slices:
+        with session_setting(spark, _LIST_WITHOUT_TASKS, str(ENTRIES_PER_SLICE)):
+            rows = read(locations)
+        # Tiny files give a great many tasks, each of which would write a tiny file again.
+        rows.hint("rebalance").write.parquet(gathered, "append")
+    return spark.read.schema(rows.schema).parquet(gathered)
+
+
+def read_folder(spark: SparkSession, location: str, opened: FileKind | None = None) -> DataFrame:
     """Every file below ``location`` as (path, content), with paths relative to it.
 
-    A filter on ``path`` is applied to the listing, so other files are never opened.
+    If only one kind of file is to be ``opened``, the others have a null content. Unless the folder
+    is read in slices, a filter on ``path`` is applied to the listing, so other files stay shut too.
     """
     folder = _input_folder(spark, location)
-    scan = spark.read.load(folder.locate(), "binaryFile", recursiveFileLookup=True)
-    return _as_texts(scan, folder).unionByName(_empty_among(scan, folder))
+
+    def read(locations: list[str]) -> DataFrame:
+        scan = spark.read.load(locations, "binaryFile", recursiveFileLookup=True)
+        files = _as_texts(scan, folder).unionByName(_empty_among(scan, folder))
+        if opened is None:
+            return files
+        others = _listed(scan, folder).where(~opened.matches())
+        return files.where(opened.matches()).unionByName(others, allowMissingColumns=True)
+
+    return read_in_slices(spark, folder, read)
 
 
 def empty_files(spark: SparkSession, location: str) -> DataFrame:
@@ -87,7 +123,8 @@ def watch_folder(spark: SparkSession, location: str, batch_files: int = 100_000)
 def _input_folder(spark: SparkSession, location: str) -> Folder:
     """The folder, unless it holds input in subfolders that Spark's readers would silently skip."""
     folder = Folder(spark, location).require()
-    for depth in takewhile(lambda depth: folder.holds("*/" * depth + "*"), count(1)):
+    # Only a folder has the entry '.', so the probe for a level gathers no files.
+    for depth in takewhile(lambda depth: folder.holds("*/" * depth + r"\."), count(1)):
         for above in range(depth):
             parents = "*/" * above + "[_.]*/" + "*/" * (depth - above - 1)
             if hidden := folder.glob(f"{parents}{{{','.join(FileKind)}}}"):
@@ -103,11 +140,15 @@ def _as_texts(scan: DataFrame, folder: Folder) -> DataFrame:
 
 
 def _empty_among(scan: DataFrame, folder: Folder) -> DataFrame:
+    unread = _listed(scan, folder).join(_as_texts(scan, folder), "path", "anti")
+    return unread.withColumn("content", F.lit(""))
+
+
+def _listed(scan: DataFrame, folder: Folder) -> DataFrame:
     # The scan's own listing becomes a DataFrame inside the JVM, without a copy through Python.
     spark, jvm = scan.sparkSession, scan.sparkSession._jvm
     uris = spark._jsparkSession.createDataset(
         jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
         jvm.org.apache.spark.sql.Encoders.STRING(),
     )
-    listed = DataFrame(uris.toDF(), spark).select(relative_path(folder, "value").alias("path"))
-    return listed.join(_as_texts(scan, folder), "path", "anti").withColumn("content", F.lit(""))
+    return DataFrame(uris.toDF(), spark).select(relative_path(folder, "value").alias("path"))

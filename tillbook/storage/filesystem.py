@@ -5,12 +5,16 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from itertools import chain
 from typing import Self
 
 from pyspark.sql import SparkSession
 
 from tillbook.errors import MissingInputError
 
+# The names that Spark's readers pass over.
+_HIDDEN = re.compile(r"(^|/)(\.|_[^=/]*(/|$))|\._COPYING_(/|$)")
+
 
 class Folder:
     """A folder on any file system that Spark can reach: local, HDFS or an object store."""
@@ -69,6 +73,24 @@ class Folder:
         """Whether any entry matches ``pattern``. The matches are not brought to Python."""
         return len(self._matches(pattern)) > 0
 
+    def slices(self, size: int) -> list[list[str]]:
+        """Lists of up to ``size`` locations that together hold all that Spark's readers see here.
+
+        The folder is cut at the first level where it has more entries, so no deeper one is listed.
+        """
+        levels = []
+        while sum(map(len, levels)) <= size:
+            levels.append(self._matches("*/" * len(levels) + "*"))
+            if not len(levels[-1]):
+                return [[self.locate()]]
+        files = [entry.getPath().toString() for entry in chain(*levels[:-1]) if entry.isFile()]
+        # One call fetches all names of the large level.
+        as_list = self._gateway.jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray
+        paths = as_list(self._hadoop.FileUtil.stat2Paths(levels[-1])).mkString("\0").split("\0")
+        names = (path[len(self.uri) :].lstrip("/") for path in files + paths)
+        seen = [self.locate(name) for name in names if not _HIDDEN.search(name)]
+        return [seen[at : at + size] for at in range(0, len(seen), size)] or [[self.locate()]]
+
     def move(self, source: str, target: str) -> None:
         """Rename a file, taking the place of any file of that name. Atomic where renames are."""
         old, new = self._child(source), self._child(target)
