@@ -200,3 +200,22 @@ def test_a_delivery_is_not_merged_into_a_report_without_history(spark, raw, publ
     with pytest.raises(MissingInputError, match="no history"):
         apply(spark, publisher, "one", shop.ORDERS[:1])
     assert bag(publisher.published()) == shop.report_rows()
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_late_order_is_added_once_beside_the_stored_ones(
+    spark, warehouse, tmp_path, monkeypatch, stopped
+):
+    copies = [order("O1", item(1, "10")), order(None, item(1, "20"), position=2)]
+    orders, customers, _ = shop.frames(spark, copies)
+    history, folder = History(warehouse), tmp_path / "warehouse/orders_clean"
+    history.add(orders.where("src_pos = 1"), customers)
+    before = file_versions(folder, "*.parquet")
+    if stopped:
+        fail_on_call(monkeypatch, order_index.OrderIndex, "add", after=True)
+        with pytest.raises(RuntimeError):
+            history.add(orders, customers)
+    history.add(orders, customers)
+
+    assert bag(history.clean_orders()) == bag(clean_orders(orders, customers))
+    assert stopped or before.items() < file_versions(folder, "*.parquet").items()

@@ -1,7 +1,8 @@
 """The stored history of orders and refunds, into which deliveries are merged.
 
 Orders and attributed refunds are partitioned by date. A delivery looks its orders up in a narrow
-index, and then reads and rewrites only the dates that it changes, which keeps their files few.
+index, and then touches only the dates that it changes. A date that just gains orders gets one more
+file; it is rewritten if a stored order changes, and every few deliveries to keep its files few.
 
 The new content of those dates is first written to *pending* tables, and then noted as decided.
 A stop before the note has changed nothing; after it, the next run finishes the copying.
@@ -18,10 +19,10 @@ from tillbook import schemas
 from tillbook.errors import MissingInputError
 from tillbook.functions.money import or_zero
 from tillbook.operators import summary
-from tillbook.operators.changes import diff, upsert
+from tillbook.operators.changes import diff, upsert, without_keys
 from tillbook.operators.cleaning import first_valid_copies
 from tillbook.operators.customers import active_customers, dedup_customers, mark_by_lookup
-from tillbook.operators.joins import balanced_join
+from tillbook.operators.joins import balanced_join, fits_broadcast
 from tillbook.operators.refunds import refunds_by_order_and_date
 from tillbook.operators.shaping import Days, dated, on_days, with_date
 from tillbook.plans.order_index import ENTRY, OrderIndex, all_dates, entries_of, order_key
@@ -32,6 +33,7 @@ from tillbook.sinks.warehouse import (
     ORDERS_CLEAN,
     ORDERS_DROPPED,
     REFUNDS,
+    Table,
     TableSpec,
     Warehouse,
 )
@@ -55,6 +57,9 @@ _PENDING_ENTRIES = TableSpec("pending_entries", ENTRY)
 _LEDGER_KEY = ["order_key", "date", "load"]
 _WHOLE_FILE = ""
 
+# So many deliveries may add files to a date of orders before the next one merges them.
+_ADDITIONS_PER_DATE = 4
+
 
 def restart_history(warehouse: Warehouse, *, possible: bool) -> None:
     """Note that a full load replaces the orders, and whether it is ``possible`` to continue it."""
@@ -144,18 +149,27 @@ class History:
         self._finish_pending()
         # Until the lookup is stored again, the orders themselves tell which cities they have.
         self._warehouse.set_notes({"customers_applied": False})
-        copies = with_date(first_valid_copies(raw_orders)).drop("copies")
-        copies = stage(copies.select("*", order_key()))
+        copies = stage(with_date(first_valid_copies(raw_orders)).drop("copies"))
+        copies = copies.select("*", order_key())
         affected = stage(self._affected(entries_of(copies, refund_totals), moved_customers))
         days = _affected_days(affected)
         if not any(days.values()):
             return
 
-        pending = [(_PENDING_ENTRIES, affected)]
-        if days["orders"]:
-            arrivals = copies.join(affected.where("is_new"), "order_key", "semi").drop("order_key")
-            stored = on_days(self._all_orders(), _parsed(days["orders"])).drop("city")
-            orders = mark_by_lookup(upsert(stored, arrivals, ["order_id"]), active)
+        additions = self._warehouse.note("additions", {})
+        additions |= {str(day): additions.get(str(day), 0) + 1 for day in days["orders"]}
+        crowded = [day for day in days["orders"] if additions[str(day)] > _ADDITIONS_PER_DATE]
+        additions |= dict.fromkeys(map(str, crowded), 1)
+        rewritten = {*days.pop("restated"), *crowded}
+        days |= {"orders": list(rewritten), "extended": list(set(days["orders"]) - rewritten)}
+
+        pending = [(_PENDING_ENTRIES, affected.where("is_new OR size(refund_dates) > 0"))]
+        if days["orders"] or days["extended"]:
+            resent = stage(affected.where("is_resent").select("order_key"))
+            arrivals = copies.join(resent, "order_key", "anti").drop("order_key")
+            orders = self._orders_to_write(
+                arrivals, affected, active, moved_customers, _parsed(rewritten), _parsed(crowded)
+            )
             pending.append((_PENDING_ORDERS, orders))
         if days["refunds"]:
             stored = on_days(self._ledger.read(), _parsed(days["refunds"]))
@@ -163,12 +177,45 @@ class History:
         writes = [partial(self._warehouse.table(spec).replace, rows) for spec, rows in pending]
         side_by_side(self._warehouse.spark, writes)
 
-        unpublished = {*self._warehouse.note("unpublished", []), *days["orders"], *days["refunds"]}
-        self._warehouse.set_notes({"pending": days, "unpublished": sorted(unpublished - {None})})
-        self._finish_pending()
+        unpublished = set(self._warehouse.note("unpublished", [])).union(*days.values())
+        self._warehouse.set_notes(
+            {"pending": days, "additions": additions, "unpublished": sorted(unpublished - {None})}
+        )
+        self._finish_pending(resumed=False)
+
+    def _orders_to_write(
+        self,
+        arrivals: DataFrame,
+        affected: DataFrame,
+        active: DataFrame,
+        moved_customers: DataFrame | None,
+        rewritten: Days,
+        crowded: Days,
+    ) -> DataFrame:
+        """The ``arrivals`` and the remaining orders of the ``rewritten`` dates, grouped by date.
+
+        Stored orders that do not change are copied as they lie, unless their date is ``crowded``.
+        """
+        if not rewritten:
+            return mark_by_lookup(arrivals, active).hint("rebalance", "date")
+
+        displaced = stage(affected.where("is_new AND held IS NOT NULL").select("order_key"))
+        stored = on_days(self._all_orders(), rewritten).select("*", order_key())
+        kept, lookups = stored.join(displaced, "order_key", "anti").drop("order_key"), [displaced]
+        if moved_customers is not None:
+            moved = balanced_join(kept, moved_customers, ["customer_id"], "semi")
+            arrivals = arrivals.unionByName(moved.drop("city", "is_active"))
+            kept = balanced_join(kept, moved_customers, ["customer_id"], "anti")
+            lookups.append(moved_customers)
+
+        # A join that has to shuffle scatters every date.
+        scattered = set(crowded if all(map(fits_broadcast, lookups)) else rewritten)
+        regrouped = mark_by_lookup(arrivals, active).unionByName(on_days(kept, scattered))
+        in_place = on_days(kept, set(rewritten) - scattered)
+        return regrouped.hint("rebalance", "date").unionByName(in_place)
 
     def _affected(self, entries: DataFrame, moved_customers: DataFrame | None) -> DataFrame:
-        """The orders that change, with their ``first`` copy now and what the index ``held``."""
+        """The orders concerned, with their ``first`` copy now and what the index ``held``."""
         index = self._index.read()
         if moved_customers is None:
             entries = entries.withColumn("moved", F.lit(False))
@@ -180,27 +227,28 @@ class History:
             entries = entries.withColumn("refund_dates", F.coalesce("refund_dates", F.array()))
 
         held = index.toDF("order_key", "held", "held_dates")
-        first = F.least("first", "held")
-        return (
+        looked_up = (
             entries.join(held, "order_key", "left")
             .groupBy(*entries.columns)
             .agg(F.min("held").alias("held"), all_dates("held_dates").alias("held_dates"))
-            .withColumns({"first": first, "is_new": ~first.eqNullSafe(F.col("held"))})
-            .where("is_new OR moved OR size(refund_dates) > 0")
+        )
+        first = F.least("first", "held")
+        is_new = ~first.eqNullSafe(F.col("held"))
+        return looked_up.withColumns(
+            {"first": first, "is_new": is_new, "is_resent": F.isnotnull("first") & ~is_new}
         )
 
-    def _finish_pending(self) -> None:
+    def _finish_pending(self, *, resumed: bool = True) -> None:
         if not (days := self._warehouse.note("pending")):
             return
         writes = [partial(self._index.add, self._warehouse.table(_PENDING_ENTRIES).read())]
-        for table, source, condition, dates in (
-            (self._clean, _PENDING_ORDERS, "is_active", days["orders"]),
-            (self._dropped, _PENDING_ORDERS, "NOT is_active", days["orders"]),
-            (self._ledger, _PENDING_REFUNDS, "true", days["refunds"]),
-        ):
-            if dates:
-                rows = self._warehouse.table(source).read().where(condition)
-                writes.append(partial(table.replace_partitions, rows, dates))
+        if days["orders"] or days.get("extended"):
+            orders = self._warehouse.table(_PENDING_ORDERS).read()
+            for table, condition in ((self._clean, "is_active"), (self._dropped, "NOT is_active")):
+                writes.append(partial(_store_orders, table, orders.where(condition), days, resumed))
+        if days["refunds"]:
+            refunds = self._warehouse.table(_PENDING_REFUNDS).read()
+            writes.append(partial(self._ledger.replace_partitions, refunds, days["refunds"]))
         side_by_side(self._warehouse.spark, writes)
         self._warehouse.set_notes({"pending": None})
 
@@ -223,7 +271,26 @@ class History:
         )
 
     def _all_orders(self) -> DataFrame:
-        return self._clean.read(bookkeeping=True).union(self._dropped.read(bookkeeping=True))
+        clean = self._clean.read(bookkeeping=True).withColumn("is_active", F.lit(True))
+        dropped = self._dropped.read(bookkeeping=True).withColumn("is_active", F.lit(False))
+        return clean.union(dropped)
+
+
+def _store_orders(table: Table, rows: DataFrame, days: dict[str, list], resumed: bool) -> None:
+    """Replace the rewritten dates and extend the others. A stopped run may have added some rows."""
+    if days["orders"]:
+        rewritten = on_days(rows, _parsed(days["orders"]))
+        table.replace_partitions(rewritten, days["orders"], grouped=True)
+    if extended := _parsed(days.get("extended", [])):
+        added = on_days(rows, extended)
+        if resumed:
+            table.create()
+            present = on_days(table.read(bookkeeping=True), extended)
+            whole = upsert(present, added.select(*present.columns), ["order_id"])
+            with scratch_scope(rows.sparkSession):
+                table.replace_partitions(stage(whole), extended)
+        else:
+            table.append(added)
 
 
 def _refund_totals(refunds: DataFrame, load: str) -> DataFrame:
@@ -245,20 +312,24 @@ def _attributed(
 
 
 def _affected_days(affected: DataFrame) -> dict[str, list[str | None]]:
-    """The dates whose ``orders`` and whose ``refunds`` change. The calendar bounds their number."""
+    """The dates whose ``orders`` and whose ``refunds`` change. The calendar bounds their number.
+
+    On the ``restated`` ones among the former, a stored order changes or goes.
+    """
     dates = F.expr(
         """map(
             'orders', CASE
                 WHEN is_new AND held IS NOT NULL THEN array(first.date, held.date)
                 WHEN is_new OR moved THEN array(first.date)
             END,
+            'restated', if((is_new OR moved) AND held IS NOT NULL, array(held.date), NULL),
             'refunds', if(is_new OR moved, concat(refund_dates, held_dates), refund_dates)
         )"""
     )
     pairs = affected.select(F.explode(dates)).select("key", F.explode("value")).distinct().collect()
     return {
         kind: [day and day.isoformat() for key, day in pairs if key == kind]
-        for kind in ("orders", "refunds")
+        for kind in ("orders", "restated", "refunds")
     }
 
 

@@ -129,17 +129,20 @@ class Table:
         self.warehouse.set_notes({f"{self.spec.name}_complete": True})
         return count
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> int:
+    def replace_partitions(
+        self, rows: DataFrame, values: Iterable[object], *, grouped: bool = False
+    ) -> int:
         """Like :meth:`replace`, but also empty those of ``values`` that ``rows`` lack.
 
-        A small partition is written as one file, and a large one by many tasks. Returns the
-        number of rows.
+        A small partition is written as one file, and a large one by many tasks. Rows that are
+        ``grouped`` by partition already are written as they lie. Returns the number of rows.
         """
         (column,) = self.spec.partition_by
         label = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
         figures = F.count("*").alias("rows"), F.to_json(F.collect_set(label)).alias("labels")
         observed = Observation()
-        self.replace(rows.hint("rebalance", column).observe(observed, *figures))
+        rows = rows if grouped else rows.hint("rebalance", column)
+        self.replace(rows.observe(observed, *figures))
         written = json.loads(observed.get["labels"])
         if missing := set(map(_partition_label, values)).difference(written):
             self.empty_partitions(missing)
