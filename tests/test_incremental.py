@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -219,3 +220,16 @@ def test_a_late_order_is_added_once_beside_the_stored_ones(
 
     assert bag(history.clean_orders()) == bag(clean_orders(orders, customers))
     assert stopped or before.items() < file_versions(folder, "*.parquet").items()
+
+
+def test_a_full_load_is_stored_densely_and_indexed_row_by_row(spark, warehouse, tmp_path):
+    refunds = [refund("R1", "O1", "-1.00", "2025-03-02")]
+    orders, customers, refunds = shop.frames(spark, [order("O1", item(1, "10"))], refunds=refunds)
+    named = refunds.withColumn("src_file", F.lit("refunds.csv"))
+    consolidation.load_tables(orders, customers, named, warehouse)
+    History(warehouse)
+
+    entries = order_index.OrderIndex(warehouse).read()
+    assert bag(entries.select("first.src_pos", F.size("refund_dates"))) == bag([(1, 0), (None, 1)])
+    (stored,) = (tmp_path / "warehouse/orders_clean").rglob("*.parquet")
+    assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"

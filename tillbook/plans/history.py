@@ -25,7 +25,14 @@ from tillbook.operators.customers import active_customers, dedup_customers, mark
 from tillbook.operators.joins import balanced_join, fits_broadcast
 from tillbook.operators.refunds import refunds_by_order_and_date
 from tillbook.operators.shaping import Days, dated, on_days, with_date
-from tillbook.plans.order_index import ENTRY, OrderIndex, all_dates, entries_of, order_key
+from tillbook.plans.order_index import (
+    ENTRY,
+    OrderIndex,
+    all_dates,
+    entries_of,
+    order_key,
+    separate_entries,
+)
 from tillbook.schemas import DATE, EXACT_MONEY, FLAG, SUMMARY_KEY, TEXT, struct
 from tillbook.session import side_by_side
 from tillbook.sinks.warehouse import (
@@ -261,7 +268,7 @@ class History:
         totals = _refund_totals(refunds.read(bookkeeping=True), _WHOLE_FILE)
         origins = orders.select("order_key", "city", "channel")
         self._ledger.replace_all(totals.join(origins, "order_key", "left"))
-        self._index.rebuild(entries_of(orders, self._ledger.read()), orders.count())
+        self._index.rebuild(separate_entries(orders, self._ledger.read()), orders.count())
 
         # The load may never have been aggregated, so all of its dates are compared once.
         report = self._warehouse.table(DAILY_CITY_SALES)

@@ -38,6 +38,13 @@ def entries_of(orders: DataFrame, refunds: DataFrame) -> DataFrame:
     )
 
 
+def separate_entries(orders: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Like :func:`entries_of`, but with one entry per row, which takes no shuffle."""
+    first, no_dates = F.struct(*FIRST_COPY.names), F.array().cast(ArrayType(DATE))
+    dates = refunds.select("order_key", F.lit(None), F.array("date"))
+    return orders.select("order_key", first, no_dates).union(dates).toDF(*ENTRY.names)
+
+
 def all_dates(lists: str) -> Column:
     """Aggregate: the distinct dates of a column of date arrays."""
     return F.array_distinct(F.flatten(F.collect_list(lists)))

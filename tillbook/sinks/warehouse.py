@@ -83,6 +83,7 @@ class Table:
             USING parquet
             OPTIONS (
                 '__globPaths__' 'false',
+                'compression' 'zstd',
                 'partitionOverwriteMode' 'dynamic',
                 'mapreduce.fileoutputcommitter.marksuccessfuljobs' 'true'
             )
