@@ -21,6 +21,7 @@ from tillbook import cli
 from tillbook.errors import MissingInputError
 from tillbook.operators import ledger, summary
 from tillbook.operators.cleaning import clean_orders, first_valid_copies
+from tillbook.operators.customers import mark_by_lookup
 from tillbook.plans import consolidation, incremental, order_index
 from tillbook.plans.history import History
 from tillbook.sinks.warehouse import (
@@ -233,3 +234,20 @@ def test_a_full_load_is_stored_densely_and_indexed_row_by_row(spark, warehouse,
     assert bag(entries.select("first.src_pos", F.size("refund_dates"))) == bag([(1, 0), (None, 1)])
     (stored,) = (tmp_path / "warehouse/orders_clean").rglob("*.parquet")
     assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_only_refunded_orders_are_looked_up_for_the_ledger(spark, warehouse, monkeypatch):
+    looked_up = []
+
+    def watched(orders, active):
+        if "order_key" in orders.columns:
+            looked_up.extend(row.order_key for row in orders.collect())
+        return mark_by_lookup(orders, active)
+
+    monkeypatch.setattr("tillbook.plans.history.mark_by_lookup", watched)
+    copies = [order(f"O{number}", item(1, "10"), position=number) for number in range(3)]
+    refunds = [refund("R1", "O1", "-1.00", "2025-03-01")]
+    history = History(warehouse)
+    history.add(*shop.frames(spark, copies, refunds=refunds))
+    assert looked_up == ["#O1"]
+    assert history.report().first().net_revenue_eur == 29

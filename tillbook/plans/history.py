@@ -312,7 +312,8 @@ def _attributed(
     """The ledger after new ``totals``, with the present city and channel of ``affected`` orders."""
     unknown = dict.fromkeys(("city", "channel"), F.lit(None))
     rows = upsert(stored, totals.withColumns(unknown), _LEDGER_KEY).dropna(subset="amount")
-    orders = mark_by_lookup(affected.select("order_key", "first.*"), active)
+    refunded = affected.where("size(refund_dates) + size(held_dates) > 0")
+    orders = mark_by_lookup(refunded.select("order_key", "first.*"), active)
     origins = orders.select("order_key", F.struct(*unknown).alias("origin"))
     present = {name: F.expr(f"if(origin IS NULL, {name}, origin.{name})") for name in unknown}
     return rows.join(origins, "order_key", "left").withColumns(present)
