@@ -8,7 +8,7 @@ from tests import shop
 from tests.helpers import bag, final_plan, item, order, write_table
 from tillbook.operators import cleaning
 from tillbook.queries import products
-from tillbook.sources.tables import TABLE_SCHEMAS
+from tillbook.sources.tables import TABLE_SCHEMAS, RawTables
 
 
 @pytest.fixture
@@ -52,3 +52,9 @@ def test_much_resent_baskets_keep_their_first_copy_and_their_count(spark, monkey
     assert bag(zip(map(str, cleaning.first_wide_copies(copies).collect()))) == bag(
         zip(map(str, cleaning.first_copies(copies).collect()))
     )
+
+
+def test_merged_orders_are_not_sorted_in_their_customers_task(spark, data_dir):
+    raw = RawTables(spark, data_dir)
+    merged = cleaning.clean_orders(raw.orders, raw.customers, cleaning.DedupPolicy.MERGE_ITEMS)
+    assert "Sort" not in after_customer_join(final_plan(merged))

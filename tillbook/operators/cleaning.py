@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import orders as rules
 from tillbook.functions.money import exact_sum, line_amount, round_money
 from tillbook.operators.customers import join_active_customers
-from tillbook.operators.joins import balanced_join
+from tillbook.operators.joins import balanced_join, dealt_out
 from tillbook.operators.shaping import parse_created_at, with_date
 from tillbook.schemas import ARRIVAL, INT, ITEM, ORDER_HEADER, ORDERS_CLEAN, REJECTED_ITEMS
 from tillbook.storage.scratch import stage
@@ -135,7 +135,8 @@ def kept_copies(
                 "items_sold": F.col("items_sold").try_cast(INT),
                 "total_amount": round_money("total_amount"),
             }
-            return first_copies(groups).withColumns(narrowed)
+            # The join leaves all orders of a busy customer in one task, which must not sort them.
+            return first_copies(dealt_out(groups, "order_id")).withColumns(narrowed)
 
 
 def clean_orders(

@@ -52,6 +52,15 @@ def hashed(lookup: DataFrame) -> DataFrame:
     return lookup.hint("shuffle_hash")
 
 
+def dealt_out(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle ``rows`` into partitions of bounded size, ahead of a grouping that has many groups.
+
+    Equal values of ``key`` come together, but a hot one is still split: as the shuffle goes by the
+    key's hash, no later step relies on it.
+    """
+    return rows.withColumn("_share", F.hash(key)).hint("rebalance", "_share").drop("_share")
+
+
 def outer_join_with_presence(
     left: DataFrame,
     right: DataFrame,
