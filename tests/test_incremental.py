@@ -13,6 +13,8 @@ from tests.helpers import (
     fail_on_call,
     file_texts,
     file_versions,
+    final_plan,
+    frame,
     item,
     order,
     refund,
@@ -251,3 +253,8 @@ def test_only_refunded_orders_are_looked_up_for_the_ledger(spark, warehouse, mon
     history.add(*shop.frames(spark, copies, refunds=refunds))
     assert looked_up == ["#O1"]
     assert history.report().first().net_revenue_eur == 29
+
+
+def test_the_first_batch_is_not_grouped_against_an_empty_index(spark, warehouse):
+    entries = frame(spark, [("#O1", None, [shop.MARCH_3])], order_index.ENTRY)
+    assert "Aggregate" not in final_plan(History(warehouse)._affected(entries, None))

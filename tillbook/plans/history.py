@@ -27,6 +27,7 @@ from tillbook.operators.refunds import refunds_by_order_and_date
 from tillbook.operators.shaping import Days, dated, on_days, with_date
 from tillbook.plans.order_index import (
     ENTRY,
+    FIRST_COPY,
     OrderIndex,
     all_dates,
     entries_of,
@@ -233,12 +234,16 @@ class History:
             entries = entries.join(flags, "order_key", "full").fillna({"moved": False})
             entries = entries.withColumn("refund_dates", F.coalesce("refund_dates", F.array()))
 
-        held = index.toDF("order_key", "held", "held_dates")
-        looked_up = (
-            entries.join(held, "order_key", "left")
-            .groupBy(*entries.columns)
-            .agg(F.min("held").alias("held"), all_dates("held_dates").alias("held_dates"))
-        )
+        if self._index.exists():
+            looked_up = (
+                entries.join(index.toDF("order_key", "held", "held_dates"), "order_key", "left")
+                .groupBy(*entries.columns)
+                .agg(F.min("held").alias("held"), all_dates("held_dates").alias("held_dates"))
+            )
+        else:
+            looked_up = entries.withColumns(
+                {"held": F.lit(None).cast(FIRST_COPY), "held_dates": F.array().cast("array<date>")}
+            )
         first = F.least("first", "held")
         is_new = ~first.eqNullSafe(F.col("held"))
         return looked_up.withColumns(

@@ -64,6 +64,10 @@ class OrderIndex:
         """The stored entries, a few per order at most."""
         return self._table(self._state()).read()
 
+    def exists(self) -> bool:
+        """Whether entries were ever stored."""
+        return self._warehouse.note(_NOTE) is not None
+
     def add(self, entries: DataFrame) -> None:
         """Append ``entries``, and compact the index if that is due."""
         state = self._state()
