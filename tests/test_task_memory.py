@@ -7,7 +7,7 @@ import pytest
 from tests import shop
 from tests.helpers import bag, final_plan, item, order, write_table
 from tillbook.operators import cleaning
-from tillbook.queries import products
+from tillbook.queries import products, steps
 from tillbook.sources.tables import TABLE_SCHEMAS, RawTables
 
 
@@ -58,3 +58,8 @@ def test_merged_orders_are_not_sorted_in_their_customers_task(spark, data_dir):
     raw = RawTables(spark, data_dir)
     merged = cleaning.clean_orders(raw.orders, raw.customers, cleaning.DedupPolicy.MERGE_ITEMS)
     assert "Sort" not in after_customer_join(final_plan(merged))
+
+
+def test_order_dimensions_are_not_grouped_in_their_customers_task(spark, data_dir):
+    plan = final_plan(steps.distinct_order_dims(spark, data_dir))
+    assert "Aggregate" not in after_customer_join(plan)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
-from tillbook.operators.joins import balanced_join
+from tillbook.operators.joins import balanced_join, dealt_out
 from tillbook.operators.shaping import with_date
 from tillbook.schemas import SUMMARY_KEY
 from tillbook.storage.scratch import stage
@@ -44,7 +44,9 @@ def order_dimensions(copies: DataFrame, *dimensions: str) -> DataFrame:
     Joining refunds to these rows, and not to the copies, keeps a much-resent order from
     multiplying them.
     """
-    return copies.groupBy("order_id", *dimensions).agg(F.count("*").alias("copies"))
+    # Copies that come from a join lie together by customer, and one customer may have very many.
+    by_order = dealt_out(copies.select("order_id", *dimensions), "order_id")
+    return by_order.groupBy("order_id", *dimensions).agg(F.count("*").alias("copies"))
 
 
 def attribute_refunds(refunds: DataFrame, orders: DataFrame) -> DataFrame:
