@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import shop
 from tests.helpers import bag, final_plan, frame
+from tillbook.models import refund_risk
 from tillbook.operators import cleaning, ledger, summary
 from tillbook.operators.customers import active_customers
 from tillbook.operators.joins import balanced_join
@@ -154,3 +155,11 @@ def test_the_number_of_jobs_does_not_grow_with_the_dates(spark, tmp_path):
         return len(context.statusTracker().getJobIdsForGroup(group))
 
     assert 0 < jobs_for(2) == jobs_for(40)
+
+
+def test_the_refund_model_shuffles_and_stores_no_spelled_out_tokens(raw, monkeypatch):
+    staged = []
+    monkeypatch.setattr(refund_risk, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    refund_risk.predict_refund_risk(cleaning.clean_baskets(*raw[:2]), raw[2], shop.MARCH_2)
+    values = str([rows.collect() for rows in staged])
+    assert "web" in values and "channel=web" not in values

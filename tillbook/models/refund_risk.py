@@ -41,14 +41,13 @@ def predict_refund_risk(baskets: DataFrame, refunds: DataFrame, first_day: dt.da
     The model learns from the orders whose week of refunds had ended before that day.
     """
     is_training = F.col("date") < first_day - dt.timedelta(days=OUTCOME_DAYS)
-    orders = stage(label_refunded(_order_tokens(baskets), refunds))
+    orders = stage(label_refunded(_order_traits(baskets), refunds))
     size, refunded = orders.where(is_training).agg(F.count("*"), F.count_if("refunded")).first()
     base_rate = (refunded + 1) / (size + 2)
 
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES)
-    examples = hashing.transform(
-        stage(_with_customer_record(orders, orders.where(is_training), base_rate))
-    )
+    described = stage(_with_customer_record(orders, orders.where(is_training), base_rate))
+    examples = hashing.transform(described.withColumn("tokens", _tokens()))
     upcoming = examples.where(F.col("date") >= first_day)
     if 0 < refunded < size:
         scored = _fit(examples.where(is_training), size).transform(upcoming)
@@ -62,26 +61,36 @@ def _token(name: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(name), value)
 
 
-def _order_tokens(baskets: DataFrame) -> DataFrame:
-    worth = F.greatest(rules.basket_worth("items"), F.lit(0))
+def _tokens() -> Column:
+    """An order's tokens. They are far wider than its traits, so they are never shuffled."""
     traits = F.array(
-        _token("channel", F.col("channel")),
-        _token("city", F.col("city")),
-        _token("hour", F.hour("created_at")),
-        _token("part_of_day", F.floor(F.hour("created_at") / 6)),
-        _token("lines", F.floor(2 * F.log2(F.size("items")))),
-        _token("worth", F.floor(F.log2(1 + worth))),
+        *(_token(name, F.col(name)) for name in ("channel", "city", "hour", "lines", "worth")),
+        _token("part_of_day", F.floor(F.col("hour") / 6)),
     )
-    tokens = F.array_union(traits, F.array_compact("items.sku"))
+    return F.array_append(F.array_union(traits, "skus"), _token("record", F.col("record")))
+
+
+def _order_traits(baskets: DataFrame) -> DataFrame:
+    worth = F.greatest(rules.basket_worth("items"), F.lit(0))
     return (
         baskets.dropna(subset=["order_id", "date"])
         .withColumn("items", rules.valid_items())
-        .select("order_id", "customer_id", "date", tokens.alias("tokens"))
+        .select(
+            "order_id",
+            "customer_id",
+            "date",
+            "channel",
+            "city",
+            F.hour("created_at").alias("hour"),
+            F.floor(2 * F.log2(F.size("items"))).alias("lines"),
+            F.floor(F.log2(1 + worth)).alias("worth"),
+            F.array_compact("items.sku").alias("skus"),
+        )
     )
 
 
 def _with_customer_record(orders: DataFrame, settled: DataFrame, base_rate: float) -> DataFrame:
-    """Add a token for the refund rate among the customer's outcomes that were known by then."""
+    """Add ``record``: the band of the refund rate among the customer's outcomes known by then."""
     known_from = F.date_add("date", OUTCOME_DAYS + 1).alias("date")
     outcomes = settled.select("customer_id", known_from, "refunded")
     days = (
@@ -92,13 +101,9 @@ def _with_customer_record(orders: DataFrame, settled: DataFrame, base_rate: floa
     so_far = Window.partitionBy("customer_id").orderBy("date")
     known, bad = (F.sum(name).over(so_far) for name in ("known", "bad"))
     rate = (bad + base_rate * _CUSTOMER_PRIOR) / (known + _CUSTOMER_PRIOR)
-    record = _token("record", F.round(6 * F.log(rate / base_rate)).cast("int")).alias("record")
+    record = F.round(6 * F.log(rate / base_rate)).cast("int").alias("record")
     keys = ["customer_id", "date"]
-    return (
-        balanced_join(orders, days.select(*keys, record), keys)
-        .withColumn("tokens", F.array_append("tokens", F.col("record")))
-        .drop("record")
-    )
+    return balanced_join(orders, days.select(*keys, record), keys)
 
 
 def _fit(examples: DataFrame, size: int) -> LogisticRegressionModel:
