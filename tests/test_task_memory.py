@@ -7,7 +7,7 @@ import pytest
 from tests import shop
 from tests.helpers import bag, final_plan, item, order, write_table
 from tillbook.operators import cleaning
-from tillbook.queries import products, steps
+from tillbook.queries import products, sales, steps
 from tillbook.sources.tables import TABLE_SCHEMAS, RawTables
 
 
@@ -63,3 +63,8 @@ def test_merged_orders_are_not_sorted_in_their_customers_task(spark, data_dir):
 def test_order_dimensions_are_not_grouped_in_their_customers_task(spark, data_dir):
     plan = final_plan(steps.distinct_order_dims(spark, data_dir))
     assert "Aggregate" not in after_customer_join(plan)
+
+
+def test_the_cube_does_not_multiply_customers_by_its_levels(spark, data_dir):
+    plan = final_plan(sales.monthly_sales_cube(spark, data_dir))
+    assert "Expand" in plan and not re.search("Expand .*customer_id", plan)

@@ -1,6 +1,8 @@
 """Revenue reports that go beyond the daily one. They take clean orders or ledger entries."""
 
 from decimal import Decimal
+from functools import reduce
+from itertools import compress, product
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -8,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import exact_sum, or_zero, revenue_columns, round_money
 from tillbook.functions.times import month_start
+from tillbook.operators.joins import balanced_join, dealt_out
 from tillbook.operators.ledger import reportable
 from tillbook.operators.shaping import dated
-from tillbook.schemas import SUMMARY_KEY
+from tillbook.schemas import MEASURES, SUMMARY_KEY
 from tillbook.storage.scratch import stage
 
 _WEEK = 7
@@ -45,37 +48,43 @@ def monthly_sales_cube(entries: DataFrame) -> DataFrame:
     ``level`` adds 4, 2 and 1 where month, city and channel are totalled over. Refunds are those
     that the daily report counts.
     """
-    sums = [F.sum(name).alias(name) for name in ("items_sold", "total_amount", "refunded")]
-    by_customer = stage(
+    figures = ("orders", "items_sold", "total_amount", "refunded")
+    dimensions = ("month", "city", "channel")
+    counted = stage(
         reportable(entries)
-        .groupBy(*SUMMARY_KEY, "is_sale", "customer_id")
-        .agg(F.count("order_id").alias("orders"), *sums)
+        .withColumn("orders", F.isnotnull("order_id").cast("int"))
+        .select(*SUMMARY_KEY, "is_sale", "customer_id", *figures)
     )
-    days = (
-        by_customer.groupBy(*SUMMARY_KEY)
-        .agg(F.bool_or("is_sale").alias("has_sales"), F.sum("orders").alias("orders"), *sums)
+    # Only days are multiplied by the cube's eight levels, not orders or customers.
+    cube = (
+        counted.groupBy(*SUMMARY_KEY)
+        .agg(F.bool_or("is_sale").alias("has_sales"), *(F.sum(n).alias(n) for n in figures))
         .where("has_sales")
         .withColumn("month", month_start("date"))
-    )
-    # Only days and monthly buyers are multiplied by the cube's eight levels, not orders.
-    dimensions = ("month", "city", "channel")
-    buyers = (
-        by_customer.where("is_sale")
-        .select(month_start("date").alias("month"), "city", "channel", "customer_id")
-        .distinct()
-    )
-    cube = (
-        days.unionByName(buyers, allowMissingColumns=True)
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("level"),
             F.sum("orders").alias("orders_count"),
-            F.count_distinct("customer_id").alias("unique_customers"),
             F.sum("items_sold").alias("items_sold"),
             *revenue_columns(F.sum("total_amount"), F.sum("refunded")),
         )
     )
-    return cube.select("level", *cube.drop("level").columns)
+    sales = counted.where("is_sale").withColumn("month", month_start("date"))
+    keys = ["level", *dimensions]
+    customers = _customers_per_level(sales, dimensions)
+    return balanced_join(cube, customers, keys, nulls_match=True).select(*keys, *MEASURES)
+
+
+def _customers_per_level(sales: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
+    """The ``unique_customers`` of each cell of a cube. A task works on one ``level`` only."""
+    buyers = stage(dealt_out(sales.select(*dimensions, "customer_id"), "customer_id").distinct())
+    levels = (
+        buyers.groupBy(*compress(dimensions, kept))
+        .agg(F.count_distinct("customer_id").alias("unique_customers"))
+        .withColumn("level", F.lit(level))
+        for level, kept in enumerate(product((True, False), repeat=len(dimensions)))
+    )
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), levels)
 
 
 def rolling_week_by_city(orders: DataFrame) -> DataFrame:
