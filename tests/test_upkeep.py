@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward_data, shop
 from tests.helpers import bag, fail_on_call, file_texts, file_versions, item, order, refund
@@ -227,3 +228,14 @@ def test_old_files_stay_if_the_new_ones_lack_a_row(spark, warehouse, monkeypatch
     with pytest.raises(TillbookError, match="same rows"):
         archive.compact()
     assert archived(archive) == expected
+
+
+def test_compaction_reads_the_small_files_twice(spark, warehouse, monkeypatch):
+    landed, seen = warehouse.table(LANDED_ORDERS), spark.sparkContext.accumulator(0)
+    expected, archive = land(spark, warehouse, [1]), OrderArchive(landed)
+    counted = F.udf(lambda: seen.add(1) is None, "boolean").asNondeterministic()
+    with monkeypatch.context() as patch:
+        patch.setattr(landed, "read", lambda: Table.read(landed).where(counted()))
+        archive.compact()
+    assert seen.value == 2 * expected.total()
+    assert archived(archive) == expected

@@ -7,22 +7,31 @@ verified and noted as decided before any old file goes, so a stop loses and doub
 
 import datetime as dt
 import logging
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tillbook import schemas
 from tillbook.errors import TillbookError
 from tillbook.functions.times import wall_clock
 from tillbook.operators.joins import balanced_join
 from tillbook.operators.shaping import on_days
-from tillbook.session import parallelism, session_setting
+from tillbook.session import few_listing_tasks, parallelism, session_setting
 from tillbook.sinks.warehouse import Table, TableSpec
 
 log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 1_000_000
 
+# A task sorts the rows that it writes by date. With about so many it need not spill them.
+_ROWS_PER_TASK = 250_000
+
+# A number of rows, and the sum of their hashes.
+_Checksum = tuple[int, int]
+
 
 class OrderArchive:
     """The raw orders of a per-load table, whether they are compacted yet or not.
@@ -51,24 +60,38 @@ class OrderArchive:
 
         A date of n rows gets no more than 2n / ``rows_per_file`` files, rounded up.
         """
-        self._finish(rows_per_file)
+        with few_listing_tasks(self._warehouse.spark):
+            self._finish(rows_per_file)
+            if expected := self._decide():
+                self._finish(rows_per_file, expected)
+
+    def _decide(self) -> _Checksum | None:
+        """Store and verify the new content, reading the small files just twice; sum it up."""
         landed = _dated(self._landed.read())
-        loads, labels = landed.agg(F.collect_set("loaded_by"), F.collect_set(_day_label())).first()
+        found = F.collect_set("loaded_by"), F.collect_set(_day_label())
+        count, digest, loads, labels = _summed(landed, *found)
         if not loads:
-            return
-        rows = _with_loads(on_days(self.by_date.read(), _days(labels)), landed)
+            return None
+        rows, compacted = landed, on_days(self.by_date.read(), _days(labels))
+        if not compacted.isEmpty():
+            names = self._warehouse.spark.createDataFrame(zip(loads), "loaded_by string")
+            kept = compacted.join(F.broadcast(names), "loaded_by", "anti").select(*landed.columns)
+            kept_count, kept_digest = _summed(kept)
+            rows, count, digest = kept.union(landed), count + kept_count, digest + kept_digest
         self._pending.replace(rows)
-        _require_same_rows(rows, self._pending.read())
+        _require_same_rows((count, digest), self._pending.read())
         self._warehouse.set_notes({self._note: {"loads": loads, "days": labels}})
-        self._finish(rows_per_file)
+        return count, digest
 
-    def _finish(self, rows_per_file: int) -> None:
+    def _finish(self, rows_per_file: int, expected: _Checksum | None = None) -> None:
         if not (decided := self._warehouse.note(self._note)):
             return
         spark, rows = self._warehouse.spark, self._pending.read()
+        expected = expected or _summed(rows)
         with session_setting(spark, "spark.sql.files.maxRecordsPerFile", str(rows_per_file)):
-            self.by_date.replace(_in_file_sized_parts(rows, rows_per_file))
-        _require_same_rows(rows, on_days(self.by_date.read(), _days(decided["days"])))
+            self.by_date.replace(_in_file_sized_parts(rows, expected[0], rows_per_file))
+        written = on_days(self.by_date.read(), _days(decided["days"]))
+        _require_same_rows(expected, written)
         self._landed.empty_partitions(decided["loads"])
         self._warehouse.set_notes({self._note: None})
         self._pending.replace(self.by_date.read().where("false"))
@@ -93,17 +116,34 @@ def _days(labels: list[str]) -> list[dt.date | None]:
     return [dt.date.fromisoformat(label) if label else None for label in labels]
 
 
-def _in_file_sized_parts(rows: DataFrame, rows_per_file: int) -> DataFrame:
+def _in_file_sized_parts(rows: DataFrame, count: int, rows_per_file: int) -> DataFrame:
     """Deal each date out to one task per full file, so that each task leaves one short file."""
     parts = F.greatest(F.floor(F.count("*") / rows_per_file), F.lit(1)).alias("parts")
     sized = balanced_join(rows, rows.groupBy("date").agg(parts), ["date"], nulls_match=True)
     part = F.pmod(F.xxhash64(*schemas.ARRIVAL), F.col("parts"))
-    return sized.repartition(parallelism(rows.sparkSession), "date", part)
+    tasks = max(parallelism(rows.sparkSession), count // _ROWS_PER_TASK)
+    return sized.repartition(tasks, "date", part)
+
+
+def _summed(rows: DataFrame, *figures: Column) -> tuple:
+    """The checksum of ``rows``, followed by any other ``figures`` from the same pass."""
+    row = F.struct(*rows.columns)
+    # Hashing skips nulls. The row's text shows where they are, but is too dear to make for all.
+    text = F.when(_holds_null(row, rows.schema), F.to_json(row))
+    hashed = rows.withColumn("digest", F.xxhash64(row, text).cast("decimal(28)"))
+    count, digest, *others = hashed.agg(F.count("*"), F.sum("digest"), *figures).first()
+    return count, int(digest or 0), *others
+
+
+def _holds_null(value: Column, kind: DataType) -> Column:
+    inside = []
+    if isinstance(kind, StructType):
+        inside = [_holds_null(value[field.name], field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        inside = [F.exists(value, lambda element: _holds_null(element, kind.elementType))]
+    return reduce(or_, inside, value.isNull())
 
 
-def _require_same_rows(old: DataFrame, new: DataFrame) -> None:
-    """Compare the number of rows and the sum of their hashes, which sees every null too."""
-    digest = F.xxhash64(F.to_json(F.struct(*old.columns))).cast("decimal(28)")
-    before, after = (rows.agg(F.count("*"), F.sum(digest)).first() for rows in (old, new))
-    if before != after:
+def _require_same_rows(expected: _Checksum, new: DataFrame) -> None:
+    if _summed(new) != expected:
         raise TillbookError("The compacted files do not hold the same rows; the old ones are kept")

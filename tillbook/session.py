@@ -78,3 +78,11 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             yield
         finally:
             spark.conf.set(key, before)
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, many folders are listed by a few tasks, and not by one task each."""
+    tasks = min(parallelism(spark), int(spark.conf.get(_LISTING_TASKS)))
+    with session_setting(spark, _LISTING_TASKS, str(tasks)):
+        yield
