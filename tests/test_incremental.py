@@ -25,7 +25,7 @@ from tillbook.operators import ledger, summary
 from tillbook.operators.cleaning import clean_orders, first_valid_copies
 from tillbook.operators.customers import mark_by_lookup
 from tillbook.plans import consolidation, incremental, order_index
-from tillbook.plans.history import History
+from tillbook.plans.history import APPLIED_CUSTOMERS, History
 from tillbook.sinks.warehouse import (
     ACTIVE_CUSTOMERS,
     ORDERS_CLEAN,
@@ -46,6 +46,23 @@ def full_report(spark, orders, refunds):
     return bag(summary.summarize(ledger.book(*shop.frames(spark, orders, refunds=refunds))))
 
 
+def whole_files(spark, *tables, **named_tables):
+    orders, customers, refunds = shop.frames(spark, *tables, **named_tables)
+    return orders, customers, refunds.withColumn("src_file", F.lit("refunds.csv"))
+
+
+def row_counter(spark):
+    """A count, and a condition that is always true and adds each row that it sees to the count."""
+    seen = spark.sparkContext.accumulator(0)
+    return seen, F.udf(lambda: seen.add(1) is None, "boolean").asNondeterministic()()
+
+
+def count_rows_read(monkeypatch, table):
+    seen, counted = row_counter(table.warehouse.spark)
+    monkeypatch.setattr(table, "read", lambda **how: Table.read(table, **how).where(counted))
+    return seen
+
+
 def test_a_merge_equals_a_reload_and_can_be_repeated(spark, warehouse, tmp_path):
     resent = [
         order("O1", item(9, "9"), delivered="2025-03-03"),
@@ -258,3 +275,48 @@ def test_only_refunded_orders_are_looked_up_for_the_ledger(spark, warehouse, mon
 def test_the_first_batch_is_not_grouped_against_an_empty_index(spark, warehouse):
     entries = frame(spark, [("#O1", None, [shop.MARCH_3])], order_index.ENTRY)
     assert "Aggregate" not in final_plan(History(warehouse)._affected(entries, None))
+
+
+def test_a_delivery_reads_its_orders_once(spark, publisher):
+    (orders, customers, refunds), (seen, counted) = whole_files(spark), row_counter(spark)
+    incremental.merge_delivery(orders.where(counted), customers, refunds, publisher)
+    assert seen.value == len(shop.ORDERS)
+    assert bag(publisher.published()) == shop.report_rows()
+    assert publisher.warehouse.table(REJECTED_ITEMS).read().count() == 3
+
+
+def test_taking_over_a_full_load_needs_no_pass_for_its_size_or_dates(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(order_index, "ENTRIES_PER_BUCKET", 1)
+    warehouse = Warehouse(spark, str(tmp_path), buckets=1)
+    undated = order(None, item(1, "1"), position=11, created_at=None)
+    unowned = order("O11", item(1, "1"), delivered="2025-03-03", customer_id=None)
+    consolidation.load_tables(*whole_files(spark, [*shop.ORDERS, undated, unowned]), warehouse)
+    seen = count_rows_read(monkeypatch, warehouse.table(ORDERS_CLEAN))
+
+    assert History(warehouse).unpublished_days() == [shop.MARCH_1, shop.MARCH_2, shop.MARCH_3]
+    # The 7 clean orders are read for the ledger, the customer lookup and the index.
+    assert seen.value == 3 * 7
+    assert warehouse.note("order_index")["buckets"] == 10
+    lookup = warehouse.table(APPLIED_CUSTOMERS).read()
+    assert bag(lookup) == bag([("C1", "Paris"), ("C2", "Lyon"), ("C4", None)])
+
+
+def test_odd_orders_of_a_full_load_follow_their_moved_customers(spark, publisher, warehouse):
+    odd = [
+        order(None, item(1, "1"), position=11),
+        order("undated", item(1, "2"), position=12, created_at=None),
+        order("unowned", item(1, "4"), position=13, customer_id=None, channel=None),
+    ]
+    early, late = shop.ORDERS[:10] + odd, shop.ORDERS[10:] + odd
+    moved = [customer("C1", None), customer("C3", "Nice"), customer("C4", None), customer(None, "")]
+    consolidation.load_tables(*whole_files(spark, early), warehouse)
+    incremental.merge_delivery(*whole_files(spark, late, moved), publisher)
+
+    everything = shop.frames(spark, early + late, moved)
+    assert bag(warehouse.table(ORDERS_CLEAN).read()) == bag(clean_orders(*everything[:2]))
+    assert bag(publisher.published()) == bag(summary.summarize(ledger.book(*everything)))
+
+
+def test_a_full_load_without_rows_is_taken_over(spark, warehouse):
+    consolidation.load_tables(*whole_files(spark, [], [], []), warehouse)
+    assert History(warehouse).unpublished_days() == []

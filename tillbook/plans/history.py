@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook import schemas
@@ -265,7 +265,7 @@ class History:
         self._warehouse.set_notes({"pending": None})
 
     def _adopt_full_load(self) -> None:
-        """Derive the index and the ledger, once, from the tables that a full load left."""
+        """Derive the ledger, the customer lookup and the index, once, from a full load's tables."""
         refunds = self._warehouse.table(REFUNDS)
         if self._warehouse.note("loading") or not refunds.is_complete():
             raise MissingInputError(f"{self._warehouse.location} holds no finished load")
@@ -273,15 +273,24 @@ class History:
         totals = _refund_totals(refunds.read(bookkeeping=True), _WHOLE_FILE)
         origins = orders.select("order_key", "city", "channel")
         self._ledger.replace_all(totals.join(origins, "order_key", "left"))
-        self._index.rebuild(separate_entries(orders, self._ledger.read()), orders.count())
+        count = self._adopt_customers(orders)
+        self._index.rebuild(separate_entries(orders, self._ledger.read()), count)
 
         # The load may never have been aggregated, so all of its dates are compared once.
-        report = self._warehouse.table(DAILY_CITY_SALES)
-        days = {*map(str, summary.list_dates(orders)), *report.partition_values()}
+        tables = self._clean, self._dropped, self._warehouse.table(DAILY_CITY_SALES)
+        days = {day for table in tables for day in table.non_null_partition_values()}
         self._warehouse.set_notes(
-            {"history": "indexed", "customers_applied": False, "unpublished": sorted(days)}
+            {"history": "indexed", "customers_applied": True, "unpublished": sorted(days)}
         )
 
+    def _adopt_customers(self, orders: DataFrame) -> int:
+        """Store the one city that a full load gave each customer; return the number of orders."""
+        observed = Observation()
+        customers = orders.groupBy("customer_id", "city", "is_active").count()
+        counted = customers.observe(observed, or_zero(F.sum("count")).alias("orders"))
+        self._warehouse.table(APPLIED_CUSTOMERS).replace(counted.where("is_active"))
+        return observed.get["orders"]
+
     def _all_orders(self) -> DataFrame:
         clean = self._clean.read(bookkeeping=True).withColumn("is_active", F.lit(True))
         dropped = self._dropped.read(bookkeeping=True).withColumn("is_active", F.lit(False))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.changes import apply_changes, diff, without_keys
-from tillbook.operators.cleaning import rejected_items
+from tillbook.operators.cleaning import paid_copies, rejected_items
 from tillbook.operators.customers import active_customers
 from tillbook.operators.ledger import book_chosen
 from tillbook.operators.summary import summarize
@@ -37,30 +37,41 @@ def apply_arrivals(
 
 
 def merge_delivery(
-    raw_orders: DataFrame, customers: DataFrame, refunds: DataFrame, publisher: Publisher
+    raw_orders: DataFrame,
+    customers: DataFrame,
+    refunds: DataFrame,
+    publisher: Publisher,
+    *,
+    staged: bool = False,
 ) -> DataFrame:
     """The daily run: merge new orders and the whole customer and refund files; return the changes.
 
     Afterwards the tables and daily files equal those of a full reload. The warehouse may be empty
     or come from a full load. Running a delivery again changes nothing, or finishes a stopped run.
+
+    The reject log and the history share one read of ``raw_orders``, which goes to scratch storage
+    unless the orders are ``staged`` there already.
     """
     warehouse = publisher.warehouse
     history = History(warehouse)
-    loads = [
-        partial(_log_rejected_items, raw_orders, warehouse),
-        partial(load_refunds, refunds, warehouse),
-    ]
-    with warehouse.loading():
+    with warehouse.loading(), scratch_scope(warehouse.spark):
+        copies = raw_orders if staged else stage(paid_copies(raw_orders))
+        loads = [
+            partial(_log_rejected_items, copies, warehouse),
+            partial(load_refunds, refunds, warehouse),
+        ]
         side_by_side(warehouse.spark, loads)
         stored_refunds = warehouse.table(REFUNDS).read(bookkeeping=True)
-        history.add_with_whole_files(raw_orders, customers, stored_refunds)
+        history.add_with_whole_files(copies, customers, stored_refunds)
     return _restate(history, publisher)
 
 
 def apply_delivery(delivery: Delivery, publisher: Publisher) -> DataFrame:
     """:func:`merge_delivery` for delivered files."""
     report_unreadable_files(delivery.parse_all(), publisher.warehouse)
-    return merge_delivery(delivery.orders, delivery.customers, delivery.refunds, publisher)
+    return merge_delivery(
+        delivery.orders, delivery.customers, delivery.refunds, publisher, staged=True
+    )
 
 
 def merge_customer_file(customers: DataFrame, warehouse: Warehouse) -> DataFrame:

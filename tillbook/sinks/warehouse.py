@@ -158,6 +158,10 @@ class Table:
         listed = self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {unquote(row.partition.split("/")[0].partition("=")[2]) for row in listed}
 
+    def non_null_partition_values(self) -> set[str]:
+        """Like :meth:`partition_values`, without the name that stands for null."""
+        return self.partition_values() - {_NULL_PARTITION}
+
     def empty_partitions(self, values: Iterable[object]) -> None:
         """Replace partitions of a table that has one partition column with no rows."""
         (column,) = self.spec.partition_by
