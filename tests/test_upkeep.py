@@ -9,7 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_data, shop
-from tests.helpers import bag, fail_on_call, file_texts, file_versions, item, order, refund
+from tests.helpers import (
+    bag,
+    fail_on_call,
+    file_texts,
+    file_versions,
+    final_plan,
+    item,
+    order,
+    refund,
+)
 from tillbook import cli
 from tillbook.errors import MissingInputError, TillbookError
 from tillbook.operators import ledger, summary
@@ -239,3 +248,46 @@ def test_compaction_reads_the_small_files_twice(spark, warehouse, monkeypatch):
         archive.compact()
     assert seen.value == 2 * expected.total()
     assert archived(archive) == expected
+
+
+def test_new_dates_are_written_straight_from_the_small_files(spark, warehouse, monkeypatch):
+    expected, archive = land(spark, warehouse, [1, 2]), OrderArchive(warehouse.table(LANDED_ORDERS))
+    plans, replace = [], Table.replace
+
+    def watched(table, rows):
+        plans.append(final_plan(rows))
+        replace(table, rows)
+
+    monkeypatch.setattr(Table, "replace", watched)
+    archive.compact(rows_per_file=5)
+    assert "".join(plans).count("FileScan") == "".join(plans).count("Exchange hash") == 1
+    assert archived(archive) == expected
+
+
+@pytest.mark.parametrize("name", ["2", None])
+def test_a_stopped_first_compaction_keeps_repeated_and_blank_rows(
+    spark, warehouse, monkeypatch, name
+):
+    landed = warehouse.table(LANDED_ORDERS)
+    landed.replace_load(shop.frames(spark, [{}, order("O1", item(None, None))] * 2)[0], name)
+    expected, archive = land(spark, warehouse, [1]), OrderArchive(landed)
+    fail_on_call(monkeypatch, Table, "replace", after=True)
+    with pytest.raises(RuntimeError):
+        archive.compact()
+    assert archived(archive) == expected
+    archive.compact()
+    assert archived(archive) == expected
+    assert archive.by_date.read().count() == expected.total()
+
+
+def test_compacted_rows_outlast_a_faulty_rewrite_of_their_date(spark, warehouse, monkeypatch):
+    expected, archive = land(spark, warehouse, [1]), OrderArchive(warehouse.table(LANDED_ORDERS))
+    archive.compact()
+    expected += land(spark, warehouse, [2])
+    with monkeypatch.context() as patch, pytest.raises(TillbookError, match="same rows"):
+        replace = archive.by_date.replace
+        patch.setattr(archive.by_date, "replace", lambda rows: replace(rows.where("src_pos > 12")))
+        archive.compact()
+    assert archived(archive) == expected
+    archive.compact()
+    assert archived(archive) == expected

compact_order_history: write landed rows straight to their dates

Symptom: Compaction read every landed row six times, wrote it twice and shuffled it twice.
Evidence: On the large input, the profiler counts 16.0M rows read for 2M orders. Its event log shows a full copy to the pending table, three scans of that copy, and a shuffle of all rows to join them to their date's row count.
Fix: The landed files stay until the new ones are verified, so only rows that a rewritten date held before go through the pending table. The checksum pass also counts each date's rows, and these counts are broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2945 -> 2272 s, shuffle 7.77 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.76 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 13470 -> 10588 s, shuffle 46.50 -> 31.08 GB, spill 5.42 -> 1.49 GB, read 23.20 -> 16.43 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 1107 -> 1208 MB; with hot keys, at 1 GB of input CPU 2763 -> 2376 s, shuffle 7.75 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.72 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,15 +1,21 @@
 """Rewriting the many small files that daily loads leave into a few per order date.
 
 Loads land in a table that is partitioned by load. Compaction moves them into one that is
-partitioned by the order's date, rewriting only the dates that get new rows. The new content is
-verified and noted as decided before any old file goes, so a stop loses and doubles nothing.
+partitioned by the order's date, rewriting only the dates that get new rows.
+
+A stop loses and doubles nothing. Landed files stay, and stand for their loads, until the new files
+are verified. What the rewritten dates held before is first copied to a *pending* table. A note
+names the ``days`` that the next run must restore from there, or the ``loads`` that it must empty.
 """
 
 import datetime as dt
 import logging
+from collections import Counter
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -50,9 +56,9 @@ class OrderArchive:
         """Every row once, with its ``date``, also after a compaction was stopped."""
         landed, compacted = _dated(self._landed.read()), self.by_date.read()
         if decided := self._warehouse.note(self._note):
-            landed = landed.where(~F.col("loaded_by").isin(decided["loads"]))
-            untouched = compacted.where(~_day_label().isin(decided["days"]))
-            compacted = untouched.union(self._pending.read())
+            landed = landed.where(~F.col("loaded_by").isin(decided["loads"]).eqNullSafe(True))
+            is_saved = _day_label().isin(decided["days"])
+            compacted = compacted.where(~is_saved).union(self._pending.read().where(is_saved))
         return _with_loads(compacted, landed)
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -62,40 +68,56 @@ class OrderArchive:
         """
         with few_listing_tasks(self._warehouse.spark):
             self._finish(rows_per_file)
-            if expected := self._decide():
-                self._finish(rows_per_file, expected)
-
-    def _decide(self) -> _Checksum | None:
-        """Store and verify the new content, reading the small files just twice; sum it up."""
-        landed = _dated(self._landed.read())
-        found = F.collect_set("loaded_by"), F.collect_set(_day_label())
-        count, digest, loads, labels = _summed(landed, *found)
-        if not loads:
-            return None
-        rows, compacted = landed, on_days(self.by_date.read(), _days(labels))
+            if loads := self._rewrite_dates(rows_per_file):
+                self._warehouse.set_notes({self._note: {"loads": loads, "days": []}})
+                self._finish(rows_per_file)
+
+    def _rewrite_dates(self, rows_per_file: int) -> list[str]:
+        """Add the landed rows to their dates, reading the small files twice; return their loads."""
+        rows = _dated(self._landed.read())
+        counts, digest, loads = _summed_by_day(rows)
+        if not (named := [load for load in loads if load is not None]):
+            return []
+        compacted = on_days(self.by_date.read(), _days(counts))
         if not compacted.isEmpty():
-            names = self._warehouse.spark.createDataFrame(zip(loads), "loaded_by string")
-            kept = compacted.join(F.broadcast(names), "loaded_by", "anti").select(*landed.columns)
-            kept_count, kept_digest = _summed(kept)
-            rows, count, digest = kept.union(landed), count + kept_count, digest + kept_digest
-        self._pending.replace(rows)
-        _require_same_rows((count, digest), self._pending.read())
-        self._warehouse.set_notes({self._note: {"loads": loads, "days": labels}})
-        return count, digest
-
-    def _finish(self, rows_per_file: int, expected: _Checksum | None = None) -> None:
+            kept_counts, kept_digest = self._save_other_loads(compacted, loads)
+            rows = self._pending.read().union(rows)
+            counts, digest = counts + kept_counts, digest + kept_digest
+        self._store(rows, counts, digest, rows_per_file)
+        log.info("Compacted %d loads into %d dates", len(loads), len(counts))
+        return named
+
+    def _save_other_loads(
+        self, compacted: DataFrame, loads: list[str | None]
+    ) -> tuple[Counter[str], int]:
+        """Keep a verified copy of the ``compacted`` rows that ``loads`` do not replace."""
+        names = self._warehouse.spark.createDataFrame(zip(loads), "loaded_by string")
+        kept = balanced_join(compacted, F.broadcast(names), ["loaded_by"], "anti", nulls_match=True)
+        counts, digest, _ = _summed_by_day(kept)
+        self._pending.replace(kept)
+        _require_same_rows((counts.total(), digest), self._pending.read())
+        self._warehouse.set_notes({self._note: {"loads": [], "days": list(counts)}})
+        return counts, digest
+
+    def _store(
+        self, rows: DataFrame, counts: Counter[str], digest: int, rows_per_file: int
+    ) -> None:
+        """Make ``rows`` the content of their dates, and verify the new files."""
+        spark = self._warehouse.spark
+        with session_setting(spark, "spark.sql.files.maxRecordsPerFile", str(rows_per_file)):
+            self.by_date.replace(_in_file_sized_parts(rows, counts, rows_per_file))
+        _require_same_rows((counts.total(), digest), on_days(self.by_date.read(), _days(counts)))
+
+    def _finish(self, rows_per_file: int) -> None:
         if not (decided := self._warehouse.note(self._note)):
             return
-        spark, rows = self._warehouse.spark, self._pending.read()
-        expected = expected or _summed(rows)
-        with session_setting(spark, "spark.sql.files.maxRecordsPerFile", str(rows_per_file)):
-            self.by_date.replace(_in_file_sized_parts(rows, expected[0], rows_per_file))
-        written = on_days(self.by_date.read(), _days(decided["days"]))
-        _require_same_rows(expected, written)
+        if decided["days"]:
+            saved = self._pending.read()
+            counts, digest, _ = _summed_by_day(saved)
+            self._store(saved, counts, digest, rows_per_file)
         self._landed.empty_partitions(decided["loads"])
         self._warehouse.set_notes({self._note: None})
         self._pending.replace(self.by_date.read().where("false"))
-        log.info("Compacted %d loads into %d dates", len(decided["loads"]), len(decided["days"]))
 
 
 def _dated(landed: DataFrame) -> DataFrame:
@@ -105,34 +127,49 @@ def _dated(landed: DataFrame) -> DataFrame:
 
 def _with_loads(compacted: DataFrame, landed: DataFrame) -> DataFrame:
     loads = landed.select("loaded_by").distinct()
-    return balanced_join(compacted, loads, ["loaded_by"], "anti").unionByName(landed)
+    kept = balanced_join(compacted, loads, ["loaded_by"], "anti", nulls_match=True)
+    return kept.unionByName(landed)
 
 
 def _day_label() -> Column:
     return F.coalesce(F.col("date").cast("string"), F.lit(""))
 
 
-def _days(labels: list[str]) -> list[dt.date | None]:
+def _days(labels: Iterable[str]) -> list[dt.date | None]:
     return [dt.date.fromisoformat(label) if label else None for label in labels]
 
 
-def _in_file_sized_parts(rows: DataFrame, count: int, rows_per_file: int) -> DataFrame:
+def _in_file_sized_parts(rows: DataFrame, counts: Counter[str], rows_per_file: int) -> DataFrame:
     """Deal each date out to one task per full file, so that each task leaves one short file."""
-    parts = F.greatest(F.floor(F.count("*") / rows_per_file), F.lit(1)).alias("parts")
-    sized = balanced_join(rows, rows.groupBy("date").agg(parts), ["date"], nulls_match=True)
+    spark, parts = rows.sparkSession, [max(count // rows_per_file, 1) for count in counts.values()]
+    dates = pa.table({"date": pa.array(_days(counts), pa.date32()), "parts": parts})
+    sizes = F.broadcast(spark.createDataFrame(dates))
+    sized = balanced_join(rows, sizes, ["date"], nulls_match=True)
     part = F.pmod(F.xxhash64(*schemas.ARRIVAL), F.col("parts"))
-    tasks = max(parallelism(rows.sparkSession), count // _ROWS_PER_TASK)
+    tasks = max(parallelism(spark), counts.total() // _ROWS_PER_TASK)
     return sized.repartition(tasks, "date", part)
 
 
-def _summed(rows: DataFrame, *figures: Column) -> tuple:
-    """The checksum of ``rows``, followed by any other ``figures`` from the same pass."""
+def _summed(rows: DataFrame) -> _Checksum:
+    count, digest = _with_digest(rows).agg(F.count("*"), F.sum("digest")).first()
+    return count, int(digest or 0)
+
+
+def _summed_by_day(rows: DataFrame) -> tuple[Counter[str], int, list[str | None]]:
+    """From one pass: the number of rows per day label, the sum of their hashes, and their loads."""
+    labelled = _with_digest(rows).withColumn("day", _day_label())
+    groups = labelled.groupingSets([["day"], ["loaded_by"]], "day", "loaded_by")
+    sums = groups.agg(F.count("*").alias("rows"), F.sum("digest").alias("digest")).collect()
+    days = [row for row in sums if row.day is not None]
+    loads = [row.loaded_by for row in sums if row.day is None]
+    return Counter({row.day: row.rows for row in days}), sum(int(row.digest) for row in days), loads
+
+
+def _with_digest(rows: DataFrame) -> DataFrame:
     row = F.struct(*rows.columns)
     # Hashing skips nulls. The row's text shows where they are, but is too dear to make for all.
     text = F.when(_holds_null(row, rows.schema), F.to_json(row))
-    hashed = rows.withColumn("digest", F.xxhash64(row, text).cast("decimal(28)"))
-    count, digest, *others = hashed.agg(F.count("*"), F.sum("digest"), *figures).first()
-    return count, int(digest or 0), *others
+    return rows.withColumn("digest", F.xxhash64(row, text).cast("decimal(28)"))
 
 
 def _holds_null(value: Column, kind: DataType) -> Column:
