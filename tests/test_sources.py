@@ -19,7 +19,7 @@ from tillbook.sources.csv_files import parse_csv_files, scan_csv_files, scan_csv
 from tillbook.sources.deliveries import Delivery
 from tillbook.sources.files import FileKind, read_folder
 from tillbook.sources.tables import spread
-from tillbook.storage.scratch import stage
+from tillbook.storage.scratch import scratch_scope, stage
 
 ABC = struct(a=TEXT, b=TEXT, c=TEXT)
 
@@ -161,6 +161,24 @@ def test_a_folder_gives_the_same_rows_as_the_raw_tables(spark, raw, input_dir):
     assert delivery.only_orders_of(shop.MARCH_2).orders.count() == 2
 
 
+def test_one_day_shares_odd_csv_records_for_as_long_as_they_are_staged(spark):
+    contents = {
+        "a/customers.csv": "customer_id,city\nC1,\nC1,\n,Lyon\n\n,\n",
+        "b/customers.csv": "",
+        "a/refunds.csv": "refund_id,amount\nR1,n/a\nR1,-1\n",
+    }
+    expected = bag([("C1", None), ("C1", None), (None, "Lyon"), (None, None)])
+    delivery = Delivery(files(spark, contents))
+    with scratch_scope(spark):
+        parsed = delivery.customers.inputFiles()
+        one_day = delivery.only_orders_of(shop.MARCH_1)
+        assert one_day.customers.inputFiles() == parsed
+        assert bag(one_day.customers.select("customer_id", "city")) == expected
+        assert bag(one_day.refunds.select("refund_id", "amount")) == bag([("R1", None), ("R1", -1)])
+    later = delivery.only_orders_of(shop.MARCH_2)
+    assert bag(later.customers.select("customer_id", "city")) == expected
+
+
 def test_a_folder_listing_keeps_empty_files_and_unusual_names(spark, tmp_path):
     contents = {"orders_1.json": "", "dépôt 1+2/100%.txt": "x", "a/b/empty é": ""}
     for path, content in contents.items():

@@ -28,6 +28,7 @@ from tillbook.plans.compaction import OrderArchive
 from tillbook.plans.enforcement import QUARANTINE, load_with_constraints
 from tillbook.queries.catalog import all_queries
 from tillbook.sinks.warehouse import REFUNDS, Table
+from tillbook.sources import csv_files
 from tillbook.sources.deliveries import Delivery
 from tillbook.streaming.orders import LANDED_ORDERS
 
@@ -177,6 +178,17 @@ def test_a_spot_check_shows_the_late_and_the_resent_order(spark, input_dir, outp
     assert spark.read.parquet(f"{tmp_path}/day").count() == 2
 
 
+def test_a_spot_check_after_consolidation_scans_no_csv_file_again(
+    spark, input_dir, publisher, monkeypatch
+):
+    delivery = Delivery.from_folder(spark, str(input_dir))
+    fail_on_call(monkeypatch, csv_files, "scan_csv_files", call=2)
+    consolidation.consolidate(delivery, publisher)
+    check = comparison.spot_check(delivery, publisher.output_dir, shop.MARCH_1)
+    assert bag(check.verdict.failing) == bag([("Lyon", "app", "both", 1, 2, 12, 16, 4)])
+    assert ("net_revenue_eur", 52.25, 56.25, 4) in bag(check.totals)
+
+
 def land(spark, warehouse, loads):
     """Land 9 rows per load: 7 of one date, 1 of a date of its own, and 1 undated."""
     table, baskets = warehouse.table(LANDED_ORDERS), [None, [], [None]]

spot_check_published_day: parse the customer and refund files once

Symptom: Checking a day after a consolidation listed, read and parsed every customer and refund file a second time.
Evidence: On the large input, the event log of the profiler shows the whole CSV chain twice, the second time with 1.33M of the 6.82M rows read. Narrowing a delivery to one day's order files dropped the parsed records, although these files stay the same.
Fix: The narrowed delivery shares the records that were parsed already. It parses them itself if there are none yet, or if their scratch space was freed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2016 -> 1885 s, shuffle 2.79 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 4.19 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 10133 -> 7946 s, shuffle 18.77 -> 16.65 GB, spill 0.00 -> 0.00 GB, read 29.12 -> 25.58 GB, longest task 28 -> 35 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2217 -> 1822 s, shuffle 2.79 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 4.19 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,7 +1,7 @@
 """The input of the file jobs: order, customer and refund files in any number of folders."""
 
 import datetime as dt
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Self
 
@@ -14,7 +14,7 @@ from tillbook.schemas import CSV_COLUMNS, CUSTOMER_FILE, REFUND_FILE
 from tillbook.session import side_by_side
 from tillbook.sources import csv_files, order_files
 from tillbook.sources.files import FileKind, file_name, is_csv_file, read_folder
-from tillbook.storage.scratch import stage
+from tillbook.storage.scratch import is_still_staged, stage
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,7 @@ class Delivery:
 
     files: DataFrame
     location: str | None = None
+    _shared_csv: DataFrame | None = field(default=None, repr=False, compare=False)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, location: str) -> Self:
@@ -47,9 +48,13 @@ class Delivery:
         return self
 
     def only_orders_of(self, day: dt.date) -> Self:
-        """The same delivery without the order files of other days."""
+        """The same delivery without the order files of other days.
+
+        If the customer and refund files were parsed already, both deliveries share the records.
+        """
         wanted = file_name() == FileKind.ORDERS.replace("*", day.isoformat())
-        return replace(self, files=self.files.where(wanted | ~FileKind.ORDERS.matches()))
+        files = self.files.where(wanted | ~FileKind.ORDERS.matches())
+        return replace(self, files=files, _shared_csv=vars(self).get("_parsed_csv"))
 
     @property
     def orders(self) -> DataFrame:
@@ -85,6 +90,8 @@ class Delivery:
 
     @cached_property
     def _parsed_csv(self) -> DataFrame:
+        if self._shared_csv is not None and is_still_staged(self._shared_csv):
+            return self._shared_csv
         if self.location is None:
             return stage(csv_files.parse_csv_files(self.files.where(is_csv_file()), CSV_COLUMNS))
         spark, names = self.files.sparkSession, f"{{{FileKind.CUSTOMERS},{FileKind.REFUNDS}}}"

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,12 @@ def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return stage(rows.observe(observed, F.count("*").alias("rows"))), observed.get["rows"]
 
 
+def is_still_staged(rows: DataFrame) -> bool:
+    """Whether a result of :func:`stage` has its files still. They all go when its scope ends."""
+    files = rows.inputFiles()
+    return bool(files) and Folder(rows.sparkSession, unquote(files[0])).exists()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space taken inside the block when the block ends.
